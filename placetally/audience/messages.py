@@ -41,18 +41,17 @@ def trending(posts: DataFrame, size: int = 3, min_posts: int = 2) -> DataFrame:
 def frequent_hashtags(posts: DataFrame, min_share: float = 0.004) -> DataFrame:
     """The hashtags with an estimated ``min_share`` of all uses, from a frequent-items sketch of fixed size.
 
-    The sketch's error is at most 3.5 uses per tracked item, which is kept below a tenth of ``min_share``.
+    An estimate is off by at most 3.5 times all uses over the items tracked, a tenth of ``min_share`` here.
     """
-    tracked = F.lit(math.ceil(35 / min_share))
-    most_reported = F.lit(math.ceil(2 / min_share))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    tracked, most_reported = math.ceil(35 / min_share), math.ceil(2 / min_share)
     return (
         posts.select(F.explode(hashtags("msg")).alias("hashtag"))
         .groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("sketch_group"))
-        .agg(F.call_function("approx_top_k_accumulate", F.col("hashtag"), tracked).alias("sketch"), F.count("*").alias("uses"))
-        .agg(merged.alias("sketch"), F.sum("uses").alias("total_uses"))
-        .where(F.col("total_uses") > 0)
-        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)), "total_uses")
+        .agg(F.expr(f"approx_top_k_accumulate(hashtag, {tracked})").alias("sketch"), F.count("*").alias("uses"))
+        # With a constant key, no hashtags give no row. Spark can't combine zero sketches into one.
+        .groupBy(F.lit("all").alias("scope"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("uses").alias("total_uses"))
+        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")), "total_uses")
         .toDF("hashtag", "use_estimate", "total_uses")
         .where(F.col("use_estimate") >= min_share * F.col("total_uses"))
     )

@@ -1,9 +1,11 @@
-"""The queries that can be run by name over a data folder."""
+"""The queries and live jobs that can be run by name."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from placetally.audience import queries as audience
 from placetally.dashboards import queries as dashboards
@@ -11,14 +13,24 @@ from placetally.loads import queries as loads
 from placetally.models import queries as models
 from placetally.places import queries as places
 from placetally.quality import queries as quality
+from placetally.streaming import jobs
 from placetally.streaming import queries as streaming
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the ``queries`` modules. Each takes a session and a data folder."""
+    """The queries. Each takes a session and a data folder."""
+    return _public_functions(streaming, loads, quality, dashboards, audience, places, models)
+
+
+def live_jobs() -> dict[str, Callable[..., DataStreamWriter]]:
+    """The jobs that can follow a topic. Each takes a stream of records and a target."""
+    return _public_functions(jobs)
+
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     return {
         name: member
-        for module in (streaming, loads, quality, dashboards, audience, places, models)
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from placetally.dashboards import highlights, lookups, series
 from placetally.inputs import published_counts
 from placetally.plans.lineage import fresh_folder
-from placetally.sources.day_tables import DayTable
 from placetally.sources.tables import read_table
 
 
@@ -48,5 +47,5 @@ def find_count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_dashboard_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export one JSON line per country and day, with its total, peak and series; a rerun replaces them."""
-    export = DayTable(work_dir or fresh_folder(spark, "documents"), "post_day", "json")
-    return export.replace_days(series.daily_documents(published_counts(spark, data_dir)))
+    documents = series.daily_documents(published_counts(spark, data_dir))
+    return series.export_documents(documents, work_dir or fresh_folder(spark, "documents"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.functions.times import DAY_MINUTES, HOUR_MINUTES, add_minutes, floor_time, utc_clock, utc_day, utc_hour
+from placetally.sources.day_tables import DayTable
 
 _MEAN_HOURS = 3
 
@@ -103,3 +104,10 @@ def daily_documents(counts: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("post_count"), "window_start"))["window_start"].alias("peak_start"),
         F.array_join(F.sort_array(F.collect_list(point)), ",").alias("series"),
     )
+
+
+def export_documents(documents: DataFrame, target: str) -> DataFrame:
+    """Write ``daily_documents`` as JSON lines, replacing the days they cover, and return the whole export."""
+    # The folder's name takes post_day out of the lines, but a document should stand on its own.
+    dated = documents.withColumn("day", F.col("post_day"))
+    return DayTable(target, "post_day", "json").replace_days(dated).drop("day")

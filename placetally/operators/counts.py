@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from placetally.defaults import LATENESS_MINUTES, WINDOW_MINUTES
@@ -19,6 +19,16 @@ def event_window(minutes: int = WINDOW_MINUTES, slide_minutes: int | None = None
     return F.window("event_time", f"{_checked(minutes)} minutes", f"{_checked(slide_minutes)} minutes")
 
 
+def group_by_session(posts: DataFrame, key: str, gap: str) -> GroupedData:
+    """Group each key's posts into runs that are at most ``gap`` apart.
+
+    This turns on the session's setting to merge runs ahead of the shuffle. Without it, all event
+    times of a busy key would meet in one task.
+    """
+    posts.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", True)
+    return posts.groupBy(F.session_window("event_time", gap), key)
+
+
 def window_bounds() -> list[Column]:
     """The ``window`` struct as the flat columns ``window_start`` and ``window_end``."""
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]

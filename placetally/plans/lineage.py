@@ -30,7 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _temporary_folder(context.master))
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or _temporary_folder(context.master)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -98,4 +98,4 @@ class DayTable:
         if not self.arrives_by_day:
             # Rebalancing joins small days into few files and splits a large day over many tasks.
             rows = rows.hint("rebalance", self.day_column)
-        return rows.write.format(self.file_format).partitionBy(self.day_column)
+        return rows.write.format(self.file_format).option("timeZone", "UTC").partitionBy(self.day_column)

@@ -21,11 +21,11 @@ def next_delivery_number(spark: SparkSession, path: str) -> int:
     return max(delivered(spark, path).values(), default=-1) + 1
 
 
-def deliver(rows: DataFrame, path: str, label: str) -> None:
+def deliver(rows: DataFrame, path: str, label: str) -> bool:
     """Add the rows to the folder in one step, unless they are none or the label was delivered before.
 
-    The rows are computed either way, because a replayed micro-batch has to run to the end for its
-    state to be saved. A folder takes one writer at a time.
+    Returns whether they were added. They are computed either way, because a replayed micro-batch has
+    to run to the end for its state to be saved. A folder takes one writer at a time.
     """
     spark = rows.sparkSession
     folder = Folder(spark, path)
@@ -34,8 +34,10 @@ def deliver(rows: DataFrame, path: str, label: str) -> None:
     try:
         rows.write.parquet(draft.path)
         has_rows = not spark.read.schema(rows.schema).parquet(f"{draft.path}/*.parquet").isEmpty()
-        if has_rows and label not in delivered(spark, path):
-            draft.move_to(folder / f"delivery-{next_delivery_number(spark, path):08d}-{label}")
+        if not has_rows or label in delivered(spark, path):
+            return False
+        draft.move_to(folder / f"delivery-{next_delivery_number(spark, path):08d}-{label}")
+        return True
     finally:
         draft.discard()
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,11 +118,12 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def topic_at(address: str, kafka_options: Mapping[str, str] | None = None) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder of that path."""
+def topic_at(address: str) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``, or else the folder of that path."""
     if not address.startswith("kafka://"):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    if not servers or not name:
+    parts = urlsplit(address)
+    name = parts.path.strip("/")
+    if not parts.netloc or not name:
         raise ValueError(f"expected kafka://host:port/name, got {address}")
-    return KafkaTopic(servers, name, kafka_options or {})
+    return KafkaTopic(parts.netloc, name, dict(parse_qsl(parts.query)))

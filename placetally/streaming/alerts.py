@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placetally.defaults import IDLE_MINUTES, LATENESS_MINUTES
 from placetally.functions.times import add_minutes
-from placetally.operators.counts import count_by_place_window, watermarked
+from placetally.operators.counts import count_by_place_window, group_by_session, watermarked
 from placetally.plans.joins import join_lookup
 
 
@@ -35,10 +35,9 @@ def silence_alerts(
     """
     # A post at the very moment an alert is due still continues the spell, so the spell stays open
     # for one more tick of the watermark.
-    spell = F.session_window("event_time", f"{silence_minutes} minutes 1 millisecond")
+    gap = f"{silence_minutes} minutes 1 millisecond"
     return (
-        watermarked(posts, lateness_minutes)
-        .groupBy(spell, "place")
+        group_by_session(watermarked(posts, lateness_minutes), "place", gap)
         .agg(
             add_minutes(F.max("event_time"), silence_minutes).alias("alert_at"),
             F.min("event_time").alias("active_since"),

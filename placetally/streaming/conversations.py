@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placetally.defaults import LATENESS_MINUTES
 from placetally.functions.text import mentions
-from placetally.operators.counts import watermarked
+from placetally.operators.counts import group_by_session, watermarked
 from placetally.operators.posts import authored
 
 
@@ -13,8 +13,7 @@ def user_sessions(posts: DataFrame, gap_minutes: int = 30, lateness_minutes: int
     """Each user's runs of posts at most ``gap_minutes`` apart, with where each began and ended."""
     visit = F.struct("event_time", "place")
     return (
-        watermarked(authored(posts), lateness_minutes)
-        .groupBy(F.session_window("event_time", f"{gap_minutes} minutes"), "user_name")
+        group_by_session(watermarked(authored(posts), lateness_minutes), "user_name", f"{gap_minutes} minutes")
         .agg(F.min(visit).alias("first"), F.max(visit).alias("last"), F.count("*").alias("post_count"))
         .select(
             "user_name",

@@ -1,17 +1,16 @@
-"""Jobs that store what arrives: raw records, previews of dropped files, and overdue posts."""
+"""Sinks that keep what would otherwise be lost: raw records before they expire, and overdue posts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from placetally.defaults import LATENESS_MINUTES, WINDOW_MINUTES
 from placetally.functions.times import add_minutes, floor_time, seconds_between, utc_day
-from placetally.operators.posts import POST_COLUMNS, counted, decode_payloads
+from placetally.operators.posts import POST_COLUMNS, counted
 from placetally.sources.deliveries import deliver
-from placetally.sources.drop_folder import stream_lines
 from placetally.sources.folders import Folder
 from placetally.sources.topics import POSITION, RECORD_COLUMNS, for_each_batch
-from placetally.streaming.runner import every, folder_writer
+from placetally.streaming.runner import folder_writer
 
 
 def landing_writer(records: DataFrame, target: str) -> DataStreamWriter:
@@ -20,16 +19,6 @@ def landing_writer(records: DataFrame, target: str) -> DataStreamWriter:
     return folder_writer(by_day, target).partitionBy("arrival_day")
 
 
-def start_preview(spark: SparkSession, folder: str, table: str, trigger_seconds: float, work_dir: str) -> StreamingQuery:
-    """Start appending the payloads of a drop folder to a catalog table, and return the running query.
-
-    The table can be queried meanwhile. Its rows and the checkpoint are kept in ``work_dir``.
-    """
-    posts = decode_payloads(stream_lines(spark, folder), "line_text").select(*POST_COLUMNS)
-    writer = every(trigger_seconds, folder_writer(posts, f"{work_dir}/rows"))
-    return writer.queryName(table).option("checkpointLocation", f"{work_dir}/checkpoint").toTable(table)
-
-
 def with_overdue_seconds(
     posts: DataFrame, window_minutes: int = WINDOW_MINUTES, lateness_minutes: int = LATENESS_MINUTES
 ) -> DataFrame:

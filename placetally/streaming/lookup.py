@@ -1,13 +1,17 @@
 """The client job: follow the published counts and report those of one country."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from placetally.defaults import LOOKUP_IDLE_SECONDS, default_country
 from placetally.operators.results import match_country
 from placetally.plans.lineage import fresh_folder
-from placetally.sources.topics import Topic
-from placetally.streaming.runner import Run, folder_writer, follow_topic
+from placetally.sources.deliveries import deliver, read_deliveries, read_latest_delivery
+from placetally.sources.folders import Folder
+from placetally.sources.topics import Topic, for_each_batch
+from placetally.streaming.runner import Run, follow_topic
 
 MATCH_SCHEMA = "record_partition BIGINT, record_offset BIGINT, result_json STRING"
 
@@ -20,19 +24,29 @@ def follow_country(
     start: str = "latest",
     idle_seconds: float = LOOKUP_IDLE_SECONDS,
     work_dir: str | None = None,
+    report: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Gather every published count of a country, ignoring case, until the topic goes quiet.
 
-    Any record keeps the lookup alive, matching or not. Without a country, the configured default
-    is used. Matches appear in ``<work_dir>/matches`` as they arrive and are returned at the end.
-    A lookup that is given an earlier one's ``work_dir`` continues where that one stopped.
+    Args:
+        source: The topic of published counts.
+        country: The whole name to look for; the configured default if none is given.
+        start: ``latest`` skips what is already published, ``earliest`` reads it.
+        idle_seconds: How long to wait for any record, matching or not.
+        work_dir: Holds the matches and the checkpoint. An earlier lookup's folder continues that lookup.
+        report: Is called with the new matches of each batch that has any.
     """
     country = default_country(spark) if country is None else country
     work_dir = work_dir or fresh_folder(spark, "lookup")
-    matches = f"{work_dir}/matches"
+    matches = Folder(spark, f"{work_dir}/matches")
+    matches.create()
+
+    def keep(batch: DataFrame, label: str) -> None:
+        if deliver(batch, matches.path, label) and report is not None:
+            report(read_latest_delivery(spark, matches.path, MATCH_SCHEMA))
 
     def job(records: DataFrame) -> DataStreamWriter:
-        return folder_writer(match_country(records, country), matches)
+        return for_each_batch(match_country(records, country), keep)
 
     follow_topic(spark, source, job, "follow_country", Run(f"{work_dir}/checkpoint", idle_seconds), start)
-    return spark.read.schema(MATCH_SCHEMA).parquet(matches)
+    return read_deliveries(spark, matches.path, MATCH_SCHEMA)

@@ -31,8 +31,11 @@ def publish_counts(
     """Count posts per place and window, publish the counts as JSON, and return once input goes quiet.
 
     Args:
+        source: The topic of posts.
+        target: The topic that gets the counts.
         checkpoint: Holds read positions, the watermark and open counts between runs.
         start: ``latest`` skips the backlog, ``earliest`` reads it. A saved position wins over both.
+        window_minutes: The length of a window.
         lateness_minutes: How far the watermark trails the latest event time.
         output_mode: ``append`` publishes each window once, when it closes. ``update`` publishes the
             running totals that a batch changed. ``complete`` publishes all counts after every batch

@@ -21,6 +21,8 @@ from placetally.streaming.publish import publish_counts
 from placetally.streaming.runner import Run, append_to_folder, run_stream
 
 _AS_PUBLISHED = ["country", "period_start", "period_end", "post_count"]
+# A stored topic gets no further input, so there is little point in waiting for it.
+_IDLE_SECONDS = 0.1
 
 
 def publish_place_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -34,7 +36,7 @@ def lookup_country(
 ) -> DataFrame:
     """Report every published count of one country, ignoring case."""
     results = stored_topic(data_dir, "result_records")
-    return follow_country(spark, results, country, start="earliest", idle_seconds=0, work_dir=work_dir)
+    return _look_up(spark, results, country, work_dir)
 
 
 def publish_then_lookup(
@@ -47,7 +49,7 @@ def publish_then_lookup(
     """Publish all counts with times in a chosen zone, then look one country up in what was published."""
     work_dir = work_dir or fresh_folder(spark, "publish")
     results = _publish(spark, data_dir, work_dir, time_zone)
-    matches = follow_country(spark, results, country, start="earliest", idle_seconds=0, work_dir=f"{work_dir}/lookup")
+    matches = _look_up(spark, results, country, f"{work_dir}/lookup")
     return decode_results(matches.withColumnRenamed("result_json", "record_value")).select(*_AS_PUBLISHED)
 
 
@@ -121,10 +123,14 @@ def detect_local_events(spark: SparkSession, data_dir: str, work_dir: str | None
 def _publish(spark: SparkSession, data_dir: str, work_dir: str, time_zone: str) -> FolderTopic:
     posts, results = stored_topic(data_dir, "post_records"), FolderTopic(f"{work_dir}/results")
     checkpoint = f"{work_dir}/checkpoint"
-    publish_counts(spark, posts, results, checkpoint, start="earliest", time_zone=time_zone, idle_seconds=0)
+    publish_counts(spark, posts, results, checkpoint, start="earliest", time_zone=time_zone, idle_seconds=_IDLE_SECONDS)
     return results
 
 
+def _look_up(spark: SparkSession, results: FolderTopic, country: str | None, work_dir: str | None) -> DataFrame:
+    return follow_country(spark, results, country, start="earliest", idle_seconds=_IDLE_SECONDS, work_dir=work_dir)
+
+
 def _append(stream: DataFrame, name: str, work_dir: str | None) -> DataFrame:
     work_dir = work_dir or fresh_folder(stream.sparkSession, name)
     return append_to_folder(stream, f"{work_dir}/{name}", name, Run(f"{work_dir}/checkpoint"))

@@ -17,15 +17,16 @@ _log = logging.getLogger(__name__)
 
 _STARTED_MARKER = "start-position-applied"
 _LONGEST_POLL_SECONDS = 5.0
-_MERGE_SESSIONS_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 @dataclass(frozen=True)
 class Run:
     """Where a stream keeps its progress and state, and how long it lives.
 
-    It ends after ``idle_seconds`` without input. With 0 it takes in what is there at its start and
-    ends. ``trigger_seconds`` is the interval between the batches of a stream that waits for input.
+    Args:
+        checkpoint: Holds read positions and state between runs.
+        idle_seconds: How long to wait for more input. With 0 the stream works off what is there and ends.
+        trigger_seconds: The interval between batches; with 0 they run back to back.
     """
 
     checkpoint: str
@@ -106,10 +107,16 @@ def follow_topic(
     job: Callable[[DataFrame], DataStreamWriter],
     name: str,
     run: Run,
-    start: str,
+    start: str = "latest",
     batch_size: int | None = None,
 ) -> StreamingQuery:
-    """Run ``job`` on a topic's records, from ``start`` unless the checkpoint holds a position."""
+    """Run ``job`` on a topic's records, from ``start`` unless the checkpoint holds a position.
+
+    Args:
+        source: The topic to read.
+        start: ``latest`` skips the backlog, ``earliest`` reads it.
+        batch_size: The most records (from a broker) or files (from a folder) per batch.
+    """
     if start not in START_POSITIONS:
         raise ValueError(f"start must be one of {START_POSITIONS}, got {start!r}")
     if isinstance(source, KafkaTopic):
@@ -128,8 +135,6 @@ def follow_topic(
 
 def folder_writer(stream: DataFrame, target: str) -> DataStreamWriter:
     """A sink that appends each row exactly once to a Parquet folder."""
-    # Without this, all posts of a busy session key would meet in one task before being merged.
-    stream.sparkSession.conf.set(_MERGE_SESSIONS_BEFORE_SHUFFLE, True)
     return stream.writeStream.format("parquet").outputMode("append").option("path", target)
 
 
