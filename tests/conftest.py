@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from placetally.plans.joins import BROADCAST_BYTES_SETTING, SHARD_ROWS_SETTING
+from tests.awkward import write_awkward_folder
+from tests.building import Feed, data_folder
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -52,3 +54,41 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small data folder full of ties, boundaries, skew and broken rows."""
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    return data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample data under the plans of small inputs, then the awkward data under those of large ones."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("without_broadcasts")
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def feed(tmp_path: Path) -> Feed:
+    """An empty topic of posts."""
+    return Feed(tmp_path / "posts")
+
+
+@pytest.fixture
+def checkpoint(tmp_path: Path) -> str:
+    """A path for a new checkpoint."""
+    return str(tmp_path / "checkpoint")
+
+
+@pytest.fixture
+def target(tmp_path: Path) -> str:
+    """A path for a job's output."""
+    return str(tmp_path / "target")
