@@ -9,6 +9,7 @@ from placetally.functions.times import HOUR_MINUTES, floor_time
 from placetally.operators.posts import authored, counted
 from placetally.plans.joins import join_lookup
 from placetally.plans.lineage import materialize, with_computed_once
+from placetally.sources.topics import POSITION
 
 FLOOD_LIMIT = 10
 
@@ -21,7 +22,10 @@ def counts_with_flooding(posts: DataFrame, limit: int = FLOOD_LIMIT) -> DataFram
         .agg(F.count("*").alias("posts"))
     )
     flooders = (
-        authored(per_user).groupBy("window_start", "user_name").agg((F.sum("posts") > limit).alias("floods")).where("floods")
+        authored(per_user)
+        .groupBy("window_start", "user_name")
+        .agg((F.sum("posts") > limit).alias("floods"))
+        .where("floods")
     )
     return (
         join_lookup(per_user, flooders, ["window_start", "user_name"], "left")
@@ -42,9 +46,10 @@ def copied_messages(posts: DataFrame, min_users: int = 3) -> DataFrame:
     are shuffled, and those are compared in full.
     """
     messages = (
-        with_computed_once(authored(counted(posts)), "folded_msg", fold("msg"))
+        with_computed_once(authored(counted(posts)), folded_msg=fold("msg"))
         .where(is_filled("folded_msg"))
-        .select(floor_time("event_time", HOUR_MINUTES).alias("hour_start"), "folded_msg", "user_name", "place", "event_time", "record_offset")
+        .withColumn("hour_start", floor_time("event_time", HOUR_MINUTES))
+        .select(*POSITION, "hour_start", "folded_msg", "user_name", "place", "event_time")
         .withColumn("message_hash", F.xxhash64("hour_start", "folded_msg"))
     )
     frequent = messages.groupBy("message_hash").count().where(F.col("count") >= min_users).drop("count")

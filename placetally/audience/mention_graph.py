@@ -21,11 +21,8 @@ def influence(posts: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return page_rank(_mentions(posts).distinct(), iterations, damping).toDF("user_name", "mentioned_by", "score")
 
 
-def circles(posts: DataFrame) -> DataFrame:
-    """Groups of users linked by chains of mutual mentions, and the place each group posts from most.
-
-    A group is named after its smallest user name.
-    """
+def circle_members(posts: DataFrame) -> DataFrame:
+    """Each ``user_name`` with a mutual mention, and the ``circle`` that chains of those connect it to."""
     ends = ("source", "target")
     mutual = (
         _mentions(posts)
@@ -34,20 +31,24 @@ def circles(posts: DataFrame) -> DataFrame:
         .agg((F.min("ascending") != F.max("ascending")).alias("both_ways"))
         .where("both_ways")
     )
-    members = materialize(connected_components(mutual).withColumnRenamed("node", "user_name"))
+    return connected_components(mutual).toDF("user_name", "circle")
+
 
-    visits = counted(posts).groupBy("user_name", "place").agg(F.count("*").alias("posts"))
+def describe_circles(members: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each member with its circle's size, smallest user name, and the place that the circle posts from most."""
+    members = materialize(members)
+    visits = materialize(counted(posts).groupBy("user_name", "place").agg(F.count("*").alias("posts")))
     main_places = (
         Lookup(members, ["user_name"])
         .attach(visits)
-        .groupBy("component", "place")
+        .groupBy("circle", "place")
         .agg(F.sum("posts").alias("posts"))
-        .groupBy("component")
+        .groupBy("circle")
         .agg(leader("place", "posts").alias("main_place"))
     )
-    groups = (
-        members.groupBy("component")
+    circles = (
+        members.groupBy("circle")
         .agg(F.min("user_name").alias("group_name"), F.count("*").alias("group_size"))
-        .join(main_places, "component", "left")
+        .join(main_places, "circle", "left")
     )
-    return join_lookup(members, groups, ["component"]).drop("component")
+    return join_lookup(members, circles, ["circle"]).drop("circle")

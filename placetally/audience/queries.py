@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placetally.audience import inflation, mention_graph, messages, reach
-from placetally.inputs import archived_posts, topic_posts
+from placetally.inputs import archived_posts, topic_payloads_with, topic_posts
+from placetally.operators.posts import with_event_time
 from placetally.plans.lineage import fresh_folder
 from placetally.sources.day_tables import DayTable
 
@@ -26,12 +27,12 @@ def approx_weekly_audience(spark: SparkSession, data_dir: str, work_dir: str | N
 
 def trending_hashtags(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
     """Explain rising counts: which hashtags gained most at each place since the hour before?"""
-    return messages.trending(topic_posts(spark, data_dir), size)
+    return messages.trending(with_event_time(topic_payloads_with(spark, data_dir, "#")), size)
 
 
 def approx_frequent_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hashtags that dominate the feed, without keeping a count for every rare one."""
-    return messages.frequent_hashtags(topic_posts(spark, data_dir))
+    return messages.frequent_hashtags(topic_payloads_with(spark, data_dir, "#"))
 
 
 def sample_posts_per_place(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
@@ -51,9 +52,10 @@ def copied_message_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score accounts by how much attention reaches them through mentions."""
-    return mention_graph.influence(topic_posts(spark, data_dir))
+    return mention_graph.influence(topic_payloads_with(spark, data_dir, "@"))
 
 
 def mention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find circles of users who mention each other, and the place each circle mostly posts from."""
-    return mention_graph.circles(topic_posts(spark, data_dir))
+    members = mention_graph.circle_members(topic_payloads_with(spark, data_dir, "@"))
+    return mention_graph.describe_circles(members, topic_posts(spark, data_dir))

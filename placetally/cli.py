@@ -70,7 +70,6 @@ def _parser() -> argparse.ArgumentParser:
         command = _add_command(jobs, name, _follow, job)
         _add_options(command, follow_topic, skip={"name"})
         _add_options(command, Run)
-        command.set_defaults(idle_seconds=IDLE_MINUTES * 60)
 
     queries = commands.add_parser("query", help="Run a query over the tables of a data folder.")
     queries = queries.add_subparsers(required=True, metavar="QUERY")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.defaults import default_country
-from placetally.functions.times import HOUR_MINUTES, start_of_day
+from placetally.functions.times import start_of_day
 from placetally.operators.results import valid_results, with_lookup_key
 from placetally.plans.sequences import join_as_of
 from placetally.sources.topics import ARRIVAL_ORDER
@@ -37,7 +37,6 @@ def matches_while_listening(requests: DataFrame, records: DataFrame) -> DataFram
         matches,
         ["lookup_key"],
         "time",
-        slice_minutes=HOUR_MINUTES,
         ties_are_earlier=False,
         earlier={"seen": F.sum, "last": F.max},
         later={"next": F.min},
@@ -72,9 +71,7 @@ def newest_at_start(requests: DataFrame, records: DataFrame) -> DataFrame:
         F.struct("window_start", *ARRIVAL_ORDER, "country", "post_count").alias("newest"),
     )
     probes = _distinct_requests(requests).select("request_id", "lookup_key", F.col("started_at").alias("time"))
-    answered = join_as_of(
-        probes, results, ["lookup_key"], "time", slice_minutes=HOUR_MINUTES, ties_are_earlier=True, earlier={"newest": F.max}
-    )
+    answered = join_as_of(probes, results, ["lookup_key"], "time", ties_are_earlier=True, earlier={"newest": F.max})
     return answered.select(
         "request_id",
         "newest.country",

@@ -1,5 +1,7 @@
 """Strict reading of JSON objects from raw bytes. Bad input gives nulls, never an error."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,26 +13,45 @@ _STRICT_JSON = {
 }
 
 
-def parse_object(raw: Column, fields: str) -> Column:
-    """Parse bytes or text with the DDL ``fields``. Read the outcome with ``is_readable`` and ``field``.
+def utf8_text(raw: str) -> Column:
+    """A column of bytes or text as text; null where it isn't UTF-8."""
+    return F.try_validate_utf8(F.col(raw).cast("string"))
+
+
+def may_hold(text: Column, part: Column | str) -> Column:
+    """False only where no string of the JSON text can hold ``part``, plainly or through escapes.
 
-    A STRING field takes any JSON value, as its compact text. Declare a field VARIANT where its
-    JSON type matters.
+    Searching costs a fraction of parsing, so a selective job asks this first.
     """
-    text = F.try_validate_utf8(raw.cast("string"))
-    return F.from_json(text, f"{fields}, {_UNREADABLE} STRING", _STRICT_JSON)
+    return text.contains(part) | text.contains("\\")
+
+
+def parse_as_text(text: Column, names: Iterable[str]) -> Column:
+    """Parse the named fields of a JSON object. Read the outcome with ``is_readable`` and ``field``.
+
+    A field that isn't a string gives its compact JSON text.
+    """
+    return F.from_json(text, ", ".join(f"`{name}` STRING" for name in [*names, _UNREADABLE]), _STRICT_JSON)
 
 
 def is_readable(parsed: Column) -> Column:
-    """Whether the input of ``parse_object`` was UTF-8 text holding one JSON object."""
+    """Whether the input of ``parse_as_text`` held one JSON object."""
     return parsed.isNotNull() & parsed[_UNREADABLE].isNull()
 
 
 def field(parsed: Column, name: str) -> Column:
-    """One field of a parsed object. Whatever the parser salvaged from a broken one is withheld."""
+    """One field from ``parse_as_text``. Whatever the parser salvaged from a broken object is withheld."""
     return F.when(is_readable(parsed), parsed[name])
 
 
+def parse_typed(text: Column, object_type: str) -> Column:
+    """A JSON object as a STRUCT or MAP type; null for any other text.
+
+    A field that can't be cast is null. Declare a field VARIANT where its JSON type matters.
+    """
+    return F.try_parse_json(text).try_cast(object_type)
+
+
 def json_string(value: Column) -> Column:
     """A VARIANT's text if it is a JSON string, otherwise null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

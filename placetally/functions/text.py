@@ -39,3 +39,8 @@ def words(message: Column | str) -> Column:
     text = F.lower(F.coalesce(message, F.lit("")))
     prose = F.regexp_replace(text, f"{_LINK}|{_MENTION}|{_HTML_ENTITY}", " ")
     return F.regexp_extract_all(prose, F.lit(_WORD), 0)
+
+
+def wording(message: Column | str) -> Column:
+    """What a template keeps from one message to the next: lower-cased, without links, mentions, numbers and spaces."""
+    return F.replace(F.regexp_replace(F.lower(message), rf"{_LINK}|{_MENTION}|\d+", ""), F.lit(" "))

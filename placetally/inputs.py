@@ -1,8 +1,10 @@
 """The tables of a data folder, decoded the way most queries start from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from placetally.operators.posts import decode_posts, with_event_time
+from placetally.functions.payloads import may_hold
+from placetally.operators.posts import decode_payloads, decode_posts, with_event_time
 from placetally.operators.results import current_results
 from placetally.sources.tables import read_table, stream_table
 
@@ -12,6 +14,12 @@ def topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_posts(read_table(spark, data_dir, "post_records"))
 
 
+def topic_payloads_with(spark: SparkSession, data_dir: str, mark: str) -> DataFrame:
+    """The fields of every record of the post topic that can hold the character ``mark``. No other is parsed."""
+    records = read_table(spark, data_dir, "post_records")
+    return decode_payloads(records.where(may_hold(F.col("record_value").cast("string"), mark)))
+
+
 def streamed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``topic_posts`` as a stream."""
     return decode_posts(stream_table(spark, data_dir, "post_records"))

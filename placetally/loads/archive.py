@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from placetally.functions.times import parse_event_time, utc_day
 from placetally.operators.posts import POST_COLUMNS, post_digest
+from placetally.plans.joins import join_lookup
 from placetally.plans.lineage import materialize
 from placetally.sources.day_tables import DayTable
 
@@ -17,8 +18,9 @@ _SCHEMA = (
 def merge_posts(posts: DataFrame, source_name: str, target: str) -> None:
     """Insert the posts that the archive lacks, skipping those with four null fields.
 
-    Equal posts have the same day, so only the stored digests of the incoming days are read. Stored
-    rows are never rewritten, and running a merge again after a failure completes it.
+    Equal posts have the same day, so only the stored digests of the incoming days are read, and they
+    are compared without moving any text. Stored rows are never rewritten, and running a merge again
+    after a failure completes it.
     """
     table = DayTable(target, "post_day")
     incoming = materialize(
@@ -33,7 +35,8 @@ def merge_posts(posts: DataFrame, source_name: str, target: str) -> None:
             }
         )
     )
-    table.append(incoming.join(table.read_days_of(incoming).select("digest"), "digest", "anti"))
+    known = incoming.select("digest").join(table.read_days_of(incoming), "digest", "semi")
+    table.append(join_lookup(incoming, known, ["digest"], "anti"))
 
 
 def read_archive(spark: SparkSession, target: str) -> DataFrame:

@@ -9,6 +9,8 @@ All lie between 0 and 1:
 - ``hopping``: the share of its posts that come from another place within minutes of the one before.
 - ``repeating``: the share of its worded posts that repeat its own wording.
 - ``copying``: the share of its worded posts whose wording several accounts use.
+
+People show some of each. A signal counts only as far as it exceeds that of the feed's typical account.
 """
 
 import math
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from placetally.audience.inflation import FLOOD_LIMIT
 from placetally.defaults import WINDOW_MINUTES
-from placetally.functions.text import fold, words
+from placetally.functions.text import fold, is_filled, wording
 from placetally.functions.times import HOUR_MINUTES, floor_time, period_number, utc_hour
 from placetally.operators.posts import authored, counted
 from placetally.plans.joins import join_lookup
@@ -31,34 +33,41 @@ SIGNAL_WEIGHTS = {"sleepless": 0.7, "flooding": 0.8, "clockwork": 0.9, "hopping"
 
 _QUIET_HOURS = 6
 _HOP_SECONDS = 600
-_MIN_WORDS = 4
+# Shorter messages coincide by chance.
+_MIN_WORDING_LENGTH = 16
 _COPYING_USERS = 3
 # With this many posts, an account gets half the score that its signals would earn.
 _HALF_EVIDENCE_POSTS = 5
+# The typical account is the median of those with this many posts. Even if most of them are
+# automated, it excuses no more than half of a signal.
+_TYPICAL_POSTS = 50
+_MOST_EXCUSED = 0.5
 
 
 def automation_scores(posts: DataFrame) -> DataFrame:
-    """Each user's distinct timed posts, signals and ``automation_score`` from 0 to 1.
+    """Each user's distinct timed posts, signals, strongest signal if any, and ``automation_score`` from 0 to 1.
 
     Signals count as independent evidence. A post that was delivered twice is one post.
     """
-    timed = with_computed_once(authored(posts).where(F.col("event_time").isNotNull()), "words", words("msg"))
-    # Counters, links and mentions are what a template varies, so they aren't part of the wording.
-    wording = F.xxhash64(F.regexp_replace(F.array_join("words", " "), r"\d+", "0"))
-    history = materialize(
-        timed.select(
-            "user_name",
-            "event_time",
-            F.nullif(fold("place"), F.lit("")).alias("place"),
-            F.when(F.size("words") >= _MIN_WORDS, wording).alias("wording"),
-            F.xxhash64("msg").alias("message_hash"),
-        ).distinct()
-    )
+    history = _history(posts)
     parts = (_pace_signals(history), _pause_signals(history), _wording_signals(history))
-    signals = reduce(lambda left, right: left.join(right, "user_name", "left"), parts).fillna(0.0)
-    all_innocent = math.prod(1 - weight * F.col(name) for name, weight in SIGNAL_WEIGHTS.items())
+    signals = materialize(reduce(lambda left, right: left.join(right, "user_name", "left"), parts).fillna(0.0))
+    suspicions = {
+        name: SIGNAL_WEIGHTS[name] * F.greatest(F.col(name) - typical, F.lit(0.0)) / (1 - typical)
+        for name, typical in _typical_signals(signals).items()
+    }
+    strongest = F.greatest(
+        *[F.struct(suspicion.alias("value"), F.lit(name).alias("name")) for name, suspicion in suspicions.items()]
+    )
+    all_innocent = math.prod(1 - suspicion for suspicion in suspicions.values())
     evidence = F.col("post_count") / (F.col("post_count") + _HALF_EVIDENCE_POSTS)
-    return signals.select("user_name", "post_count", *SIGNAL_WEIGHTS, (evidence * (1 - all_innocent)).alias("automation_score"))
+    return signals.select(
+        "user_name",
+        "post_count",
+        *SIGNAL_WEIGHTS,
+        F.when(strongest["value"] > 0, strongest["name"]).alias("main_signal"),
+        (evidence * (1 - all_innocent)).alias("automation_score"),
+    )
 
 
 def discounted_counts(posts: DataFrame, scores: DataFrame) -> DataFrame:
@@ -76,6 +85,27 @@ def discounted_counts(posts: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def _history(posts: DataFrame) -> DataFrame:
+    """One narrow row per distinct timed post of a user, with hashes for its texts."""
+    timed = with_computed_once(authored(posts).where(F.col("event_time").isNotNull()), wording=wording("msg"))
+    return materialize(
+        timed.select(
+            "user_name",
+            "event_time",
+            F.when(is_filled("place"), F.xxhash64(fold("place"))).alias("place"),
+            F.when(F.length("wording") >= _MIN_WORDING_LENGTH, F.xxhash64("wording")).alias("wording"),
+            F.xxhash64("msg").alias("message"),
+        ).distinct()
+    )
+
+
+def _typical_signals(signals: DataFrame) -> dict[str, float]:
+    established = signals.where(F.col("post_count") >= _TYPICAL_POSTS)
+    # Rounded, a signal has few values, which keeps the state of its exact median small.
+    medians = established.agg(*[F.median(F.round(name, 2)).alias(name) for name in SIGNAL_WEIGHTS]).first()
+    return {name: min(medians[name] or 0.0, _MOST_EXCUSED) for name in SIGNAL_WEIGHTS}
+
+
 def _pace_signals(history: DataFrame) -> DataFrame:
     def active_hours_from(first_hour: int) -> Column:
         return F.count_if(F.pmod(F.col("hour") - first_hour, 24) < _QUIET_HOURS)
@@ -97,8 +127,9 @@ def _pace_signals(history: DataFrame) -> DataFrame:
 
 
 def _pause_signals(history: DataFrame) -> DataFrame:
-    moments = history.select("user_name", "event_time", "place").distinct()
-    steps = with_previous(moments, ["user_name"], ["event_time", "place"], period_number("event_time", 2 * HOUR_MINUTES))
+    order = ["event_time", "place"]
+    moments = history.select("user_name", *order).distinct()
+    steps = with_previous(moments, ["user_name"], order, period_number("event_time", 1))
     pause = F.unix_seconds("event_time") - F.unix_seconds("previous.event_time")
     is_hop = (pause <= _HOP_SECONDS) & (F.col("place") != F.col("previous.place"))
     return (
@@ -106,7 +137,10 @@ def _pause_signals(history: DataFrame) -> DataFrame:
         .groupBy("user_name", pause.alias("pause"))
         .agg(F.count("*").alias("steps"), F.count_if(is_hop).alias("hops"))
         .groupBy("user_name")
-        .agg(((F.max("steps") - 1) / F.sum("steps")).alias("clockwork"), (F.sum("hops") / F.sum("steps")).alias("hopping"))
+        .agg(
+            ((F.max("steps") - 1) / F.sum("steps")).alias("clockwork"),
+            (F.sum("hops") / F.sum("steps")).alias("hopping"),
+        )
     )
 
 

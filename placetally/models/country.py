@@ -1,17 +1,17 @@
 """Telling a post's country from its message, with multinomial naive Bayes."""
 
-from collections.abc import Callable
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions.text import is_filled, mentions, words
 from placetally.functions.times import start_of_day
 from placetally.operators.directory import with_directory_entry
-from placetally.plans.lineage import materialize
+from placetally.plans.lineage import materialize, with_computed_once
 from placetally.sources.topics import POSITION
 
 # The model holds one weight per country and term, so the vocabulary size bounds it.
@@ -20,48 +20,57 @@ _MIN_TERM_POSTS = 2
 _SMOOTHING = 0.3
 
 
-def attribute_countries(posts: DataFrame, directory: DataFrame, first_test_day: date) -> DataFrame:
+def attribute_countries(
+    posts: DataFrame, directory: DataFrame, first_test_day: date, model_dir: str | None = None
+) -> DataFrame:
     """Predict the country of placeless posts, and of held-out posts whose ``true_country`` is known.
 
     The model learns from the posts before ``first_test_day`` whose place has a country in the directory.
+    It is saved to ``model_dir``, a new folder, if that is given.
     """
     timed = posts.where(F.col("event_time").isNotNull()).select(*POSITION, "place", "event_time", "msg")
-    examples = materialize(
+    is_labelled = F.col("true_country").isNotNull()
+    usable = (
         with_directory_entry(timed, directory, ["country_name"], "left")
         .withColumn("true_country", F.when(is_filled("place"), F.col("country_name")))
-        .where(F.col("true_country").isNotNull() | ~is_filled("place"))
-        .select(
-            *POSITION,
-            "true_country",
-            "msg",
-            (F.col("true_country").isNotNull() & (F.col("event_time") < start_of_day(first_test_day))).alias("trains"),
-        )
+        .where(is_labelled | ~is_filled("place"))
+        .withColumn("trains", is_labelled & (F.col("event_time") < start_of_day(first_test_day)))
     )
-    predict = fit_country_model(examples.where("trains"))
-    return predict(examples.where("NOT trains")).select(*POSITION, "true_country", "predicted_country")
+    examples = materialize(_with_terms(usable).select(*POSITION, "true_country", "terms", "trains"))
+    model = _fit(examples.where("trains"))
+    if model_dir is not None:
+        model.save(model_dir)
+    return model.transform(examples.where("NOT trains")).select(*POSITION, "true_country", "predicted_country")
 
 
-def fit_country_model(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Learn from ``msg`` and ``true_country``. The result adds ``predicted_country`` to a table or stream."""
+def predict_placeless(posts: DataFrame, model_dir: str) -> DataFrame:
+    """The timed posts without a place, of a table or stream, with the ``predicted_country`` of a saved model."""
+    placeless = posts.where(F.col("event_time").isNotNull() & ~is_filled("place"))
+    predicted = PipelineModel.load(model_dir).transform(_with_terms(placeless))
+    return predicted.select(*POSITION, "user_name", "msg", "event_time", "predicted_country")
+
+
+def _with_terms(posts: DataFrame) -> DataFrame:
+    message = F.coalesce("msg", F.lit(""))
+    mentioned = F.transform(mentions(message), lambda name: F.concat(F.lit("@"), name))
+    return with_computed_once(posts, terms=F.concat(words(message), mentioned))
+
+
+def _fit(training: DataFrame) -> PipelineModel:
+    """A model from ``terms`` to ``predicted_country``. Without any usable term it guesses the commonest."""
     if training.isEmpty():
-        return _always(None)
+        return PipelineModel([_adding("CAST(NULL AS STRING) AS predicted_country")])
     countries = StringIndexer(inputCol="true_country", outputCol="label").fit(training)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_country", labels=countries.labels)
     vocabulary = CountVectorizer(
         inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=_MIN_TERM_POSTS, binary=True
-    ).fit(_with_terms(training))
-    examples = countries.transform(vocabulary.transform(_with_terms(training)))
+    ).fit(training)
+    examples = countries.transform(vocabulary.transform(training))
     if examples.select("features").first().features.size == 0:
-        return _always(countries.labels[0])
-    model = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="").fit(examples)
-    predicted = F.get(F.lit(countries.labels), F.col("prediction").cast("int")).alias("predicted_country")
-    return lambda posts: model.transform(vocabulary.transform(_with_terms(posts))).select(*posts.columns, predicted)
-
-
-def _always(country: str | None) -> Callable[[DataFrame], DataFrame]:
-    return lambda posts: posts.withColumn("predicted_country", F.lit(country).cast("string"))
+        return PipelineModel([_adding("0D AS prediction"), naming])
+    classifier = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="").fit(examples)
+    return PipelineModel([vocabulary, classifier, naming])
 
 
-def _with_terms(posts: DataFrame) -> DataFrame:
-    message = F.coalesce("msg", F.lit(""))
-    mentioned = F.transform(mentions(message), lambda name: F.concat(F.lit("@"), name))
-    return posts.withColumn("terms", F.concat(words(message), mentioned))
+def _adding(column: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {column} FROM __THIS__")

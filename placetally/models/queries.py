@@ -10,10 +10,12 @@ from placetally.models.themes import theme_mix
 from placetally.sources.tables import read_table
 
 
-def predict_missing_country(spark: SparkSession, data_dir: str, first_test_day: date = date(2024, 3, 11)) -> DataFrame:
+def predict_missing_country(
+    spark: SparkSession, data_dir: str, first_test_day: date = date(2024, 3, 11), model_dir: str | None = None
+) -> DataFrame:
     """Learn a post's country from its message, so that placeless posts can be attributed instead of dropped."""
     directory = read_table(spark, data_dir, "place_directory")
-    return country.attribute_countries(topic_posts(spark, data_dir), directory, first_test_day)
+    return country.attribute_countries(topic_posts(spark, data_dir), directory, first_test_day, model_dir)
 
 
 def forecast_hourly_counts(spark: SparkSession, data_dir: str, first_day: date = date(2024, 3, 3)) -> DataFrame:

@@ -19,7 +19,8 @@ _MIN_WORD_MESSAGES = 3
 _MAX_WORD_SHARE = 0.3
 
 _ITERATIONS = 20
-_SHARE_PER_ITERATION = 0.25
+# The iterations together draw as many messages as there are, or more where that would leave each with few.
+_FEWEST_MESSAGES_PER_ITERATION = 10_000
 # A short message is rarely about more than one thing.
 _THEMES_PER_MESSAGE_PRIOR = 0.05
 _LABEL_WORDS = 6
@@ -51,9 +52,13 @@ def theme_mix(posts: DataFrame, themes: int = 12, seed: int = 0) -> DataFrame:
 
 def _with_theme_weights(messages: DataFrame, themes: int, seed: int) -> tuple[DataFrame, list[str]]:
     """The messages with one of ``weights`` per theme, all 0 without a known word, and the themes' labels."""
-    most_messages = max(_MAX_WORD_SHARE * messages.count(), _MIN_WORD_MESSAGES)
+    message_count = messages.count()
     vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=_MIN_WORD_MESSAGES, maxDF=most_messages
+        inputCol="words",
+        outputCol="features",
+        vocabSize=_VOCABULARY_SIZE,
+        minDF=_MIN_WORD_MESSAGES,
+        maxDF=max(_MAX_WORD_SHARE * message_count, _MIN_WORD_MESSAGES),
     ).fit(messages)
     vocabulary = vectorizer.vocabulary
     if not vocabulary:
@@ -64,7 +69,7 @@ def _with_theme_weights(messages: DataFrame, themes: int, seed: int) -> tuple[Da
         k=themes,
         seed=seed,
         maxIter=_ITERATIONS,
-        subsamplingRate=_SHARE_PER_ITERATION,
+        subsamplingRate=min(max(1 / _ITERATIONS, _FEWEST_MESSAGES_PER_ITERATION / message_count), 1.0),
         learningOffset=1.0,
         docConcentration=[_THEMES_PER_MESSAGE_PRIOR],
         optimizeDocConcentration=False,
@@ -72,4 +77,4 @@ def _with_theme_weights(messages: DataFrame, themes: int, seed: int) -> tuple[Da
     leading_words = (-model.topicsMatrix().toArray()).argsort(axis=0)[:_LABEL_WORDS].T
     labels = [" ".join(vocabulary[index] for index in indices) for indices in leading_words]
     weights = vector_to_array(F.col(model.getTopicDistributionCol()))
-    return with_computed_once(model.transform(documents), "weights", weights), labels
+    return with_computed_once(model.transform(documents), weights=weights), labels

@@ -48,7 +48,5 @@ def enclosing_places(directory: DataFrame) -> DataFrame:
 
     A parent that the directory doesn't list ends the walk, and a loop is walked once.
     """
-    parents = directory.select(F.col("place_id").alias("node"), F.col("parent_id").alias("parent"))
-    known = join_lookup(parents, directory.select(F.col("place_id").alias("parent")), ["parent"], "semi")
-    above = ancestors(known).select(F.col("node").alias("place_id"), F.col("ancestor").alias("enclosing_id"), "steps")
-    return above.union(directory.select("place_id", "place_id", F.lit(0)))
+    above = ancestors(directory.select("place_id", "parent_id").toDF("node", "parent"))
+    return above.toDF("place_id", "enclosing_id", "steps").union(directory.select("place_id", "place_id", F.lit(0)))

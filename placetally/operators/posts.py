@@ -3,20 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placetally.functions.payloads import field, is_readable, parse_object
+from placetally.functions.payloads import field, is_readable, parse_as_text, utf8_text
 from placetally.functions.text import fold, is_filled
 from placetally.functions.times import parse_event_time
 from placetally.plans.lineage import with_computed_once
 
 # The four fields of a post's JSON payload, and the column that each becomes.
 PAYLOAD_FIELDS = {"user": "user_name", "place": "place", "msg": "msg", "creationTime": "creation_time"}
-PAYLOAD_SCHEMA = ", ".join(f"`{name}` STRING" for name in PAYLOAD_FIELDS)
 POST_COLUMNS = list(PAYLOAD_FIELDS.values())
 
 
 def decode_payloads(rows: DataFrame, payload: str = "record_value") -> DataFrame:
     """Add the four post columns as text, and ``readable``. An unreadable payload gives four nulls."""
-    parsed = with_computed_once(rows, "_post", parse_object(F.col(payload), PAYLOAD_SCHEMA))
+    parsed = with_computed_once(rows, _post=parse_as_text(utf8_text(payload), PAYLOAD_FIELDS))
     post = F.col("_post")
     fields = {column: field(post, name) for name, column in PAYLOAD_FIELDS.items()}
     return parsed.withColumns({**fields, "readable": is_readable(post)}).drop("_post")
@@ -24,7 +23,7 @@ def decode_payloads(rows: DataFrame, payload: str = "record_value") -> DataFrame
 
 def with_event_time(posts: DataFrame) -> DataFrame:
     """Add ``event_time``, which is null where ``creation_time`` is missing or malformed."""
-    return with_computed_once(posts, "event_time", parse_event_time(F.col("creation_time")))
+    return with_computed_once(posts, event_time=parse_event_time(F.col("creation_time")))
 
 
 def decode_posts(rows: DataFrame, payload: str = "record_value") -> DataFrame:
@@ -54,9 +53,10 @@ def author() -> Column:
 
 def with_folded_place(rows: DataFrame) -> DataFrame:
     """Add ``folded_place``, leaving out the rows whose place folds to nothing."""
-    return with_computed_once(rows, "folded_place", fold("place")).where(is_filled("folded_place"))
+    return with_computed_once(rows, folded_place=fold("place")).where(is_filled("folded_place"))
 
 
 def post_digest() -> Column:
     """32 bytes that are equal just for posts whose four fields are equal. Null differs from empty."""
-    return F.unhex(F.sha2(F.to_json(F.array(*POST_COLUMNS)), 256))
+    lengths = [F.coalesce(F.octet_length(name), F.lit(-1)).cast("string") for name in POST_COLUMNS]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *POST_COLUMNS), 256))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.defaults import RESULT_KEY, WINDOW_MINUTES
-from placetally.functions.payloads import field, is_readable, json_integer, json_string, parse_object
+from placetally.functions.payloads import json_integer, json_string, may_hold, parse_typed, utf8_text
 from placetally.functions.text import is_filled
 from placetally.functions.times import RESULT_TIME_FORMAT, add_minutes, floor_time, parse_result_time
 from placetally.operators.counts import COUNT_COLUMNS
@@ -13,6 +13,8 @@ from placetally.sources.topics import ARRIVAL_ORDER, POSITION
 
 MAX_COUNT = 2**31 - 1
 
+_RESULT_TYPE = "STRUCT<country: VARIANT, count: VARIANT, time_period: STRUCT<start: STRING, end: STRING>>"
+
 
 def encode_results(counts: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Add the ``record_key`` and JSON ``record_value`` under which each count is published.
@@ -33,26 +35,26 @@ def has_result_key() -> Column:
     return F.col("record_key").cast("binary").eqNullSafe(F.lit(RESULT_KEY.encode()))
 
 
+def parsed_result() -> Column:
+    """The record's value as a struct; null unless it is one JSON object."""
+    return parse_typed(utf8_text("record_value"), _RESULT_TYPE)
+
+
 def decode_results(records: DataFrame) -> DataFrame:
     """Add a count's columns, its bounds as written (``period_start``, ``period_end``) and ``readable``.
 
     A field of the wrong JSON type is null and leaves the others intact. Every row is kept.
     """
-    fields = "country VARIANT, count VARIANT, time_period VARIANT"
-    parsed = with_computed_once(records, "_json", parse_object(F.col("record_value"), fields))
-    value = F.col("_json")
-    start, end = (F.try_variant_get(field(value, "time_period"), path, "string") for path in ("$.start", "$.end"))
-    columns = {
-        "readable": is_readable(value),
-        "country": json_string(field(value, "country")),
-        "post_count": json_integer(field(value, "count")),
-        "period_start": start,
-        "period_end": end,
-        "window_start": parse_result_time(start),
-        "window_end": parse_result_time(end),
-    }
-    typed = with_computed_once(parsed, "_result", F.struct(*[column.alias(name) for name, column in columns.items()]))
-    return typed.withColumns({name: F.col("_result")[name] for name in columns}).drop("_json", "_result")
+    result = F.col("_result")
+    start, end = result["time_period"]["start"], result["time_period"]["end"]
+    typed = with_computed_once(
+        with_computed_once(records, _result=parsed_result()),
+        country=json_string(result["country"]),
+        post_count=json_integer(result["count"]),
+        window_start=parse_result_time(start),
+        window_end=parse_result_time(end),
+    )
+    return typed.withColumns({"readable": result.isNotNull(), "period_start": start, "period_end": end}).drop("_result")
 
 
 def result_fault(window_minutes: int = WINDOW_MINUTES) -> Column:
@@ -98,13 +100,14 @@ def with_lookup_key(records: DataFrame) -> DataFrame:
 
     A lookup checks the record key and the country only, so nothing else is decoded.
     """
-    published = records.where(has_result_key())
-    parsed = with_computed_once(published, "_json", parse_object(F.col("record_value"), "country VARIANT"))
-    keyed = with_computed_once(parsed, "lookup_key", F.lower(json_string(field(F.col("_json"), "country"))))
-    return keyed.where(F.col("lookup_key").isNotNull()).drop("_json")
+    country = parse_typed(utf8_text("record_value"), "STRUCT<country: VARIANT>")["country"]
+    parsed = with_computed_once(records.where(has_result_key()), _country=country)
+    keyed = with_computed_once(parsed, lookup_key=F.lower(json_string(F.col("_country"))))
+    return keyed.where(F.col("lookup_key").isNotNull()).drop("_country")
 
 
 def match_country(records: DataFrame, country: str) -> DataFrame:
     """The position and whole ``result_json`` of every record about the country, ignoring case."""
-    matches = with_lookup_key(records).where(F.col("lookup_key") == F.lower(F.lit(country)))
-    return matches.select(*POSITION, F.col("record_value").cast("string").alias("result_json"))
+    text, wanted = F.col("record_value").cast("string"), F.lower(F.lit(country))
+    matches = with_lookup_key(records.where(may_hold(F.lower(text), wanted))).where(F.col("lookup_key") == wanted)
+    return matches.select(*POSITION, text.alias("result_json"))

@@ -1,4 +1,4 @@
-"""Following users from place to place. A user's posts are scanned in slices of time, never all in one task."""
+"""Following users from place to place. A very busy user's posts are scanned in slices of time, not in one task."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,6 @@ from placetally.plans.lineage import materialize
 from placetally.plans.sequences import join_as_of, with_previous
 from placetally.sources.topics import POSITION
 
-_SLICE_MINUTES = 120
-
 
 def fill_places(posts: DataFrame, within_minutes: int = DAY_MINUTES) -> DataFrame:
     """Each placeless post with the place its author last posted from, at most ``within_minutes`` before.
@@ -28,7 +26,6 @@ def fill_places(posts: DataFrame, within_minutes: int = DAY_MINUTES) -> DataFram
         counted(timed).select("user_name", "event_time", sighting),
         ["user_name"],
         "event_time",
-        slice_minutes=_SLICE_MINUTES,
         ties_are_earlier=True,
         earlier={"sighting": F.min},
     )
@@ -48,9 +45,7 @@ def moves(posts: DataFrame, within_minutes: int = DAY_MINUTES) -> DataFrame:
     The median is exact. Its state is a count per distinct duration, which ``within_minutes`` bounds.
     """
     visits = with_folded_place(authored(counted(posts))).select("user_name", "event_time", "folded_place").distinct()
-    steps = with_previous(
-        visits, ["user_name"], ["event_time", "folded_place"], period_number("event_time", _SLICE_MINUTES)
-    ).select(
+    steps = with_previous(visits, ["user_name"], ["event_time", "folded_place"], period_number("event_time", 1)).select(
         "user_name",
         F.col("previous.folded_place").alias("from_place"),
         F.col("folded_place").alias("to_place"),

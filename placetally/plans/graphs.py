@@ -1,75 +1,99 @@
 """Connected components, ancestors and PageRank as iterated joins."""
 
 import itertools
+import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetally.plans.joins import Lookup, join_lookup, shard_rows
+from placetally.plans.joins import Lookup, join_lookup
 from placetally.plans.lineage import materialize, store
+from placetally.plans.skew import shard_rows
+
+_ENDS = ("node", "neighbour")
+# Edges are narrow rows, so a task takes several shards of them.
+_EDGE_SHARDS_PER_TASK = 5
+# Each join of the known walks to themselves adds their present length once more.
+_JOINS_PER_ITERATION = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of the undirected edges (``node``, ``neighbour``) with a ``component``.
 
-    The label is some node of the component. This is randomised contraction (Boegeholz, Brand and
-    Todor, 2020): each node is renamed to whichever of itself and its neighbours hashes lowest, until
-    no edges are left. The graph shrinks geometrically, so even a chain takes few iterations.
+    The label is some node of the component. Edges are dealt into blocks of bounded size, and each
+    block's own components are contracted to their lowest-hashing node, until one block holds all that
+    is left. This is at least as fast as randomised contraction of single edges (Boegeholz, Brand and
+    Todor, 2020): the graph shrinks geometrically, so even a chain takes few iterations.
     """
+    edges_per_block = _EDGE_SHARDS_PER_TASK * shard_rows(edges.sparkSession)
     renamings = []
     for seed in itertools.count():
         edges = store(_simple_graph(edges))
-        renaming = Lookup(materialize(_lowest_in_reach(edges, seed)), ["node"])
-        if renaming.is_empty:
+        blocks = max(math.ceil(edges.count() / edges_per_block), 1)
+        labels = materialize(_block_leaders(edges, blocks, seed))
+        if blocks == 1:
             break
-        renamings.append(renaming.table)
-        for _ in ("one end", "the other end"):
-            edges = renaming.attach(edges).select(
-                F.col("neighbour").alias("node"), F.col("component").alias("neighbour")
-            ).distinct()
+        renamings.append(labels)
+        renaming = Lookup(labels, ["node"])
+        for _ in _ENDS:
+            edges = renaming.attach(edges).select("neighbour", "component").toDF(*_ENDS).distinct()
 
-    labels = renamings.pop() if renamings else renaming.table
     for earlier in reversed(renamings):
-        onward = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = join_lookup(earlier, onward, ["component"], "left").select(
+        labels = join_lookup(earlier, labels.toDF("component", "final"), ["component"], "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
-    ends = ("node", "neighbour")
     proper = edges.where(F.col("node") != F.col("neighbour"))
-    return proper.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour")).distinct()
+    return proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
+
 
+def _block_leaders(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
+    """Each ``node`` with the lowest-hashing node that it reaches within one block, as its ``component``."""
 
-def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
-    ends = ("node", "neighbour")
-    lower_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in ends])
+    def label_block(block: pd.DataFrame) -> pd.DataFrame:
+        ends = pd.DataFrame({name: pd.concat([block[name], block[f"other_{name}"]]) for name in ("draw", "node")})
+        nodes = pd.Index(ends.sort_values("draw")["node"].unique())
+        one, other = nodes.get_indexer(block["node"]), nodes.get_indexer(block["other_node"])
+        # Each edge hangs the later of its two roots below the earlier, then all trees are flattened.
+        root = np.arange(len(nodes))
+        while (root[one] != root[other]).any():
+            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+            while (root != root[root]).any():
+                root = root[root]
+        return pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+    node_type = edges.schema["node"].dataType.simpleString()
     return (
-        edges.select(lower_end.alias("candidate"), F.explode(F.array(*ends)).alias("node"))
+        edges.select(*_ENDS, *[F.xxhash64(F.lit(seed), end) for end in _ENDS])
+        .toDF("node", "other_node", "draw", "other_draw")
+        .groupBy(F.pmod(F.xxhash64("draw", "other_draw"), blocks))
+        .applyInPandas(label_block, f"node {node_type}, component {node_type}")
         .groupBy("node")
-        .agg(F.min("candidate")["name"].alias("component"))
+        .agg(F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component"))
     )
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
-    """All (``node``, ``ancestor``, ``steps``) reached from rows of (``node``, ``parent``).
+    """All (``node``, ``ancestor``, ``steps``) reached from one row of (``node``, ``parent``) per node.
 
-    A node has at most one parent. The known distance doubles with each iteration. A walk ends where
-    it has been before, so the nodes of a loop are each other's ancestors but not their own.
+    A walk ends at a null or unknown parent, or where it has been before, so the nodes of a loop are
+    each other's ancestors but not their own. Walks grow fourfold with each iteration.
     """
-    pairs = parents.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("steps"))
-    for doublings in itertools.count():
-        reach = 2**doublings
-        pairs = store(pairs.where(F.col("node") != F.col("ancestor")))
-        unfinished = pairs.where(F.col("steps") == reach).select("node", F.col("ancestor").alias("via"))
-        if unfinished.isEmpty():
-            break
-        onward = pairs.select(F.col("node").alias("via"), "ancestor", (F.col("steps") + reach).alias("steps"))
-        farther = Lookup(onward, ["via"]).attach(unfinished).drop("via")
-        pairs = pairs.unionByName(farther).groupBy("node", "ancestor").agg(F.min("steps").alias("steps"))
-    return pairs
+    walks = materialize(parents.select("node", F.array("node").alias("walk"), F.col("parent").alias("next")))
+    while not walks.where(F.col("next").isNotNull()).isEmpty():
+        onward = Lookup(walks.toDF("next", "onward_walk", "onward_next"), ["next"])
+        longer = F.coalesce(F.array_union("walk", "onward_walk"), "walk")
+        goes_on = F.when(~F.array_contains(longer, F.col("onward_next")), F.col("onward_next"))
+        for _ in range(_JOINS_PER_ITERATION):
+            walks = onward.attach(walks, "left").select("node", longer.alias("walk"), goes_on.alias("next"))
+        walks = store(walks)
+    steps = walks.select("node", F.posexplode("walk").alias("steps", "ancestor"))
+    return steps.where(F.col("steps") > 0).select("node", "ancestor", "steps")
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:

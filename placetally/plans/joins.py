@@ -1,21 +1,18 @@
 """Equi-joins in which one key may hold a large share of the left side's rows."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from placetally.plans.lineage import materialize
+from placetally.plans.skew import SHARDS, HotKeys
 
 BROADCAST_BYTES_SETTING = "spark.placetally.broadcastBytes"
-SHARD_ROWS_SETTING = "spark.placetally.shardRows"
 
 _BROADCAST_BYTES = 32 * 1024 * 1024
-_SHARD_ROWS = 100_000
 _ROW_OVERHEAD_BYTES = 32
+_VALUE_BYTES = 8
 
-# Only this many keys are salted. Any other key holds under 1/10,000 of the rows and joins unsalted.
-_SALTED_KEYS = 10_000
 # The keys of a stream can't be counted in advance, so each is spread over this many shards.
 _STREAM_SHARDS = 32
 
@@ -28,22 +25,34 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: list[str]):
-        self.table = table
-        self.keys = keys
-        row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns) + _ROW_OVERHEAD_BYTES
-        self.size_bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
-
-    @property
-    def is_empty(self) -> bool:
-        """Whether the table has no rows."""
-        return self.size_bytes == 0
+        self._table = table
+        self._keys = keys
+        row_bytes = _bytes_of(F.struct(*table.columns), table.schema) + _ROW_OVERHEAD_BYTES
+        self._size_bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` (a table or a stream) to the table. ``how`` is inner, left, semi or anti."""
         limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-        if self.size_bytes <= limit:
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        return join_salted(rows, self.table, self.keys, how)
+        if self._size_bytes <= limit:
+            return rows.join(F.broadcast(self._table), self._keys, how)
+        return join_salted(rows, self._table, self._keys, how)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the memory that a value takes in a row."""
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            content = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes_of(item, kind.elementType))
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            content = _bytes_of(F.map_entries(value), ArrayType(entry))
+        case _:
+            content = F.lit(0)
+    return F.coalesce(content, F.lit(0)) + _VALUE_BYTES
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -57,11 +66,6 @@ def with_group_totals(rows: DataFrame, keys: list[str], *totals: Column) -> Data
     return join_lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
-def shard_rows(spark: SparkSession) -> int:
-    """How many rows of one key a task should get before the key is split."""
-    return int(spark.conf.get(SHARD_ROWS_SETTING, str(_SHARD_ROWS)))
-
-
 def join_salted(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", rows_per_shard: int | None = None
 ) -> DataFrame:
@@ -72,30 +76,13 @@ def join_salted(
     ``rows`` is read twice.
     """
     if rows.isStreaming:
-        with_shards = _even_shards
+        with_shards = _with_even_shards
     else:
-        with_shards = _measured_shards(rows, keys, rows_per_shard or shard_rows(rows.sparkSession))
-    salted = with_shards(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_shards"))
-    copies = with_shards(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
-    return salted.drop("_shards").join(copies.drop("_shards").hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _even_shards(side: DataFrame) -> DataFrame:
-    return side.withColumn("_shards", F.lit(_STREAM_SHARDS).cast("bigint"))
-
-
-def _measured_shards(rows: DataFrame, keys: list[str], rows_per_shard: int) -> Callable[[DataFrame], DataFrame]:
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    hot_keys = materialize(
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
-        .where(F.col("_shards") > 1)
-        .orderBy(F.desc("_shards"), "_key_hash")
-        .limit(_SALTED_KEYS)
-    )
+        with_shards = HotKeys(rows, keys, rows_per_shard).with_shards
+    salted = with_shards(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), SHARDS))
+    copies = with_shards(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col(SHARDS) - 1)))
+    return salted.drop(SHARDS).join(copies.drop(SHARDS).hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
-    def with_shards(side: DataFrame) -> DataFrame:
-        flagged = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return flagged.fillna(1, ["_shards"]).drop("_key_hash")
 
-    return with_shards
+def _with_even_shards(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SHARDS, F.lit(_STREAM_SHARDS).cast("bigint"))

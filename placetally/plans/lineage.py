@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is evaluated once per row.
+def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that are evaluated once per row.
 
     Catalyst copies a projected expression into every filter that it pushes down. It does not push
-    filters through a generator, so the value is produced by exploding an array of one.
+    filters through a generator, so the values are produced by exploding an array of one.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    values = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(values)))
+
+
+def is_local(master: str) -> bool:
+    """Whether everything under that master runs on this machine."""
+    return master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if not is_local(master):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors of {master} share")
     folder = tempfile.TemporaryDirectory(prefix="placetally-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)

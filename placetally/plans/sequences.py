@@ -1,24 +1,27 @@
 """Running aggregates, neighbours and as-of joins over sequences of any length.
 
-A plain window sends a key's whole sequence to one task. Here the sequence is cut into slices, such
-as days, that are scanned in parallel. A second window runs over one summary row per slice and hands
-each slice a carry row with what it needs to know about the others.
+An ordinary key takes a plain window, which sends its whole sequence to one task. A hot key's sequence
+is cut into slices, such as minutes, that are scanned in parallel. A second window runs over one summary
+row per slice, and hands each slice a carry row with what it needs to know about the others.
 """
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.functions.times import period_number
 from placetally.plans.joins import join_lookup
-from placetally.plans.lineage import materialize
+from placetally.plans.skew import by_key_size
 
 # An aggregate that can be applied again to its own results: F.sum, F.min or F.max.
 Aggregate = Callable[[str], Column]
+# Applies window functions to rows, given the columns to partition and to sort by.
+_Scan = Callable[[DataFrame, list[str], list[str]], DataFrame]
 
 _SLICE = "_slice"
 _IS_CARRY = "_is_carry"
+_TIE_RANK = "_tie_rank"
 
 
 def with_running(
@@ -34,21 +37,7 @@ def with_running(
     A row's own value is left out. ``slice_by`` must never decrease along ``order``.
     """
     later = later or {}
-
-    def scan(frame: DataFrame, partition: list[str], sort: list[str]) -> DataFrame:
-        def preceding(direction: Callable[[str], Column]) -> WindowSpec:
-            window = Window.partitionBy(*partition).orderBy(*map(direction, sort))
-            return window.rowsBetween(Window.unboundedPreceding, -1)
-
-        # A carry row has no position, so it comes first in both directions.
-        return frame.withColumns(
-            {name: aggregate(name).over(preceding(F.asc_nulls_first)) for name, aggregate in earlier.items()}
-            | {name: aggregate(name).over(preceding(F.desc_nulls_first)) for name, aggregate in later.items()}
-        )
-
-    sliced = materialize(rows.withColumn(_SLICE, slice_by))
-    carries = scan(_aggregate(sliced, [*keys, _SLICE], {**earlier, **later}), keys, [_SLICE])
-    return _without_carries(scan(_with_carries(sliced, carries), [*keys, _SLICE], order))
+    return _scan_sequences(rows, keys, order, slice_by, _running(earlier, later), _totals({**earlier, **later}))
 
 
 def with_previous(rows: DataFrame, keys: list[str], order: list[str], slice_by: Column) -> DataFrame:
@@ -65,16 +54,13 @@ def with_recent(rows: DataFrame, keys: list[str], order: str, slice_by: Column,
     def tail(values: Column) -> Column:
         return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
 
-    def scan(frame: DataFrame, partition: list[str], sort: str) -> DataFrame:
-        preceding = Window.partitionBy(*partition).orderBy(sort).rowsBetween(-count, -1)
+    def scan(frame: DataFrame, partition: list[str], sort: list[str]) -> DataFrame:
+        preceding = Window.partitionBy(*partition).orderBy(*sort).rowsBetween(-count, -1)
         gathered = frame.withColumn("recent", F.flatten(F.collect_list("recent").over(preceding)))
         return gathered.withColumn("recent", tail(F.col("recent")))
 
-    sliced = materialize(rows.withColumn(_SLICE, slice_by))
-    in_order = F.sort_array(F.collect_list(F.struct(order, value)))[value]
-    carries = scan(sliced.groupBy(*keys, _SLICE).agg(tail(in_order).alias("recent")), keys, _SLICE)
-    own_values = sliced.withColumn("recent", F.array(value))
-    return _without_carries(scan(_with_carries(own_values, carries), [*keys, _SLICE], order))
+    last_of_slice = tail(F.sort_array(F.collect_list(F.struct(order, value)))[value]).alias("recent")
+    return _scan_sequences(rows.withColumn("recent", F.array(value)), keys, [order], slice_by, scan, [last_of_slice])
 
 
 def join_as_of(
@@ -83,34 +69,67 @@ def join_as_of(
     keys: list[str],
     time: str,
     *,
-    slice_minutes: int,
     ties_are_earlier: bool,
-    earlier: Mapping[str, Aggregate],
+    earlier: Mapping[str, Aggregate] | None = None,
     later: Mapping[str, Aggregate] | None = None,
+    slice_minutes: int = 1,
 ) -> DataFrame:
     """Give each probe the aggregates of its key's facts ``earlier`` or ``later`` than its time.
 
-    Probes and facts are never paired. Each side shrinks to one row per key and time, one sliced
-    scan runs over both, and the answers are joined back to the probes.
+    Probes and facts are never paired: one scan runs over both. A hot key first shrinks to one row per
+    side and time, and its answers are joined back to the probes. Keys and times must not be null.
     """
-    moment = [*keys, time]
+    earlier, later = earlier or {}, later or {}
+    scan, totals = _running(earlier, later), _totals({**earlier, **later})
+    order = [time, _TIE_RANK]
     fact_rank, probe_rank = (0, 1) if ties_are_earlier else (1, 0)
-    timeline = (
-        _aggregate(facts, moment, {**earlier, **(later or {})})
-        .withColumn("_tie_rank", F.lit(fact_rank))
-        .unionByName(probes.select(*moment, F.lit(probe_rank).alias("_tie_rank")).distinct(), allowMissingColumns=True)
+    is_probe = F.col(_TIE_RANK) == probe_rank
+
+    def ordinary(timeline: DataFrame) -> DataFrame:
+        return scan(timeline, keys, order).where(is_probe)
+
+    def hot(timeline: DataFrame) -> DataFrame:
+        moments = timeline.groupBy(*keys, *order).agg(*totals)
+        answers = _scan_slices(moments, keys, order, period_number(time, slice_minutes), scan, totals).where(is_probe)
+        return join_lookup(timeline.where(is_probe).select(probes.columns), answers, [*keys, time])
+
+    timeline = probes.withColumn(_TIE_RANK, F.lit(probe_rank)).unionByName(
+        facts.select(*keys, time, *earlier, *later, F.lit(fact_rank).alias(_TIE_RANK)), allowMissingColumns=True
     )
-    scanned = with_running(timeline, keys, [time, "_tie_rank"], period_number(time, slice_minutes), earlier, later)
-    return join_lookup(probes, scanned.where(F.col("_tie_rank") == probe_rank).drop("_tie_rank"), moment, "left")
+    return by_key_size(timeline, keys, ordinary, hot).drop(_TIE_RANK)
 
 
-def _aggregate(rows: DataFrame, keys: list[str], aggregates: Mapping[str, Aggregate]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*[aggregate(name).alias(name) for name, aggregate in aggregates.items()])
+def _running(earlier: Mapping[str, Aggregate], later: Mapping[str, Aggregate]) -> _Scan:
+    def scan(frame: DataFrame, partition: list[str], sort: list[str]) -> DataFrame:
+        # A carry row has no position, so it comes first in both directions.
+        for aggregates, direction in ((earlier, F.asc_nulls_first), (later, F.desc_nulls_first)):
+            in_order = Window.partitionBy(*partition).orderBy(*map(direction, sort))
+            preceding = in_order.rowsBetween(Window.unboundedPreceding, -1)
+            frame = frame.withColumns({name: total(name).over(preceding) for name, total in aggregates.items()})
+        return frame
 
+    return scan
 
-def _with_carries(rows: DataFrame, carries: DataFrame) -> DataFrame:
-    return rows.unionByName(carries.withColumn(_IS_CARRY, F.lit(True)), allowMissingColumns=True)
 
+def _totals(aggregates: Mapping[str, Aggregate]) -> list[Column]:
+    return [total(name).alias(name) for name, total in aggregates.items()]
 
-def _without_carries(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(_IS_CARRY).isNull()).drop(_IS_CARRY, _SLICE)
+
+def _scan_sequences(
+    rows: DataFrame, keys: list[str], order: list[str], slice_by: Column, scan: _Scan, summary: list[Column]
+) -> DataFrame:
+    return by_key_size(
+        rows,
+        keys,
+        ordinary=lambda part: scan(part, keys, order),
+        hot=lambda part: _scan_slices(part, keys, order, slice_by, scan, summary),
+    )
+
+
+def _scan_slices(
+    rows: DataFrame, keys: list[str], order: list[str], slice_by: Column, scan: _Scan, summary: list[Column]
+) -> DataFrame:
+    sliced = rows.withColumn(_SLICE, slice_by)
+    carries = scan(sliced.groupBy(*keys, _SLICE).agg(*summary), keys, [_SLICE]).withColumn(_IS_CARRY, F.lit(True))
+    scanned = scan(sliced.unionByName(carries, allowMissingColumns=True), [*keys, _SLICE], order)
+    return scanned.where(F.col(_IS_CARRY).isNull()).drop(_IS_CARRY, _SLICE)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.defaults import WINDOW_MINUTES
-from placetally.functions.payloads import is_readable, parse_object
+from placetally.functions.payloads import utf8_text
 from placetally.functions.times import add_minutes, parse_result_time
-from placetally.operators.results import encode_results, has_result_key
+from placetally.operators.results import encode_results, has_result_key, parsed_result
 from placetally.plans.joins import with_group_totals
 from placetally.plans.lineage import with_computed_once
 from placetally.sources.topics import RECORD_COLUMNS
@@ -22,17 +22,15 @@ def repair_results(records: DataFrame) -> DataFrame:
 
     The place is taken literally. Records that are readable, or broken in any other way, give no row.
     """
-    text = F.try_validate_utf8(F.col("record_value").cast("string"))
-    parsed = with_computed_once(records.where(has_result_key()), "_json", parse_object(text, "country STRING"))
-    broken = parsed.where(~is_readable(F.col("_json")))
+    text = utf8_text("record_value")
     place, count, start, end = (F.regexp_extract(text, _PASTED_RESULT, group) for group in (1, 2, 3, 4))
-    parts = F.struct(
-        place.alias("country"),
-        count.try_cast("bigint").alias("post_count"),
-        parse_result_time(start).alias("window_start"),
-        parse_result_time(end).alias("window_end"),
+    recovered = with_computed_once(
+        records.where(has_result_key() & parsed_result().isNull()),
+        country=place,
+        post_count=count.try_cast("bigint"),
+        window_start=parse_result_time(start),
+        window_end=parse_result_time(end),
     )
-    recovered = with_computed_once(broken, "_parts", parts).select("*", "_parts.*")
     repaired = encode_results(recovered.dropna(subset=["post_count", "window_start", "window_end"]))
     as_bytes = {name: F.col(name).cast("binary") for name in ("record_key", "record_value")}
     return repaired.withColumns(as_bytes).select(*RECORD_COLUMNS)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.defaults import WINDOW_MINUTES
-from placetally.functions.times import add_minutes, floor_time, seconds_between, utc_day
+from placetally.functions.times import DAY_MINUTES, add_minutes, floor_time, seconds_between, utc_day
 from placetally.operators.posts import counted
+from placetally.plans.joins import join_lookup
 from placetally.plans.lineage import materialize
 from placetally.plans.sequences import join_as_of
+from placetally.sources.topics import ARRIVAL_ORDER
 
 _PERCENTILES = (50, 95, 99)
 # A reported quantile's rank is off by at most 1/10,000 of the group.
@@ -34,36 +36,43 @@ def delay_quantiles(posts: DataFrame) -> DataFrame:
 def loss_by_allowance(posts: DataFrame, allowances: Iterable[int], window_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """For each allowance in minutes, the most posts and (place, window) groups that a stream could lose.
 
-    A post's front is the latest event time that arrived strictly before it. It is late if its window
-    ends at least the allowance before its front. Fronts only advance, so a group is affected just if
-    its last post is late, and places needn't be carried through the scan over arrival times.
+    A window closes with the first arrival that is dated at least the allowance after its end, and a
+    post is late if it arrives strictly after that. So no post is ever sorted: only minutes are.
     """
+    allowances = sorted(set(allowances))
     window_end = add_minutes(floor_time("event_time", window_minutes), window_minutes).alias("window_end")
-    is_group = F.col("place").isNotNull()
-    arrivals = materialize(
-        counted(posts)
-        .select("place", "event_time", window_end, "record_time", F.col("record_time").alias("arrival"))
-        .groupingSets([["window_end", "arrival"], ["window_end", "place"]], "window_end", "arrival", "place")
-        .agg(F.max("record_time").alias("record_time"), F.max("event_time").alias("front"), F.count("*").alias("posts"))
-        .groupBy("record_time", "window_end")
-        .agg(
-            F.sum(F.when(~is_group, F.col("posts"))).alias("posts"),
-            F.count_if(is_group).alias("groups_ending"),
-            F.max("front").alias("front"),
-        )
-    )
-    with_front = join_as_of(
-        arrivals.drop("front"), arrivals, [], "record_time", slice_minutes=5, ties_are_earlier=False, earlier={"front": F.max}
-    )
+    minute = floor_time("event_time", 1).alias("minute")
+    arrivals = materialize(counted(posts).select("place", window_end, minute, *ARRIVAL_ORDER))
 
-    seconds_behind = seconds_between("window_end", "front")
+    late_posts = [F.count_if(F.col("record_time") > F.col("closed_at")[index]) for index in range(len(allowances))]
+    groups = (
+        join_lookup(arrivals, _closing_times(arrivals, allowances), ["window_end"])
+        .groupBy("place", "window_end")
+        .agg(F.count("*").alias("posts"), F.array(*late_posts).alias("late"))
+    )
     losses = [
         F.struct(
-            F.lit(minutes).alias("allowance_minutes"),
+            F.lit(allowance).alias("allowance_minutes"),
             F.sum("posts").alias("counted_posts"),
-            F.sum(F.when(seconds_behind >= minutes * 60, F.col("posts"))).alias("late_posts"),
-            F.sum(F.when(seconds_behind >= minutes * 60, F.col("groups_ending"))).alias("groups_affected"),
+            F.sum(F.col("late")[index]).alias("late_posts"),
+            F.count_if(F.col("late")[index] > 0).alias("groups_affected"),
         )
-        for minutes in allowances
+        for index, allowance in enumerate(allowances)
     ]
-    return with_front.agg(F.array(*losses).alias("losses")).select(F.inline("losses")).fillna(0)
+    return groups.agg(F.array(*losses).alias("losses")).select(F.inline("losses")).fillna(0)
+
+
+def _closing_times(arrivals: DataFrame, allowances: list[int]) -> DataFrame:
+    """Each ``window_end`` with ``closed_at``: per allowance, the arrival that closes the window, if any does."""
+    minutes = materialize(arrivals.groupBy("minute", "window_end").agg(F.min("record_time").alias("closed_at")))
+    deadlines = (
+        minutes.select("window_end")
+        .distinct()
+        .withColumn("allowance", F.explode(F.lit(allowances)))
+        .withColumn("minute", add_minutes("window_end", F.col("allowance")))
+    )
+    closings = join_as_of(
+        deadlines, minutes, [], "minute", ties_are_earlier=False, later={"closed_at": F.min}, slice_minutes=DAY_MINUTES
+    )
+    per_allowance = [F.min(F.when(F.col("allowance") == each, F.col("closed_at"))) for each in allowances]
+    return closings.groupBy("window_end").agg(F.array(*per_allowance).alias("closed_at"))

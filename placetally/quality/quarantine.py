@@ -1,4 +1,8 @@
-"""Splitting a topic into a table of usable rows and a quarantine of raw records with their reasons."""
+"""Splitting a topic into a table of usable rows and a quarantine of raw records with their reasons.
+
+The two tables are the folders ``outcome=accepted`` and ``outcome=rejected`` of one target, so that a
+single pass without a shuffle fills both. Each is partitioned by ``arrival_day``.
+"""
 
 from dataclasses import dataclass
 
@@ -10,8 +14,10 @@ from placetally.functions.times import utc_day
 from placetally.operators.counts import COUNT_COLUMNS
 from placetally.operators.posts import decode_posts
 from placetally.operators.results import decode_results, result_fault
-from placetally.sources.day_tables import DayTable, distinct_days
-from placetally.sources.topics import ARRIVAL_ORDER, RECORD_COLUMNS
+from placetally.sources.day_tables import DayTable
+from placetally.sources.topics import ARRIVAL_ORDER
+
+_RAW_COLUMNS = ["record_key", "record_value"]
 
 
 class UnbalancedSplit(RuntimeError):
@@ -20,7 +26,7 @@ class UnbalancedSplit(RuntimeError):
 
 @dataclass(frozen=True)
 class Split:
-    """The two stored tables of a split, both by ``arrival_day``."""
+    """The two stored tables of a split."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -37,30 +43,38 @@ def post_fault() -> Column:
     )
 
 
-def split_posts(records: DataFrame, accepted_path: str, quarantine_path: str) -> Split:
+def split_posts(records: DataFrame, target: str) -> Split:
     """Store the counted posts of whole arrival days, and quarantine the records that the count drops."""
     judged = decode_posts(records).withColumn("reason", post_fault())
-    return _split(records, judged, ["user_name", "place", "msg", "event_time"], accepted_path, quarantine_path)
+    return _split(records, judged, ["user_name", "place", "msg", "event_time"], target)
 
 
-def split_results(records: DataFrame, accepted_path: str, quarantine_path: str) -> Split:
+def split_results(records: DataFrame, target: str) -> Split:
     """Store the valid results of whole arrival days, and quarantine all other records."""
-    judged = decode_results(records).withColumn("reason", result_fault())
-    return _split(records, judged, COUNT_COLUMNS, accepted_path, quarantine_path)
-
-
-def _split(records: DataFrame, judged: DataFrame, columns: list[str], accepted_path: str, quarantine_path: str) -> Split:
-    # Each output decodes the input for itself. Neither shuffles, and that is cheaper than a stored copy.
-    arrival_day = utc_day("record_time").alias("arrival_day")
-    accepted = judged.where(F.col("reason").isNull()).select(*ARRIVAL_ORDER, *columns, arrival_day)
-    rejected = judged.where(F.col("reason").isNotNull()).select(*RECORD_COLUMNS, "reason", arrival_day)
-    split = Split(
-        DayTable(accepted_path, "arrival_day", arrives_by_day=True).replace_days(accepted),
-        DayTable(quarantine_path, "arrival_day", arrives_by_day=True).replace_days(rejected),
+    return _split(records, decode_results(records).withColumn("reason", result_fault()), COUNT_COLUMNS, target)
+
+
+def _split(records: DataFrame, judged: DataFrame, decoded_columns: list[str], target: str) -> Split:
+    is_accepted = F.col("reason").isNull()
+    rows = judged.select(
+        *ARRIVAL_ORDER,
+        *[F.when(is_accepted, F.col(name)).alias(name) for name in decoded_columns],
+        *[F.when(~is_accepted, F.col(name)).alias(name) for name in _RAW_COLUMNS],
+        "reason",
+        F.when(is_accepted, "accepted").otherwise("rejected").alias("outcome"),
+        utc_day("record_time").alias("arrival_day"),
     )
+    stored = DayTable(target, "arrival_day", arrives_by_day=True, split_by=("outcome",)).replace_days(rows)
+    _check_balance(records, stored, target)
+    return Split(
+        stored.where("outcome = 'accepted'").select(*ARRIVAL_ORDER, *decoded_columns, "arrival_day"),
+        stored.where("outcome = 'rejected'").select(*ARRIVAL_ORDER, *_RAW_COLUMNS, "reason", "arrival_day"),
+    )
+
 
-    stored = split.accepted.select("arrival_day").union(split.rejected.select("arrival_day"))
-    stored_count = stored.where(F.col("arrival_day").isin(distinct_days(records, arrival_day))).count()
-    if stored_count != (input_count := records.count()):
-        raise UnbalancedSplit(f"{accepted_path} and {quarantine_path} hold {stored_count} of {input_count} records")
-    return split
+def _check_balance(records: DataFrame, stored: DataFrame, target: str) -> None:
+    received = records.groupBy(utc_day("record_time").alias("arrival_day")).agg(F.count("*").alias("received"))
+    kept = stored.groupBy("arrival_day").agg(F.count("*").alias("kept"))
+    day = received.join(kept, "arrival_day", "left").fillna(0).where("kept != received").first()
+    if day is not None:
+        raise UnbalancedSplit(f"{target} holds {day.kept} of {day.received} records that arrived on {day.arrival_day}")

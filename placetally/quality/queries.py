@@ -22,17 +22,15 @@ from placetally.sources.topics import POSITION
 
 def quarantine_bad_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Set aside every post record that the count drops, with the reason, so that producers can be fixed."""
-    work_dir = work_dir or fresh_folder(spark, "quarantine")
     records = read_table(spark, data_dir, "post_records")
-    rejected = quarantine.split_posts(records, f"{work_dir}/accepted", f"{work_dir}/rejected").rejected
+    rejected = quarantine.split_posts(records, work_dir or fresh_folder(spark, "quarantine")).rejected
     return rejected.select(*POSITION, "reason", F.octet_length("record_value").cast("bigint").alias("value_bytes"))
 
 
 def quarantine_bad_results(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Set aside every record of the result topic that isn't a usable count, with the reason."""
-    work_dir = work_dir or fresh_folder(spark, "quarantine")
     records = read_table(spark, data_dir, "result_records")
-    rejected = quarantine.split_results(records, f"{work_dir}/accepted", f"{work_dir}/rejected").rejected
+    rejected = quarantine.split_results(records, work_dir or fresh_folder(spark, "quarantine")).rejected
     return rejected.select(*POSITION, "reason")
 
 
@@ -46,7 +44,8 @@ def repair_unescaped_results(spark: SparkSession, data_dir: str, work_dir: str |
 
 def reconcile_published_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Audit the published counts against a recount of the posts, and write corrections where they differ."""
-    audit = corrections.reconcile(count_by_place_window(topic_posts(spark, data_dir)), published_counts(spark, data_dir))
+    recounts = count_by_place_window(topic_posts(spark, data_dir))
+    audit = corrections.reconcile(recounts, published_counts(spark, data_dir))
     write_result_records(corrections.corrected_counts(audit), work_dir or fresh_folder(spark, "corrections"))
     return audit
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.defaults import IDLE_MINUTES, WINDOW_MINUTES
-from placetally.functions.payloads import json_type
+from placetally.functions.payloads import json_type, parse_typed, utf8_text
 from placetally.functions.times import DAY_MINUTES, HOUR_MINUTES, floor_time, period_number, seconds_between, utc_day
 from placetally.operators.posts import PAYLOAD_FIELDS, decode_posts, is_counted
 from placetally.plans.joins import Lookup, with_group_totals
@@ -17,7 +17,8 @@ _SLICE_BLOCKS = 65536
 
 def partition_extents(records: DataFrame) -> DataFrame:
     """Each partition's number of records, offset range and ``counted_posts``."""
-    return decode_posts(records).groupBy("record_partition").agg(*_extent(), F.count_if(is_counted()).alias("counted_posts"))
+    counted_posts = F.count_if(is_counted()).alias("counted_posts")
+    return decode_posts(records).groupBy("record_partition").agg(*_extent(), counted_posts)
 
 
 def daily_extents(records: DataFrame) -> DataFrame:
@@ -55,8 +56,8 @@ def hourly_load(records: DataFrame) -> DataFrame:
     )
     # An hour has one row per partition by now.
     hour_share = F.col("record_count") / F.sum("record_count").over(Window.partitionBy("hour_start"))
-    return per_partition.select(
-        "hour_start", "record_partition", "record_count", "value_bytes", hour_share.alias("hour_share"), "top_key_records"
+    return per_partition.withColumn("hour_share", hour_share).select(
+        "hour_start", "record_partition", "record_count", "value_bytes", "hour_share", "top_key_records"
     )
 
 
@@ -125,8 +126,7 @@ def silences(records: DataFrame, min_minutes: int = WINDOW_MINUTES, idle_minutes
 
 def field_drift(records: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that occur on each arrival day, and their share of its readable records."""
-    text = F.try_validate_utf8(F.col("record_value").cast("string"))
-    objects = with_computed_once(records, "fields", F.try_parse_json(text).try_cast("MAP<STRING, VARIANT>"))
+    objects = with_computed_once(records, fields=parse_typed(utf8_text("record_value"), "MAP<STRING, VARIANT>"))
     fields = objects.where(F.col("fields").isNotNull()).select(
         utc_day("record_time").alias("arrival_day"), F.posexplode_outer("fields").alias("field_no", "field_name", "value")
     )

@@ -25,18 +25,19 @@ class DayTable:
     """A table at ``path`` with one folder per value of ``day_column``. It takes one writer at a time.
 
     Set ``arrives_by_day`` if each task's rows span few days already, as those of a topic do. They are
-    then written without a shuffle.
+    then written without a shuffle. The columns in ``split_by`` become folders above those of the days.
     """
 
     path: str
     day_column: str
     file_format: str = "parquet"
     arrives_by_day: bool = False
+    split_by: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """All rows; none if nothing was written yet. ``schema`` includes the day column."""
         nothing = spark.read.schema(schema).format(self.file_format).load([])
-        if not any(name.startswith(f"{self.day_column}=") for name in Folder(spark, self.path).names()):
+        if not any("=" in name for name in Folder(spark, self.path).names()):
             return nothing
         return spark.read.schema(schema).format(self.file_format).load(self.path).select(nothing.columns)
 
@@ -98,4 +99,5 @@ class DayTable:
         if not self.arrives_by_day:
             # Rebalancing joins small days into few files and splits a large day over many tasks.
             rows = rows.hint("rebalance", self.day_column)
-        return rows.write.format(self.file_format).option("timeZone", "UTC").partitionBy(self.day_column)
+        writer = rows.write.format(self.file_format).option("timeZone", "UTC")
+        return writer.partitionBy(*self.split_by, self.day_column)

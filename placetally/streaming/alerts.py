@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placetally.defaults import IDLE_MINUTES, LATENESS_MINUTES
 from placetally.functions.times import add_minutes
-from placetally.operators.counts import count_by_place_window, group_by_session, watermarked
+from placetally.operators.counts import count_by_place_window, watermarked
 from placetally.plans.joins import join_lookup
 
 
@@ -37,7 +37,8 @@ def silence_alerts(
     # for one more tick of the watermark.
     gap = f"{silence_minutes} minutes 1 millisecond"
     return (
-        group_by_session(watermarked(posts, lateness_minutes), "place", gap)
+        watermarked(posts, lateness_minutes)
+        .groupBy(F.session_window("event_time", gap), "place")
         .agg(
             add_minutes(F.max("event_time"), silence_minutes).alias("alert_at"),
             F.min("event_time").alias("active_since"),

@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 
 from placetally.defaults import LATENESS_MINUTES
 from placetally.functions.text import mentions
-from placetally.operators.counts import group_by_session, watermarked
+from placetally.operators.counts import watermarked
 from placetally.operators.posts import authored
+from placetally.plans.lineage import with_computed_once
+from placetally.sources.topics import POSITION
+
+_JOIN_KEYS = ("first_name", "second_name", "stretch", "cell")
+# The length of a stretch, in reply times. Only mentions near its ends are copied to the next.
+_STRETCH_LENGTH = 6
 
 
 def user_sessions(posts: DataFrame, gap_minutes: int = 30, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
     """Each user's runs of posts at most ``gap_minutes`` apart, with where each began and ended."""
     visit = F.struct("event_time", "place")
     return (
-        group_by_session(watermarked(authored(posts), lateness_minutes), "user_name", f"{gap_minutes} minutes")
+        watermarked(authored(posts), lateness_minutes)
+        .groupBy(F.session_window("event_time", f"{gap_minutes} minutes"), "user_name")
         .agg(F.min(visit).alias("first"), F.max(visit).alias("last"), F.count("*").alias("post_count"))
         .select(
             "user_name",
@@ -32,46 +39,19 @@ def mention_replies(
     """Pairs of posts by two users who mention each other, the reply at most ``within_seconds`` later.
 
     A mention goes to one side of a stream-stream join, by which of its two names sorts first, and is
-    forgotten once the watermark rules out a reply. The join key is the two names, a stretch of time
-    and a cell in a ``shards`` by ``shards`` grid. The grid splits even the copies of one post over
-    ``shards`` tasks, at the price of storing each mention that many times.
+    forgotten once the watermark rules out a reply. Each is stored ``shards`` times, which spreads the
+    traffic of two users, even the copies of one post, over ``shards`` squared tasks.
     """
-    mentioning = watermarked(authored(posts), lateness_minutes).select(
-        "user_name",
-        F.explode(mentions("msg")).alias("mentioned"),
-        "event_time",
-        F.struct(F.unix_seconds("event_time").alias("second"), "record_partition", "record_offset", "place").alias("post"),
-    )
-    user, mentioned = F.col("user_name"), F.col("mentioned")
-    own_shard = F.array(F.pmod(F.hash("post"), shards))
-    all_shards = F.sequence(F.lit(0), F.lit(shards - 1))
-
-    def stretch(shift_seconds: int) -> Column:
-        return F.floor((F.col("post.second") + shift_seconds) / (2 * within_seconds))
-
-    def side(name: str, first: Column, second: Column, stretches: Column, rows: Column, columns: Column) -> DataFrame:
-        return (
-            mentioning.where(first < second)
-            .withColumns({"first_name": first, "second_name": second})
-            .withColumn("stretch", F.explode(stretches))
-            .withColumn("grid_row", F.explode(rows))
-            .withColumn("grid_column", F.explode(columns))
-            .withColumnsRenamed({"post": name, "event_time": f"{name}_time"})
-            .alias(f"{name}_side")
-        )
-
-    ascending = side("up", user, mentioned, F.array(stretch(0)), own_shard, all_shards)
-    reachable = F.array(stretch(-within_seconds), stretch(within_seconds))
-    descending = side("down", mentioned, user, reachable, all_shards, own_shard)
-    keys = ("first_name", "second_name", "stretch", "grid_row", "grid_column")
+    routed = _routed_mentions(watermarked(authored(posts), lateness_minutes), within_seconds, shards)
+    # The sides part only after the shuffle, so that they share it and the posts are decoded once.
+    sided = with_computed_once(routed.repartition(*_JOIN_KEYS), is_up=F.col("ascending"))
+    up, down = sided.where("is_up").alias("up"), sided.where("NOT is_up").alias("down")
     reach = F.expr(f"INTERVAL {within_seconds} SECONDS")
-    pairs = ascending.join(
-        descending,
-        [F.col(f"up_side.{key}") == F.col(f"down_side.{key}") for key in keys]
-        + [F.col("down_time").between(F.col("up_time") - reach, F.col("up_time") + reach)],
-    )
-    post, reply = F.least("up", "down"), F.greatest("up", "down")
-    return pairs.where(F.col("up.second") != F.col("down.second")).select(
+    in_reach = F.col("down.event_time").between(F.col("up.event_time") - reach, F.col("up.event_time") + reach)
+    pairs = up.join(down, [*[F.col(f"up.{key}") == F.col(f"down.{key}") for key in _JOIN_KEYS], in_reach])
+
+    post, reply = F.least("up.post", "down.post"), F.greatest("up.post", "down.post")
+    return pairs.where(F.col("up.post.second") != F.col("down.post.second")).select(
         post["record_partition"].alias("post_partition"),
         post["record_offset"].alias("post_offset"),
         reply["record_partition"].alias("reply_partition"),
@@ -80,3 +60,34 @@ def mention_replies(
         reply["place"].alias("reply_place"),
         (reply["second"] - post["second"]).alias("reply_seconds"),
     )
+
+
+def _routed_mentions(posts: DataFrame, within_seconds: int, shards: int) -> DataFrame:
+    """Copies of each mention under join keys on which two opposite mentions in reach meet exactly once.
+
+    The cells form a square grid. An ascending mention fills a row of it in its own stretch of time, and
+    a descending one fills a column in each stretch that it can reach.
+    """
+    user, mentioned, ascending = F.col("user_name"), F.col("mentioned"), F.col("ascending")
+    own_shard = F.pmod(F.hash("post"), shards)
+    margin = F.when(ascending, 0).otherwise(within_seconds)
+
+    def stretch(shift: Column) -> Column:
+        return F.floor((F.col("post.second") + shift) / (_STRETCH_LENGTH * within_seconds))
+
+    def cell(other_shard: int) -> Column:
+        return F.when(ascending, own_shard * shards + other_shard).otherwise(other_shard * shards + own_shard)
+
+    return (
+        posts.withColumn("mentioned", F.explode(mentions("msg")))
+        .where(user != mentioned)
+        .select(
+            F.least(user, mentioned).alias("first_name"),
+            F.greatest(user, mentioned).alias("second_name"),
+            (user < mentioned).alias("ascending"),
+            "event_time",
+            F.struct(F.unix_seconds("event_time").alias("second"), *POSITION, "place").alias("post"),
+        )
+        .withColumn("stretch", F.explode(F.sequence(stretch(-margin), stretch(margin))))
+        .withColumn("cell", F.explode(F.array(*map(cell, range(shards)))))
+    )

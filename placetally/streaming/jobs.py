@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from placetally.defaults import LATENESS_MINUTES, WINDOW_MINUTES
+from placetally.models.country import predict_placeless
 from placetally.operators.posts import decode_posts, with_event_time
 from placetally.sources.drop_folder import stream_lines
 from placetally.streaming import alerts, conversations, ingest, live_tables, local_events, windows
@@ -85,9 +86,11 @@ def sessions(records: DataFrame, target: str, lateness_minutes: int = LATENESS_M
     return folder_writer(conversations.user_sessions(decode_posts(records), lateness_minutes=lateness_minutes), target)
 
 
-def replies(records: DataFrame, target: str, lateness_minutes: int = LATENESS_MINUTES) -> DataStreamWriter:
+def replies(
+    records: DataFrame, target: str, lateness_minutes: int = LATENESS_MINUTES, shards: int = 3
+) -> DataStreamWriter:
     """Pair posts with their quick replies."""
-    pairs = conversations.mention_replies(decode_posts(records), lateness_minutes=lateness_minutes)
+    pairs = conversations.mention_replies(decode_posts(records), lateness_minutes=lateness_minutes, shards=shards)
     return folder_writer(pairs, target)
 
 
@@ -97,3 +100,8 @@ def events(
     """Report local events as they grow."""
     places = records.sparkSession.read.parquet(directory)
     return local_events.events_writer(decode_posts(records), places, target, lateness_minutes=lateness_minutes)
+
+
+def attribute_placeless(records: DataFrame, target: str, model_dir: str) -> DataStreamWriter:
+    """Give each placeless post the country that a saved model predicts from its message."""
+    return folder_writer(predict_placeless(decode_posts(records), model_dir), target)

@@ -6,7 +6,6 @@ Given the same ``work_dir`` again, a query takes in only the files that were add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from placetally.inputs import archived_posts, streamed_posts
 from placetally.operators.posts import decode_posts
@@ -106,7 +105,8 @@ def stream_route_late_posts(spark: SparkSession, data_dir: str, work_dir: str |
     """Split posts into timely and overdue outputs, and list the overdue ones for correction."""
     work_dir = work_dir or fresh_folder(spark, "routing")
     judged = ingest.with_overdue_seconds(streamed_posts(spark, data_dir))
-    _work_off(ingest.routing_writer(judged, f"{work_dir}/timely", f"{work_dir}/overdue"), "route_posts", work_dir)
+    writer = ingest.routing_writer(judged, f"{work_dir}/timely", f"{work_dir}/overdue")
+    run_stream(spark, writer, "route_posts", _backlog(work_dir))
     overdue = read_deliveries(spark, f"{work_dir}/overdue", judged.schema)
     return overdue.select(*POSITION, "place", "window_start", "overdue_seconds")
 
@@ -116,7 +116,8 @@ def detect_local_events(spark: SparkSession, data_dir: str, work_dir: str | None
     work_dir = work_dir or fresh_folder(spark, "local_events")
     directory = read_table(spark, data_dir, "place_directory")
     reports = f"{work_dir}/reports"
-    _work_off(local_events.events_writer(streamed_posts(spark, data_dir), directory, reports), "local_events", work_dir)
+    writer = local_events.events_writer(streamed_posts(spark, data_dir), directory, reports)
+    run_stream(spark, writer, "local_events", _backlog(work_dir))
     return local_events.read_reports(spark, reports)
 
 
@@ -133,8 +134,8 @@ def _look_up(spark: SparkSession, results: FolderTopic, country: str | None, wor
 
 def _append(stream: DataFrame, name: str, work_dir: str | None) -> DataFrame:
     work_dir = work_dir or fresh_folder(stream.sparkSession, name)
-    return append_to_folder(stream, f"{work_dir}/{name}", name, Run(f"{work_dir}/checkpoint"))
+    return append_to_folder(stream, f"{work_dir}/{name}", name, _backlog(work_dir))
 
 
-def _work_off(writer: DataStreamWriter, name: str, work_dir: str) -> None:
-    run_stream(writer, name, Run(f"{work_dir}/checkpoint"))
+def _backlog(work_dir: str) -> Run:
+    return Run.backlog(f"{work_dir}/checkpoint")

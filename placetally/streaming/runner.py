@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from placetally.defaults import IDLE_MINUTES
 from placetally.sources.folders import Folder
 from placetally.sources.topics import START_POSITIONS, KafkaTopic, Topic
+from placetally.streaming.state import state_settings
 
 _log = logging.getLogger(__name__)
 
@@ -30,30 +32,36 @@ class Run:
     """
 
     checkpoint: str
-    idle_seconds: float = 0
+    idle_seconds: float = IDLE_MINUTES * 60
     trigger_seconds: float = 0
 
     def __post_init__(self) -> None:
         if self.idle_seconds < 0 or self.trigger_seconds < 0:
             raise ValueError(f"durations must not be negative: {self}")
 
+    @classmethod
+    def backlog(cls, checkpoint: str) -> "Run":
+        """A run that works off the input that is there, and ends."""
+        return cls(checkpoint, idle_seconds=0)
 
-def run_stream(writer: DataStreamWriter, name: str, run: Run) -> StreamingQuery:
+
+def run_stream(spark: SparkSession, writer: DataStreamWriter, name: str, run: Run) -> StreamingQuery:
     """Run a stream to its end and return the stopped query. A failure is raised to the caller.
 
     Stopping flushes nothing: open windows stay in the checkpoint for the next run.
     """
-    return finish(start_stream(writer, name, run), run)
+    return finish(start_stream(spark, writer, name, run), run)
 
 
-def start_stream(writer: DataStreamWriter, name: str, run: Run) -> StreamingQuery:
+def start_stream(spark: SparkSession, writer: DataStreamWriter, name: str, run: Run) -> StreamingQuery:
     """Start a stream. Its name is suffixed by its checkpoint, so a session can run a job for several sources."""
     if run.idle_seconds == 0:
         writer = writer.trigger(availableNow=True)
     else:
         writer = every(run.trigger_seconds, writer)
     unique_name = f"{name}_{zlib.crc32(run.checkpoint.encode()):08x}"
-    return writer.queryName(unique_name).option("checkpointLocation", run.checkpoint).start()
+    with state_settings(spark):
+        return writer.queryName(unique_name).option("checkpointLocation", run.checkpoint).start()
 
 
 def every(seconds: float, writer: DataStreamWriter) -> DataStreamWriter:
@@ -67,6 +75,7 @@ def finish(query: StreamingQuery, run: Run) -> StreamingQuery:
     try:
         if run.idle_seconds == 0:
             query.awaitTermination()
+            _log_progress(query)
         else:
             await_idle(query, run.idle_seconds)
     finally:
@@ -89,6 +98,7 @@ def await_idle(query: StreamingQuery, idle_seconds: float) -> None:
         latest = _read_positions(query)
         if latest != positions:
             positions, quiet_since = latest, time.monotonic()
+            _log_progress(query)
         if not query.isActive or time.monotonic() - quiet_since >= idle_seconds:
             break
         time.sleep(poll_seconds)
@@ -101,6 +111,17 @@ def _read_positions(query: StreamingQuery) -> list[str]:
     return [source.endOffset for source in progress.sources] if progress else []
 
 
+def _log_progress(query: StreamingQuery) -> None:
+    if _log.isEnabledFor(logging.INFO) and (progress := query.lastProgress):
+        _log.info(
+            "%s has caught up at batch %d: watermark %s, %d rows in state",
+            query.name,
+            progress.batchId,
+            progress.eventTime.get("watermark", "none"),
+            sum(operator.numRowsTotal for operator in progress.stateOperators),
+        )
+
+
 def follow_topic(
     spark: SparkSession,
     source: Topic,
@@ -120,7 +141,7 @@ def follow_topic(
     if start not in START_POSITIONS:
         raise ValueError(f"start must be one of {START_POSITIONS}, got {start!r}")
     if isinstance(source, KafkaTopic):
-        return run_stream(job(source.stream(spark, start, batch_size)), name, run)
+        return run_stream(spark, job(source.stream(spark, start, batch_size)), name, run)
 
     checkpoint = Folder(spark, run.checkpoint)
     if not checkpoint.holds(_STARTED_MARKER):
@@ -128,9 +149,9 @@ def follow_topic(
             # File streams have no start position. One pass whose filter rules out every file records
             # the backlog as read, without opening any of it.
             no_files = source.stream(spark).where(F.col("_metadata.file_size") < 0)
-            run_stream(job(no_files), name, Run(run.checkpoint))
+            run_stream(spark, job(no_files), name, Run.backlog(run.checkpoint))
         checkpoint.mark(_STARTED_MARKER)
-    return run_stream(job(source.stream(spark, batch_size)), name, run)
+    return run_stream(spark, job(source.stream(spark, batch_size)), name, run)
 
 
 def folder_writer(stream: DataFrame, target: str) -> DataStreamWriter:
@@ -140,5 +161,5 @@ def folder_writer(stream: DataFrame, target: str) -> DataStreamWriter:
 
 def append_to_folder(stream: DataFrame, target: str, name: str, run: Run) -> DataFrame:
     """Run a stream into a Parquet folder and return all that the folder then holds."""
-    run_stream(folder_writer(stream, target), name, run)
+    run_stream(stream.sparkSession, folder_writer(stream, target), name, run)
     return stream.sparkSession.read.schema(stream.schema).parquet(target)

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from placetally.plans.joins import BROADCAST_BYTES_SETTING, SHARD_ROWS_SETTING
+from placetally.plans.joins import BROADCAST_BYTES_SETTING
+from placetally.plans.skew import SHARD_ROWS_SETTING
 from tests.awkward import write_awkward_folder
 from tests.building import Feed, data_folder
 

@@ -50,7 +50,7 @@ def test_loading_continues_with_the_days_that_are_missing(spark, target):
 def test_a_quarantine_keeps_raw_bytes_and_can_be_run_again(spark, target):
     topic = frame(spark, records([post(" ", "00:00", user=None), b"\xff{", b'{"place":"J"}'], b"\xfe"))
     for _ in range(2):
-        split = quarantine.split_posts(topic, f"{target}/accepted", f"{target}/rejected")
+        split = quarantine.split_posts(topic, target)
     assert rows_of(split.accepted.select("record_offset", "place", "event_time")) == [(0, " ", DAY)]
     assert rows_of(split.rejected.select("record_offset", "record_key", "record_value", "reason")) == [
         (1, b"\xfe", b"\xff{", "unreadable"),
@@ -62,7 +62,7 @@ def test_a_split_that_loses_rows_is_an_error(spark, target, monkeypatch):
     replace_days = DayTable.replace_days
     monkeypatch.setattr(DayTable, "replace_days", lambda table, rows: replace_days(table, rows.where("record_offset > 0")))
     with pytest.raises(quarantine.UnbalancedSplit, match="1 of 2"):
-        quarantine.split_results(frame(spark, records([None, None])), f"{target}/valid", f"{target}/rejected")
+        quarantine.split_results(frame(spark, records([None, None])), target)
 
 
 def test_a_repaired_result_is_stored_as_valid_json_at_its_position(spark, tmp_path, target):

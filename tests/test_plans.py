@@ -15,6 +15,7 @@ from placetally.plans.joins import BROADCAST_BYTES_SETTING, join_lookup, join_sa
 from placetally.plans.lineage import fresh_folder, shared_folder
 from placetally.plans.ranking import top_per_group
 from placetally.plans.sequences import join_as_of, with_previous, with_recent, with_running
+from placetally.plans.skew import SHARD_ROWS_SETTING
 from tests import brute_force
 from tests.building import DAY, frame
 from tests.comparing import assert_same_rows, rows_of
@@ -38,6 +39,13 @@ def skewed(spark):
     return frame(spark, rows, "key INT, position INT, value BIGINT")
 
 
+@pytest.fixture(params=[1, 60, 1000], ids=["all keys hot", "one key hot", "no key hot"])
+def any_shard_size(spark, request):
+    spark.conf.set(SHARD_ROWS_SETTING, request.param)
+    yield
+    spark.conf.unset(SHARD_ROWS_SETTING)
+
+
 def test_the_count_parses_once_and_shuffles_once_inside_the_jvm(spark, sample_dir, plan_of):
     plan = plan_of(count_posts_by_place_window(spark, sample_dir))
     assert plan.count("from_json(") == plan.count("gettimestamp(") == plan.count("hashpartitioning(") == 1
@@ -47,7 +55,7 @@ def test_the_count_parses_once_and_shuffles_once_inside_the_jvm(spark, sample_di
 
 def test_reading_results_parses_once_and_filters_the_key_in_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(rollup_published_counts(spark, sample_dir))
-    assert plan.count("from_json(") == 1
+    assert plan.count("parseJson(") == 1
     assert "PushedFilters: [EqualNullSafe(record_key" in plan
 
 
@@ -69,7 +77,7 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, without_broadcasts, how
     assert rows_of(join_salted(skewed, table, ["key"], how)) == rows_of(skewed.join(table, "key", how))
 
 
-def test_sliced_scans_equal_plain_windows(skewed):
+def test_sliced_scans_equal_plain_windows(skewed, any_shard_size):
     slices = F.floor(F.col("position") / 25)
     in_order = Window.partitionBy("key").orderBy("position")
     both = skewed.withColumn("ahead", F.col("value"))
@@ -91,7 +99,7 @@ def test_sliced_scans_equal_plain_windows(skewed):
 
 
 @pytest.mark.parametrize(("ties_are_earlier", "earlier", "later"), [(True, 7, 8), (False, 1, 14)])
-def test_an_as_of_join_puts_ties_on_the_chosen_side(spark, ties_are_earlier, earlier, later):
+def test_an_as_of_join_puts_ties_on_the_chosen_side(spark, any_shard_size, ties_are_earlier, earlier, later):
     hours = [DAY + timedelta(hours=hour) for hour in (0, 5, 5, 9)]
     facts = [("a", time, 2**n, 2**n) for n, time in enumerate(hours)]
     joined = join_as_of(
@@ -107,7 +115,7 @@ def test_an_as_of_join_puts_ties_on_the_chosen_side(spark, ties_are_earlier, ear
     assert rows_of(joined.drop("time")) == [("a", earlier, later), ("a", earlier, later), ("b", None, None)]
 
 
-def test_components_of_a_long_chain_a_star_and_odd_edges(spark):
+def test_components_of_a_long_chain_a_star_and_odd_edges(spark, any_shard_size):
     edges = [(n, n + 1) for n in range(400)] + [(1000, n) for n in range(1001, 1200)] + [(-1, -2), (-2, -1), (-1, -2)]
     labels = rows_of(connected_components(frame(spark, [*edges, (7, 7)], "node BIGINT, neighbour BIGINT")))
     assert brute_force.grouped(labels) == brute_force.components(edges)

@@ -126,7 +126,8 @@ def test_a_slow_batch_does_not_use_up_the_timeout(spark, feed, checkpoint):
             time.sleep(1)
 
     feed.add(b"one", b"two")
-    run_stream(feed.topic.stream(spark).writeStream.foreachBatch(dawdle), "slow", Run(checkpoint, 0.2, trigger_seconds=1))
+    writer = feed.topic.stream(spark).writeStream.foreachBatch(dawdle)
+    run_stream(spark, writer, "slow", Run(checkpoint, 0.2, trigger_seconds=1))
     assert sizes == [2, 1]
 
 
@@ -136,8 +137,9 @@ def test_a_failure_is_raised_and_leaves_no_stream_running(spark, feed, checkpoin
         raise OSError("the target is gone")
 
     feed.add(b"anything")
+    writer = feed.topic.stream(spark).writeStream.foreachBatch(fail)
     with pytest.raises(StreamingQueryException, match="the target is gone"):
-        run_stream(feed.topic.stream(spark).writeStream.foreachBatch(fail), "failing", Run(checkpoint, idle_seconds))
+        run_stream(spark, writer, "failing", Run(checkpoint, idle_seconds))
     assert spark.streams.active == []
 
 

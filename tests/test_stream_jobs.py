@@ -23,7 +23,8 @@ def run(spark, feed, target, checkpoint):
     def run_job(job, *values, **options):
         if values:
             feed.add(*values)
-        query = run_stream(job(feed.topic.stream(spark), target, **options), job.__name__, Run(checkpoint))
+        writer = job(feed.topic.stream(spark), target, **options)
+        query = run_stream(spark, writer, job.__name__, Run.backlog(checkpoint))
         return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
     return run_job
@@ -49,7 +50,7 @@ def test_landed_records_are_unchanged_and_can_be_replayed_as_a_topic(spark, feed
     run(jobs.land)
     assert {"arrival_day=2024-03-09", "arrival_day=2024-03-10"} < set(os.listdir(target))
     copy = str(tmp_path / "copy")
-    run_stream(jobs.land(FolderTopic(target).stream(spark), copy), "replay", Run(str(tmp_path / "replay")))
+    run_stream(spark, jobs.land(FolderTopic(target).stream(spark), copy), "replay", Run.backlog(f"{tmp_path}/replay"))
     assert rows_of(FolderTopic(copy).read(spark)) == sorted(first + second, key=lambda row: row[:2])
 
 
