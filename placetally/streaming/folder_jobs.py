@@ -24,7 +24,7 @@ def count_folder(
     """Keep a table of counts current as files land, in any order, and return it once they stop."""
     posts = decode_posts(stream_lines(spark, folder), "line_text")
     run = Run(checkpoint, idle_seconds, trigger_seconds)
-    run_stream(live_tables.counts_writer(posts, target, window_minutes), "count_folder", run)
+    run_stream(spark, live_tables.counts_writer(posts, target, window_minutes), "count_folder", run)
     return live_tables.read_live_table(spark, target, live_tables.COUNTS_SCHEMA).select(*COUNT_COLUMNS)
 
 
