@@ -8,6 +8,7 @@ _MENTION = r"@([A-Za-z0-9_]+)"
 _LINK = r"https?://\S+"
 _HTML_ENTITY = r"&\w+;"
 _WORD = r"#?[\p{L}\p{N}_][\p{L}\p{M}\p{N}_]*"
+_TELLING_LENGTH = 3
 
 
 def is_filled(name: str) -> Column:
@@ -17,7 +18,8 @@ def is_filled(name: str) -> Column:
 
 def fold(text: Column | str) -> Column:
     """The text lower-cased, without outer spaces and with each run of spaces made one."""
-    return F.regexp_replace(F.trim(F.lower(text)), " {2,}", " ")
+    lowered = F.trim(F.lower(text))
+    return F.when(F.contains(text, F.lit("  ")), F.regexp_replace(lowered, " {2,}", " ")).otherwise(lowered)
 
 
 def hashtags(message: Column | str) -> Column:
@@ -37,10 +39,16 @@ def words(message: Column | str) -> Column:
     A null message has no words.
     """
     text = F.lower(F.coalesce(message, F.lit("")))
-    prose = F.regexp_replace(text, f"{_LINK}|{_MENTION}|{_HTML_ENTITY}", " ")
+    has_markup = text.contains("://") | text.contains("@") | text.contains("&")
+    prose = F.when(has_markup, F.regexp_replace(text, f"{_LINK}|{_MENTION}|{_HTML_ENTITY}", " ")).otherwise(text)
     return F.regexp_extract_all(prose, F.lit(_WORD), 0)
 
 
+def telling_words(message: Column | str) -> Column:
+    """The distinct ``words`` that are long enough to say what a message is about."""
+    return F.array_distinct(F.filter(words(message), lambda word: F.length(word) >= _TELLING_LENGTH))
+
+
 def wording(message: Column | str) -> Column:
     """What a template keeps from one message to the next: lower-cased, without links, mentions, numbers and spaces."""
     return F.replace(F.regexp_replace(F.lower(message), rf"{_LINK}|{_MENTION}|\d+", ""), F.lit(" "))

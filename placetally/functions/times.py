@@ -26,7 +26,7 @@ def parse_event_time(text: Column) -> Column:
 
 def parse_result_time(text: Column) -> Column:
     """The instant that a published window bound names; null for any other shape or an impossible date."""
-    return F.when(text.rlike(_RESULT_TIME_SHAPE), F.try_to_timestamp(text, F.lit(RESULT_TIME_FORMAT)))
+    return F.when(text.rlike(_RESULT_TIME_SHAPE), text.try_cast("timestamp_ltz"))
 
 
 def period_number(instant: Column | str, minutes: Column | int) -> Column:

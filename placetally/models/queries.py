@@ -13,33 +13,57 @@ from placetally.sources.tables import read_table
 def predict_missing_country(
     spark: SparkSession, data_dir: str, first_test_day: date = date(2024, 3, 11), model_dir: str | None = None
 ) -> DataFrame:
-    """Learn a post's country from its message, so that placeless posts can be attributed instead of dropped."""
+    """Learn a post's country from its message, so that placeless posts can be attributed instead of dropped.
+
+    One row per placeless post, and one per post from ``first_test_day`` on whose country is known. The latter
+    are held out of training, so ``true_country`` measures the accuracy. A model saved to ``model_dir`` can
+    serve the live job ``attribute_placeless``.
+    """
     directory = read_table(spark, data_dir, "place_directory")
     return country.attribute_countries(topic_posts(spark, data_dir), directory, first_test_day, model_dir)
 
 
 def forecast_hourly_counts(spark: SparkSession, data_dir: str, first_day: date = date(2024, 3, 3)) -> DataFrame:
-    """Forecast each active place's hourly posts for a week, as the expected line on a dashboard."""
+    """Forecast each active place's hourly posts for a week, as the expected line on a dashboard.
+
+    168 rows, from ``first_day`` on, for each place with at least 20 posts in the three weeks before. The
+    ``actual_count`` beside each forecast plays no part in making it.
+    """
     return forecast.forecast_week(archived_posts(spark, data_dir), first_day)
 
 
 def cluster_places_by_rhythm(spark: SparkSession, data_dir: str, clusters: int = 3) -> DataFrame:
-    """Sort places into three kinds by the local hours at which they post, such as day, evening and night."""
+    """Sort places into three kinds by the local hours at which they post, such as day, evening and night.
+
+    One row per directory entry with a UTC offset and at least ten archived posts, with its peak hour and its
+    k-means cluster.
+    """
     directory = read_table(spark, data_dir, "place_directory")
     return rhythm.cluster_profiles(rhythm.hourly_profiles(archived_posts(spark, data_dir), directory), clusters)
 
 
 def message_themes_by_place(spark: SparkSession, data_dir: str, themes: int = 12) -> DataFrame:
-    """Learn the recurring themes of messages, and show each place's mix of themes per day."""
+    """Learn the recurring themes of messages, and show each place's mix of themes per day.
+
+    One row per place, UTC day and theme, with the theme's leading words and its share of the posts there.
+    """
     return theme_mix(archived_posts(spark, data_dir), themes)
 
 
 def score_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how likely each account is automated, from its timing, places and wording in topic and archive."""
+    """Score how likely each account is automated, from its timing, places and wording in topic and archive.
+
+    One row per account, with a score from 0 to 1, the six signals behind it and the strongest of them. Accounts
+    with few posts score low, since there is little evidence.
+    """
     archive = archived_posts(spark, data_dir)
     return automation.automation_scores(archive.union(topic_posts(spark, data_dir).select(archive.columns)))
 
 
 def discount_automated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recount each place and window with every post weighted by how human its account looks."""
+    """Recount each place and window with every post weighted by how human its account looks.
+
+    One row per place and window of the post topic. In ``discounted_count`` a post weighs 1 minus its account's
+    score from ``score_automated_accounts``.
+    """
     return automation.discounted_counts(topic_posts(spark, data_dir), score_automated_accounts(spark, data_dir))

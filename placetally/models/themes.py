@@ -6,15 +6,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetally.functions.text import words
+from placetally.functions.text import telling_words
 from placetally.functions.times import utc_day
 from placetally.operators.posts import counted
 from placetally.plans.lineage import materialize, with_computed_once
 
 # The model holds one weight per theme and word, so the vocabulary size bounds it.
 _VOCABULARY_SIZE = 2**13
-# Words that are very short, very rare or in a large share of the messages don't tell themes apart.
-_MIN_WORD_LENGTH = 3
+# Words that are very rare or in a large share of the messages don't tell themes apart.
 _MIN_WORD_MESSAGES = 3
 _MAX_WORD_SHARE = 0.3
 
@@ -32,10 +31,9 @@ def theme_mix(posts: DataFrame, themes: int = 12, seed: int = 0) -> DataFrame:
     The shares of a place and day sum to 1. ``themed_posts`` is the number of its posts with a word
     that the model knows; the others say nothing about themes.
     """
-    telling_words = F.filter(words("msg"), lambda word: F.length(word) >= _MIN_WORD_LENGTH)
     messages = materialize(
         counted(posts)
-        .groupBy("place", utc_day("event_time").alias("post_day"), F.array_distinct(telling_words).alias("words"))
+        .groupBy("place", utc_day("event_time").alias("post_day"), telling_words("msg").alias("words"))
         .agg(F.count("*").alias("posts"))
     )
     weighted, labels = _with_theme_weights(messages, themes, seed)

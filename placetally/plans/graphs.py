@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placetally.plans.joins import Lookup, join_lookup
 from placetally.plans.lineage import materialize, store
-from placetally.plans.skew import shard_rows
+from placetally.plans.skew import SHARDS, HotKeys, for_every_shard, shard_rows
 
 _ENDS = ("node", "neighbour")
 # Edges are narrow rows, so a task takes several shards of them.
@@ -99,51 +99,45 @@ def ancestors(parents: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``node``, ``in_degree`` and ``score`` of every end of the distinct links (``source``, ``target``).
 
-    A node without links shares its score among all nodes. The links are shuffled once, into lists
-    of bounded length, and stay in place while only the scores move.
+    A score is what a node receives along links, plus an even share of all that didn't travel along any.
+    The links are shuffled once, into lists of bounded length, and stay in place while the scores move.
     """
+    if iterations < 1:
+        raise ValueError(f"iterations must be at least 1, got {iterations}")
     links = materialize(links)
-    nodes = materialize(_degrees(links))
+    nodes = materialize(_in_degrees(links))
     node_count = nodes.count()
     if node_count == 0:
-        return nodes.select("node", "in_degree", F.lit(0.0).alias("score"))
-
-    shards = F.ceil(F.col("out_degree") / shard_rows(links.sparkSession))
-    wide_sources = nodes.where(shards > 1).select(F.col("node").alias("source"), shards.alias("shards"))
-    target_lists = (
-        Lookup(wide_sources, ["source"])
-        .attach(links, "left")
-        .groupBy("source", F.pmod(F.xxhash64("target"), F.coalesce("shards", F.lit(1))).alias("shard"))
-        .agg(F.collect_list("target").alias("targets"))
-        .persist()
-    )
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
+        return nodes.withColumn("score", F.lit(0.0))
+
+    with_shards = HotKeys(links, ["source"]).with_shards
+    target_lists = _target_lists(with_shards(links)).persist()
+    senders, even_share = target_lists.withColumn("received", F.lit(0.0)), 1 / node_count
     try:
         for _ in range(iterations):
-            shares = scores.where(F.col("out_degree") > 0).select(
-                F.col("node").alias("source"),
-                F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
-                (damping * F.col("score") / F.col("out_degree")).alias("score"),
-            )
-            sent = target_lists.join(shares.hint("shuffle_hash"), ["source", "shard"]).select(
-                F.explode("targets").alias("node"), "score"
-            )
-            received = materialize(
-                nodes.withColumn("score", F.lit(0.0))
-                .unionByName(sent, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*[F.sum(name).alias(name) for name in ("out_degree", "in_degree", "score")])
-            )
-            # What did not travel along a link is shared evenly, so the scores keep summing to 1.
-            remainder = 1 - received.agg(F.sum("score")).first()[0]
-            scores = received.withColumn("score", F.col("score") + remainder / node_count)
+            share = damping * (F.col("received") + even_share) / F.col("out_degree")
+            sent = senders.select(F.explode("targets").alias("node"), share.alias("share"))
+            received = materialize(sent.groupBy("node").agg(F.sum("share").alias("received")))
+            even_share = (1 - received.agg(F.sum("received")).first()[0]) / node_count
+            copies = for_every_shard(with_shards(received.withColumnRenamed("node", "source")), "shard")
+            senders = target_lists.join(copies.hint("shuffle_hash"), ["source", "shard"], "left")
+            senders = senders.fillna(0.0, ["received"])
     finally:
         target_lists.unpersist()
-    return scores.select("node", "in_degree", "score")
+    scored = nodes.join(received, "node", "left").fillna(0.0, ["received"])
+    return scored.select("node", "in_degree", (F.col("received") + even_share).alias("score"))
 
 
-def _degrees(links: DataFrame) -> DataFrame:
+def _in_degrees(links: DataFrame) -> DataFrame:
     ends = links.select(F.posexplode(F.array("source", "target")).alias("end_no", "node"))
-    return ends.groupBy("node").agg(
-        F.count_if(F.col("end_no") == 0).alias("out_degree"), F.count_if(F.col("end_no") == 1).alias("in_degree")
+    return ends.groupBy("node").agg(F.count_if(F.col("end_no") == 1).alias("in_degree"))
+
+
+def _target_lists(links: DataFrame) -> DataFrame:
+    """The ``targets`` of each ``source`` and ``shard``, with the source's whole ``out_degree``."""
+    out_degrees = links.groupBy("source", SHARDS).agg(F.count("*").alias("out_degree"))
+    return (
+        links.groupBy("source", F.pmod(F.xxhash64("target"), SHARDS).alias("shard"))
+        .agg(F.collect_list("target").alias("targets"))
+        .join(for_every_shard(out_degrees, "shard").hint("shuffle_hash"), ["source", "shard"])
     )

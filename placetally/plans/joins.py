@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from placetally.plans.lineage import materialize
-from placetally.plans.skew import SHARDS, HotKeys
+from placetally.plans.skew import SHARDS, HotKeys, for_every_shard
 
 BROADCAST_BYTES_SETTING = "spark.placetally.broadcastBytes"
 
@@ -79,9 +79,9 @@ def join_salted(
         with_shards = _with_even_shards
     else:
         with_shards = HotKeys(rows, keys, rows_per_shard).with_shards
-    salted = with_shards(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), SHARDS))
-    copies = with_shards(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col(SHARDS) - 1)))
-    return salted.drop(SHARDS).join(copies.drop(SHARDS).hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salted = with_shards(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), SHARDS)).drop(SHARDS)
+    copies = for_every_shard(with_shards(table), "_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _with_even_shards(rows: DataFrame) -> DataFrame:

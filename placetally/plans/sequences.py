@@ -42,7 +42,12 @@ def with_running(
 
 def with_previous(rows: DataFrame, keys: list[str], order: list[str], slice_by: Column) -> DataFrame:
     """Add ``previous``: a struct of the ``order`` columns of the key's row before, null for its first."""
-    return with_running(rows.withColumn("previous", F.struct(*order)), keys, order, slice_by, {"previous": F.max})
+
+    def scan(frame: DataFrame, partition: list[str], sort: list[str]) -> DataFrame:
+        return frame.withColumn("previous", F.lag("previous").over(Window.partitionBy(*partition).orderBy(*sort)))
+
+    positions = rows.withColumn("previous", F.struct(*order))
+    return _scan_sequences(positions, keys, order, slice_by, scan, _totals({"previous": F.max}))
 
 
 def with_recent(rows: DataFrame, keys: list[str], order: str, slice_by: Column, value: str, count: int) -> DataFrame:

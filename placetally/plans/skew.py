@@ -39,10 +39,17 @@ class HotKeys:
 
     def with_shards(self, rows: DataFrame) -> DataFrame:
         """Add ``SHARDS``: the number of tasks that each row's key calls for, 1 unless it is hot."""
+        if not self.found:
+            return rows.withColumn(SHARDS, F.lit(1).cast("bigint"))
         flagged = rows.select("*", self._key_hash).join(F.broadcast(self._table), "_key_hash", "left")
         return flagged.fillna(1, [SHARDS]).drop("_key_hash")
 
 
+def for_every_shard(rows: DataFrame, name: str) -> DataFrame:
+    """One copy of each row for each of its ``SHARDS``, numbered from 0 in the column ``name``."""
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.col(SHARDS) - 1))).drop(SHARDS)
+
+
 def by_key_size(rows: DataFrame, keys: list[str], ordinary: Plan, hot: Plan) -> DataFrame:
     """Run one plan on the rows of ordinary keys, and an equivalent one that splits keys on those of hot keys.
 

@@ -1,5 +1,6 @@
 """Output tables: plain folders partitioned by day, in which a load rewrites only the days it touches."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -10,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from placetally.sources.folders import Draft, Folder
 
+_log = logging.getLogger(__name__)
+
+# Beside its days, a table has a folder of merges in progress and one with a marker for each finished merge.
 _PENDING = "_pending"
 _MERGED = "_merged"
 _LABEL_END = "~"
@@ -71,6 +75,7 @@ class DayTable:
             # This also runs a replayed micro-batch to the end, which its state store needs.
             stored = self.read_days_of(changes)
             if (folder / _MERGED).holds(label):
+                _log.info("%s has merged %s before", self.path, label)
                 return
             pending = Draft(folder / _PENDING, label + _LABEL_END)
             merged = combine(stored.unionByName(changes)).select(changes.columns)
@@ -89,11 +94,13 @@ class DayTable:
         for name in (folder / _PENDING).names():
             label, pending = name.rpartition(_LABEL_END)[0], folder / _PENDING / name
             if pending.holds("_SUCCESS") and not (folder / _MERGED).holds(label):
+                _log.warning("%s finishes the interrupted merge of %s", self.path, label)
                 self._apply(spark.read.parquet(pending.path), label)
 
     def _apply(self, merged: DataFrame, label: str) -> None:
         self.replace_days(merged)
         (Folder(merged.sparkSession, self.path) / _MERGED).mark(label)
+        _log.info("%s has merged %s", self.path, label)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.arrives_by_day:

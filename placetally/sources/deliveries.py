@@ -1,24 +1,26 @@
-"""Folders of Parquet files that grow by whole, numbered deliveries."""
+"""Folders of Parquet files that grow by whole, numbered deliveries.
 
-import re
+A delivery is a subfolder named ``delivery-<number>-<label>``. It is written under a hidden name and
+then renamed, so a reader sees all of it or nothing. The label names the batch that it came from,
+which lets a stream that replays a batch after a failure deliver it exactly once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from placetally.sources.folders import Draft, Folder
 
-_DELIVERY_NAME = re.compile(r"delivery-(?P<number>\d+)-(?P<label>.+)")
+_NUMBER_DIGITS = 8
 
 
-def delivered(spark: SparkSession, path: str) -> dict[str, int]:
-    """The number of each delivery in the folder, by its label."""
-    matches = filter(None, map(_DELIVERY_NAME.fullmatch, Folder(spark, path).names()))
-    return {match["label"]: int(match["number"]) for match in matches}
+def _pattern(label: str = "*") -> str:
+    return f"delivery-{'[0-9]' * _NUMBER_DIGITS}-{label}"
 
 
 def next_delivery_number(spark: SparkSession, path: str) -> int:
     """The number that the folder's next delivery will get."""
-    return max(delivered(spark, path).values(), default=-1) + 1
+    latest = Folder(spark, path).names(_pattern(), last=1)
+    return int(latest[0].split("-")[1]) + 1 if latest else 0
 
 
 def deliver(rows: DataFrame, path: str, label: str) -> bool:
@@ -33,10 +35,10 @@ def deliver(rows: DataFrame, path: str, label: str) -> bool:
     draft = Draft(folder, "_incoming-")
     try:
         rows.write.parquet(draft.path)
-        has_rows = not spark.read.schema(rows.schema).parquet(f"{draft.path}/*.parquet").isEmpty()
-        if not has_rows or label in delivered(spark, path):
+        written = spark.read.schema(rows.schema).parquet(f"{draft.path}/*.parquet")
+        if folder.names(_pattern(label)) or written.isEmpty():
             return False
-        draft.move_to(folder / f"delivery-{next_delivery_number(spark, path):08d}-{label}")
+        draft.move_to(folder / f"delivery-{next_delivery_number(spark, path):0{_NUMBER_DIGITS}d}-{label}")
         return True
     finally:
         draft.discard()
@@ -47,7 +49,13 @@ def read_deliveries(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def read_latest_delivery(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows of the folder's last delivery; none if there is none."""
-    names = [name for name in Folder(spark, path).names() if _DELIVERY_NAME.fullmatch(name)]
-    return spark.read.schema(schema).parquet(*[f"{path}/{name}" for name in names[-1:]])
+def read_latest_deliveries(
+    spark: SparkSession, path: str, schema: StructType | str, count: int = 1, other_than: str | None = None
+) -> DataFrame:
+    """The rows of the folder's last ``count`` deliveries; none if there are none.
+
+    A batch passes its own label as ``other_than``, so that a replay reads what the first attempt read.
+    """
+    names = Folder(spark, path).names(_pattern(), last=count + 1)
+    wanted = [name for name in names if name.split("-", 2)[2] != other_than][-count:]
+    return spark.read.schema(schema).parquet(*[f"{path}/{name}" for name in wanted])

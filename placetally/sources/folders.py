@@ -17,15 +17,23 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    @property
+    def is_on_local_disk(self) -> bool:
+        """Whether the operating system, rather than a cluster file system or an object store, holds the folder."""
+        return self._file_system.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder and its parents where they are missing."""
         self._file_system.mkdirs(self._location)
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it doesn't exist."""
-        if not self._file_system.exists(self._location):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+    def names(self, pattern: str = "*", last: int | None = None) -> list[str]:
+        """The sorted names of the entries that match a glob pattern; none if the folder doesn't exist.
+
+        Matching and sorting happen in the JVM, so asking for the ``last`` few stays cheap in a large folder.
+        """
+        entries = self._file_system.globStatus((self / pattern)._location) or []
+        first = 0 if last is None else max(len(entries) - last, 0)
+        return [entries[index].getPath().getName() for index in range(first, len(entries))]
 
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""

@@ -19,6 +19,8 @@ RECORD_COLUMNS = [*POSITION, "record_time", "record_key", "record_value"]
 ARRIVAL_ORDER = ["record_time", *POSITION]
 START_POSITIONS = ("latest", "earliest")
 
+# A broker partition with more records than this in one batch is read by several tasks.
+_RECORDS_PER_TASK = 1_000_000
 # The range of the row counter within monotonically_increasing_id().
 _OFFSETS_PER_DELIVERY = 2**33
 
@@ -39,29 +41,50 @@ def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, str], None]) -
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. ``options`` go to Spark's Kafka connector, which must be on the class path."""
+    """A topic on a broker. Spark's Kafka connector must be on the class path.
+
+    Args:
+        servers: The brokers, as ``host:port[,host:port]``.
+        name: The topic's name.
+        options: Further options for the connector.
+        spread: The number of partitions to write to. Without it the broker chooses by key, and since
+            all counts share one key, they all land in one partition.
+        connector: The name of the data source.
+    """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    spread: int | None = None
     connector: str = "kafka"
 
+    def __post_init__(self) -> None:
+        if self.spread is not None and self.spread < 1:
+            raise ValueError(f"spread must be at least 1, got {self.spread}")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that the topic holds now."""
-        reader = spark.read.format(self.connector).options(**self._options(subscribe=self.name))
-        return self._as_records(reader.load())
+        return self._as_records(spark.read.format(self.connector).options(**self._read_options()).load())
 
     def stream(self, spark: SparkSession, start: str = "earliest", batch_size: int | None = None) -> DataFrame:
         """The records as a stream, at most ``batch_size`` records at a time."""
-        options = self._options(subscribe=self.name, startingOffsets=start)
+        options = self._read_options() | {"startingOffsets": start}
         if batch_size is not None:
             options["maxOffsetsPerTrigger"] = str(batch_size)
         return self._as_records(spark.readStream.format(self.connector).options(**options).load())
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        """A sink for ``record_key`` and ``record_value``. A broker takes each record at least once."""
-        messages = records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
-        return messages.writeStream.format(self.connector).options(**self._options(topic=self.name))
+        """A sink for encoded counts. A broker takes each record at least once.
+
+        Where counts are spread, those of one ``country`` share a partition and so stay in order.
+        """
+        columns = [F.col("record_key").alias("key"), F.col("record_value").alias("value")]
+        if self.spread is not None:
+            columns.append(F.pmod(F.hash("country"), self.spread).alias("partition"))
+        return records.select(columns).writeStream.format(self.connector).options(**self._options(topic=self.name))
+
+    def _read_options(self) -> dict[str, str]:
+        return {"maxRecordsPerPartition": str(_RECORDS_PER_TASK)} | self._options(subscribe=self.name)
 
     def _options(self, **specific: str) -> dict[str, str]:
         return {**self.options, "kafka.bootstrap.servers": self.servers, **specific}
@@ -119,11 +142,15 @@ Topic = KafkaTopic | FolderTopic
 
 
 def topic_at(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``, or else the folder of that path."""
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``, or else the folder of that path.
+
+    The option ``spread`` is that of ``KafkaTopic``. All others go to the connector.
+    """
     if not address.startswith("kafka://"):
         return FolderTopic(address)
     parts = urlsplit(address)
-    name = parts.path.strip("/")
+    name, options = parts.path.strip("/"), dict(parse_qsl(parts.query))
     if not parts.netloc or not name:
         raise ValueError(f"expected kafka://host:port/name, got {address}")
-    return KafkaTopic(parts.netloc, name, dict(parse_qsl(parts.query)))
+    spread = options.pop("spread", None)
+    return KafkaTopic(parts.netloc, name, options, None if spread is None else int(spread))

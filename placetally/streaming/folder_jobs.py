@@ -8,8 +8,10 @@ from placetally.operators.counts import COUNT_COLUMNS
 from placetally.operators.posts import POST_COLUMNS, decode_payloads, decode_posts
 from placetally.plans.lineage import fresh_folder
 from placetally.sources.drop_folder import stream_lines
+from placetally.sources.folders import Folder
 from placetally.streaming import live_tables
 from placetally.streaming.runner import Run, every, folder_writer, run_stream
+from placetally.streaming.state import state_settings
 
 
 def count_folder(
@@ -21,7 +23,18 @@ def count_folder(
     idle_seconds: float = IDLE_MINUTES * 60,
     trigger_seconds: float = 0,
 ) -> DataFrame:
-    """Keep a table of counts current as files land, in any order, and return it once they stop."""
+    """Keep a table of counts current as files land, in any order, and return it once they stop.
+
+    Args:
+        folder: Where files of JSON lines land. Each is taken in once.
+        target: The table, with one row per place and window. It belongs to this checkpoint alone.
+        checkpoint: Remembers the files that were taken in.
+        window_minutes: The length of a window.
+        idle_seconds: How long to wait for more files. With 0 the job works off what is there and ends.
+        trigger_seconds: The interval between batches; with 0 they run back to back.
+    """
+    if Folder(spark, target).names(last=1) and not Folder(spark, checkpoint).names(last=1):
+        raise ValueError(f"{target} isn't empty, and the new checkpoint {checkpoint} would add all files to it again")
     posts = decode_posts(stream_lines(spark, folder), "line_text")
     run = Run(checkpoint, idle_seconds, trigger_seconds)
     run_stream(spark, live_tables.counts_writer(posts, target, window_minutes), "count_folder", run)
@@ -33,9 +46,17 @@ def start_preview(
 ) -> StreamingQuery:
     """Append the payloads of landing files to a named table that can be queried meanwhile.
 
-    Returns the running query. The table's rows and the checkpoint are kept in ``work_dir``.
+    Returns the running query. The table is stored as files, so it may outgrow any one machine.
+
+    Args:
+        folder: Where files of JSON lines land. Each is taken in once.
+        table: The table's name in the session's catalog.
+        trigger_seconds: The interval between batches.
+        work_dir: Holds the table's rows and the checkpoint; a new shared folder by default.
     """
     work_dir = work_dir or fresh_folder(spark, "preview")
+    checkpoint = f"{work_dir}/checkpoint"
     posts = decode_payloads(stream_lines(spark, folder), "line_text").select(*POST_COLUMNS)
     writer = every(trigger_seconds, folder_writer(posts, f"{work_dir}/rows"))
-    return writer.queryName(table).option("checkpointLocation", f"{work_dir}/checkpoint").toTable(table)
+    with state_settings(spark, checkpoint):
+        return writer.queryName(table).option("checkpointLocation", checkpoint).toTable(table)

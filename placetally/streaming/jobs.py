@@ -7,7 +7,8 @@ from placetally.defaults import LATENESS_MINUTES, WINDOW_MINUTES
 from placetally.models.country import predict_placeless
 from placetally.operators.posts import decode_posts, with_event_time
 from placetally.sources.drop_folder import stream_lines
-from placetally.streaming import alerts, conversations, ingest, live_tables, local_events, windows
+from placetally.streaming import alerts, conversations, ingest, live_tables, windows
+from placetally.streaming.local_events import EventRule, events_writer
 from placetally.streaming.runner import folder_writer
 
 
@@ -95,11 +96,16 @@ def replies(
 
 
 def events(
-    records: DataFrame, target: str, directory: str, lateness_minutes: int = LATENESS_MINUTES
+    records: DataFrame,
+    target: str,
+    directory: str,
+    min_users: int = EventRule.min_users,
+    min_lift: float = EventRule.min_lift,
+    lateness_minutes: int = LATENESS_MINUTES,
 ) -> DataStreamWriter:
-    """Report local events as they grow."""
+    """Report local events as they grow, to the target's folder of reports."""
     places = records.sparkSession.read.parquet(directory)
-    return local_events.events_writer(decode_posts(records), places, target, lateness_minutes=lateness_minutes)
+    return events_writer(decode_posts(records), places, target, EventRule(min_users, min_lift), lateness_minutes)
 
 
 def attribute_placeless(records: DataFrame, target: str, model_dir: str) -> DataStreamWriter:

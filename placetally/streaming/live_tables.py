@@ -26,13 +26,20 @@ def read_live_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def counts_writer(posts: DataFrame, target: str, window_minutes: int = WINDOW_MINUTES) -> DataStreamWriter:
-    """A sink that upserts the running count of each place and window. No post is ever too late."""
+    """A sink that upserts the running count of each place and window. No post is ever too late.
 
-    def highest_totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(_DAY, "country", "window_start", "window_end").agg(F.max("post_count").alias("post_count"))
+    Windows that never close would pile up in a stream's state, so this stream has none: each batch is
+    counted on its own and added to the table exactly once.
+    """
+    table = DayTable(target, _DAY)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(_DAY, "country", "window_start", "window_end").agg(F.sum("post_count").alias("post_count"))
+
+    def add_batch(batch: DataFrame, label: str) -> None:
+        table.merge(_with_day(count_by_place_window(batch, window_minutes)), add_up, label)
 
-    counts = _with_day(count_by_place_window(posts, window_minutes))
-    return _merging_writer(counts, target, highest_totals).outputMode("update")
+    return for_each_batch(posts.select("place", "event_time"), add_batch)
 
 
 def current_results_writer(records: DataFrame, target: str, window_minutes: int = WINDOW_MINUTES) -> DataStreamWriter:

@@ -1,151 +1,188 @@
-"""Local events: many people in one area writing about one thing at the same time.
+"""Local events: many people in one area suddenly writing about one thing.
 
-Posts are close in place if they lie in one area, which is the enclosing city where the directory
-knows one. They are close in wording if they share a term. A term takes over a window when enough
-of the area's users write it, and an event is an unbroken run of such windows. Each of its windows
-gives a report with the totals so far.
+The stream holds each post until its window closes. The closed windows are then grouped:
+
+- Place. Posts are close if they lie in one area: the enclosing city, where the directory knows one.
+- Wording. A term, which is a word or a hashtag, bursts in an area if it has grown many times as much as the
+  rest of the feed since a while ago. So everyday words don't burst, however common they are there, and
+  neither does everything at once when the feed starts or picks up in the morning.
+- Grouping. Each post joins the commonest of its bursting terms, so posts that share several terms form one
+  group. A group needs several users, so no single account can make an event.
+- Time. An event is an unbroken run of windows in which an area has a group of the same term. Each of these
+  windows gives a report with the totals so far.
+
+No two posts are ever compared, and an area's busiest window is counted like any other.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from placetally.defaults import LATENESS_MINUTES, WINDOW_MINUTES
-from placetally.functions.text import hashtags, words
+from placetally.functions.text import telling_words
 from placetally.functions.times import add_minutes, period_number
 from placetally.operators.counts import event_window, watermarked
-from placetally.operators.directory import enclosing_places, with_directory_entry
+from placetally.operators.directory import with_areas, with_directory_entry
 from placetally.operators.posts import authored, with_folded_place
-from placetally.plans.joins import join_lookup
-from placetally.sources.deliveries import deliver, read_deliveries, read_latest_delivery
+from placetally.plans.joins import join_lookup, with_group_totals
+from placetally.plans.lineage import materialize
+from placetally.sources.deliveries import deliver, read_deliveries, read_latest_deliveries
 from placetally.sources.folders import Folder
 from placetally.sources.topics import POSITION, for_each_batch
 
 REPORT_SCHEMA = (
     "area STRING, country_name STRING, term STRING, started_at TIMESTAMP, reported_at TIMESTAMP, report_no INT,"
-    " new_posts BIGINT, new_users BIGINT, area_share DOUBLE, post_count BIGINT"
+    " new_posts BIGINT, new_users BIGINT, post_count BIGINT, other_areas BIGINT"
 )
+_USAGE_SCHEMA = "area STRING, country_name STRING, term STRING, window_no BIGINT, messages BIGINT"
 
 _AREA = ["area", "country_name"]
-# Every post also gets this term, which makes the area's own totals part of the same aggregation.
-_ANY_TERM = ""
+_SUBJECT = [*_AREA, "term"]
 
 
 @dataclass(frozen=True)
 class EventRule:
-    """A term takes over a window if ``min_users`` write it and they are ``min_share`` of the area's users."""
+    """What counts as an event.
+
+    Args:
+        min_users: How many users a group needs in a window.
+        min_lift: How many times its expected number of users a group needs.
+        usual_windows: The number of earlier windows from which that number is expected.
+        grace_windows: The number of latest windows left out of those, so that an event isn't compared with itself.
+    """
 
     min_users: int = 5
-    min_share: float = 0.3
+    min_lift: float = 8
+    usual_windows: int = 12
+    grace_windows: int = 12
 
+    @property
+    def history_windows(self) -> int:
+        """How many windows the rule looks back."""
+        return self.usual_windows + self.grace_windows
 
-def with_areas(directory: DataFrame) -> DataFrame:
-    """The directory with each place's ``area``: the name of the nearest city around it, or else its own."""
-    cities = directory.where(F.col("place_kind") == "city").select(
-        F.col("place_id").alias("enclosing_id"), F.col("place_name").alias("city")
-    )
-    nearest = (
-        join_lookup(enclosing_places(directory), cities, ["enclosing_id"])
-        .groupBy("place_id")
-        .agg(F.min_by("city", "steps").alias("city"))
-    )
-    return directory.join(nearest, "place_id", "left").withColumn("area", F.coalesce("city", "place_name"))
 
+def events_writer(
+    posts: DataFrame, directory: DataFrame, target: str, rule: EventRule, lateness_minutes: int = LATENESS_MINUTES
+) -> DataStreamWriter:
+    """A sink that appends each report once. The reports don't depend on batch boundaries.
 
-def terms(message: str) -> Column:
-    """What a message is about: its hashtags, or else its longest word, as long words are the rare ones."""
-    tags = F.transform(hashtags(message), lambda tag: F.concat(F.lit("#"), tag))
-    longest = F.array_max(F.transform(words(message), lambda word: F.struct(F.length(word), word.alias("word"))))
-    return F.when(F.size(tags) > 0, tags).otherwise(F.array_compact(F.array(longest["word"])))
+    Beside the reports, ``target`` holds the term counts that later windows are compared with.
+    """
+    reports, usage = f"{target}/reports", f"{target}/usage"
+    Folder(posts.sparkSession, reports).create()
 
+    def report(batch: DataFrame, label: str) -> None:
+        spark = batch.sparkSession
+        messages = materialize(
+            batch.withColumns({"message_hash": F.xxhash64("msg"), "terms": telling_words("msg")}).drop("msg")
+        )
+        first_window = messages.agg(F.min("window_no")).first()[0]
+        if first_window is None:
+            return
+        deliver(_term_usage(messages), usage, label)
+        # Windows close in order and every delivery holds at least one, so the last few have all that matters.
+        history = read_latest_deliveries(spark, usage, _USAGE_SCHEMA, rule.history_windows + 1)
+        earlier_reports = read_latest_deliveries(spark, reports, REPORT_SCHEMA, other_than=label)
+        bursts = _bursts(history.where(F.col("window_no") >= first_window - rule.history_windows), rule)
+        deliver(_reports(_groups(messages, bursts), earlier_reports), reports, label)
 
-def term_counts(posts: DataFrame, directory: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
-    """The ``new_posts`` and distinct ``new_users`` of each area, term and closed window."""
+    return for_each_batch(_closed_messages(posts, directory, lateness_minutes), report)
+
+
+def read_reports(spark: SparkSession, target: str) -> DataFrame:
+    """All reports so far. Area, country, term and ``started_at`` identify an event."""
+    return read_deliveries(spark, f"{target}/reports", REPORT_SCHEMA)
+
+
+def _closed_messages(posts: DataFrame, directory: DataFrame, lateness_minutes: int) -> DataFrame:
+    """The distinct messages of each user, area and closed window, with the number of ``posts`` behind each."""
     placed = with_folded_place(watermarked(authored(posts), lateness_minutes)).select(
-        *POSITION, "user_name", "place", "folded_place", "event_time", terms("msg").alias("terms")
+        *POSITION, "user_name", "place", "folded_place", "event_time", "msg"
     )
     return (
         with_directory_entry(placed, with_areas(directory), _AREA, "left")
         .withColumn("area", F.coalesce("area", "folded_place"))
+        # The country is part of the join keys further on, where a null would match nothing.
         .fillna("", ["country_name"])
-        .withColumn("term", F.explode(F.array_append("terms", _ANY_TERM)))
-        .groupBy(event_window(), *_AREA, "term", "user_name")
+        .groupBy(event_window(), *_AREA, "user_name", "msg")
         .agg(F.count("*").alias("posts"))
-        .groupBy("window", *_AREA, "term")
-        .agg(F.sum("posts").alias("new_posts"), F.count("*").alias("new_users"))
-        .select(*_AREA, "term", F.col("window.end").alias("reported_at"), "new_posts", "new_users")
+        .withColumn("window_no", period_number("window.start", WINDOW_MINUTES))
+        .drop("window")
+    )
+
+
+def _term_usage(messages: DataFrame) -> DataFrame:
+    """The ``messages`` of each window: per area and term that occurs twice, and with a null term for the feed."""
+    counting = F.count("*").alias("messages")
+    by_term = messages.withColumn("term", F.explode("terms")).groupBy(*_SUBJECT, "window_no").agg(counting)
+    whole_feed = messages.groupBy("window_no").agg(counting)
+    return by_term.where(F.col("messages") > 1).unionByName(whole_feed, allowMissingColumns=True)
+
+
+def _bursts(usage: DataFrame, rule: EventRule) -> DataFrame:
+    """The rows of ``_term_usage`` that have at least as many messages as their group has ``users_needed``."""
+    messages = F.col("messages")
+    # However busy a term is, it has one row per window here. A window without a row may have held one message.
+    usual_span = Window.partitionBy(*_SUBJECT).orderBy("window_no")
+    usual_span = usual_span.rangeBetween(-rule.history_windows, -rule.grace_windows - 1)
+    usual = F.coalesce(F.sum(messages - 1).over(usual_span), F.lit(0)) + rule.usual_windows
+    compared = usage.withColumn("usual", usual)
+
+    feed = compared.where(F.col("term").isNull()).select("window_no", F.struct(messages, "usual").alias("feed"))
+    frequent = compared.where(F.col("term").isNotNull() & (messages >= rule.min_users))
+    expected = F.col("usual") * (F.col("feed.messages") - messages + 1) / F.col("feed.usual")
+    return (
+        join_lookup(frequent, feed, ["window_no"])
+        .select(*usage.columns, F.greatest(rule.min_lift * expected, F.lit(rule.min_users)).alias("users_needed"))
+        .where(messages >= F.col("users_needed"))
     )
 
 
-def event_reports(counts: DataFrame, earlier_reports: DataFrame, rule: EventRule) -> DataFrame:
-    """The reports for newly closed ``term_counts``, continuing the events in ``earlier_reports``."""
-    area_window = [*_AREA, "reported_at"]
-    area_users = counts.where(F.col("term") == _ANY_TERM).select(*area_window, F.col("new_users").alias("area_users"))
-    takeovers = (
-        join_lookup(counts.where(F.col("term") != _ANY_TERM), area_users, area_window)
-        .withColumn("area_share", F.col("new_users") / F.col("area_users"))
-        .where(F.col("area_share") >= rule.min_share)
+def _groups(messages: DataFrame, bursts: DataFrame) -> DataFrame:
+    """The posts and users that each bursting term gathers, and the ``other_areas`` where it does so too."""
+    groups = (
+        join_lookup(messages.withColumn("term", F.explode("terms")).drop("terms"), bursts, [*_SUBJECT, "window_no"])
+        .groupBy(*_AREA, "window_no", "user_name", "message_hash", "posts")
+        .agg(F.min(F.struct(-F.col("messages"), "term", "users_needed")).alias("commonest"))
+        .groupBy(*_AREA, "window_no", "commonest.term", "commonest.users_needed")
+        .agg(F.sum("posts").alias("new_posts"), F.count_distinct("user_name").alias("new_users"))
+        .where(F.col("new_users") >= F.col("users_needed"))
     )
+    return with_group_totals(groups, ["term", "window_no"], (F.count("*") - 1).alias("other_areas"))
 
-    # A term has one row per window here. Along an unbroken run, window number minus row number is constant.
-    topic = [*_AREA, "term"]
-    in_order = Window.partitionBy(*topic).orderBy("reported_at")
-    so_far = Window.partitionBy(*topic, "run").orderBy("reported_at")
-    runs = takeovers.withColumn(
-        "run", period_number("reported_at", WINDOW_MINUTES) - F.row_number().over(in_order)
-    ).withColumns(
+
+def _reports(groups: DataFrame, earlier_reports: DataFrame) -> DataFrame:
+    """One report per group, with totals that carry on from ``earlier_reports`` where the run is unbroken."""
+    # Along an unbroken run, window number minus row number is constant.
+    run = F.col("window_no") - F.row_number().over(Window.partitionBy(*_SUBJECT).orderBy("window_no"))
+    so_far = Window.partitionBy(*_SUBJECT, "run").orderBy("window_no")
+    window_start = F.timestamp_seconds(F.col("window_no") * WINDOW_MINUTES * 60)
+    runs = groups.withColumn("run", run).withColumns(
         {
-            "run_start": add_minutes(F.min("reported_at").over(so_far), -WINDOW_MINUTES),
+            "run_start": F.min(window_start).over(so_far),
             "run_reports": F.row_number().over(so_far),
             "run_posts": F.sum("new_posts").over(so_far),
         }
     )
     continued = earlier_reports.fillna("", ["country_name"]).select(
-        *topic, F.col("reported_at").alias("run_start"), "started_at", "report_no", "post_count"
+        *_SUBJECT, F.col("reported_at").alias("run_start"), "started_at", "report_no", "post_count"
     )
     return (
-        runs.join(continued, [*topic, "run_start"], "left")
+        runs.join(continued, [*_SUBJECT, "run_start"], "left")
         .fillna(0, ["report_no", "post_count"])
         .select(
             "area",
             F.nullif("country_name", F.lit("")).alias("country_name"),
             "term",
             F.coalesce("started_at", "run_start").alias("started_at"),
-            "reported_at",
+            add_minutes(window_start, WINDOW_MINUTES).alias("reported_at"),
             (F.col("report_no") + F.col("run_reports")).alias("report_no"),
             "new_posts",
             "new_users",
-            "area_share",
             (F.col("post_count") + F.col("run_posts")).alias("post_count"),
+            "other_areas",
         )
     )
-
-
-def events_writer(
-    posts: DataFrame,
-    directory: DataFrame,
-    target: str,
-    rule: EventRule = EventRule(),
-    lateness_minutes: int = LATENESS_MINUTES,
-) -> DataStreamWriter:
-    """A sink that appends each report once. The reports don't depend on batch boundaries."""
-    Folder(posts.sparkSession, target).create()
-
-    def report(batch: DataFrame, label: str) -> None:
-        # Windows close in order, so an event that can still grow was reported in the last delivery.
-        earlier_reports = read_latest_delivery(batch.sparkSession, target, REPORT_SCHEMA)
-        batch.persist()
-        try:
-            deliver(event_reports(batch, earlier_reports, rule), target, label)
-        finally:
-            batch.unpersist()
-
-    counts = term_counts(posts, directory, lateness_minutes)
-    return for_each_batch(counts.where(F.col("new_users") >= rule.min_users), report)
-
-
-def read_reports(spark: SparkSession, target: str) -> DataFrame:
-    """All reports so far. Area, country, term and ``started_at`` identify an event."""
-    return read_deliveries(spark, target, REPORT_SCHEMA)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from placetally.defaults import LOOKUP_IDLE_SECONDS, default_country
 from placetally.operators.results import match_country
 from placetally.plans.lineage import fresh_folder
-from placetally.sources.deliveries import deliver, read_deliveries, read_latest_delivery
+from placetally.sources.deliveries import deliver, read_deliveries, read_latest_deliveries
 from placetally.sources.folders import Folder
 from placetally.sources.topics import Topic, for_each_batch
 from placetally.streaming.runner import Run, follow_topic
@@ -43,7 +43,7 @@ def follow_country(
 
     def keep(batch: DataFrame, label: str) -> None:
         if deliver(batch, matches.path, label) and report is not None:
-            report(read_latest_delivery(spark, matches.path, MATCH_SCHEMA))
+            report(read_latest_deliveries(spark, matches.path, MATCH_SCHEMA))
 
     def job(records: DataFrame) -> DataStreamWriter:
         return for_each_batch(match_country(records, country), keep)

@@ -25,7 +25,12 @@ _IDLE_SECONDS = 0.1
 
 
 def publish_place_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Count posts per place and five-minute window, and publish each closed window once as JSON."""
+    """Count posts per place and five-minute window, and publish each closed window once as JSON.
+
+    This is the main job. It returns one row per record read back from the result topic, with the window's
+    bounds as they were written. Windows that the last watermark hasn't reached stay in the checkpoint,
+    unpublished.
+    """
     results = _publish(spark, data_dir, work_dir or fresh_folder(spark, "publish"), "UTC")
     return decode_results(results.read(spark)).select(F.col("record_key").cast("string"), *_AS_PUBLISHED)
 
@@ -33,7 +38,11 @@ def publish_place_counts(spark: SparkSession, data_dir: str, work_dir: str | Non
 def lookup_country(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, country: str | None = None
 ) -> DataFrame:
-    """Report every published count of one country, ignoring case."""
+    """Report every published count of one country, ignoring case.
+
+    This is the client job. It returns the position and the whole JSON text of each matching record; matches are
+    neither summed nor deduplicated. Without ``country`` the configured default is used.
+    """
     results = stored_topic(data_dir, "result_records")
     return _look_up(spark, results, country, work_dir)
 
@@ -45,7 +54,11 @@ def publish_then_lookup(
     country: str | None = None,
     time_zone: str = "+08:00",
 ) -> DataFrame:
-    """Publish all counts with times in a chosen zone, then look one country up in what was published."""
+    """Publish all counts with times in a chosen zone, then look one country up in what was published.
+
+    One row per match. Counting respects case and the lookup doesn't, so one window can give a row for each
+    spelling.
+    """
     work_dir = work_dir or fresh_folder(spark, "publish")
     results = _publish(spark, data_dir, work_dir, time_zone)
     matches = _look_up(spark, results, country, f"{work_dir}/lookup")
@@ -53,56 +66,94 @@ def publish_then_lookup(
 
 
 def stream_sliding_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Count each place's posts of the last fifteen minutes, every five minutes."""
+    """Count each place's posts of the last fifteen minutes, every five minutes.
+
+    One row per place and closed window. Every post falls into three windows, which gives dashboards a smoother
+    line than the five-minute count.
+    """
     return _append(windows.sliding_counts(streamed_posts(spark, data_dir)), "sliding_counts", work_dir)
 
 
 def stream_counts_by_true_country(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Count per window and actual country, resolving places through the directory."""
+    """Count per window and actual country, resolving places through the directory.
+
+    The main job publishes the raw place as the country. Here cities, venues and sloppy spellings count for the
+    country they lie in. One row per country and closed window; unknown places share a null country.
+    """
     counts = windows.counts_by_country(streamed_posts(spark, data_dir), read_table(spark, data_dir, "place_directory"))
     return _append(counts, "country_counts", work_dir)
 
 
 def stream_counts_without_repeats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Count the topic and the drop folder together, taking a resent or doubly delivered post once."""
+    """Count the topic and the drop folder together, taking a resent or doubly delivered post once.
+
+    Two posts are the same if their four fields are equal as text. One row per place and closed window.
+    """
     dropped = decode_posts(stream_table(spark, data_dir, "post_file_lines"), "line_text")
     posts = streamed_posts(spark, data_dir).unionByName(dropped, allowMissingColumns=True)
     return _append(windows.counts_without_repeats(posts), "distinct_counts", work_dir)
 
 
 def approx_users_per_window(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Estimate the distinct users behind each count, with state of a fixed size."""
+    """Estimate the distinct users behind each count, with state of a fixed size.
+
+    One row per place and closed window, with the exact ``post_count`` and a ``user_estimate`` whose standard
+    error is about 1%.
+    """
     return _append(windows.counts_with_users(streamed_posts(spark, data_dir)), "user_counts", work_dir)
 
 
 def stream_hourly_peaks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Condense the five-minute counts into each place's hourly total and peak."""
+    """Condense the five-minute counts into each place's hourly total and peak.
+
+    One row per place and closed UTC hour, with the number of windows that had posts and the earliest of its
+    busiest windows.
+    """
     return _append(windows.hourly_peaks(streamed_posts(spark, data_dir)), "hourly_peaks", work_dir)
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Alert when a place's count beats every window in its archived history."""
+    """Alert when a place's count beats every window in its archived history.
+
+    One row per closed window with at least three posts and more than the place's ``archive_peak``, which is 0
+    for a place without history.
+    """
     surges = alerts.surge_alerts(streamed_posts(spark, data_dir), archived_posts(spark, data_dir))
     return _append(surges, "surge_alerts", work_dir)
 
 
 def stream_place_silence_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Alert when a place that was active sends nothing for 25 minutes."""
+    """Alert when a place that was active sends nothing for 25 minutes.
+
+    One row per spell of at least five posts, once the watermark has passed the moment its alert was due. A
+    silent place often means a broken producer.
+    """
     return _append(alerts.silence_alerts(streamed_posts(spark, data_dir)), "silence_alerts", work_dir)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Group each user's posts into sittings, with where each began and ended."""
+    """Group each user's posts into sittings, with where each began and ended.
+
+    A pause of more than 30 minutes ends a sitting. One row per sitting that the watermark has finished.
+    """
     return _append(conversations.user_sessions(streamed_posts(spark, data_dir)), "user_sessions", work_dir)
 
 
 def stream_mention_replies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Pair posts with their replies within ten minutes, to show which places talk to each other."""
+    """Pair posts with their replies within ten minutes, to show which places talk to each other.
+
+    A reply is a later post by another user, where each of the two posts mentions the other's author. One row
+    per pair of records, with both positions and places.
+    """
     return _append(conversations.mention_replies(streamed_posts(spark, data_dir)), "mention_replies", work_dir)
 
 
 def stream_route_late_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Split posts into timely and overdue outputs, and list the overdue ones for correction."""
+    """Split posts into timely and overdue outputs, and list the overdue ones for correction.
+
+    A post is overdue if it reaches the topic a minute or more after its window's end, so that the main job may
+    drop it. One row per overdue record, with the seconds by which it missed that deadline.
+    """
     work_dir = work_dir or fresh_folder(spark, "routing")
     judged = ingest.with_overdue_seconds(streamed_posts(spark, data_dir))
     writer = ingest.routing_writer(judged, f"{work_dir}/timely", f"{work_dir}/overdue")
@@ -112,13 +163,16 @@ def stream_route_late_posts(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def detect_local_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Find events, where many users of one area write about one thing, and report them as they grow."""
+    """Find events, where many users of one area write about one thing, and report them as they grow.
+
+    One row per event and closed window, with that window's posts and users and the event's total so far.
+    ``other_areas`` tells in how many more areas the same term is an event at that time.
+    """
     work_dir = work_dir or fresh_folder(spark, "local_events")
     directory = read_table(spark, data_dir, "place_directory")
-    reports = f"{work_dir}/reports"
-    writer = local_events.events_writer(streamed_posts(spark, data_dir), directory, reports)
+    writer = local_events.events_writer(streamed_posts(spark, data_dir), directory, work_dir, local_events.EventRule())
     run_stream(spark, writer, "local_events", _backlog(work_dir))
-    return local_events.read_reports(spark, reports)
+    return local_events.read_reports(spark, work_dir)
 
 
 def _publish(spark: SparkSession, data_dir: str, work_dir: str, time_zone: str) -> FolderTopic:

@@ -60,7 +60,7 @@ def start_stream(spark: SparkSession, writer: DataStreamWriter, name: str, run:
     else:
         writer = every(run.trigger_seconds, writer)
     unique_name = f"{name}_{zlib.crc32(run.checkpoint.encode()):08x}"
-    with state_settings(spark):
+    with state_settings(spark, run.checkpoint):
         return writer.queryName(unique_name).option("checkpointLocation", run.checkpoint).start()
 
 
@@ -112,13 +112,14 @@ def _read_positions(query: StreamingQuery) -> list[str]:
 
 
 def _log_progress(query: StreamingQuery) -> None:
-    if _log.isEnabledFor(logging.INFO) and (progress := query.lastProgress):
+    if _log.isEnabledFor(logging.INFO) and (batches := query.recentProgress):
         _log.info(
-            "%s has caught up at batch %d: watermark %s, %d rows in state",
+            "%s has caught up: watermark %s, %d rows in state; recent batches read %d rows and dropped %d late groups",
             query.name,
-            progress.batchId,
-            progress.eventTime.get("watermark", "none"),
-            sum(operator.numRowsTotal for operator in progress.stateOperators),
+            batches[-1].eventTime.get("watermark", "none"),
+            sum(operator.numRowsTotal for operator in batches[-1].stateOperators),
+            sum(batch.numInputRows for batch in batches),
+            sum(operator.numRowsDroppedByWatermark for batch in batches for operator in batch.stateOperators),
         )
 
 

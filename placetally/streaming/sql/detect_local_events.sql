@@ -6,30 +6,43 @@ WITH RECURSIVE walks AS (
     WHERE walks.place_kind IS DISTINCT FROM 'city' AND NOT list_contains(visited, parent.place_id)
 ), cities AS (
     SELECT start_id AS place_id, place_name AS city FROM walks WHERE place_kind = 'city'
-), placed AS (
-    SELECT coalesce(city, place_name, folded_place) AS area, country_name, window_end AS reported_at, user_name,
-           CASE WHEN len(hashtags) > 0 THEN ['#' || tag FOR tag IN hashtags]
-                ELSE [list_max([{size: length(word), word: word} FOR word IN words]).word] END AS terms
+), messages AS (
+    SELECT {area: coalesce(city, place_name, folded_place), country_name: country_name} AS spot,
+           epoch(window_start)::BIGINT // 300 AS window_no, user_name, msg,
+           any_value(list_distinct([word FOR word IN words IF length(word) >= 3])) AS terms, count(*) AS posts
     FROM counted_posts LEFT JOIN directory_entries USING (folded_place) LEFT JOIN cities USING (place_id)
     WHERE user_name <> '' AND folded_place <> ''
       AND window_end <= (SELECT max(event_time) - INTERVAL 1 MINUTE FROM counted_posts WHERE user_name <> '')
+    GROUP BY 1, 2, 3, 4
 ), uses AS (
-    SELECT *, unnest(terms) AS term
-    FROM (SELECT *, count(DISTINCT user_name) OVER (PARTITION BY area, country_name, reported_at) AS users FROM placed)
-), takeovers AS (
-    SELECT area, country_name, term, reported_at, count(*) AS new_posts, count(DISTINCT user_name) AS new_users,
-           new_users / max(users) AS area_share
+    SELECT *, unnest(terms) AS term FROM messages
+), feed AS (
+    SELECT window_no, count(*) AS feed_now, 12 + coalesce(sum(count(*) - 1) OVER earlier, 0) AS feed_usual
+    FROM messages
+    GROUP BY window_no
+    WINDOW earlier AS (ORDER BY window_no RANGE BETWEEN 24 PRECEDING AND 13 PRECEDING)
+), usage AS (
+    SELECT spot, term, window_no, count(*) AS used, 12 + coalesce(sum(count(*) - 1) OVER earlier, 0) AS usual
     FROM uses
-    WHERE term IS NOT NULL
-    GROUP BY 1, 2, 3, 4
-    HAVING new_users >= 5 AND area_share >= 0.3
+    GROUP BY spot, term, window_no
+    HAVING count(*) > 1
+    WINDOW earlier AS (PARTITION BY spot, term ORDER BY window_no RANGE BETWEEN 24 PRECEDING AND 13 PRECEDING)
+), assigned AS (
+    SELECT *, greatest(8 * usual * (feed_now - used + 1) / feed_usual, 5) AS users_needed
+    FROM uses JOIN usage USING (spot, term, window_no) JOIN feed USING (window_no)
+    WHERE used >= users_needed
+    QUALIFY row_number() OVER (PARTITION BY spot, window_no, user_name, msg ORDER BY used DESC, term) = 1
 ), runs AS (
-    SELECT *, epoch(reported_at) / 300 - row_number() OVER (
-        PARTITION BY area, country_name, term ORDER BY reported_at) AS run
-    FROM takeovers
+    SELECT spot, term, make_timestamp(window_no * 300000000) AS window_start,
+           sum(posts)::BIGINT AS new_posts, count(DISTINCT user_name) AS new_users,
+           window_no - row_number() OVER (PARTITION BY spot, term ORDER BY window_no) AS run
+    FROM assigned
+    GROUP BY spot, term, window_no
+    HAVING new_users >= max(users_needed)
 )
-SELECT area, country_name, term, min(reported_at) OVER so_far - INTERVAL 5 MINUTE AS started_at, reported_at,
-       (row_number() OVER so_far)::INT AS report_no, new_posts, new_users, area_share,
-       (sum(new_posts) OVER so_far)::BIGINT AS post_count
+SELECT spot.area, spot.country_name, term, min(window_start) OVER so_far AS started_at,
+       window_start + INTERVAL 5 MINUTE AS reported_at, (row_number() OVER so_far)::INT AS report_no,
+       new_posts, new_users, (sum(new_posts) OVER so_far)::BIGINT AS post_count,
+       count(*) OVER (PARTITION BY term, window_start) - 1 AS other_areas
 FROM runs
-WINDOW so_far AS (PARTITION BY area, country_name, term, run ORDER BY reported_at)
+WINDOW so_far AS (PARTITION BY spot, term, run ORDER BY window_start)

@@ -1,4 +1,8 @@
-"""How a stream's state is split and stored. A checkpoint keeps what was in force at its first start."""
+"""How a stream's state is split and stored.
+
+These are defaults: whatever the session sets itself wins. A checkpoint keeps the partition count and
+the kind of store that were in force at its first start.
+"""
 
 import threading
 from collections.abc import Iterator
@@ -7,36 +11,47 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from placetally.plans.lineage import is_local
+from placetally.sources.folders import Folder
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# Without this, all event times of a busy key would meet in one task to be merged into sessions.
+_EVERYWHERE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB spills to disk where the default store would fill the heap.
+_ON_A_CLUSTER = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # A cluster that allocates executors on demand has hardly any cores when a stream starts.
 _FEWEST_CLUSTER_PARTITIONS = 200
 
-_starting = threading.Lock()
+# On a local disk renames are atomic and Hadoop keeps checksums already. Spark's own safeguards for
+# both would start several processes per checkpoint file there.
+_ON_A_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
+_starting = threading.Lock()
 
-def state_defaults(master: str, cores: int) -> dict[str, str]:
-    """The settings for streams under that master.
 
-    State can't be repartitioned later, so it is split by cores from the start. On a cluster it is kept
-    in RocksDB, which spills to disk where the default store would fill the heap.
-    """
-    # Without this, all event times of a busy key would meet in one task to be merged into sessions.
-    defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+def state_defaults(master: str, cores: int, on_local_disk: bool) -> dict[str, str]:
+    """The settings for a stream under that master. State can't be repartitioned later, so it is split by cores."""
     if is_local(master):
-        return defaults | {"spark.sql.shuffle.partitions": str(cores)}
-    return defaults | {
-        "spark.sql.shuffle.partitions": str(max(cores, _FEWEST_CLUSTER_PARTITIONS)),
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+        partitions, storage = cores, _ON_A_LOCAL_DISK if on_local_disk else {}
+    else:
+        partitions, storage = max(cores, _FEWEST_CLUSTER_PARTITIONS), _ON_A_CLUSTER
+    return {**_EVERYWHERE, **storage, "spark.sql.shuffle.partitions": str(partitions)}
 
 
 @contextmanager
-def state_settings(spark: SparkSession) -> Iterator[None]:
+def state_settings(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     """Apply the defaults that the session leaves open, for as long as a starting stream needs to copy them."""
     context = spark.sparkContext
-    defaults = state_defaults(context.master, context.defaultParallelism)
+    defaults = state_defaults(context.master, context.defaultParallelism, Folder(spark, checkpoint).is_on_local_disk)
     with _starting:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:

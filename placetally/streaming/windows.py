@@ -73,7 +73,6 @@ def hourly_peaks(posts: DataFrame, lateness_minutes: int = LATENESS_MINUTES) ->
             F.max("posts").alias("peak_count"),
             F.min(F.struct(-F.col("posts"), "start"))["start"].alias("peak_start"),
         )
-        .select(
-            "place", F.col("window.start").alias("hour_start"), "post_count", "active_windows", "peak_count", "peak_start"
-        )
+        .withColumn("hour_start", F.col("window.start"))
+        .select("place", "hour_start", "post_count", "active_windows", "peak_count", "peak_start")
     )

@@ -17,6 +17,7 @@ MESSAGES = [
     *["@ann @bob @bob #Rain", "@ann #rain #RAIN #été_1", "@cy_1 #a #b #c #d", "@dee (@eve)", "@Ann x@ann"],
     *["Buy  NOW", " buy now ", "#", "long " * 3000 + "#end", " ", "", None],
 ]
+UNESCAPED_PLACES = ['a"b', "c\\", "d\\n"]
 BROKEN_VALUES = [None, b"", b"  ", b"null", b"7", b'"text"', b"plain text", b"{}", b'{"place":"Velmora"', b"\xff\xfe{"]
 BROKEN_TIMES = [
     None,
@@ -89,6 +90,7 @@ def _post_records(draw: random.Random) -> list[tuple]:
         arrivals.append((moment + delay, draw.choice([None, b"", b"k", b"\xff"]), value))
     copies = [(at("12:05"), b"k", post("Velmora", "12:04", "ann", "@bob #Rain"))] * 300
     crowd = [(at("12:20"), None, post("Dock", f"12:{n // 2:02d}", f"fan{n}", "#goal")) for n in range(40)]
+    crowd += [(at("12:20"), None, post("Dock", "12:14", f"guest{n}", "#goal")) for n in range(40)]
     return _as_records(draw, arrivals + copies + crowd)
 
 
@@ -104,12 +106,13 @@ def _archive(draw: random.Random) -> list[tuple]:
 def _result_records(draw: random.Random) -> list[tuple]:
     arrivals = []
     for _ in range(700):
-        start = at("00:00", draw.choice([-8, -7, -1, 0])) + timedelta(minutes=5 * draw.choice([-25, -13, *range(-3, 4)]))
+        midnight = at("00:00", draw.choice([-8, -7, -1, 0]))
+        start = midnight + timedelta(minutes=5 * draw.choice([-25, -13, *range(-3, 4)]))
         place, count = draw.choice(PLACES), draw.choice([1, 1, 2, 2, 3, 10, 2**31 - 1])
         value = result(place, start, count, draw.choice([0, 8, -3]))
         if draw.random() < 0.25:
             period = json.dumps(json.loads(value)["time_period"], separators=(",", ":"))
-            pasted = [f'{{ "country":"{raw}", "count":{count}, "time_period":{period}}}' for raw in ('a"b', "c\\", "d\\n")]
+            pasted = [f'{{ "country":"{raw}", "count":{count}, "time_period":{period}}}' for raw in UNESCAPED_PLACES]
             bad_counts = [result(place, start, bad) for bad in (0, -1, 2**31, 2**63, 1.0, "7", None)]
             misfits = [result(7, start, 1), result(place, start, 1, minutes=10), result(place, at("00:01"), 1)]
             bad_times = [value.replace(b".000", b"", 1), value.replace(b"-03-", b"-13-")]
@@ -124,5 +127,8 @@ def _requests(draw: random.Random) -> list[tuple]:
     for request_id in range(150):
         start = _moment(draw, [-9, -7, -1, 0, 2])
         minutes = draw.choice([None, -60, 0, 5, 30, 1440])
-        rows.append((request_id, draw.choice(PLACES), start, minutes if minutes is None else start + timedelta(minutes=minutes)))
+        end = None if minutes is None else start + timedelta(minutes=minutes)
+        rows.append((request_id, draw.choice(PLACES), start, end))
+    mistyped = ["Velmorx", "velmoraa", "elmora", "  VELMORA", "Dock ", "Dack", "Vlemora", "new velmor🌍"]
+    rows += [(request_id, country, at("00:05"), None) for request_id, country in enumerate(mistyped, 150)]
     return rows + rows[:20] + [(request_id, None, at("00:05"), None) for request_id in range(200, 280)]

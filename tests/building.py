@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -52,7 +53,8 @@ def result(country: object, start: str | datetime, count: object, hours_east: in
 
 def records(values: Iterable[bytes | None], key: bytes | None = None, first_offset: int = 0) -> list[tuple]:
     """The values as records of one partition, arriving a second apart."""
-    return [(0, offset, DAY + timedelta(seconds=offset), key, value) for offset, value in enumerate(values, first_offset)]
+    numbered = enumerate(values, first_offset)
+    return [(0, offset, DAY + timedelta(seconds=offset), key, value) for offset, value in numbered]
 
 
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
@@ -107,3 +109,15 @@ def forget_last_commit(checkpoint: str) -> None:
     last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give the session further settings for a while."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from placetally.plans.joins import BROADCAST_BYTES_SETTING
 from placetally.plans.skew import SHARD_ROWS_SETTING
 from tests.awkward import write_awkward_folder
-from tests.building import Feed, data_folder
+from tests.building import Feed, data_folder, settings
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -49,12 +49,9 @@ def sample_dir(data_root: Path) -> str:
 @pytest.fixture
 def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the plans of large ones: nothing is broadcast and every busy key is split."""
-    settings = {BROADCAST_BYTES_SETTING: "0", SHARD_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    limits = {BROADCAST_BYTES_SETTING: "0", SHARD_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        yield
 
 
 @pytest.fixture(scope="session")

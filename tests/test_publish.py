@@ -10,7 +10,8 @@ from placetally import FolderTopic, follow_country, publish_counts
 from placetally.defaults import DEFAULT_COUNTRY_SETTING
 from placetally.operators.results import decode_results
 from placetally.streaming.runner import Run, run_stream
-from tests.building import RESULT_KEY, Feed, forget_last_commit, post, result
+from placetally.streaming.state import state_defaults
+from tests.building import RESULT_KEY, Feed, forget_last_commit, post, result, settings
 from tests.comparing import rows_of
 
 # Each delivery, and what it makes each output mode publish. "J05=2" is 2 posts of J in the window from 00:05.
@@ -109,6 +110,24 @@ def test_bad_settings_are_refused(publish, options):
         publish(**options)
 
 
+def test_a_cluster_keeps_state_on_disk_and_in_many_partitions():
+    defaults = state_defaults("yarn", cores=2, on_local_disk=False)
+    assert defaults["spark.sql.shuffle.partitions"] == "200"
+    assert "RocksDB" in defaults["spark.sql.streaming.stateStore.providerClass"]
+
+
+def test_the_sessions_own_state_settings_win_and_the_defaults_do_not_linger(spark, feed, publish):
+    own = state_defaults("yarn", cores=2, on_local_disk=False)
+    del own["spark.sql.shuffle.partitions"]
+    before = spark.conf.getAll
+    with settings(spark, own):
+        for delivery, published in SCRIPT[:2]:
+            feed.add(*delivery)
+            assert publish() == published["append"]
+    assert "rocksdbGetCount" in publish.query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_a_job_without_any_input_stops_after_the_timeout(spark, publish):
     started = time.monotonic()
     assert publish(idle_seconds=1) == ""
@@ -161,11 +180,8 @@ def test_records_that_do_not_match_keep_a_lookup_alive(spark, tmp_path):
 
 def test_a_lookup_starts_at_the_end_and_asks_for_the_configured_country(spark, tmp_path):
     results = Feed(tmp_path / "results", RESULT_KEY)
-    spark.conf.set(DEFAULT_COUNTRY_SETTING, "elsewhere")
-    try:
+    with settings(spark, {DEFAULT_COUNTRY_SETTING: "elsewhere"}):
         for _ in ("backlog", "news"):
             results.add(result("Velmora", "00:00", 1), result("Elsewhere", "00:00", 1))
             matches = follow_country(spark, results.topic, idle_seconds=0, work_dir=str(tmp_path / "lookup"))
-    finally:
-        spark.conf.unset(DEFAULT_COUNTRY_SETTING)
     assert rows_of(matches.select("record_offset")) == [(3,)]

@@ -10,7 +10,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, SimpleDat
 
 from placetally import FolderTopic, KafkaTopic, publish_counts
 from placetally.sources.day_tables import DayTable
-from placetally.sources.deliveries import deliver, read_deliveries
+from placetally.sources.deliveries import deliver, read_deliveries, read_latest_deliveries
 from placetally.sources.topics import topic_at
 from tests.building import post, result
 from tests.comparing import rows_of
@@ -61,11 +61,12 @@ def stand_in_broker(values, log_path):
     return Broker
 
 
-def test_the_job_reads_and_writes_a_broker_through_its_connector(spark, tmp_path, checkpoint):
+@pytest.mark.parametrize("spread", [None, 4])
+def test_the_job_reads_and_writes_a_broker_through_its_connector(spark, tmp_path, checkpoint, spread):
     log = tmp_path / "log"
     spark.dataSource.register(stand_in_broker([post("J", "00:01"), post("J", "00:06")], str(log)))
     source = KafkaTopic("in.example:9092", "posts", {"failOnDataLoss": "false"}, connector="Broker")
-    target = KafkaTopic("out.example:9092", "counts", connector="Broker")
+    target = KafkaTopic("out.example:9092", "counts", spread=spread, connector="Broker")
     publish_counts(spark, source, target, checkpoint, idle_seconds=0.1, batch_size=500)
 
     entries = [json.loads(line) for line in log.read_text().splitlines()]
@@ -74,6 +75,7 @@ def test_the_job_reads_and_writes_a_broker_through_its_connector(spark, tmp_path
         "subscribe": "posts",
         "startingoffsets": "latest",
         "maxoffsetspertrigger": "500",
+        "maxrecordsperpartition": "1000000",
         "failondataloss": "false",
     }
     assert {(entry["kafka.bootstrap.servers"], entry["topic"]) for entry in entries if "topic" in entry} == {
@@ -81,12 +83,15 @@ def test_the_job_reads_and_writes_a_broker_through_its_connector(spark, tmp_path
     }
     written = [(entry["key"], json.loads(entry["value"])) for entry in entries if "key" in entry]
     assert written == [("country_count", json.loads(result("J", "00:00", 1)))]
+    [partition] = [entry.get("partition") for entry in entries if "key" in entry]
+    assert partition in (range(spread) if spread else [None])
 
 
 def test_topic_addresses():
     assert topic_at("kafka://a.example:1,b.example:2/posts?minPartitions=9") == KafkaTopic(
         "a.example:1,b.example:2", "posts", {"minPartitions": "9"}
     )
+    assert topic_at("kafka://a.example:1/counts?spread=12") == KafkaTopic("a.example:1", "counts", spread=12)
     assert topic_at("hdfs:///topics/posts") == FolderTopic("hdfs:///topics/posts")
     with pytest.raises(ValueError):
         topic_at("kafka://a.example:1")
@@ -102,6 +107,14 @@ def test_a_delivery_is_whole_or_absent_and_happens_once(spark, target):
     assert rows_of(read_deliveries(spark, target, "id BIGINT")) == [(0,), (1,)]
 
 
+def test_the_latest_deliveries_go_by_number_and_can_leave_out_a_replayed_one(spark, target):
+    assert rows_of(read_latest_deliveries(spark, target, "id BIGINT")) == []
+    for number, label in enumerate(["z-1", "1", "m-1"]):
+        assert deliver(spark.range(number, number + 1), target, label)
+    assert rows_of(read_latest_deliveries(spark, target, "id BIGINT", 2)) == [(1,), (2,)]
+    assert rows_of(read_latest_deliveries(spark, target, "id BIGINT", other_than="m-1")) == [(1,)]
+
+
 def test_a_merge_takes_effect_once_and_leaves_other_days_untouched(spark, target):
     table = DayTable(target, "day")
     table.merge(spark.createDataFrame([(MONDAY, "a", 1), (TUESDAY, "a", 1)], SCHEMA), add_up, "first")

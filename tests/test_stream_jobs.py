@@ -6,13 +6,14 @@ from datetime import timedelta
 import pytest
 
 from placetally import FolderTopic
+from placetally.models.country import attribute_countries
 from placetally.sources.tables import table_path
 from placetally.streaming import jobs
 from placetally.streaming.folder_jobs import count_folder, start_preview
 from placetally.streaming.local_events import read_reports
 from placetally.streaming.runner import Run, run_stream
 from tests.awkward import DIRECTORY
-from tests.building import DAY, RESULT_KEY, at, creation_time, data_folder, forget_last_commit, post, result
+from tests.building import DAY, RESULT_KEY, at, creation_time, data_folder, forget_last_commit, post, posts_of, result
 from tests.comparing import rows_of
 
 
@@ -71,9 +72,8 @@ def test_routing_splits_at_the_deadline_and_survives_a_replay(spark, feed, run,
 def test_the_last_result_to_arrive_wins_even_if_read_first(feed, run, stored, checkpoint):
     feed.add_records([(0, 9, at("02:00"), RESULT_KEY, result("J", "00:00", 3, hours_east=8))])
     run(jobs.current_counts)
-    feed.add_records(
-        [(1, 1, at("01:00"), RESULT_KEY, result("J", "00:00", 8)), (1, 2, at("01:00"), RESULT_KEY, result("P", "00:00", 1))]
-    )
+    feed.add_records([(1, 1, at("01:00"), RESULT_KEY, result("J", "00:00", 8))])
+    feed.add_records([(1, 2, at("01:00"), RESULT_KEY, result("P", "00:00", 1))])
     run(jobs.current_counts)
     forget_last_commit(checkpoint)
     feed.add_records([(1, 3, at("01:00"), RESULT_KEY, result("P", "00:00", 2))])
@@ -112,7 +112,8 @@ def test_country_counts_carry_over_a_restart(run, stored, directory):
 
 def test_user_estimates_merge_across_restarts(run, stored):
     run(jobs.user_counts, post("J", "00:01", "ann"), post("P", "00:01", None))
-    run(jobs.user_counts, post("J", "00:02", "ann"), post("J", "00:02", "Ann"), post("P", "00:02", ""), post("J", "00:06"))
+    later = [post("J", "00:02", "ann"), post("J", "00:02", "Ann"), post("P", "00:02", ""), post("J", "00:06")]
+    run(jobs.user_counts, *later)
     assert stored("country", "post_count", "user_estimate") == [("J", 3, 2), ("P", 2, 0)]
 
 
@@ -154,35 +155,59 @@ def test_replies_pair_across_batches_and_old_posts_are_forgotten(run, stored):
     assert run(jobs.replies, post("A", "00:37", "ann", "no mention")) == 0
 
 
-def test_an_event_grows_across_restarts_and_a_pause_starts_a_new_one(spark, run, target, checkpoint, directory):
-    def crowd(clock, size, message):
-        return [post(["Dock", "new velmora"][n % 2], clock, f"fan{n}", message) for n in range(size)]
+def crowd(clock, size, message, places=("Dock", "new velmora")):
+    """Made-up posts of different users, by default from a venue and the city around it."""
+    return [post(places[n % len(places)], clock, f"fan{n}", message) for n in range(size)]
+
+
+def chatter(first_window, last_window):
+    """An area in which thirty users write the same everyday words in every window."""
+    windows = [DAY + timedelta(minutes=5 * number) for number in range(first_window, last_window + 1)]
+    return [value for start in windows for value in crowd(start, 30, "good morning", ["Velmora", "elsewhere"])]
+
 
-    chatter = [post("Velmora", "00:01", f"user{n}", "#goal" if n < 5 else f"word{n}") for n in range(30)]
-    lone_voice = [post("Loop", "00:01", "ann", "#goal")] * 20
-    run(jobs.events, *crowd("00:01", 5, "#Goal"), *chatter, *lone_voice, *crowd("00:06", 6, "#goal !"), directory=directory)
-    run(jobs.events, *crowd("00:11", 7, "a #goal"), directory=directory)
+def test_an_event_grows_across_restarts_and_a_pause_starts_a_new_one(spark, run, target, checkpoint, directory):
+    lone_voice = [post("Loop", "00:01", "ann", f"#goal {n}") for n in range(20)]
+    opening = [*chatter(-24, 1), *lone_voice, *crowd("00:01", 15, "#Goal"), *crowd("00:06", 16, "#goal !")]
+    run(jobs.events, *opening, directory=directory)
+    run(jobs.events, *chatter(2, 2), *crowd("00:11", 17, "what a #goal"), directory=directory)
     forget_last_commit(checkpoint)
-    later = [*crowd("00:21", 5, "#goal"), *crowd("00:26", 5, "an earthquake here"), post("Dock", "00:31")]
-    run(jobs.events, *later, directory=directory)
-    assert rows_of(read_reports(spark, target).select("area", "term", "started_at", "report_no", "post_count")) == [
-        ("New Velmora", "#goal", DAY, 1, 5),
-        ("New Velmora", "#goal", DAY, 2, 11),
-        ("New Velmora", "#goal", DAY, 3, 18),
-        ("New Velmora", "#goal", at("00:20"), 1, 5),
-        ("New Velmora", "earthquake", at("00:25"), 1, 5),
+    tremor = [*crowd("00:26", 12, "an earthquake here"), *crowd("00:26", 3, "earthquake")]
+    felt_afar = crowd("00:26", 15, "earthquake", ["Loop"])
+    ending = [*chatter(3, 5), *crowd("00:21", 10, "#goal"), *tremor, *felt_afar, post("Dock", "00:31")]
+    run(jobs.events, *ending, directory=directory, min_lift=6)
+    reports = read_reports(spark, target).select("area", "term", "started_at", "report_no", "post_count", "other_areas")
+    assert rows_of(reports) == [
+        ("Loop", "earthquake", at("00:25"), 1, 15, 1),
+        ("New Velmora", "#goal", DAY, 1, 15, 0),
+        ("New Velmora", "#goal", DAY, 2, 31, 0),
+        ("New Velmora", "#goal", DAY, 3, 48, 0),
+        ("New Velmora", "#goal", at("00:20"), 1, 10, 0),
+        ("New Velmora", "earthquake", at("00:25"), 1, 15, 1),
     ]
 
 
+def test_a_saved_model_attributes_placeless_posts_as_they_arrive(spark, run, stored, directory, tmp_path):
+    training = [post("Loop", "00:00", msg="ring")] * 3 + [post("Dock", "00:00", msg="harbour")] * 2
+    model_dir = str(tmp_path / "model")
+    attribute_countries(posts_of(spark, training), spark.read.parquet(directory), at("00:00", 1).date(), model_dir)
+    arrivals = [post("", "09:00", msg="Harbour!"), post(None, "09:00", msg=None), post("Dock", "09:00")]
+    run(jobs.attribute_placeless, *arrivals, model_dir=model_dir)
+    assert stored("record_offset", "predicted_country") == [(0, "Velmora"), (1, "Ring")]
+
+
 def test_dropped_files_count_once_however_old_they_are(spark, tmp_path, target, checkpoint):
     drop = tmp_path / "drop"
     drop.mkdir()
     (drop / "a.json").write_bytes(b"\n".join([post("J", "00:01"), b"", b"broken", post("P", at("00:01", 30))]))
     count_folder(spark, str(drop), target, checkpoint, idle_seconds=0)
+    forget_last_commit(checkpoint)
     (drop / "b.json").write_bytes(post("J", "00:01") + b"\r\n" + post("J", "00:01"))
     os.utime(drop / "b.json", ((DAY - timedelta(days=999)).timestamp(),) * 2)
     table = count_folder(spark, str(drop), target, checkpoint, idle_seconds=0)
     assert rows_of(table.select("country", "post_count")) == [("J", 3), ("P", 1)]
+    with pytest.raises(ValueError, match="again"):
+        count_folder(spark, str(drop), target, str(tmp_path / "new checkpoint"), idle_seconds=0)
 
 
 def test_a_preview_can_be_queried_while_it_runs(spark, tmp_path):
