@@ -64,4 +64,5 @@ def sample_by_place(posts: DataFrame, size: int = 20, seed: int = 0) -> DataFram
     """
     candidates = counted(posts).select(*POSITION, "place", "user_name", "msg", "event_time")
     drawn = top_per_group(candidates, ["place"], [F.xxhash64(F.lit(seed), *POSITION), *POSITION], size)
-    return drawn.join(count_by_place(posts), "place").select(*candidates.columns, F.col("post_count").alias("place_posts"))
+    totals = count_by_place(posts).withColumnRenamed("post_count", "place_posts")
+    return drawn.join(totals, "place").select(*candidates.columns, "place_posts")

@@ -10,52 +10,89 @@ from placetally.sources.day_tables import DayTable
 
 
 def place_audience_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the people behind each place's daily posts: all, new ones and returning ones."""
+    """Count the people behind each place's daily posts: all, new ones and returning ones.
+
+    One row per place and UTC day of the archive. New users have never posted there before, and returning users
+    did so on the day before.
+    """
     return reach.daily_audience(archived_posts(spark, data_dir))
 
 
 def top_users_per_place(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
-    """Name the three accounts that contribute most to each place's count."""
+    """Name the three accounts that contribute most to each place's count.
+
+    One row per place and rank, with the account's archived posts there, their share and the time of the last.
+    Ties go to the smaller name.
+    """
     return reach.top_users(archived_posts(spark, data_dir), size)
 
 
 def approx_weekly_audience(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store small daily summaries of each place's users, and estimate weekly reach from those alone."""
+    """Store small daily summaries of each place's users, and estimate weekly reach from those alone.
+
+    One row per week and place, and with a null place for all places. A user counts once however many days and
+    places they were seen at. The standard error is about 1%.
+    """
     summaries = DayTable(work_dir or fresh_folder(spark, "user_sketches"), "post_day")
     return reach.weekly_reach(summaries.replace_days(reach.daily_user_sketches(archived_posts(spark, data_dir))))
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
-    """Explain rising counts: which hashtags gained most at each place since the hour before?"""
+    """Explain rising counts: which hashtags gained most at each place since the hour before?
+
+    Up to ``size`` rows per place and UTC hour, ranked by the gain. A hashtag counts once per post and needs two
+    posts to trend.
+    """
     return messages.trending(with_event_time(topic_payloads_with(spark, data_dir, "#")), size)
 
 
 def approx_frequent_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hashtags that dominate the feed, without keeping a count for every rare one."""
+    """Find the hashtags that dominate the feed, without keeping a count for every rare one.
+
+    One row per hashtag with an estimated 0.4% of all uses or more, beside the exact number of all uses.
+    """
     return messages.frequent_hashtags(topic_payloads_with(spark, data_dir, "#"))
 
 
 def sample_posts_per_place(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
-    """Draw up to twenty random posts from every place, to read what lies behind a count."""
+    """Draw up to twenty random posts from every place, to read what lies behind a count.
+
+    One row per drawn record, with its place's total posts. The same data and seed give the same sample.
+    """
     return messages.sample_by_place(topic_posts(spark, data_dir), size, seed)
 
 
 def counts_without_flooders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recount places without the accounts that flood a window, so that one account can't fake a surge."""
+    """Recount places without the accounts that flood a window, so that one account can't fake a surge.
+
+    An account floods a window with more than ten posts in it, over all places. One row per place and window,
+    with the full count, the flooders' part and what remains.
+    """
     return inflation.counts_with_flooding(topic_posts(spark, data_dir))
 
 
 def copied_message_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect campaigns: one message posted by several accounts within the same hour."""
+    """Detect campaigns: one message posted by several accounts within the same hour.
+
+    One row per UTC hour and message that at least three accounts posted, ignoring case and extra spaces.
+    """
     return inflation.copied_messages(topic_posts(spark, data_dir))
 
 
 def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score accounts by how much attention reaches them through mentions."""
+    """Score accounts by how much attention reaches them through mentions.
+
+    The score is PageRank after 20 iterations over the graph of who mentions whom, and all scores sum to 1. One
+    row per account that mentions or is mentioned.
+    """
     return mention_graph.influence(topic_payloads_with(spark, data_dir, "@"))
 
 
 def mention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find circles of users who mention each other, and the place each circle mostly posts from."""
+    """Find circles of users who mention each other, and the place each circle mostly posts from.
+
+    A circle is everyone connected by chains of mutual mentions. One row per member, with the circle's smallest
+    user name as its name.
+    """
     members = mention_graph.circle_members(topic_payloads_with(spark, data_dir, "@"))
     return mention_graph.describe_circles(members, topic_posts(spark, data_dir))

@@ -9,7 +9,8 @@ WITH uses AS (
     USING (place, hour_start, hashtag)
 )
 SELECT place, hour_start,
-       (row_number() OVER (PARTITION BY place, hour_start ORDER BY previous_count - post_count, hashtag))::INT AS rank_no,
+       (row_number() OVER (
+           PARTITION BY place, hour_start ORDER BY previous_count - post_count, hashtag))::INT AS rank_no,
        hashtag, post_count, previous_count
 FROM compared
 WHERE post_count >= 2 AND post_count > previous_count

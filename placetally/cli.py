@@ -82,8 +82,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_command(
     commands: argparse.Action, name: str, run: Callable, function: Callable, shows_rows: bool = False
 ) -> argparse.ArgumentParser:
-    summary = inspect.getdoc(function).splitlines()[0]
-    command = commands.add_parser(name, help=summary, description=summary)
+    description = inspect.getdoc(function).partition("Args:")[0].replace("``", "")
+    command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.set_defaults(run=run, function=function)
     _add_options(command, function)
     if shows_rows:

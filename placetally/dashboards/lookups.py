@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.defaults import default_country
+from placetally.functions.text import fold
 from placetally.functions.times import start_of_day
 from placetally.operators.results import valid_results, with_lookup_key
+from placetally.operators.typos import closest_names
+from placetally.plans.joins import join_lookup
+from placetally.plans.lineage import materialize
 from placetally.plans.sequences import join_as_of
 from placetally.sources.topics import ARRIVAL_ORDER
 
@@ -79,3 +83,29 @@ def newest_at_start(requests: DataFrame, records: DataFrame) -> DataFrame:
         "newest.post_count",
         F.col("newest.record_time").alias("published_at"),
     )
+
+
+def spelling_suggestions(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """The countries that were asked for but match no record at all, each with the nearest that does, if any.
+
+    A difference in spaces alone (0 ``edits``) wins over a typing error, and after that the country with
+    most records does. The suggestion is lower-cased, which makes no difference to a lookup.
+    """
+    published = materialize(with_lookup_key(records).groupBy("lookup_key").agg(F.count("*").alias("records")))
+    unanswered = materialize(
+        _distinct_requests(requests)
+        .groupBy("country_asked", "lookup_key")
+        .agg(F.count("*").alias("request_count"))
+        .join(published, "lookup_key", "anti")
+        .withColumn("name", fold("country_asked"))
+    )
+    known = published.select(
+        fold("lookup_key").alias("name"), F.struct(-F.col("records"), "lookup_key", "records").alias("choice")
+    )
+    return join_lookup(unanswered, closest_names(unanswered, known), ["name"], "left").select(
+        "country_asked",
+        "request_count",
+        F.col("choice.lookup_key").alias("suggested_country"),
+        "edits",
+        F.col("choice.records").alias("suggested_records"),
+    )

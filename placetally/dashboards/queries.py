@@ -9,43 +9,84 @@ from placetally.sources.tables import read_table
 
 
 def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell what each logged lookup saw while it listened."""
+    """Tell what each logged lookup saw while it listened.
+
+    One row per request, with the number of matching records that arrived from its start up to its end, and the
+    first and last of those arrivals. A request without a country asks for the default.
+    """
     requests = read_table(spark, data_dir, "lookup_requests")
     return lookups.matches_while_listening(requests, read_table(spark, data_dir, "result_records"))
 
 
 def latest_count_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each lookup the newest count already published when it started, instead of an empty screen."""
+    """Give each lookup the newest count already published when it started, instead of an empty screen.
+
+    One row per request. The newest count is that of the latest window, so restating an old window doesn't
+    displace it. The columns are null if nothing had been published.
+    """
     requests = read_table(spark, data_dir, "lookup_requests")
     return lookups.newest_at_start(requests, read_table(spark, data_dir, "result_records"))
 
 
+def suggest_lookup_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer a "did you mean" for lookups that can never match, such as misspelled or padded names.
+
+    One row per such country as it was typed, with its requests and the published country that differs
+    only in spaces or by one typing error. The suggestion is null where there is none.
+    """
+    requests = read_table(spark, data_dir, "lookup_requests")
+    return lookups.spelling_suggestions(requests, read_table(spark, data_dir, "result_records"))
+
+
 def rollup_published_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the current counts up to hours, days and all time, per country and overall."""
+    """Roll the current counts up to hours, days and all time, per country and overall.
+
+    One row per ``grain``, period and country; a null country stands for all. Only the last result of a country
+    and window is summed, so resends don't count twice.
+    """
     return series.rollup(published_counts(spark, data_dir))
 
 
 def country_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn sparse counts into hourly series with zeros, a running total and a moving average."""
+    """Turn sparse counts into hourly series with zeros, a running total and a moving average.
+
+    24 rows for each UTC day on which a country has a count. The running total starts anew each day, while the
+    three-hour mean reaches back over midnight.
+    """
     return series.filled_hours(published_counts(spark, data_dir))
 
 
 def week_over_week_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each country's daily total with the day before and the same weekday a week earlier."""
+    """Compare each country's daily total with the day before and the same weekday a week earlier.
+
+    One row per country and UTC day with a count. An earlier day without counts is 0, which makes the ratio
+    null.
+    """
     return series.daily_changes(published_counts(spark, data_dir))
 
 
 def top_places_per_window(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
-    """Rank the five busiest places of each window, with their share and their rank one window earlier."""
+    """Rank the five busiest places of each window, with their share and their rank one window earlier.
+
+    Ties go to the smaller name. ``previous_rank`` may lie beyond ``size``, and is null if the place had no
+    count in the window before.
+    """
     return highlights.window_leaders(published_counts(spark, data_dir), size)
 
 
 def find_count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the windows in which a country's count jumps far above its recent level."""
+    """Flag the windows in which a country's count jumps far above its recent level.
+
+    One row per count of at least 10 that is at least three times the median of the country's 12 counts before
+    it.
+    """
     return highlights.spikes(published_counts(spark, data_dir))
 
 
 def export_dashboard_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Export one JSON line per country and day, with its total, peak and series; a rerun replaces them."""
+    """Export one JSON line per country and day, with its total, peak and series; a rerun replaces them.
+
+    One row per document, read back from the export. A dashboard can draw a country's day from one line.
+    """
     documents = series.daily_documents(published_counts(spark, data_dir))
     return series.export_documents(documents, work_dir or fresh_folder(spark, "documents"))

@@ -8,6 +8,7 @@ WITH hourly AS (
 ), filled AS (
     SELECT country, hour_start, coalesce(posts, 0) AS post_count FROM hours LEFT JOIN hourly USING (country, hour_start)
 )
-SELECT *, (sum(post_count) OVER (PARTITION BY country, hour_start::DATE ORDER BY hour_start))::BIGINT AS day_running_count,
+SELECT *,
+       (sum(post_count) OVER (PARTITION BY country, hour_start::DATE ORDER BY hour_start))::BIGINT AS day_running_count,
        sum(post_count) OVER (PARTITION BY country ORDER BY hour_start RANGE INTERVAL 2 HOUR PRECEDING) / 3 AS mean_3h
 FROM filled

@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT window_start, (row_number() OVER (PARTITION BY window_start ORDER BY post_count DESC, country))::INT AS rank_no,
+    SELECT window_start,
+           (row_number() OVER (PARTITION BY window_start ORDER BY post_count DESC, country))::INT AS rank_no,
            country, post_count, post_count / sum(post_count) OVER (PARTITION BY window_start) AS window_share
     FROM current_results
 )

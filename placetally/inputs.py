@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placetally.functions.payloads import may_hold
 from placetally.operators.posts import decode_payloads, decode_posts, with_event_time
-from placetally.operators.results import current_results
+from placetally.operators.results import current_results, valid_results
 from placetally.sources.tables import read_table, stream_table
 
 
@@ -30,6 +30,11 @@ def archived_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_event_time(read_table(spark, data_dir, "post_archive"))
 
 
+def publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid result of the result topic, resends and restatements included."""
+    return valid_results(read_table(spark, data_dir, "result_records"))
+
+
 def published_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current count of each country and window in the result topic."""
     return current_results(read_table(spark, data_dir, "result_records"))

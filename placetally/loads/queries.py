@@ -19,35 +19,58 @@ from placetally.sources.topics import POSITION
 
 
 def count_posts_by_place_window(spark: SparkSession, data_dir: str, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Count the posts of each place in each five-minute window of the stored topic."""
+    """Count the posts of each place in each five-minute window of the stored topic.
+
+    One row per exact place and window with a post. As a batch it withholds no window and drops no late post,
+    which makes it the yardstick for the stream jobs.
+    """
     return count_by_place_window(topic_posts(spark, data_dir), window_minutes)
 
 
 def counts_by_window_length(spark: SparkSession, data_dir: str, lengths: Iterable[int] = (1, 7, 60)) -> DataFrame:
-    """Count posts per place at several window lengths, for dashboards with zoom levels."""
+    """Count posts per place at several window lengths, for dashboards with zoom levels.
+
+    One row per length in minutes, place and window. Windows are aligned to 1970-01-01 UTC, not to the hour.
+    """
     return count_at_window_lengths(topic_posts(spark, data_dir), lengths)
 
 
 def decode_post_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the raw post topic as a typed table, keeping each record's position."""
+    """Store the raw post topic as a typed table, keeping each record's position.
+
+    One row per record, read back from the table. Nothing is filtered: an unreadable value gives null fields,
+    and a bad time a null ``event_time``.
+    """
     target = work_dir or fresh_folder(spark, "posts")
     return exports.write_posts(read_table(spark, data_dir, "post_records"), target).drop("arrival_day")
 
 
 def decode_result_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse published counts back into typed columns; a bad field is null."""
+    """Parse published counts back into typed columns; a bad field is null.
+
+    One row per record that is keyed as a count, resends included. Values aren't judged here, so a count may be
+    negative and a period may be no window.
+    """
     published = read_table(spark, data_dir, "result_records").where(has_result_key())
     return decode_results(published).select(*POSITION, "country", "post_count", "window_start", "window_end")
 
 
 def backfill_result_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild the result records of past weeks from the archive, so that history can be loaded again."""
+    """Rebuild the result records of past weeks from the archive, so that history can be loaded again.
+
+    One row per place and window, with the key and JSON value that the main job would publish. A rerun replaces
+    the days it covers and leaves the others.
+    """
     counts = count_by_place_window(archived_posts(spark, data_dir))
     return exports.write_result_records(counts, work_dir or fresh_folder(spark, "backfill")).drop("post_day")
 
 
 def merge_posts_into_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the archive, the drop folder and the topic into one table that holds each post once."""
+    """Merge the archive, the drop folder and the topic into one table that holds each post once.
+
+    Two posts are the same if their four fields are equal as text. One row per stored post, with the first of
+    the three sources that held it. Running the merge again inserts nothing.
+    """
     target = work_dir or fresh_folder(spark, "archive")
     archive.merge_posts(read_table(spark, data_dir, "post_archive"), "archive", target)
     archive.merge_posts(decode_payloads(read_table(spark, data_dir, "post_file_lines"), "line_text"), "folder", target)
@@ -56,7 +79,11 @@ def merge_posts_into_archive(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def merge_late_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load a count table by arrival day, adding late posts to their old windows."""
+    """Load a count table by arrival day, adding late posts to their old windows.
+
+    One row per place and window, with the arrival days that first and last added to it and the posts that came
+    after the first. Days that are loaded already are skipped.
+    """
     target = work_dir or fresh_folder(spark, "counts")
     late_counts.load_arrival_days(read_table(spark, data_dir, "post_records"), target)
     return late_counts.read_counts(spark, target)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from placetally.defaults import LATENESS_MINUTES, WINDOW_MINUTES
 from placetally.functions.times import add_minutes, floor_time
-from placetally.operators.posts import counted
+from placetally.operators.posts import counted, with_folded_place
 
 COUNT_COLUMNS = ["country", "window_start", "window_end", "post_count"]
 
@@ -57,6 +57,11 @@ def count_by_place(posts: DataFrame) -> DataFrame:
     return counted(posts).groupBy("place").agg(F.count("*").alias("post_count"))
 
 
+def count_by_folded_place(posts: DataFrame) -> DataFrame:
+    """The ``post_count`` of each ``folded_place`` over all time. Each spelling is folded once, after counting."""
+    return with_folded_place(count_by_place(posts)).groupBy("folded_place").agg(F.sum("post_count").alias("post_count"))
+
+
 def count_at_window_lengths(posts: DataFrame, lengths: Iterable[int]) -> DataFrame:
     """The count at several window lengths, told apart by ``window_minutes``.
 

@@ -31,7 +31,8 @@ def audience_overlaps(posts: DataFrame, min_overlap: float = 0.1, min_users: int
 
     pairs = candidate_pairs(sized_members, min_overlap)
     for side in ("a", "b"):
-        pairs = Lookup(audiences.toDF(f"place_{side}", f"users_{side}", f"sketch_{side}"), [f"place_{side}"]).attach(pairs)
+        one_side = audiences.toDF(*[f"{name}_{side}" for name in audiences.columns])
+        pairs = Lookup(one_side, [f"place_{side}"]).attach(pairs)
 
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate("sketch_a") + F.theta_sketch_estimate("sketch_b") - F.col("shared")
@@ -68,12 +69,13 @@ def candidate_pairs(members: DataFrame, min_overlap: float) -> DataFrame:
     largest_partner = F.floor(F.col("remaining") * (1 + 1 / min_overlap) - users + _TOLERANCE)
     bounded = join_lookup(ranked, remaining, ["place", "commonness"]).withColumn("largest_partner", largest_partner)
 
+    partner = F.struct(users, "place", "largest_partner")
     as_smaller = bounded.where(F.col("largest_partner") >= users).select(
-        "user_name", _magnitude(users).alias("size_class"), F.struct(users, "place", "largest_partner").alias("smaller")
+        "user_name", _magnitude(users).alias("size_class"), partner.alias("smaller")
     )
     partner_classes = F.sequence(_magnitude(smallest_partner), _magnitude(F.least(users, "largest_partner")))
     as_larger = bounded.where(F.col("largest_partner") >= smallest_partner).select(
-        "user_name", F.explode(partner_classes).alias("size_class"), F.struct(users, "place", "largest_partner").alias("larger")
+        "user_name", F.explode(partner_classes).alias("size_class"), partner.alias("larger")
     )
     places = ("smaller.place", "larger.place")
     return materialize(

@@ -8,35 +8,71 @@ from placetally.sources.tables import read_table
 
 
 def place_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find places whose counts are split by case or spaces, and name the main spelling."""
+    """Find places whose counts are split by case or spaces, and name the main spelling.
+
+    One row per spelling of a place that has several, with its own posts and those of all the spellings.
+    """
     return spellings.spelling_variants(topic_posts(spark, data_dir))
 
 
 def cluster_misspelled_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group place names that single typing errors link, as candidates for merging their counts."""
+    """Group place names that single typing errors link, as candidates for merging their counts.
+
+    One row per folded place, with the busiest name, the size and the posts of its cluster. Names under six
+    characters stay on their own.
+    """
     return spellings.typo_clusters(topic_posts(spark, data_dir))
 
 
+def match_unlisted_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the places that the directory doesn't know, so that it can be extended where posts are lost.
+
+    One row per such folded place, with its posts and the entry that is a single typing error away. The
+    entry's columns are null for a place that is really new.
+    """
+    return spellings.unlisted_places(topic_posts(spark, data_dir), read_table(spark, data_dir, "place_directory"))
+
+
 def rollup_place_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll post counts up from venues to countries, however deep the directory nests."""
+    """Roll post counts up from venues to countries, however deep the directory nests.
+
+    One row per directory place, with its own posts and those of everything inside it. Loops and unknown parents
+    in the directory are tolerated, and no post counts twice in a row.
+    """
     return geography.hierarchy_totals(topic_posts(spark, data_dir), read_table(spark, data_dir, "place_directory"))
 
 
 def local_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when each country posts, by local weekday and hour."""
+    """Show when each country posts, by local weekday and hour.
+
+    One row per country, weekday and hour with archived posts. Local time comes from the directory entry of each
+    post's place; posts whose entry lacks a country or an offset are left out.
+    """
     return geography.local_time_heatmap(archived_posts(spark, data_dir), read_table(spark, data_dir, "place_directory"))
 
 
 def fill_missing_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Win back placeless posts by giving each the place its author last posted from."""
+    """Win back placeless posts by giving each the place its author last posted from.
+
+    One row per placeless record with a user and a time. The place is null if the user named none in the 24
+    hours before.
+    """
     return movement.fill_places(topic_posts(spark, data_dir))
 
 
 def moves_between_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the flows of users from one place to another, from their consecutive posts."""
+    """Measure the flows of users from one place to another, from their consecutive posts.
+
+    One row per ordered pair of folded places, with its moves, their distinct users and their median duration.
+    Posts more than 24 hours apart make no move.
+    """
     return movement.moves(archived_posts(spark, data_dir))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str, min_overlap: float = 0.1) -> DataFrame:
-    """Find pairs of places that share many users, such as neighbours or two names for one place."""
+    """Find pairs of places that share many users, such as neighbours or two names for one place.
+
+    Overlap is shared users over users in either place. One row per pair of folded places, each with at least
+    five users, whose estimate reaches ``min_overlap``.
+    """
     return overlap.audience_overlaps(topic_posts(spark, data_dir), min_overlap)

@@ -1,10 +1,12 @@
-"""Places whose counts are split over several spellings."""
+"""Places whose counts are split over several spellings, or that the directory misses for their spelling."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetally.operators.counts import count_by_place
+from placetally.functions.text import fold
+from placetally.operators.counts import count_by_folded_place, count_by_place
 from placetally.operators.posts import with_folded_place
+from placetally.operators.typos import MIN_TYPO_LENGTH, closest_names, name_digest, typo_links
 from placetally.plans.graphs import connected_components
 from placetally.plans.joins import with_group_totals
 from placetally.plans.lineage import materialize
@@ -25,19 +27,15 @@ def spelling_variants(posts: DataFrame) -> DataFrame:
     )
 
 
-def typo_clusters(posts: DataFrame, min_length: int = 6) -> DataFrame:
+def typo_clusters(posts: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """Each folded place with its cluster: the names that chains of single typing errors link to it.
 
     Names shorter than ``min_length`` link to nothing. A cluster is named after its busiest name.
     """
-    names = materialize(
-        with_folded_place(count_by_place(posts))
-        .groupBy("folded_place")
-        .agg(F.sum("post_count").alias("post_count"))
-        .withColumn("node", _digest(F.col("folded_place")))
-    )
-    components = connected_components(_typo_links(names.where(F.length("folded_place") >= min_length)))
-    clustered = names.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    places = materialize(count_by_folded_place(posts).withColumn("node", name_digest("folded_place")))
+    long_names = places.select(F.col("folded_place").alias("name")).where(F.length("name") >= min_length)
+    components = connected_components(typo_links(long_names))
+    clustered = places.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     return with_group_totals(
         clustered,
         ["component"],
@@ -47,26 +45,16 @@ def typo_clusters(posts: DataFrame, min_length: int = 6) -> DataFrame:
     ).drop("node", "component")
 
 
-def _typo_links(names: DataFrame) -> DataFrame:
-    """Enough edges to connect all names that are one edit apart, without comparing any two names.
+def unlisted_places(posts: DataFrame, directory: DataFrame) -> DataFrame:
+    """The folded places without a directory entry, each with the entry that is one typing error away, if any.
 
-    Each character of a name is left out in turn. Names that leave the same remainder at the same
-    position differ by a replacement, and each links to just one of them. A remainder that is a name
-    itself is a deletion. Only digests are shuffled, so long names stay cheap.
+    Of several such entries, the lowest id wins.
     """
-    name, position = F.col("folded_place"), F.col("position")
-    remainder = F.concat(F.substr(name, F.lit(1), position - 1), F.substr(name, position + 1))
-    remainders = materialize(
-        names.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(name)))).select(
-            "node", position, _digest(remainder).alias("remainder")
-        )
+    entries = directory.select(
+        fold("place_name").alias("name"), F.struct("place_id", "place_name", "country_name").alias("choice")
+    )
+    places = count_by_folded_place(posts).withColumnRenamed("folded_place", "name")
+    unlisted = materialize(places.join(entries.select("name").distinct(), "name", "anti"))
+    return unlisted.join(closest_names(unlisted, entries), "name", "left").select(
+        F.col("name").alias("folded_place"), "post_count", "choice.*"
     )
-    # The names of one such group differ in a single character, so the alphabet bounds its size.
-    alike = Window.partitionBy("remainder", position)
-    replacements = remainders.select("node", F.min("node").over(alike).alias("neighbour"))
-    deletions = remainders.join(names.select(F.col("node").alias("remainder")), "remainder", "semi")
-    return replacements.union(deletions.select("node", "remainder"))
-
-
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha1(text))

@@ -9,33 +9,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.functions.times import utc_day
-from placetally.inputs import published_counts, topic_posts
+from placetally.inputs import archived_posts, publications, published_counts, topic_posts
 from placetally.loads.exports import write_result_records
 from placetally.operators.counts import count_by_place_window
 from placetally.operators.results import decode_results
 from placetally.plans.lineage import fresh_folder
-from placetally.quality import corrections, lateness, quarantine, topic_health
+from placetally.quality import corrections, directory_health, lateness, publishing, quarantine, topic_health
 from placetally.sources.day_tables import DayTable
 from placetally.sources.tables import read_table
 from placetally.sources.topics import POSITION
 
 
 def quarantine_bad_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Set aside every post record that the count drops, with the reason, so that producers can be fixed."""
+    """Set aside every post record that the count drops, with the reason, so that producers can be fixed.
+
+    One row per rejected record. The reason is the first of ``no_value``, ``unreadable``, ``no_place``,
+    ``no_time`` and ``bad_time`` that applies. The job fails unless every record ends up in exactly one of the
+    two stored tables.
+    """
     records = read_table(spark, data_dir, "post_records")
     rejected = quarantine.split_posts(records, work_dir or fresh_folder(spark, "quarantine")).rejected
     return rejected.select(*POSITION, "reason", F.octet_length("record_value").cast("bigint").alias("value_bytes"))
 
 
 def quarantine_bad_results(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Set aside every record of the result topic that isn't a usable count, with the reason."""
+    """Set aside every record of the result topic that isn't a usable count, with the reason.
+
+    One row per rejected record. The reason is the first of ``wrong_key``, ``unreadable``, ``no_country``,
+    ``bad_count``, ``bad_time`` and ``bad_window`` that applies. Valid results are stored beside them.
+    """
     records = read_table(spark, data_dir, "result_records")
     rejected = quarantine.split_results(records, work_dir or fresh_folder(spark, "quarantine")).rejected
     return rejected.select(*POSITION, "reason")
 
 
 def repair_unescaped_results(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Recover the published counts whose JSON broke on a quote or backslash in the place."""
+    """Recover the published counts whose JSON broke on a quote or backslash in the place.
+
+    Each is stored as a valid record under its original position. One row per repaired record, decoded again
+    from what was stored.
+    """
     table = DayTable(work_dir or fresh_folder(spark, "repaired"), "arrival_day")
     repaired = corrections.repair_results(read_table(spark, data_dir, "result_records"))
     stored = table.replace_days(repaired.withColumn("arrival_day", utc_day("record_time")))
@@ -43,7 +56,11 @@ def repair_unescaped_results(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def reconcile_published_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Audit the published counts against a recount of the posts, and write corrections where they differ."""
+    """Audit the published counts against a recount of the posts, and write corrections where they differ.
+
+    One row per country in each window that both topics cover. The ``status`` of the published count is
+    ``equal``, ``too_low``, ``too_high``, ``unpublished`` or ``unexpected``.
+    """
     recounts = count_by_place_window(topic_posts(spark, data_dir))
     audit = corrections.reconcile(recounts, published_counts(spark, data_dir))
     write_result_records(corrections.corrected_counts(audit), work_dir or fresh_folder(spark, "corrections"))
@@ -51,34 +68,94 @@ def reconcile_published_counts(spark: SparkSession, data_dir: str, work_dir: str
 
 
 def find_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the missing offsets of both topics, which point to lost or expired records."""
+    """Find the missing offsets of both topics, which point to lost or expired records.
+
+    One row per gap between two records of a partition, with its size and the arrival times on either side.
+    """
     posts = read_table(spark, data_dir, "post_records").withColumn("topic_name", F.lit("posts"))
     results = read_table(spark, data_dir, "result_records").withColumn("topic_name", F.lit("results"))
     return topic_health.offset_gaps(posts.unionByName(results))
 
 
 def partition_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the hourly traffic and key skew of each partition of the post topic."""
+    """Show the hourly traffic and key skew of each partition of the post topic.
+
+    One row per UTC hour and partition, with its records, bytes, share of the hour, and the records of its
+    commonest key. Use it to size the job and to spot hot partitions.
+    """
     return topic_health.hourly_load(read_table(spark, data_dir, "post_records"))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields and JSON types that producers send each day, and whether the schema knows them."""
+    """List the fields and JSON types that producers send each day, and whether the schema knows them.
+
+    One row per arrival day, top-level field and type, with its share of that day's readable records. A renamed
+    or retyped field shows here before it shows as a dip in the counts.
+    """
     return topic_health.field_drift(read_table(spark, data_dir, "post_records"))
 
 
 def find_input_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the periods in which the post topic received nothing, and those that would stop the job."""
+    """List the periods in which the post topic received nothing, and those that would stop the job.
+
+    One row per pause of at least five minutes between arrivals. ``stops_job`` marks those that reach the
+    default idle timeout.
+    """
     return topic_health.silences(read_table(spark, data_dir, "post_records"))
 
 
 def lateness_loss_by_allowance(
     spark: SparkSession, data_dir: str, allowances: Iterable[int] = (0, 1, 5, 15, 60, 1440)
 ) -> DataFrame:
-    """Measure how many posts each lateness allowance can lose."""
+    """Measure how many posts each lateness allowance can lose.
+
+    One row per allowance in minutes, with the posts that arrived after their window could have closed and the
+    counts that they belong to. This is the worst case: larger batches lose less.
+    """
     return lateness.loss_by_allowance(topic_posts(spark, data_dir), allowances)
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor how long posts take to reach the topic, per day and partition."""
+    """Monitor how long posts take to reach the topic, per day and partition.
+
+    One row per arrival day and partition, with the exact maximum and the estimated median, 95th and 99th
+    percentile of the delay in seconds.
+    """
     return lateness.delay_quantiles(topic_posts(spark, data_dir))
+
+
+def find_publishing_outages(spark: SparkSession, data_dir: str, min_windows: int = 3) -> DataFrame:
+    """List the stretches for which no count was published, so that they can be backfilled.
+
+    One row per run of at least ``min_windows`` windows without a valid result, with the number of
+    archived posts that lie in it.
+    """
+    return publishing.outages(publications(spark, data_dir), archived_posts(spark, data_dir), min_windows)
+
+
+def publish_delay_by_hour(spark: SparkSession, data_dir: str, target_seconds: int = 300) -> DataFrame:
+    """Show how fresh dashboards were: how long after its window's end each count first appeared.
+
+    One row per hour of windows, with the mean and longest delay in seconds, and the counts that came
+    early or missed ``target_seconds``.
+    """
+    return publishing.hourly_delays(publications(spark, data_dir), target_seconds)
+
+
+def find_republished_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the counts that were published more than once, to tell harmless resends from restatements.
+
+    One row per such country and window, with its first and last count, the time between them, and
+    whether it was resent, raised or lowered.
+    """
+    return publishing.republished(publications(spark, data_dir))
+
+
+def audit_place_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the faults of the place directory with the posts they affect, so that the worst are fixed first.
+
+    One row per directory row and fault: an unknown parent, a loop, a name that another row shadows, or
+    a missing country or UTC offset.
+    """
+    directory = read_table(spark, data_dir, "place_directory")
+    return directory_health.directory_faults(topic_posts(spark, data_dir), directory)

@@ -128,7 +128,8 @@ def field_drift(records: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that occur on each arrival day, and their share of its readable records."""
     objects = with_computed_once(records, fields=parse_typed(utf8_text("record_value"), "MAP<STRING, VARIANT>"))
     fields = objects.where(F.col("fields").isNotNull()).select(
-        utc_day("record_time").alias("arrival_day"), F.posexplode_outer("fields").alias("field_no", "field_name", "value")
+        utc_day("record_time").alias("arrival_day"),
+        F.posexplode_outer("fields").alias("field_no", "field_name", "value"),
     )
     # Counting each record at its first field gives the day's total without a second scan.
     counts = fields.groupBy("arrival_day", "field_name", json_type(F.col("value")).alias("json_type")).agg(

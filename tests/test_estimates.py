@@ -51,7 +51,8 @@ def test_user_summaries_stay_small_and_close_for_large_audiences(spark):
     posts = generated_posts(spark, 300_000, user_name="string(id % 100000)", place="string(id DIV 150000)")
     sketches = reach.daily_user_sketches(posts)
     assert sketches.agg(F.max(F.octet_length("users"))).first()[0] < 10_000
-    assert [row.user_estimate for row in reach.weekly_reach(sketches).collect()] == pytest.approx([100_000] * 3, rel=0.05)
+    weeks = reach.weekly_reach(sketches).collect()
+    assert [row.user_estimate for row in weeks] == pytest.approx([100_000] * 3, rel=0.05)
     assert [row.user_estimate for row in counts_with_users(posts).collect()] == pytest.approx([100_000] * 2, rel=0.05)
 
 
@@ -68,7 +69,8 @@ def test_delay_quantiles(spark, data_dir):
     exact = """SELECT record_time::DATE, record_partition,
                       list_sort(list((epoch_us(record_time) - epoch_us(event_time)) / 1000000))
                FROM topic_posts WHERE event_time IS NOT NULL GROUP BY 1, 2"""
-    for row, (*group, delays) in zip(rows_of(approx_delay_quantiles(spark, data_dir)), exact_rows(data_dir, exact), strict=True):
+    estimated = rows_of(approx_delay_quantiles(spark, data_dir))
+    for row, (*group, delays) in zip(estimated, exact_rows(data_dir, exact), strict=True):
         assert list(row[:2]) == group
         assert_close_quantiles(row, delays)
 
@@ -94,7 +96,8 @@ def test_frequent_hashtags(spark, data_dir):
 def test_frequent_hashtags_among_more_rare_ones_than_the_sketch_holds(spark):
     tag = "CASE WHEN id % 200 = 0 THEN 'often' WHEN id % 400 = 1 THEN 'seldom' ELSE string(id) END"
     uses = Counter("often" if n % 200 == 0 else "seldom" if n % 400 == 1 else str(n) for n in range(400_000))
-    assert_close_hashtags(rows_of(messages.frequent_hashtags(generated_posts(spark, 400_000, msg=f"'#' || {tag}"))), uses)
+    posts = generated_posts(spark, 400_000, msg=f"'#' || {tag}")
+    assert_close_hashtags(rows_of(messages.frequent_hashtags(posts)), uses)
 
 
 def test_small_audiences_overlap_exactly(spark, data_dir):
@@ -106,8 +109,8 @@ def test_small_audiences_overlap_exactly(spark, data_dir):
 
 
 def test_large_audiences_overlap_closely(spark):
-    first_users = "array(0, 1000, 40000, 89000)[id DIV 50000]"
-    posts = generated_posts(spark, 200_000, place="string(id DIV 50000)", user_name=f"string({first_users} + id % 50000)")
+    users = "string(array(0, 1000, 40000, 89000)[id DIV 50000] + id % 50000)"
+    posts = generated_posts(spark, 200_000, place="string(id DIV 50000)", user_name=users)
     estimates = {(a, b): estimate for a, b, _, _, estimate in rows_of(audience_overlaps(posts))}
     assert estimates == pytest.approx({("0", "1"): 49 / 51, ("0", "2"): 10 / 90, ("1", "2"): 11 / 89}, abs=0.02)
 

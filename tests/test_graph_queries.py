@@ -1,13 +1,15 @@
-"""The graph queries against brute-force versions."""
+"""The graph and typo queries against brute-force versions."""
 
+import random
 from collections import Counter
 from itertools import combinations
 
 from placetally.audience.queries import mention_influence
+from placetally.operators.typos import closest_names
 from placetally.places.queries import cluster_misspelled_places
 from placetally.places.spellings import typo_clusters
 from tests import brute_force
-from tests.building import post, posts_of
+from tests.building import frame, post, posts_of
 from tests.comparing import assert_same_rows, exact_rows, rows_of
 
 
@@ -29,8 +31,9 @@ def test_influence_equals_a_plain_power_iteration(spark, data_dir):
 
 
 def test_typo_clusters_equal_comparing_all_pairs(spark, sample_dir):
-    names = exact_rows(sample_dir, "SELECT folded_place, count(*) FROM counted_posts WHERE folded_place <> '' GROUP BY 1")
-    assert_same_rows(rows_of(cluster_misspelled_places(spark, sample_dir)), clusters_by_comparing_all_pairs(dict(names)))
+    exact = "SELECT folded_place, count(*) FROM counted_posts WHERE folded_place <> '' GROUP BY 1"
+    expected = clusters_by_comparing_all_pairs(dict(exact_rows(sample_dir, exact)))
+    assert_same_rows(rows_of(cluster_misspelled_places(spark, sample_dir)), expected)
 
 
 def test_typos_are_single_edits_of_code_points_in_whole_names(spark, without_broadcasts):
@@ -40,3 +43,16 @@ def test_typos_are_single_edits_of_code_points_in_whole_names(spark, without_bro
     names = [*chain, *swapped, *too_short, *long_names, "abcdeg"]
     posts = posts_of(spark, [post(place, "00:00") for place in [*names, " ", None]])
     assert_same_rows(rows_of(typo_clusters(posts)), clusters_by_comparing_all_pairs(Counter(names)))
+
+
+def test_closest_names_equal_comparing_all_pairs(spark):
+    draw = random.Random(0)
+    names = ["".join(draw.choices("ab🌍", k=draw.randrange(7))) for _ in range(400)]
+    typed, known = names[:350], list(enumerate(names[350:]))
+    expected = []
+    for name in set(typed):
+        near = [(0, choice) for choice, other in known if other == name]
+        near += [(1, choice) for choice, other in known if len(name) >= 3 and brute_force.one_edit_apart(name, other)]
+        expected += [(name, *min(near))] if near else []
+    found = closest_names(frame(spark, zip(typed), "name STRING"), frame(spark, known, "choice INT, name STRING"), 3)
+    assert_same_rows(rows_of(found), expected)

@@ -60,7 +60,11 @@ def test_a_quarantine_keeps_raw_bytes_and_can_be_run_again(spark, target):
 
 def test_a_split_that_loses_rows_is_an_error(spark, target, monkeypatch):
     replace_days = DayTable.replace_days
-    monkeypatch.setattr(DayTable, "replace_days", lambda table, rows: replace_days(table, rows.where("record_offset > 0")))
+
+    def lose_the_first(table, rows):
+        return replace_days(table, rows.where("record_offset > 0"))
+
+    monkeypatch.setattr(DayTable, "replace_days", lose_the_first)
     with pytest.raises(quarantine.UnbalancedSplit, match="1 of 2"):
         quarantine.split_results(frame(spark, records([None, None])), target)
 
@@ -76,7 +80,8 @@ def test_a_repaired_result_is_stored_as_valid_json_at_its_position(spark, tmp_pa
 
 def test_an_audit_writes_the_recount_where_the_published_count_is_wrong_or_missing(spark, tmp_path, target):
     posts = [post(place, "00:01") for place in ("equal", "high", "low", "low", "missing")] + [post("other", "09:00")]
-    published = [result(place, "00:00", count) for place, count in (("equal", 1), ("high", 5), ("low", 1), ("extra", 1))]
+    counts = {"equal": 1, "high": 5, "low": 1, "extra": 1}
+    published = [result(place, "00:00", count) for place, count in counts.items()]
     folder = data_folder(tmp_path, post_records=records(posts), result_records=records(published, RESULT_KEY))
     reconcile_published_counts(spark, folder, target)
     assert [json.loads(value) for value, in rows_of(spark.read.parquet(target).select("record_value"))] == [
