@@ -5,9 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetally.functions.times import start_of_day, utc_day
-from placetally.operators.counts import count_by_place_window
-from placetally.operators.posts import decode_posts
+from placetally.defaults import WINDOW_MINUTES
+from placetally.functions.times import floor_time, start_of_day, utc_day
+from placetally.operators.posts import counted, decode_posts
+from placetally.plans.lineage import fresh_folder
 from placetally.sources.day_tables import DayTable, distinct_days
 
 _SCHEMA = (
@@ -19,15 +20,20 @@ _SCHEMA = (
 def load_arrival_days(records: DataFrame, target: str, last_day: date | None = None) -> list[date]:
     """Add the posts of each arrival day that isn't loaded yet, oldest first, and return those days.
 
-    A day is loaded only once. While the topic is still receiving, pass the last complete day.
+    A day is loaded only once. While the topic is still receiving, pass the last complete day. However
+    many days are due, their records are decoded and counted in a single pass.
     """
+    spark = records.sparkSession
     table = DayTable(target, "post_day")
     if last_day is not None:
         records = records.where(F.col("record_time") < start_of_day(last_day + timedelta(days=1)))
-    loaded = table.merged_labels(records.sparkSession)
+    loaded = table.merged_labels(spark)
     due = sorted(day for day in distinct_days(records, utc_day("record_time")) if day.isoformat() not in loaded)
-    for day in due:
-        table.merge(_increment(records, day), _add_up, label=day.isoformat())
+    if due:
+        staging = DayTable(fresh_folder(spark, "increments"), "first_loaded")
+        increments = staging.replace_days(_increments(records, due))
+        for day in due:
+            table.merge(increments.where(F.col("first_loaded") == day), _add_up, label=day.isoformat())
     return due
 
 
@@ -36,17 +42,22 @@ def read_counts(spark: SparkSession, target: str) -> DataFrame:
     return DayTable(target, "post_day").read(spark, _SCHEMA).drop("post_day")
 
 
-def _increment(records: DataFrame, day: date) -> DataFrame:
-    arrival = F.col("record_time")
-    arrived = records.where((arrival >= start_of_day(day)) & (arrival < start_of_day(day + timedelta(days=1))))
-    return count_by_place_window(decode_posts(arrived)).select(
-        "country",
-        "window_start",
-        "post_count",
-        F.lit(day).alias("first_loaded"),
-        F.lit(day).alias("last_changed"),
-        F.lit(0).cast("bigint").alias("added_later"),
-        utc_day("window_start").alias("post_day"),
+def _increments(records: DataFrame, days: list[date]) -> DataFrame:
+    """What each of the arrival days adds to the table, as if it were the only one."""
+    arrival_day = utc_day("record_time")
+    # Unlike the list of days, the lower bound reaches the scan.
+    arrived = records.where((F.col("record_time") >= start_of_day(min(days))) & arrival_day.isin(days))
+    return (
+        counted(decode_posts(arrived))
+        .groupBy(
+            F.col("place").alias("country"),
+            floor_time("event_time", WINDOW_MINUTES).alias("window_start"),
+            arrival_day.alias("first_loaded"),
+        )
+        .agg(F.count("*").alias("post_count"))
+        .withColumn("last_changed", F.col("first_loaded"))
+        .withColumn("added_later", F.lit(0).cast("bigint"))
+        .withColumn("post_day", utc_day("window_start"))
     )
 
 

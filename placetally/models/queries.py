@@ -42,12 +42,15 @@ def cluster_places_by_rhythm(spark: SparkSession, data_dir: str, clusters: int =
     return rhythm.cluster_profiles(rhythm.hourly_profiles(archived_posts(spark, data_dir), directory), clusters)
 
 
-def message_themes_by_place(spark: SparkSession, data_dir: str, themes: int = 12) -> DataFrame:
+def message_themes_by_place(
+    spark: SparkSession, data_dir: str, themes: int = 12, model_dir: str | None = None
+) -> DataFrame:
     """Learn the recurring themes of messages, and show each place's mix of themes per day.
 
     One row per place, UTC day and theme, with the theme's leading words and its share of the posts there.
+    Runs with the same ``model_dir`` share the themes that the first of them learned.
     """
-    return theme_mix(archived_posts(spark, data_dir), themes)
+    return theme_mix(archived_posts(spark, data_dir), themes, model_dir=model_dir)
 
 
 def score_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The recurring themes of messages, learned with latent Dirichlet allocation."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -10,6 +11,9 @@ from placetally.functions.text import telling_words
 from placetally.functions.times import utc_day
 from placetally.operators.posts import counted
 from placetally.plans.lineage import materialize, with_computed_once
+from placetally.sources.folders import Folder
+
+_MIX_SCHEMA = "place STRING, post_day DATE, theme_no INT, theme_words STRING, theme_share DOUBLE, themed_posts BIGINT"
 
 # The model holds one weight per theme and word, so the vocabulary size bounds it.
 _VOCABULARY_SIZE = 2**13
@@ -25,31 +29,34 @@ _THEMES_PER_MESSAGE_PRIOR = 0.05
 _LABEL_WORDS = 6
 
 
-def theme_mix(posts: DataFrame, themes: int = 12, seed: int = 0) -> DataFrame:
+def theme_mix(posts: DataFrame, themes: int = 12, seed: int = 0, model_dir: str | None = None) -> DataFrame:
     """One row per place, day and theme: the theme's leading words and its share of the posts there.
 
     The shares of a place and day sum to 1. ``themed_posts`` is the number of its posts with a word
-    that the model knows; the others say nothing about themes.
+    that the model knows; the others say nothing about themes. Copies of a message each count in the
+    mix, but are learned from once per place and day, so that a flood makes no theme of its own.
+
+    The first run with a ``model_dir`` saves the themes there, and later runs use those instead of
+    learning anew. That keeps a theme's number and meaning the same from one day to the next.
     """
+    spark = posts.sparkSession
     messages = materialize(
         counted(posts)
         .groupBy("place", utc_day("event_time").alias("post_day"), telling_words("msg").alias("words"))
         .agg(F.count("*").alias("posts"))
     )
-    weighted, labels = _with_theme_weights(messages, themes, seed)
-    shares = [F.sum(F.col("weights")[theme] * F.col("posts")) / F.sum("posts") for theme in range(themes)]
-    return (
-        weighted.where(F.array_max("weights") > 0)
-        .groupBy("place", "post_day")
-        .agg(F.sum("posts").alias("themed_posts"), F.array(*shares).alias("shares"))
-        .select("place", "post_day", "themed_posts", F.posexplode("shares").alias("theme_no", "theme_share"))
-        .withColumn("theme_words", F.get(F.lit(labels), "theme_no"))
-        .select("place", "post_day", "theme_no", "theme_words", "theme_share", "themed_posts")
-    )
+    if model_dir is not None and Folder(spark, model_dir).names():
+        return _mix(messages, PipelineModel.load(model_dir))
+    model = _learn(messages, themes, seed)
+    if model is None:
+        return spark.createDataFrame([], _MIX_SCHEMA)
+    if model_dir is not None:
+        model.save(model_dir)
+    return _mix(messages, model)
 
 
-def _with_theme_weights(messages: DataFrame, themes: int, seed: int) -> tuple[DataFrame, list[str]]:
-    """The messages with one of ``weights`` per theme, all 0 without a known word, and the themes' labels."""
+def _learn(messages: DataFrame, themes: int, seed: int) -> PipelineModel | None:
+    """A model from ``words`` to one of ``weights`` per theme; none if no word recurs."""
     message_count = messages.count()
     vectorizer = CountVectorizer(
         inputCol="words",
@@ -58,12 +65,9 @@ def _with_theme_weights(messages: DataFrame, themes: int, seed: int) -> tuple[Da
         minDF=_MIN_WORD_MESSAGES,
         maxDF=max(_MAX_WORD_SHARE * message_count, _MIN_WORD_MESSAGES),
     ).fit(messages)
-    vocabulary = vectorizer.vocabulary
-    if not vocabulary:
-        return messages.withColumn("weights", F.lit([0.0] * themes)), [""] * themes
-
-    documents = vectorizer.transform(messages)
-    model = LDA(
+    if not vectorizer.vocabulary:
+        return None
+    allocation = LDA(
         k=themes,
         seed=seed,
         maxIter=_ITERATIONS,
@@ -71,8 +75,28 @@ def _with_theme_weights(messages: DataFrame, themes: int, seed: int) -> tuple[Da
         learningOffset=1.0,
         docConcentration=[_THEMES_PER_MESSAGE_PRIOR],
         optimizeDocConcentration=False,
-    ).fit(documents)
-    leading_words = (-model.topicsMatrix().toArray()).argsort(axis=0)[:_LABEL_WORDS].T
-    labels = [" ".join(vocabulary[index] for index in indices) for indices in leading_words]
-    weights = vector_to_array(F.col(model.getTopicDistributionCol()))
-    return with_computed_once(model.transform(documents), weights=weights), labels
+        topicDistributionCol="weights",
+    )
+    return PipelineModel([vectorizer, allocation.fit(vectorizer.transform(messages))])
+
+
+def _mix(messages: DataFrame, model: PipelineModel) -> DataFrame:
+    labels = _labels(model)
+    shares = [F.sum(F.col("weights")[theme] * F.col("posts")) / F.sum("posts") for theme in range(len(labels))]
+    return (
+        with_computed_once(model.transform(messages), weights=vector_to_array(F.col("weights")))
+        .where(F.array_max("weights") > 0)
+        .groupBy("place", "post_day")
+        .agg(F.sum("posts").alias("themed_posts"), F.array(*shares).alias("shares"))
+        .select("place", "post_day", "themed_posts", F.posexplode("shares").alias("theme_no", "theme_share"))
+        .withColumn("theme_words", F.get(F.lit(labels), "theme_no"))
+        .select("place", "post_day", "theme_no", "theme_words", "theme_share", "themed_posts")
+    )
+
+
+def _labels(model: PipelineModel) -> list[str]:
+    """The leading words of each theme."""
+    vectorizer, allocation = model.stages
+    vocabulary = vectorizer.vocabulary
+    leading_words = (-allocation.topicsMatrix().toArray()).argsort(axis=0)[:_LABEL_WORDS].T
+    return [" ".join(vocabulary[index] for index in indices) for indices in leading_words]

@@ -14,6 +14,8 @@ _SKETCH_PRECISION = 12
 _SAMPLED_LENIENCY = 0.85
 # Every row of the candidate join can meet many partners, so its shards are kept small.
 _PROBES_PER_SHARD = 256
+# The candidate join may miss up to this part of the shared users that a pair needs, and must find the rest.
+_MISSABLE = 0.8
 _TOLERANCE = 1e-9
 
 
@@ -49,11 +51,11 @@ def audience_overlaps(posts: DataFrame, min_overlap: float = 0.1, min_users: int
 def candidate_pairs(members: DataFrame, min_overlap: float) -> DataFrame:
     """The (``place_a``, ``place_b``) that can reach the overlap, from rows of ``place``, ``user_name``, ``users``.
 
-    This is a set-similarity join with prefix, position and size filters (Xiao, Wang, Lin and Yu, 2008),
-    and it misses no pair. Users are ranked by the number of their places. Two places are found through
-    their rarest shared user, and can share only the users from there on, which limits how large a
-    partner may be. A user who posts everywhere comes last, and pairs up only those places that are
-    small enough to reach the overlap through that user alone.
+    This is a set-similarity join with position and size filters (Xiao, Wang, Lin and Yu, 2008) over
+    extended prefixes (Wang, Li and Feng, 2012), and it misses no pair. Users are ranked by the number of
+    their places, rarest first. From any user on, a place has only so many users left to share, which
+    limits how large a partner that user needs to find. So a user who posts everywhere comes last and
+    pairs up only the smallest places, and two large places that merely share a few users are no candidates.
     """
     ranked = materialize(
         with_group_totals(members, ["user_name"], _magnitude(F.count("*")).alias("commonness")).where(
@@ -66,7 +68,9 @@ def candidate_pairs(members: DataFrame, min_overlap: float) -> DataFrame:
 
     users = F.col("users")
     smallest_partner = F.ceil(users * min_overlap - _TOLERANCE)
-    largest_partner = F.floor(F.col("remaining") * (1 + 1 / min_overlap) - users + _TOLERANCE)
+    # Two places reach the overlap if they share this part of the sum of their sizes.
+    needed_share = min_overlap / (1 + min_overlap)
+    largest_partner = F.floor(F.col("remaining") / (_MISSABLE * needed_share) - users + _TOLERANCE)
     bounded = join_lookup(ranked, remaining, ["place", "commonness"]).withColumn("largest_partner", largest_partner)
 
     partner = F.struct(users, "place", "largest_partner")
@@ -78,13 +82,16 @@ def candidate_pairs(members: DataFrame, min_overlap: float) -> DataFrame:
         "user_name", F.explode(partner_classes).alias("size_class"), partner.alias("larger")
     )
     places = ("smaller.place", "larger.place")
+    needed_users = needed_share * (F.col("smaller.users") + F.col("larger.users"))
     return materialize(
         join_salted(as_larger, as_smaller, ["user_name", "size_class"], rows_per_shard=_PROBES_PER_SHARD)
         .where(F.col("smaller") < F.col("larger"))
         .where(F.col("smaller.users") <= F.col("larger.largest_partner"))
         .where(F.col("larger.users") <= F.col("smaller.largest_partner"))
-        .select(F.least(*places).alias("place_a"), F.greatest(*places).alias("place_b"))
-        .distinct()
+        .groupBy(F.least(*places).alias("place_a"), F.greatest(*places).alias("place_b"))
+        .agg((F.count("*") >= (1 - _MISSABLE) * F.max(needed_users)).alias("shares_enough"))
+        .where("shares_enough")
+        .drop("shares_enough")
     )
 
 

@@ -63,8 +63,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def store(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but through a Parquet table, whose true size the optimizer sees.
 
-    Use it in loops that join a result to itself. A checkpoint inherits the size estimate of its
-    plan, and that estimate would be raised to a power with every iteration.
+    Use it where Spark should choose a join by that size, and in loops that join a result to itself.
+    A checkpoint inherits the size estimate of its plan, which every iteration would raise to a power.
     """
     path = fresh_folder(rows.sparkSession, "step")
     rows.write.parquet(path)

@@ -41,7 +41,7 @@ class DayTable:
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """All rows; none if nothing was written yet. ``schema`` includes the day column."""
         nothing = spark.read.schema(schema).format(self.file_format).load([])
-        if not any("=" in name for name in Folder(spark, self.path).names()):
+        if not Folder(spark, self.path).names("*=*", last=1):
             return nothing
         return spark.read.schema(schema).format(self.file_format).load(self.path).select(nothing.columns)
 

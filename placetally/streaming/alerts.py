@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placetally.defaults import IDLE_MINUTES, LATENESS_MINUTES
 from placetally.functions.times import add_minutes
 from placetally.operators.counts import count_by_place_window, watermarked
-from placetally.plans.joins import join_lookup
+from placetally.plans.lineage import store
 
 
 def surge_alerts(
@@ -14,12 +14,13 @@ def surge_alerts(
 ) -> DataFrame:
     """The closed windows in which a place has more posts than in any window of the ``history`` posts.
 
-    The peaks are computed once, when the job is built, and not again for each batch.
+    The peaks are computed once, when the job is built, and not again for each batch. They are joined
+    after counting, when even the busiest place has one row per window.
     """
     peaks = count_by_place_window(history).groupBy("country").agg(F.max("post_count").alias("archive_peak"))
     busy = count_by_place_window(posts, lateness_minutes=lateness_minutes).where(F.col("post_count") >= min_posts)
     return (
-        join_lookup(busy, peaks, ["country"], "left")
+        busy.join(store(peaks), "country", "left")
         .fillna(0, ["archive_peak"])
         .where(F.col("post_count") > F.col("archive_peak"))
         .select(F.col("country").alias("place"), "window_start", "post_count", "archive_peak")

@@ -1,9 +1,11 @@
 """The main job: count the posts of one topic and publish the counts to another."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from placetally.defaults import IDLE_WINDOWS, LATENESS_MINUTES, WINDOW_MINUTES
+from placetally.functions.times import add_minutes
 from placetally.operators.counts import count_by_place_window
 from placetally.operators.posts import decode_posts
 from placetally.operators.results import encode_results
@@ -22,6 +24,7 @@ def publish_counts(
     start: str = "latest",
     window_minutes: int = WINDOW_MINUTES,
     lateness_minutes: int = LATENESS_MINUTES,
+    max_ahead_minutes: int | None = None,
     output_mode: str = "append",
     time_zone: str = "UTC",
     idle_seconds: float | None = None,
@@ -37,6 +40,8 @@ def publish_counts(
         start: ``latest`` skips the backlog, ``earliest`` reads it. A saved position wins over both.
         window_minutes: The length of a window.
         lateness_minutes: How far the watermark trails the latest event time.
+        max_ahead_minutes: Ignore posts that are dated more than this after their arrival. Without it,
+            one producer with a wrong clock can move the watermark and close every open window.
         output_mode: ``append`` publishes each window once, when it closes. ``update`` publishes the
             running totals that a batch changed. ``complete`` publishes all counts after every batch
             and never closes a window, so its state grows without limit.
@@ -52,7 +57,10 @@ def publish_counts(
         idle_seconds = IDLE_WINDOWS * window_minutes * 60
 
     def job(records: DataFrame) -> DataStreamWriter:
-        counts = count_by_place_window(decode_posts(records), window_minutes, lateness_minutes)
+        posts = decode_posts(records)
+        if max_ahead_minutes is not None:
+            posts = posts.where(F.col("event_time") <= add_minutes("record_time", max_ahead_minutes))
+        counts = count_by_place_window(posts, window_minutes, lateness_minutes)
         return target.writer(encode_results(counts, time_zone)).outputMode(output_mode)
 
     run = Run(checkpoint, idle_seconds, trigger_seconds)

@@ -123,6 +123,14 @@ def test_a_user_who_posts_everywhere_does_not_pair_all_places(spark):
     ]
 
 
+def test_large_places_that_share_a_few_users_are_no_candidates(spark):
+    first_users = {"a": 0, "b": 98, "c": 178}
+    members = [(place, f"u{first + n}", 100) for place, first in first_users.items() for n in range(100)]
+    members += [(f"home of u{n}", f"u{n}", 1) for n in range(278)]
+    pairs = candidate_pairs(frame(spark, members, "place STRING, user_name STRING, users BIGINT"), 0.1)
+    assert rows_of(pairs) == [("b", "c")]
+
+
 def test_a_sample_holds_real_records_and_ignores_row_order(spark, data_dir):
     exact = """SELECT record_partition, record_offset, place, user_name, msg, event_time,
                       count(*) OVER (PARTITION BY place) FROM counted_posts"""

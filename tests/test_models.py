@@ -127,6 +127,15 @@ def test_planted_themes_are_recovered(spark):
     assert len(shares) == 4 * 3
 
 
+def test_saved_themes_keep_their_numbers_for_later_posts(spark, target):
+    messages = {"pitch": "goal match keeper", "kitchen": "soup bread onion", "coast": "wave sand gull", "peak": "snow"}
+    history = [post(place, at("12:00", -day), msg=message) for place, message in messages.items() for day in range(20)]
+    learned = rows_of(theme_mix(posts_of(spark, history), themes=4, model_dir=target))
+    later = rows_of(theme_mix(posts_of(spark, [post("pitch", "13:00", msg=messages["pitch"])]), model_dir=target))
+    assert len(later) == 4
+    assert_same_rows(later, [row for row in learned if row[:2] == ("pitch", DAY.date())])
+
+
 def test_theme_shares_sum_to_one_for_each_place_and_day(spark, data_dir):
     exact = "SELECT place, event_time::DATE, count(*) FROM counted_archive GROUP BY ALL"
     posts = {(place, day): count for place, day, count in exact_rows(data_dir, exact)}

@@ -104,6 +104,14 @@ def test_window_length_and_lateness_are_settings(feed, publish):
     assert publish(window_minutes=10, lateness_minutes=3) == "J00=2"
 
 
+@pytest.mark.parametrize(("max_ahead_minutes", "published"), [(None, ["J00=1", ""]), (10, ["", "J00=2"])])
+def test_a_post_from_the_future_closes_windows_unless_it_is_ignored(feed, publish, max_ahead_minutes, published):
+    deliveries = [[post("J", "00:01"), post("P", "23:00")], [post("J", "00:02"), post("J", "00:06")]]
+    for delivery, expected in zip(deliveries, published):
+        feed.add(*delivery)
+        assert publish(max_ahead_minutes=max_ahead_minutes) == expected
+
+
 @pytest.mark.parametrize("options", [{"start": "middle"}, {"output_mode": "all"}, {"idle_seconds": -1}])
 def test_bad_settings_are_refused(publish, options):
     with pytest.raises(ValueError):
