@@ -57,6 +57,6 @@ def with_folded_place(rows: DataFrame) -> DataFrame:
 
 
 def post_digest() -> Column:
-    """32 bytes that are equal just for posts whose four fields are equal. Null differs from empty."""
+    """16 bytes that are equal just for posts whose four fields are equal. Null differs from empty."""
     lengths = [F.coalesce(F.octet_length(name), F.lit(-1)).cast("string") for name in POST_COLUMNS]
-    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *POST_COLUMNS), 256))
+    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *lengths, *POST_COLUMNS), 256), 1, 32))

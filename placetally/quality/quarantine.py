@@ -43,6 +43,12 @@ def post_fault() -> Column:
     )
 
 
+def rejected_posts(records: DataFrame) -> DataFrame:
+    """The raw records, of a table or a stream, that the count drops, each with its ``reason``."""
+    judged = decode_posts(records).select(*ARRIVAL_ORDER, *_RAW_COLUMNS, post_fault().alias("reason"))
+    return judged.where(F.col("reason").isNotNull()).withColumn("arrival_day", utc_day("record_time"))
+
+
 def split_posts(records: DataFrame, target: str) -> Split:
     """Store the counted posts of whole arrival days, and quarantine the records that the count drops."""
     judged = decode_posts(records).withColumn("reason", post_fault())

@@ -17,6 +17,8 @@ _log = logging.getLogger(__name__)
 _PENDING = "_pending"
 _MERGED = "_merged"
 _LABEL_END = "~"
+# Marks a pending merge whose rows are all saved. Spark's own marker can be switched off.
+_COMPLETE = "_complete"
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date | None]:
@@ -80,6 +82,7 @@ class DayTable:
             pending = Draft(folder / _PENDING, label + _LABEL_END)
             merged = combine(stored.unionByName(changes)).select(changes.columns)
             merged.write.parquet(pending.path)
+            pending.mark(_COMPLETE)
         finally:
             changes.unpersist()
         self._apply(changes.sparkSession.read.schema(merged.schema).parquet(pending.path), label)
@@ -93,7 +96,7 @@ class DayTable:
         folder = Folder(spark, self.path)
         for name in (folder / _PENDING).names():
             label, pending = name.rpartition(_LABEL_END)[0], folder / _PENDING / name
-            if pending.holds("_SUCCESS") and not (folder / _MERGED).holds(label):
+            if pending.holds(_COMPLETE) and not (folder / _MERGED).holds(label):
                 _log.warning("%s finishes the interrupted merge of %s", self.path, label)
                 self._apply(spark.read.parquet(pending.path), label)
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from placetally.defaults import LATENESS_MINUTES, WINDOW_MINUTES
 from placetally.models.country import predict_placeless
 from placetally.operators.posts import decode_posts, with_event_time
+from placetally.quality.quarantine import rejected_posts
 from placetally.sources.drop_folder import stream_lines
 from placetally.streaming import alerts, conversations, ingest, live_tables, windows
 from placetally.streaming.local_events import EventRule, events_writer
@@ -17,6 +18,11 @@ def land(records: DataFrame, target: str) -> DataStreamWriter:
     return ingest.landing_writer(records, target)
 
 
+def quarantine(records: DataFrame, target: str) -> DataStreamWriter:
+    """Keep the records that the count drops, with their reasons, as they arrive."""
+    return folder_writer(rejected_posts(records), target).partitionBy("arrival_day")
+
+
 def route_late(records: DataFrame, target: str, lateness_minutes: int = LATENESS_MINUTES) -> DataStreamWriter:
     """Split posts into the target's folders timely and overdue, so that overdue ones are kept."""
     judged = ingest.with_overdue_seconds(decode_posts(records), lateness_minutes=lateness_minutes)

@@ -53,11 +53,16 @@ def test_result_times_have_one_shape(spark):
     cases = {
         "2024-03-10T02:05:00.000Z": at("02:05"),
         "2024-03-10T10:05:00.250+08:00": at("02:05:00.250"),
+        "2024-03-09T22:35:00.000-03:30": at("02:05"),
         "2024-03-10T02:05:00Z": None,
         "2024-03-10T02:05:00.000": None,
         "2024-03-10T02:05:00.000+0800": None,
         "2024-02-30T02:05:00.000Z": None,
         "2024-03-10T24:00:00.000Z": None,
+        "2024-03-10T23:59:60.000Z": None,
+        "2024-13-10T02:05:00.000Z": None,
+        "2024-03-10T02:05:00.000+08:60": None,
+        " 2024-03-10T02:05:00.000Z": None,
     }
     assert applied(spark, parse_result_time, cases) == cases
 

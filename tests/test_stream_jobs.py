@@ -55,6 +55,14 @@ def test_landed_records_are_unchanged_and_can_be_replayed_as_a_topic(spark, feed
     assert rows_of(FolderTopic(copy).read(spark)) == sorted(first + second, key=lambda row: row[:2])
 
 
+def test_dropped_records_are_quarantined_once_as_they_arrive(run, stored, checkpoint):
+    # The first value is corrupted on purpose.
+    run(jobs.quarantine, b"\xff{", post("J", "00:01"))
+    forget_last_commit(checkpoint)
+    run(jobs.quarantine, b"{}")
+    assert stored("record_offset", "record_value", "reason") == [(0, b"\xff{", "unreadable"), (2, b"{}", "no_place")]
+
+
 def test_routing_splits_at_the_deadline_and_survives_a_replay(spark, feed, run, target, checkpoint):
     arrivals = ["00:00", "00:05:59.999", "00:06", "00:06:01.999"]
     feed.add_records([(0, n, at(arrival), None, post("J", "00:01")) for n, arrival in enumerate(arrivals)])
