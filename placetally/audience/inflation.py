@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.defaults import WINDOW_MINUTES
-from placetally.functions.text import fold, is_filled
+from placetally.functions.text import digest, fold, is_filled
 from placetally.functions.times import HOUR_MINUTES, floor_time
-from placetally.operators.posts import authored, counted
+from placetally.operators.posts import authored, counted, decode_payloads, decode_posts
 from placetally.plans.joins import join_lookup
-from placetally.plans.lineage import materialize, with_computed_once
+from placetally.plans.lineage import materialize, store, with_computed_once
 from placetally.sources.topics import POSITION
 
 FLOOD_LIMIT = 10
@@ -39,29 +39,40 @@ def counts_with_flooding(posts: DataFrame, limit: int = FLOOD_LIMIT) -> DataFram
     )
 
 
-def copied_messages(posts: DataFrame, min_users: int = 3) -> DataFrame:
+def copied_messages(records: DataFrame, min_users: int = 3) -> DataFrame:
     """The folded messages that at least ``min_users`` users posted within one clock hour.
 
-    Most messages are unique, so a first pass counts 8-byte hashes. Only the texts of frequent hashes
-    are shuffled, and those are compared in full.
+    Messages are counted by their digests, and most are ruled out by that count alone. The text of a
+    burst is decoded again at the end, from a single one of its raw ``records``.
     """
-    messages = (
-        with_computed_once(authored(counted(posts)), folded_msg=fold("msg"))
+    message = ["hour_start", "digest"]
+    uses = materialize(
+        with_computed_once(authored(counted(decode_posts(records))), folded_msg=fold("msg"))
         .where(is_filled("folded_msg"))
-        .withColumn("hour_start", floor_time("event_time", HOUR_MINUTES))
-        .select(*POSITION, "hour_start", "folded_msg", "user_name", "place", "event_time")
-        .withColumn("message_hash", F.xxhash64("hour_start", "folded_msg"))
+        .withColumns({"hour_start": floor_time("event_time", HOUR_MINUTES), "digest": digest("folded_msg")})
+        .select(*message, *POSITION, "user_name", "place", "event_time")
     )
-    frequent = messages.groupBy("message_hash").count().where(F.col("count") >= min_users).drop("count")
-    return (
-        join_lookup(messages, frequent, ["message_hash"], "semi")
-        .groupBy("hour_start", "folded_msg")
+    frequent = uses.groupBy(message).count().where(F.col("count") >= min_users).drop("count")
+    bursts = store(
+        join_lookup(uses, frequent, message, "semi")
+        .groupBy(message)
         .agg(
             F.count("*").alias("post_count"),
             F.count_distinct("user_name").alias("user_count"),
             F.count_distinct("place").alias("place_count"),
             F.min("event_time").alias("first_post_at"),
             F.max("event_time").alias("last_post_at"),
+            F.min(F.struct(*POSITION)).alias("example"),
         )
         .where(F.col("user_count") >= min_users)
+        .select("*", "example.*")
+    )
+    return decode_payloads(records.join(bursts, POSITION)).select(
+        "hour_start",
+        fold("msg").alias("folded_msg"),
+        "post_count",
+        "user_count",
+        "place_count",
+        "first_post_at",
+        "last_post_at",
     )

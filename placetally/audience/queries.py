@@ -7,6 +7,7 @@ from placetally.inputs import archived_posts, topic_payloads_with, topic_posts
 from placetally.operators.posts import with_event_time
 from placetally.plans.lineage import fresh_folder
 from placetally.sources.day_tables import DayTable
+from placetally.sources.tables import read_table
 
 
 def place_audience_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def copied_message_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per UTC hour and message that at least three accounts posted, ignoring case and extra spaces.
     """
-    return inflation.copied_messages(topic_posts(spark, data_dir))
+    return inflation.copied_messages(read_table(spark, data_dir, "post_records"))
 
 
 def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ _LINK = r"https?://\S+"
 _HTML_ENTITY = r"&\w+;"
 _WORD = r"#?[\p{L}\p{N}_][\p{L}\p{M}\p{N}_]*"
 _TELLING_LENGTH = 3
+_DIGEST_BYTES = 16
 
 
 def is_filled(name: str) -> Column:
@@ -22,6 +23,11 @@ def fold(text: Column | str) -> Column:
     return F.when(F.contains(text, F.lit("  ")), F.regexp_replace(lowered, " {2,}", " ")).otherwise(lowered)
 
 
+def digest(text: Column | str) -> Column:
+    """16 bytes of a cryptographic hash, which stand for a text of any length in shuffles and in state."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 2 * _DIGEST_BYTES))
+
+
 def hashtags(message: Column | str) -> Column:
     """The message's distinct hashtags, lower-cased and without the ``#``."""
     tags = F.regexp_extract_all(message, F.lit(_HASHTAG))

@@ -9,6 +9,8 @@ from placetally.operators.directory import count_by_local_time
 from placetally.plans.lineage import materialize
 
 _MAX_ITERATIONS = 100
+# Centres that move less than this differ only by the order in which tasks summed them.
+_SETTLED_DISTANCE = 1e-12
 _ATTEMPTS = 10
 
 
@@ -39,8 +41,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 3, seed: int = 0) -> D
 
     points = profiles.withColumn("features", array_to_vector(F.col("profile"))).drop("profile")
     for attempt in range(_ATTEMPTS):
-        k_means = KMeans(k=clusters, seed=seed + attempt, maxIter=_MAX_ITERATIONS, tol=0, predictionCol="cluster_no")
-        model = k_means.fit(points)
+        k_means = KMeans(k=clusters, seed=seed + attempt, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DISTANCE)
+        model = k_means.setPredictionCol("cluster_no").fit(points)
         # An unlucky start can leave a cluster empty.
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(points).drop("features")

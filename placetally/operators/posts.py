@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions.payloads import field, is_readable, parse_as_text, utf8_text
-from placetally.functions.text import fold, is_filled
+from placetally.functions.text import digest, fold, is_filled
 from placetally.functions.times import parse_event_time
 from placetally.plans.lineage import with_computed_once
 
@@ -57,6 +57,6 @@ def with_folded_place(rows: DataFrame) -> DataFrame:
 
 
 def post_digest() -> Column:
-    """16 bytes that are equal just for posts whose four fields are equal. Null differs from empty."""
+    """A digest that is equal just for posts whose four fields are equal. Null differs from empty."""
     lengths = [F.coalesce(F.octet_length(name), F.lit(-1)).cast("string") for name in POST_COLUMNS]
-    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *lengths, *POST_COLUMNS), 256), 1, 32))
+    return digest(F.concat_ws(",", *lengths, *POST_COLUMNS))

@@ -5,9 +5,10 @@ turn. Two names that leave the same remainder at the same position differ by a r
 remainder that is a name itself differs by a deletion. Remainders are shuffled as digests.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placetally.functions.text import digest
 from placetally.plans.lineage import materialize
 
 # Shorter names are often one edit apart by chance.
@@ -17,21 +18,16 @@ MIN_TYPO_LENGTH = 6
 _EQUAL, _TYPED_LONGER, _TYPED_SHORTER = 0, -1, -2
 
 
-def name_digest(name: Column | str) -> Column:
-    """20 bytes that stand for a name of any length."""
-    return F.unhex(F.sha1(name))
-
-
 def typo_links(names: DataFrame) -> DataFrame:
     """Enough (``node``, ``neighbour``) digests to connect every two of ``name`` that are one edit apart.
 
     Names that differ at the same position each link to just one of them, not to all.
     """
-    remainders = materialize(_remainders(names).select(name_digest("name").alias("node"), "position", "digest"))
+    remainders = materialize(_remainders(names).select(digest("name").alias("node"), "position", "digest"))
     # The names of one such group differ in a single character, so the alphabet bounds its size.
     alike = Window.partitionBy("digest", "position")
     replacements = remainders.select("node", F.min("node").over(alike).alias("neighbour"))
-    deletions = remainders.join(names.select(name_digest("name").alias("digest")), "digest", "semi")
+    deletions = remainders.join(names.select(digest("name").alias("digest")), "digest", "semi")
     return replacements.union(deletions.select("node", "digest"))
 
 
@@ -39,8 +35,11 @@ def closest_names(typed: DataFrame, known: DataFrame, min_length: int = MIN_TYPO
     """Each typed ``name`` that is at most one edit from a known one, with its ``edits`` and that one's ``choice``.
 
     An equal name wins, and after that the smallest ``choice``. Typed names shorter than ``min_length``
-    must be equal.
+    must be equal. Both sides are read more than once.
     """
+    # A name costs a row per character, and one that is far longer than all on the other side matches none.
+    longest = min(names.agg(F.max(F.length("name"))).first()[0] or 0 for names in (typed, known)) + 1
+    typed, known = (names.where(F.length("name") <= longest) for names in (typed, known))
     offers = (
         _signatures(known, shortened=_TYPED_SHORTER, whole=_TYPED_LONGER)
         .groupBy("digest", "position")
@@ -62,11 +61,11 @@ def _remainders(names: DataFrame) -> DataFrame:
     name, position = F.col("name"), F.col("position")
     remainder = F.concat(F.substr(name, F.lit(1), position - 1), F.substr(name, position + 1))
     positions = names.where(name != "").withColumn("position", F.explode(F.sequence(F.lit(1), F.length(name))))
-    return positions.withColumn("digest", name_digest(remainder))
+    return positions.withColumn("digest", digest(remainder))
 
 
 def _signatures(names: DataFrame, shortened: int, whole: int) -> DataFrame:
     """Every (``digest``, ``position``) under which a name can meet one of the other side."""
     remainders = _remainders(names).withColumn("position", F.explode(F.array("position", F.lit(shortened))))
     unchanged = names.withColumn("position", F.explode(F.lit([_EQUAL, whole])))
-    return remainders.unionByName(unchanged.withColumn("digest", name_digest("name")))
+    return remainders.unionByName(unchanged.withColumn("digest", digest("name")))

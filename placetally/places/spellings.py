@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetally.functions.text import fold
+from placetally.functions.text import digest, fold
 from placetally.operators.counts import count_by_folded_place, count_by_place
 from placetally.operators.posts import with_folded_place
-from placetally.operators.typos import MIN_TYPO_LENGTH, closest_names, name_digest, typo_links
+from placetally.operators.typos import MIN_TYPO_LENGTH, closest_names, typo_links
 from placetally.plans.graphs import connected_components
 from placetally.plans.joins import with_group_totals
 from placetally.plans.lineage import materialize
@@ -32,7 +32,7 @@ def typo_clusters(posts: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFr
 
     Names shorter than ``min_length`` link to nothing. A cluster is named after its busiest name.
     """
-    places = materialize(count_by_folded_place(posts).withColumn("node", name_digest("folded_place")))
+    places = materialize(count_by_folded_place(posts).withColumn("node", digest("folded_place")))
     long_names = places.select(F.col("folded_place").alias("name")).where(F.length("name") >= min_length)
     components = connected_components(typo_links(long_names))
     clustered = places.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -27,11 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is left. This is at least as fast as randomised contraction of single edges (Boegeholz, Brand and
     Todor, 2020): the graph shrinks geometrically, so even a chain takes few iterations.
     """
-    edges_per_block = _EDGE_SHARDS_PER_TASK * shard_rows(edges.sparkSession)
     renamings = []
     for seed in itertools.count():
         edges = store(_simple_graph(edges))
-        blocks = max(math.ceil(edges.count() / edges_per_block), 1)
+        blocks = _blocks_for(edges)
         labels = materialize(_block_leaders(edges, blocks, seed))
         if blocks == 1:
             break
@@ -47,6 +46,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _blocks_for(edges: DataFrame) -> int:
+    """Into how many tasks the edges must be split."""
+    return max(math.ceil(edges.count() / (_EDGE_SHARDS_PER_TASK * shard_rows(edges.sparkSession))), 1)
+
+
 def _simple_graph(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("node") != F.col("neighbour"))
     return proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
@@ -111,7 +115,8 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         return nodes.withColumn("score", F.lit(0.0))
 
     with_shards = HotKeys(links, ["source"]).with_shards
-    target_lists = _target_lists(with_shards(links)).persist()
+    partitions = max(_blocks_for(links), links.sparkSession.sparkContext.defaultParallelism)
+    target_lists = _target_lists(with_shards(links), partitions).persist()
     senders, even_share = target_lists.withColumn("received", F.lit(0.0)), 1 / node_count
     try:
         for _ in range(iterations):
@@ -133,11 +138,13 @@ def _in_degrees(links: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.count_if(F.col("end_no") == 1).alias("in_degree"))
 
 
-def _target_lists(links: DataFrame) -> DataFrame:
+def _target_lists(links: DataFrame, partitions: int) -> DataFrame:
     """The ``targets`` of each ``source`` and ``shard``, with the source's whole ``out_degree``."""
     out_degrees = links.groupBy("source", SHARDS).agg(F.count("*").alias("out_degree"))
     return (
-        links.groupBy("source", F.pmod(F.xxhash64("target"), SHARDS).alias("shard"))
+        links.withColumn("shard", F.pmod(F.xxhash64("target"), SHARDS))
+        .repartition(partitions, "source", "shard")
+        .groupBy("source", "shard")
         .agg(F.collect_list("target").alias("targets"))
         .join(for_every_shard(out_degrees, "shard").hint("shuffle_hash"), ["source", "shard"])
     )
