@@ -17,18 +17,13 @@ from pyspark.sql import SparkSession
 
 from placetally.catalog import live_jobs, named_queries
 from placetally.defaults import IDLE_MINUTES
+from placetally.session import job_session
 from placetally.sources.topics import Topic, topic_at
 from placetally.streaming.folder_jobs import count_folder, start_preview
 from placetally.streaming.lookup import follow_country
 from placetally.streaming.publish import publish_counts
 from placetally.streaming.runner import Run, await_idle, follow_topic
 
-_SESSION_DEFAULTS = {
-    "spark.app.name": "placetally",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.ui.enabled": "false",
-}
-
 # How a parameter of each type is read from the command line. Parameters of other types aren't options.
 _READERS = {
     str: str,
@@ -41,14 +36,27 @@ _READERS = {
 _READERS |= {kind | None: read for kind, read in _READERS.items()}
 _SHORT_FLAGS = {"country": ["-c"]}
 
+# Parameters that many jobs share. A job's own docstring wins.
+_COMMON_HELP = {
+    "archive": "The Parquet table of archived posts.",
+    "data_dir": "The folder of the input tables.",
+    "directory": "The Parquet table of known places.",
+    "drop_folder": "A folder in which files of JSON lines land.",
+    "lateness_minutes": "How far the watermark trails the latest event time.",
+    "model_dir": "The folder of the saved model.",
+    "size": "How many rows to keep of each group.",
+    "target": "The folder to write to.",
+    "window_minutes": "The length of a window.",
+    "work_dir": "Holds what the query stores; a new folder below spark.checkpoint.dir by default.",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failure is raised, which gives the process a non-zero exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("placetally").setLevel(options.log_level)
-    spark = SparkSession.builder.config(map=_SESSION_DEFAULTS | dict(options.conf)).getOrCreate()
-    options.run(spark, options)
+    options.run(job_session(dict(options.conf)), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -98,7 +106,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable, skip: Ite
             continue
         required = parameter.default is parameter.empty
         explained = re.search(rf"^ {{4}}{name}: (.+(?:\n {{8}}.+)*)", inspect.getdoc(function), re.MULTILINE)
-        explanation = explained[1].replace("``", "") if explained else ""
+        explanation = explained[1].replace("``", "") if explained else _COMMON_HELP.get(name, "")
         command.add_argument(
             *_SHORT_FLAGS.get(name, []),
             f"--{name.replace('_', '-')}",
@@ -115,6 +123,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _call(function: Callable, options: argparse.Namespace, *leading: object, **further: object):
+    """Call the function with those of the options that are its parameters."""
     given = {name: value for name, value in vars(options).items() if name in inspect.signature(function).parameters}
     return function(*leading, **given | further)
 

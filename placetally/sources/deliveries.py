@@ -32,16 +32,16 @@ def deliver(rows: DataFrame, path: str, label: str) -> bool:
     spark = rows.sparkSession
     folder = Folder(spark, path)
     # Spark's readers skip names that start with an underscore.
-    draft = Draft(folder, "_incoming-")
+    hidden = Draft(folder, "_incoming-")
+    draft = Draft(hidden, "rows-")
     try:
         rows.write.parquet(draft.path)
-        written = spark.read.schema(rows.schema).parquet(f"{draft.path}/*.parquet")
-        if folder.names(_pattern(label)) or written.isEmpty():
+        if folder.names(_pattern(label)) or spark.read.schema(rows.schema).parquet(draft.path).isEmpty():
             return False
         draft.move_to(folder / f"delivery-{next_delivery_number(spark, path):0{_NUMBER_DIGITS}d}-{label}")
         return True
     finally:
-        draft.discard()
+        hidden.discard()
 
 
 def read_deliveries(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
