@@ -1,4 +1,4 @@
-"""How late posts arrive, and what a lateness allowance would lose."""
+"""How late posts arrive, and what a lateness allowance loses in posts and costs in state."""
 
 from collections.abc import Iterable
 
@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.defaults import WINDOW_MINUTES
-from placetally.functions.times import DAY_MINUTES, add_minutes, floor_time, seconds_between, utc_day
+from placetally.functions.times import DAY_MINUTES, HOUR_MINUTES, add_minutes, floor_time, seconds_between, utc_day
 from placetally.operators.posts import counted
 from placetally.plans.joins import join_lookup
 from placetally.plans.lineage import materialize
-from placetally.plans.sequences import join_as_of
+from placetally.plans.sequences import join_as_of, with_running
 from placetally.sources.topics import ARRIVAL_ORDER
 
 _PERCENTILES = (50, 95, 99)
@@ -40,9 +40,7 @@ def loss_by_allowance(posts: DataFrame, allowances: Iterable[int], window_minute
     post is late if it arrives strictly after that. So no post is ever sorted: only minutes are.
     """
     allowances = sorted(set(allowances))
-    window_end = add_minutes(floor_time("event_time", window_minutes), window_minutes).alias("window_end")
-    minute = floor_time("event_time", 1).alias("minute")
-    arrivals = materialize(counted(posts).select("place", window_end, minute, *ARRIVAL_ORDER))
+    arrivals = _arrivals(posts, window_minutes)
 
     late_posts = [F.count_if(F.col("record_time") > F.col("closed_at")[index]) for index in range(len(allowances))]
     groups = (
@@ -62,6 +60,43 @@ def loss_by_allowance(posts: DataFrame, allowances: Iterable[int], window_minute
     return groups.agg(F.array(*losses).alias("losses")).select(F.inline("losses")).fillna(0)
 
 
+def open_groups_by_hour(posts: DataFrame, lateness_minutes: int, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """Per arrival hour, the (place, window) groups that a stream would open and close, and the most it would hold.
+
+    A group opens with its first post, unless that is late, and closes with its window. The number held is
+    taken at every full minute. An hour in which nothing opens or closes has no row.
+    """
+    arrivals = _arrivals(posts, window_minutes)
+    groups = arrivals.groupBy("place", "window_end").agg(F.min("record_time").alias("opened_at"))
+    closed_at, opens = F.col("closed_at")[0], F.col("end_no") == 0
+    minutes = (
+        join_lookup(groups, _closing_times(arrivals, [lateness_minutes]), ["window_end"])
+        .where(closed_at.isNull() | (F.col("opened_at") <= closed_at))
+        .select(F.posexplode(F.array_compact(F.array("opened_at", closed_at))).alias("end_no", "time"))
+        .groupBy(floor_time("time", 1).alias("minute"))
+        .agg(F.count_if(opens).alias("opened"), F.count_if(~opens).alias("closed"))
+        .withColumn("held", F.col("opened") - F.col("closed"))
+    )
+    growth = F.greatest(F.col("opened") - F.col("closed"), F.lit(0))
+    return (
+        with_running(minutes, [], ["minute"], utc_day("minute"), earlier={"held": F.sum})
+        .fillna(0, ["held"])
+        .groupBy(floor_time("minute", HOUR_MINUTES).alias("hour_start"))
+        .agg(
+            F.sum("opened").alias("opened_groups"),
+            F.sum("closed").alias("closed_groups"),
+            F.max(F.col("held") + growth).alias("peak_open_groups"),
+        )
+    )
+
+
+def _arrivals(posts: DataFrame, window_minutes: int) -> DataFrame:
+    """The counted posts, narrowed to their place, ``window_end``, ``minute`` of event time and arrival."""
+    window_end = add_minutes(floor_time("event_time", window_minutes), window_minutes).alias("window_end")
+    minute = floor_time("event_time", 1).alias("minute")
+    return materialize(counted(posts).select("place", window_end, minute, *ARRIVAL_ORDER))
+
+
 def _closing_times(arrivals: DataFrame, allowances: list[int]) -> DataFrame:
     """Each ``window_end`` with ``closed_at``: per allowance, the arrival that closes the window, if any does."""
     minutes = materialize(arrivals.groupBy("minute", "window_end").agg(F.min("record_time").alias("closed_at")))

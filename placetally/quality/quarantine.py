@@ -17,6 +17,8 @@ from placetally.operators.results import decode_results, result_fault
 from placetally.sources.day_tables import DayTable
 from placetally.sources.topics import ARRIVAL_ORDER
 
+POST_FAULTS = ("no_value", "unreadable", "no_place", "no_time", "bad_time")
+
 _RAW_COLUMNS = ["record_key", "record_value"]
 
 

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placetally.defaults import LATENESS_MINUTES, WINDOW_MINUTES
 from placetally.functions.times import utc_day
 from placetally.inputs import archived_posts, publications, published_counts, topic_posts
 from placetally.loads.exports import write_result_records
@@ -115,6 +116,17 @@ def lateness_loss_by_allowance(
     return lateness.loss_by_allowance(topic_posts(spark, data_dir), allowances)
 
 
+def state_size_by_hour(
+    spark: SparkSession, data_dir: str, lateness_minutes: int = LATENESS_MINUTES, window_minutes: int = WINDOW_MINUTES
+) -> DataFrame:
+    """Size the main job's state for a window length and lateness allowance, without running it.
+
+    One row per UTC hour of arrival, with the groups of place and window that open and close in it and the
+    most that are open at once. A checkpoint fixes its partition count, so ask this before the first start.
+    """
+    return lateness.open_groups_by_hour(topic_posts(spark, data_dir), lateness_minutes, window_minutes)
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor how long posts take to reach the topic, per day and partition.
 

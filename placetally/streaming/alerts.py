@@ -1,12 +1,13 @@
-"""Alerts about places that are unusually busy or have fallen silent."""
+"""Alerts about places that are unusually busy or have fallen silent, and about a feed that turns bad."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetally.defaults import IDLE_MINUTES, LATENESS_MINUTES
+from placetally.defaults import IDLE_MINUTES, LATENESS_MINUTES, WINDOW_MINUTES
 from placetally.functions.times import add_minutes
 from placetally.operators.counts import count_by_place_window, watermarked
 from placetally.plans.lineage import store
+from placetally.quality.quarantine import POST_FAULTS, post_fault
 
 
 def surge_alerts(
@@ -48,3 +49,27 @@ def silence_alerts(
         .where(F.col("post_count") >= min_posts)
         .drop("session_window")
     )
+
+
+def feed_quality(
+    posts: DataFrame, max_broken_share: float = 0.1, min_broken: int = 5, lateness_minutes: int = LATENESS_MINUTES
+) -> DataFrame:
+    """The records of each closed window of arrival time: all, the counted ones, and the others by their fault.
+
+    ``is_degraded`` marks the windows in which at least ``min_broken`` records, and more than
+    ``max_broken_share`` of all, are broken. A post without a place isn't counted, but neither is it broken.
+    """
+    fault = F.col("fault")
+    broken = F.col("record_count") - F.col("counted_posts") - F.col("no_place")
+    return (
+        posts.select("record_time", post_fault().alias("fault"))
+        .withWatermark("record_time", f"{lateness_minutes} minutes")
+        .groupBy(F.window("record_time", f"{WINDOW_MINUTES} minutes"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(fault.isNull()).alias("counted_posts"),
+            *[F.count_if(fault == name).alias(name) for name in POST_FAULTS],
+        )
+        .select(F.col("window.start").alias("arrival_start"), "record_count", "counted_posts", *POST_FAULTS)
+        .withColumn("is_degraded", (broken >= min_broken) & (broken / F.col("record_count") > max_broken_share))
+    )

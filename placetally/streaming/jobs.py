@@ -88,6 +88,14 @@ def silence_alerts(records: DataFrame, target: str, lateness_minutes: int = LATE
     return folder_writer(alerts.silence_alerts(decode_posts(records), lateness_minutes=lateness_minutes), target)
 
 
+def feed_quality(
+    records: DataFrame, target: str, max_broken_share: float = 0.1, lateness_minutes: int = LATENESS_MINUTES
+) -> DataStreamWriter:
+    """Count the dropped records by reason, and mark the windows in which too many are broken."""
+    quality = alerts.feed_quality(decode_posts(records), max_broken_share, lateness_minutes=lateness_minutes)
+    return folder_writer(quality, target)
+
+
 def sessions(records: DataFrame, target: str, lateness_minutes: int = LATENESS_MINUTES) -> DataStreamWriter:
     """Group each user's posts into sittings."""
     return folder_writer(conversations.user_sessions(decode_posts(records), lateness_minutes=lateness_minutes), target)

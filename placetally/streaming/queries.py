@@ -131,6 +131,15 @@ def stream_place_silence_alerts(spark: SparkSession, data_dir: str, work_dir: st
     return _append(alerts.silence_alerts(streamed_posts(spark, data_dir)), "silence_alerts", work_dir)
 
 
+def stream_feed_quality(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Watch how much of the feed the count can use, so that a broken producer is noticed within minutes.
+
+    One row per closed five minutes of arrival time, with the dropped records by reason. ``is_degraded`` is
+    true where at least five records, and over a tenth of all, are broken.
+    """
+    return _append(alerts.feed_quality(streamed_posts(spark, data_dir)), "feed_quality", work_dir)
+
+
 def stream_user_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Group each user's posts into sittings, with where each began and ended.
 

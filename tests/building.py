@@ -57,6 +57,11 @@ def records(values: Iterable[bytes | None], key: bytes | None = None, first_offs
     return [(0, offset, DAY + timedelta(seconds=offset), key, value) for offset, value in numbered]
 
 
+def arriving(arrivals: Iterable[tuple[str, bytes | None]], key: bytes | None = None) -> list[tuple]:
+    """Pairs of an arrival time and a value as records of one partition."""
+    return [(0, offset, at(clock), key, value) for offset, (clock, value) in enumerate(arrivals)]
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     """The rows under a flat DDL schema. Times without a zone are UTC."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])

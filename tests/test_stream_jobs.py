@@ -13,7 +13,18 @@ from placetally.streaming.folder_jobs import count_folder, start_preview
 from placetally.streaming.local_events import read_reports
 from placetally.streaming.runner import Run, run_stream
 from tests.awkward import DIRECTORY
-from tests.building import DAY, RESULT_KEY, at, creation_time, data_folder, forget_last_commit, post, posts_of, result
+from tests.building import (
+    DAY,
+    RESULT_KEY,
+    arriving,
+    at,
+    creation_time,
+    data_folder,
+    forget_last_commit,
+    post,
+    posts_of,
+    result,
+)
 from tests.comparing import rows_of
 
 
@@ -148,6 +159,15 @@ def test_a_silence_alert_is_raised_by_other_places_just_after_it_is_due(run, sto
     assert stored("*") == [("J", at("00:50"), DAY, 5)]
 
 
+def test_broken_records_degrade_the_feed_and_placeless_ones_do_not(feed, run, stored):
+    # The values without a closing brace are corrupted on purpose.
+    feed.add_records(arriving([("00:01", b"{")] * 4 + [("00:02", post("J", "00:02"))]))
+    run(jobs.feed_quality)
+    feed.add_records(arriving([("00:04", None), *[("00:05", post("", "00:05"))] * 9, ("00:11", b"{")]))
+    run(jobs.feed_quality)
+    assert stored("*") == [(DAY, 6, 1, 1, 4, 0, 0, 0, True), (at("00:05"), 9, 0, 0, 0, 9, 0, 0, False)]
+
+
 def test_a_session_spans_restarts_and_ends_with_the_watermark_of_authored_posts(run, stored):
     run(jobs.sessions, post("B", "00:00"), post("A", "00:00"))
     run(jobs.sessions, post("C", "00:30"), post("D", "00:30"), post("P", "01:00:59", "bob"), post("P", "09:00", None))
