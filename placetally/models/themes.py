@@ -11,7 +11,7 @@ from placetally.functions.text import telling_words
 from placetally.functions.times import utc_day
 from placetally.operators.posts import counted
 from placetally.plans.lineage import materialize, with_computed_once
-from placetally.sources.folders import Folder
+from placetally.sources.folders import Folder, no_rows
 
 _MIX_SCHEMA = "place STRING, post_day DATE, theme_no INT, theme_words STRING, theme_share DOUBLE, themed_posts BIGINT"
 
@@ -49,7 +49,7 @@ def theme_mix(posts: DataFrame, themes: int = 12, seed: int = 0, model_dir: str
         return _mix(messages, PipelineModel.load(model_dir))
     model = _learn(messages, themes, seed)
     if model is None:
-        return spark.createDataFrame([], _MIX_SCHEMA)
+        return no_rows(spark, _MIX_SCHEMA)
     if model_dir is not None:
         model.save(model_dir)
     return _mix(messages, model)

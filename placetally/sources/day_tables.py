@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placetally.sources.folders import Draft, Folder
+from placetally.sources.folders import Draft, Folder, no_rows
 
 _log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ class DayTable:
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """All rows; none if nothing was written yet. ``schema`` includes the day column."""
-        nothing = spark.read.schema(schema).format(self.file_format).load([])
+        nothing = no_rows(spark, schema)
         if not Folder(spark, self.path).names("*=*", last=1):
             return nothing
         return spark.read.schema(schema).format(self.file_format).load(self.path).select(nothing.columns)

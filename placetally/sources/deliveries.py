@@ -8,7 +8,7 @@ which lets a stream that replays a batch after a failure deliver it exactly once
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from placetally.sources.folders import Draft, Folder
+from placetally.sources.folders import Draft, Folder, no_rows
 
 _NUMBER_DIGITS = 8
 
@@ -57,5 +57,5 @@ def read_latest_deliveries(
     A batch passes its own label as ``other_than``, so that a replay reads what the first attempt read.
     """
     names = Folder(spark, path).names(_pattern(), last=count + 1)
-    wanted = [name for name in names if name.split("-", 2)[2] != other_than][-count:]
-    return spark.read.schema(schema).parquet(*[f"{path}/{name}" for name in wanted])
+    wanted = [f"{path}/{name}" for name in names if name.split("-", 2)[2] != other_than][-count:]
+    return spark.read.schema(schema).parquet(*wanted) if wanted else no_rows(spark, schema)

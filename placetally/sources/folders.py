@@ -2,7 +2,13 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """What a folder holds before its first write. The limit lets the optimizer see that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 class Folder:
