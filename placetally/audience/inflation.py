@@ -16,24 +16,17 @@ FLOOD_LIMIT = 10
 
 def counts_with_flooding(posts: DataFrame, limit: int = FLOOD_LIMIT) -> DataFrame:
     """Posts per place and window, with and without the users who have over ``limit`` posts in that window."""
-    per_user = materialize(
-        counted(posts)
-        .groupBy("place", floor_time("event_time", WINDOW_MINUTES).alias("window_start"), "user_name")
-        .agg(F.count("*").alias("posts"))
-    )
-    flooders = (
-        authored(per_user)
-        .groupBy("window_start", "user_name")
-        .agg((F.sum("posts") > limit).alias("floods"))
-        .where("floods")
-    )
+    window_start = floor_time("event_time", WINDOW_MINUTES).alias("window_start")
+    placed = materialize(counted(posts).select(*POSITION, "place", window_start, "user_name"))
+    user_window = ["user_name", "window_start"]
+    flooders = authored(placed).groupBy(user_window).agg((F.count("*") > limit).alias("floods")).where("floods")
     return (
-        join_lookup(per_user, flooders, ["window_start", "user_name"], "left")
+        join_lookup(placed, flooders, user_window, "left")
         .groupBy("place", "window_start")
         .agg(
-            F.sum("posts").alias("post_count"),
-            F.sum(F.when(F.col("floods"), F.col("posts")).otherwise(0)).alias("flood_posts"),
-            F.count("floods").alias("flooders"),
+            F.count("*").alias("post_count"),
+            F.count("floods").alias("flood_posts"),
+            F.count_distinct(F.when(F.col("floods"), F.col("user_name"))).alias("flooders"),
         )
         .withColumn("clean_count", F.col("post_count") - F.col("flood_posts"))
     )

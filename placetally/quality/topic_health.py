@@ -7,12 +7,12 @@ from placetally.defaults import IDLE_MINUTES, WINDOW_MINUTES
 from placetally.functions.payloads import json_type, parse_typed, utf8_text
 from placetally.functions.times import DAY_MINUTES, HOUR_MINUTES, floor_time, period_number, seconds_between, utc_day
 from placetally.operators.posts import PAYLOAD_FIELDS, decode_posts, is_counted
-from placetally.plans.joins import Lookup, with_group_totals
-from placetally.plans.lineage import materialize, with_computed_once
+from placetally.plans.joins import with_group_totals
+from placetally.plans.lineage import with_computed_once
 from placetally.plans.sequences import with_previous
 
-_BLOCK_OFFSETS = 4096
-_SLICE_BLOCKS = 65536
+# A partition with very many gaps is scanned in slices of this many offsets.
+_SLICE_OFFSETS = 2**16
 
 
 def partition_extents(records: DataFrame) -> DataFrame:
@@ -64,45 +64,35 @@ def hourly_load(records: DataFrame) -> DataFrame:
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The stretches of missing offsets in each ``topic_name`` and partition, with the times around them.
 
-    Records are first summed up in blocks of neighbouring offsets, which leaves little to shuffle.
-    The blocks' ends give the gaps between blocks. Only the records of blocks with holes are sorted.
-    An offset must not occur twice in a partition.
+    Each task first reduces its own records to unbroken runs of offsets. Files of a topic hold long runs,
+    so little is left to shuffle. An offset must not occur twice in a partition.
     """
     log = ["topic_name", "record_partition"]
     offset = F.col("record_offset")
-    positions = records.select(*log, offset, "record_time", F.floor(offset / _BLOCK_OFFSETS).alias("block"))
-    blocks = materialize(
-        positions.groupBy(*log, "block").agg(
+    runs = (
+        records.select(*log, offset, "record_time")
+        .sortWithinPartitions(*log, offset)
+        # Along an unbroken run, offset minus row number is constant. The sort makes this the same in a retry.
+        .withColumns({"task": F.spark_partition_id(), "run": offset - F.monotonically_increasing_id()})
+        .groupBy(*log, "task", "run")
+        .agg(
             F.min(offset).alias("first_offset"),
             F.min_by("record_time", offset).alias("first_time"),
             F.max(offset).alias("last_offset"),
             F.max_by("record_time", offset).alias("last_time"),
-            F.count("*").alias("record_count"),
         )
     )
-    across_blocks = with_previous(
-        blocks, log, ["last_offset", "last_time"], F.floor(F.col("block") / _SLICE_BLOCKS)
-    ).select(*log, "previous.*", F.col("first_offset").alias("next_offset"), F.col("first_time").alias("next_time"))
-
-    holed = blocks.where(F.col("last_offset") - F.col("first_offset") >= F.col("record_count")).select(*log, "block")
-    in_block = Window.partitionBy(*log, "block").orderBy(offset)
-    within_blocks = (
-        Lookup(holed, [*log, "block"])
-        .attach(positions, "semi")
-        .select(*log, F.lag(offset).over(in_block), F.lag("record_time").over(in_block), offset, "record_time")
-    )
-
-    missing_count = F.col("next_offset") - F.col("last_offset") - 1
+    before, after = F.col("previous.last_offset"), F.col("first_offset")
     return (
-        across_blocks.union(within_blocks)
-        .where(missing_count > 0)
+        with_previous(runs, log, ["last_offset", "last_time"], F.floor(F.col("last_offset") / _SLICE_OFFSETS))
+        .where(after - before > 1)
         .select(
             *log,
-            (F.col("last_offset") + 1).alias("first_missing"),
-            (F.col("next_offset") - 1).alias("last_missing"),
-            missing_count.alias("missing_count"),
-            F.col("last_time").alias("time_before"),
-            F.col("next_time").alias("time_after"),
+            (before + 1).alias("first_missing"),
+            (after - 1).alias("last_missing"),
+            (after - before - 1).alias("missing_count"),
+            F.col("previous.last_time").alias("time_before"),
+            F.col("first_time").alias("time_after"),
         )
     )
 

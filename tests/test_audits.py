@@ -1,5 +1,9 @@
 """The audits and suggestions on a few made-up rows whose answers can be worked out by hand."""
 
+import random
+
+import pytest
+
 from placetally.dashboards.lookups import spelling_suggestions
 from placetally.operators.posts import decode_posts
 from placetally.operators.results import valid_results
@@ -7,6 +11,7 @@ from placetally.places.spellings import unlisted_places
 from placetally.quality import publishing
 from placetally.quality.directory_health import directory_faults
 from placetally.quality.lateness import open_groups_by_hour
+from placetally.quality.topic_health import offset_gaps
 from placetally.sources.tables import SCHEMAS
 from tests.awkward import DIRECTORY
 from tests.building import DAY, RESULT_KEY, arriving, at, frame, post, posts_of, records, result
@@ -17,6 +22,18 @@ def published(spark, *arrivals):
     return valid_results(frame(spark, arriving(arrivals, RESULT_KEY)))
 
 
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_offset_gaps_do_not_depend_on_how_records_are_laid_out(spark, tasks):
+    offsets = [offset for offset in range(65_500, 65_600) if offset not in (65_510, 65_535, 65_536, 65_537)]
+    rows = [("posts", 0, offset, DAY) for offset in offsets] + [("posts", 1, 65_510, DAY), ("results", 0, 65_536, DAY)]
+    random.Random(0).shuffle(rows)
+    topic = frame(spark, rows, "topic_name STRING, record_partition INT, record_offset BIGINT, record_time TIMESTAMP")
+    assert rows_of(offset_gaps(topic.repartition(tasks, "record_offset"))) == [
+        ("posts", 0, 65_510, 65_510, 1, DAY, DAY),
+        ("posts", 0, 65_535, 65_537, 3, DAY, DAY),
+    ]
+
+
 def test_an_outage_lies_between_two_published_windows(spark):
     results = published(spark, *[("09:00", result("J", start, 1)) for start in ("00:05", "00:15", "01:00")])
     archive = posts_of(spark, [post("P", clock) for clock in ("00:00", "00:19:59", "00:20", "00:59", "01:00", "05:00")])
