@@ -1,11 +1,8 @@
 """Connected components, ancestors and PageRank as iterated joins."""
 
-import itertools
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.plans.joins import Lookup, join_lookup
@@ -22,23 +19,20 @@ _JOINS_PER_ITERATION = 3
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of the undirected edges (``node``, ``neighbour``) with a ``component``.
 
-    The label is some node of the component. Edges are dealt into blocks of bounded size, and each
-    block's own components are contracted to their lowest-hashing node, until one block holds all that
-    is left. This is at least as fast as randomised contraction of single edges (Boegeholz, Brand and
-    Todor, 2020): the graph shrinks geometrically, so even a chain takes few iterations.
+    The label is some node of the component. In each iteration every node takes the name of the
+    lowest-hashing node next to it, until no edge is left. This is randomised contraction (Boegeholz,
+    Brand and Todor, 2020): the graph shrinks geometrically, so even a chain takes few iterations.
+    A hash function serves two iterations in a row, which is all that a star of any size needs.
     """
+    edges = store(_simple_graph(edges))
     renamings = []
-    for seed in itertools.count():
-        edges = store(_simple_graph(edges))
-        blocks = _blocks_for(edges)
-        labels = materialize(_block_leaders(edges, blocks, seed))
-        if blocks == 1:
-            break
-        renamings.append(labels)
-        renaming = Lookup(labels, ["node"])
-        for _ in _ENDS:
-            edges = renaming.attach(edges).select("neighbour", "component").toDF(*_ENDS).distinct()
+    while not edges.isEmpty():
+        renamings.append(materialize(_lowest_neighbours(edges, seed=len(renamings) // 2)))
+        renaming = Lookup(renamings[-1], ["node"])
+        half_renamed = renaming.attach(edges).select("neighbour", "component", "node").toDF("node", "renamed", "old")
+        edges = store(_simple_graph(renaming.attach(half_renamed).select("renamed", "component").toDF(*_ENDS)))
 
+    labels = renamings.pop() if renamings else edges.toDF("node", "component")
     for earlier in reversed(renamings):
         labels = join_lookup(earlier, labels.toDF("component", "final"), ["component"], "left").select(
             "node", F.coalesce("final", "component").alias("component")
@@ -46,40 +40,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _blocks_for(edges: DataFrame) -> int:
-    """Into how many tasks the edges must be split."""
-    return max(math.ceil(edges.count() / (_EDGE_SHARDS_PER_TASK * shard_rows(edges.sparkSession))), 1)
-
-
 def _simple_graph(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("node") != F.col("neighbour"))
     return proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
 
 
-def _block_leaders(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
-    """Each ``node`` with the lowest-hashing node that it reaches within one block, as its ``component``."""
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the lowest-hashing among itself and its neighbours, as its ``component``."""
 
-    def label_block(block: pd.DataFrame) -> pd.DataFrame:
-        ends = pd.DataFrame({name: pd.concat([block[name], block[f"other_{name}"]]) for name in ("draw", "node")})
-        nodes = pd.Index(ends.sort_values("draw")["node"].unique())
-        one, other = nodes.get_indexer(block["node"]), nodes.get_indexer(block["other_node"])
-        # Each edge hangs the later of its two roots below the earlier, then all trees are flattened.
-        root = np.arange(len(nodes))
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while (root != root[root]).any():
-                root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
+    def draw(name: str) -> Column:
+        return F.xxhash64(F.lit(seed), name)
 
-    node_type = edges.schema["node"].dataType.simpleString()
-    return (
-        edges.select(*_ENDS, *[F.xxhash64(F.lit(seed), end) for end in _ENDS])
-        .toDF("node", "other_node", "draw", "other_draw")
-        .groupBy(F.pmod(F.xxhash64("draw", "other_draw"), blocks))
-        .applyInPandas(label_block, f"node {node_type}, component {node_type}")
-        .groupBy("node")
-        .agg(F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component"))
-    )
+    lower_end = F.when(draw("node") <= draw("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
+    offers = edges.select(lower_end.alias("component"), F.explode(F.array(*_ENDS)).alias("node"))
+    return offers.groupBy("node").agg(F.min_by("component", draw("component")).alias("component"))
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
@@ -133,6 +107,11 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scored.select("node", "in_degree", (F.col("received") + even_share).alias("score"))
 
 
+def _blocks_for(edges: DataFrame) -> int:
+    """Into how many tasks the edges must be split."""
+    return max(math.ceil(edges.count() / (_EDGE_SHARDS_PER_TASK * shard_rows(edges.sparkSession))), 1)
+
+
 def _in_degrees(links: DataFrame) -> DataFrame:
     ends = links.select(F.posexplode(F.array("source", "target")).alias("end_no", "node"))
     return ends.groupBy("node").agg(F.count_if(F.col("end_no") == 1).alias("in_degree"))

@@ -21,12 +21,13 @@ class Lookup:
     """A materialized table that rows with skewed keys are joined to.
 
     The table is measured once. It is broadcast if it is within ``spark.placetally.broadcastBytes``,
-    and joined through ``join_salted`` otherwise.
+    and joined through ``join_salted`` otherwise. Keys that can't be ``skewed``, such as ids, need no salt.
     """
 
-    def __init__(self, table: DataFrame, keys: list[str]):
+    def __init__(self, table: DataFrame, keys: list[str], skewed: bool = True):
         self._table = table
         self._keys = keys
+        self._skewed = skewed
         row_bytes = _bytes_of(F.struct(*table.columns), table.schema) + _ROW_OVERHEAD_BYTES
         self._size_bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
 
@@ -35,7 +36,9 @@ class Lookup:
         limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
         if self._size_bytes <= limit:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        return join_salted(rows, self._table, self._keys, how)
+        if self._skewed:
+            return join_salted(rows, self._table, self._keys, how)
+        return rows.join(self._table, self._keys, how)
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
@@ -55,9 +58,11 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _VALUE_BYTES
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", skewed: bool = True
+) -> DataFrame:
     """Materialize ``table`` and join ``rows`` to it as a ``Lookup``."""
-    return Lookup(materialize(table), keys).attach(rows, how)
+    return Lookup(materialize(table), keys, skewed).attach(rows, how)
 
 
 def with_group_totals(rows: DataFrame, keys: list[str], *totals: Column) -> DataFrame:

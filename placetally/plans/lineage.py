@@ -65,7 +65,11 @@ def store(rows: DataFrame) -> DataFrame:
 
     Use it where Spark should choose a join by that size, and in loops that join a result to itself.
     A checkpoint inherits the size estimate of its plan, which every iteration would raise to a power.
+    The table is removed when the application ends.
     """
-    path = fresh_folder(rows.sparkSession, "step")
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return spark.read.schema(rows.schema).parquet(path)

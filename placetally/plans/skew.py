@@ -5,14 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetally.plans.lineage import materialize
+from placetally.plans.lineage import materialize, store
 
 SHARD_ROWS_SETTING = "spark.placetally.shardRows"
 SHARDS = "_shards"
 
 _SHARD_ROWS = 100_000
-# This bounds the broadcast. A key beyond it holds under 1/10,000 of the rows and takes the plain plan.
-_MOST_HOT_KEYS = 10_000
+# Hot keys are remembered in this many slots, which bounds the broadcast however many there are.
+_SLOTS = 1 << 20
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -23,17 +23,21 @@ def shard_rows(spark: SparkSession) -> int:
 
 
 class HotKeys:
-    """The keys that have more than ``rows_per_shard`` rows. They are counted once, by their hash."""
+    """The keys that have more than ``rows_per_shard`` rows. They are counted once, by their hash.
+
+    Keys whose hashes fall into one slot are all split as far as the largest of them needs.
+    """
 
     def __init__(self, rows: DataFrame, keys: list[str], rows_per_shard: int | None = None):
         rows_per_shard = rows_per_shard or shard_rows(rows.sparkSession)
-        self._key_hash = F.xxhash64(F.lit(0), *keys).alias("_key_hash")
-        self._table = materialize(
-            rows.groupBy(self._key_hash)
+        key_hash = F.xxhash64(F.lit(0), *keys)
+        self._slot = F.pmod(key_hash, _SLOTS).alias("_slot")
+        self._table = store(
+            rows.groupBy(key_hash.alias("key_hash"))
             .agg(F.ceil(F.count("*") / rows_per_shard).alias(SHARDS))
             .where(F.col(SHARDS) > 1)
-            .orderBy(F.desc(SHARDS), "_key_hash")
-            .limit(_MOST_HOT_KEYS)
+            .groupBy(F.pmod("key_hash", _SLOTS).alias("_slot"))
+            .agg(F.max(SHARDS).alias(SHARDS))
         )
         self.found = not self._table.isEmpty()
 
@@ -41,8 +45,8 @@ class HotKeys:
         """Add ``SHARDS``: the number of tasks that each row's key calls for, 1 unless it is hot."""
         if not self.found:
             return rows.withColumn(SHARDS, F.lit(1).cast("bigint"))
-        flagged = rows.select("*", self._key_hash).join(F.broadcast(self._table), "_key_hash", "left")
-        return flagged.fillna(1, [SHARDS]).drop("_key_hash")
+        flagged = rows.select("*", self._slot).join(F.broadcast(self._table), "_slot", "left")
+        return flagged.fillna(1, [SHARDS]).drop("_slot")
 
 
 def for_every_shard(rows: DataFrame, name: str) -> DataFrame:
