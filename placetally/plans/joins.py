@@ -15,6 +15,8 @@ _VALUE_BYTES = 8
 
 # The keys of a stream can't be counted in advance, so each is spread over this many shards.
 _STREAM_SHARDS = 32
+# Blocks of 64 bits: enough to rule out nine in ten other rows for ten million keys.
+_FILTER_BLOCKS = 1 << 20
 
 
 class Lookup:
@@ -65,6 +67,24 @@ def join_lookup(
     return Lookup(materialize(table), keys, skewed).attach(rows, how)
 
 
+def possibly_in(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """All the rows whose keys are in ``table`` and few others, without shuffling any, ahead of an exact join.
+
+    The table's keys are put in a Bloom filter, whose fixed number of blocks bounds the broadcast.
+    """
+    key_hash = F.xxhash64(*keys)
+    block = F.pmod(F.shiftright(key_hash, 12), _FILTER_BLOCKS).alias("_block")
+    one, other = (F.pmod(F.shiftright(key_hash, shift), 64).cast("int") for shift in (0, 6))
+    bits = _bit(one).bitwiseOR(_bit(other))
+    blocks = table.groupBy(block).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", block).join(F.broadcast(blocks), "_block")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_block", "_bits")
+
+
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number)
+
+
 def with_group_totals(rows: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
     """Give every row the aggregates of its group, without gathering the group as a window would."""
     rows = materialize(rows)
@@ -72,18 +92,23 @@ def with_group_totals(rows: DataFrame, keys: list[str], *totals: Column) -> Data
 
 
 def join_salted(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", rows_per_shard: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    rows_per_shard: int | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join exactly, spreading each hot key of ``rows`` over as many shards as its size calls for.
 
     A row picks its shard by a hash of all its columns, so a retried task picks the same one, and
     whole-row copies should be counted up first. The table's rows for that key go to every shard.
-    ``rows`` is read twice.
+    ``rows`` is read twice, unless its ``hot_keys`` were counted already.
     """
     if rows.isStreaming:
         with_shards = _with_even_shards
     else:
-        with_shards = HotKeys(rows, keys, rows_per_shard).with_shards
+        with_shards = (hot_keys or HotKeys(rows, keys, rows_per_shard)).with_shards
     salted = with_shards(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), SHARDS)).drop(SHARDS)
     copies = for_every_shard(with_shards(table), "_salt")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -7,10 +7,14 @@ any executor.
 import atexit
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placetally.sources.folders import Draft, Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -68,8 +72,19 @@ def store(rows: DataFrame) -> DataFrame:
     The table is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = fresh_folder(spark, "step")
-    rows.write.parquet(path)
-    written = spark._jvm.org.apache.hadoop.fs.Path(path)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = Draft(Folder(spark, shared_folder(spark)), "step-")
+    rows.write.parquet(table.path)
+    table.discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
+@contextmanager
+def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that caches frames until the block ends. Unlike a checkpoint, that leaves nothing behind."""
+    with ExitStack() as cached:
+
+        def cache(rows: DataFrame) -> DataFrame:
+            cached.callback(rows.unpersist)
+            return rows.persist()
+
+        yield cache

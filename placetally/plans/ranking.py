@@ -1,8 +1,15 @@
-"""Leaders of a group, found without sending the whole group to one task."""
+"""Leaders of a group and ranks in a table, found without sending all the rows to one task."""
+
+import itertools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placetally.plans.lineage import materialize
+
+# monotonically_increasing_id() holds the partition above this many bits, and a row counter below.
+_COUNTER_BITS = 33
+
 
 def top_per_group(rows: DataFrame, keys: list[str], order: list[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in ``rank_no``.
@@ -17,3 +24,21 @@ def top_per_group(rows: DataFrame, keys: list[str], order: list[Column | str], l
 def leader(name: str, count: str) -> Column:
     """Aggregate: the ``name`` with the highest ``count``, and the smallest such name on ties."""
     return F.min(F.struct(-F.col(count), name))[name]
+
+
+def with_row_numbers(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Number all rows from 0 in ``row_no``, with one shuffle. Rows that tie may be spread over many tasks.
+
+    Each range of the order is sorted and counted by a task of its own, and then told where it starts.
+    """
+    ranges = rows.withColumn("row_no", F.monotonically_increasing_id()).repartitionByRange(*order, "row_no")
+    ranges = materialize(ranges.sortWithinPartitions(*order).withColumn("row_no", F.monotonically_increasing_id()))
+    range_no, counter = F.shiftright("row_no", _COUNTER_BITS).cast("int"), F.col("row_no") % 2**_COUNTER_BITS
+    sizes = dict(ranges.groupBy(range_no).count().collect())
+    return ranges.withColumn("row_no", totals_before(sizes, range_no) + counter)
+
+
+def totals_before(sizes: dict[int, int], number: Column) -> Column:
+    """The sum of the ``sizes`` of all lower numbers, as a constant table that reaches the JVM in one call."""
+    totals = itertools.accumulate((sizes.get(lower, 0) for lower in range(max(sizes, default=0))), initial=0)
+    return F.get(F.split(F.lit(",".join(map(str, totals))), ",").cast("array<bigint>"), number)

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# By default Spark ignores a new file that is dated a week before the newest one. Files copied into
-# a drop folder often keep their old dates.
-_ANY_FILE_AGE = "36500d"
+from placetally.sources.folders import file_stream
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,5 +12,5 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     Lines are decoded afterwards like topic values. Spark's JSON reader would treat them otherwise:
     it unpacks top-level arrays and keeps the spacing of nested values.
     """
-    files = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE).text(folder)
+    files = file_stream(spark).text(folder)
     return files.select(F.col("value").alias("line_text")).where(F.col("line_text").rlike(r"\S"))

@@ -1,10 +1,21 @@
-"""The few file system operations that sinks need, on any file system that Spark can write to."""
+"""The few file system operations that sources and sinks need, on any file system that Spark can write to."""
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+# By default Spark ignores a new file that is dated a week before the newest one. Files that are copied
+# or restored often keep their old dates.
+_ANY_FILE_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes in every file below a folder once, at any depth and of any date."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """What a folder holds before its first write. The limit lets the optimizer see that it is empty."""
@@ -14,19 +25,16 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 class Folder:
     """A folder that may not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_system: object = None):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._file_system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        if file_system is None:
+            file_system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._file_system = file_system
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
-
-    @property
-    def is_on_local_disk(self) -> bool:
-        """Whether the operating system, rather than a cluster file system or an object store, holds the folder."""
-        return self._file_system.getUri().getScheme() == "file"
+        return Folder(self._spark, f"{self.path}/{name}", self._file_system)
 
     def create(self) -> None:
         """Make the folder and its parents where they are missing."""
@@ -49,12 +57,33 @@ class Folder:
         """Put an empty file of that name in the folder."""
         self._file_system.createNewFile((self / name)._location)
 
+    def put(self, name: str, text: str) -> None:
+        """Put a small text file in the folder, without a Spark job. Readers see it only once it is whole."""
+        hidden = Draft(self, "_incoming-")
+        stream = self._file_system.create(hidden._location)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        hidden.move_to(self / name)
+
+    def paths(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to the folder, of the entries that match a glob pattern of any depth."""
+        depth = pattern.count("/") + 1
+        entries = self._file_system.globStatus((self / pattern)._location) or []
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries]
+
+    def date_in_order(self, paths: list[str]) -> None:
+        """Give files rising modification times, which is the order in which a stream takes them in."""
+        for milliseconds, path in enumerate(paths, start=time.time_ns() // 1_000_000 - len(paths)):
+            self._file_system.setTimes((self / path)._location, milliseconds, -1)
+
 
 class Draft(Folder):
     """A folder under a new random name. It is the only kind of folder that this library removes."""
 
     def __init__(self, parent: Folder, prefix: str):
-        super().__init__(parent._spark, f"{parent.path}/{prefix}{uuid.uuid4().hex}")
+        super().__init__(parent._spark, f"{parent.path}/{prefix}{uuid.uuid4().hex}", parent._file_system)
 
     def move_to(self, target: Folder) -> None:
         """Rename the draft, which shows all its files at once where the file system can do that."""
@@ -64,3 +93,7 @@ class Draft(Folder):
     def discard(self) -> None:
         """Remove the draft if it is still there."""
         self._file_system.delete(self._location, True)
+
+    def discard_at_exit(self) -> None:
+        """Have the draft, which must exist by now, removed when the application ends."""
+        self._file_system.deleteOnExit(self._location)

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placetally.sources.folders import file_stream
 from placetally.sources.topics import RECORD_SCHEMA, FolderTopic
 
 SCHEMAS = {
     "post_records": RECORD_SCHEMA,
     "result_records": RECORD_SCHEMA,
+    "skewed_post_records": RECORD_SCHEMA,
     "post_file_lines": "file_id BIGINT, line_no BIGINT, line_text STRING",
     "post_archive": "user_name STRING, place STRING, msg STRING, creation_time STRING",
     "lookup_requests": "request_id BIGINT, country STRING, started_at TIMESTAMP, ended_at TIMESTAMP",
@@ -29,10 +31,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream: its present files in one batch, then any that are added."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    return reader.parquet(table_path(data_dir, name))
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stored_topic(data_dir: str, name: str) -> FolderTopic:
-    """``post_records`` or ``result_records`` as a topic."""
+    """One of the tables of raw records as a topic."""
     return FolderTopic(table_path(data_dir, name))

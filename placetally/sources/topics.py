@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from placetally.sources.deliveries import deliver, next_delivery_number, read_deliveries
-from placetally.sources.folders import Folder
+from placetally.sources.folders import Folder, file_stream
 
 RECORD_SCHEMA = (
     "record_partition BIGINT, record_offset BIGINT, record_time TIMESTAMP, record_key BINARY, record_value BINARY"
@@ -108,7 +108,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """The records as a stream from the oldest file on, at most ``batch_size`` files at a time."""
-        reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", True)
+        reader = file_stream(spark).schema(RECORD_SCHEMA)
         if batch_size is not None:
             reader = reader.option("maxFilesPerTrigger", batch_size)
         return reader.parquet(self.path)
