@@ -107,7 +107,7 @@ def daily_documents(counts: DataFrame) -> DataFrame:
 
 
 def export_documents(documents: DataFrame, target: str) -> DataFrame:
-    """Write ``daily_documents`` as JSON lines, replacing the days they cover, and return the whole export."""
+    """Write ``daily_documents`` as JSON lines in place of any earlier export, and return them as stored."""
     # The folder's name takes post_day out of the lines, but a document should stand on its own.
     dated = documents.withColumn("day", F.col("post_day"))
-    return DayTable(target, "post_day", "json").replace_days(dated).drop("day")
+    return DayTable(target, "post_day", "json").replace_all(dated).drop("day")

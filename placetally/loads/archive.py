@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from placetally.functions.times import parse_event_time, utc_day
 from placetally.operators.posts import POST_COLUMNS, post_digest
-from placetally.plans.joins import join_lookup
-from placetally.plans.lineage import materialize
 from placetally.sources.day_tables import DayTable
 
 _SCHEMA = (
@@ -18,25 +16,21 @@ _SCHEMA = (
 def merge_posts(posts: DataFrame, source_name: str, target: str) -> None:
     """Insert the posts that the archive lacks, skipping those with four null fields.
 
-    Equal posts have the same day, so only the stored digests of the incoming days are read, and they
-    are compared without moving any text. Stored rows are never rewritten, and running a merge again
-    after a failure completes it.
+    Equal posts have the same day, so only the stored digests of the incoming days are read. The texts are
+    shuffled once, by digest, and both repeats and stored posts are dropped in that partitioning. Stored rows
+    are never rewritten, and running a merge again after a failure completes it.
     """
-    table = DayTable(target, "post_day")
-    incoming = materialize(
-        posts.select(*POST_COLUMNS)
-        .dropna("all")
-        .distinct()
-        .withColumns(
-            {
-                "first_source": F.lit(source_name),
-                "digest": post_digest(),
-                "post_day": utc_day(parse_event_time(F.col("creation_time"))),
-            }
-        )
-    )
-    known = incoming.select("digest").join(table.read_days_of(incoming), "digest", "semi")
-    table.append(join_lookup(incoming, known, ["digest"], "anti"))
+    table = DayTable(target, "post_day", arrives_by_day=True)
+    incoming = with_post_day(posts.select(*POST_COLUMNS).dropna("all")).withColumn("digest", post_digest())
+    known = table.read_partitions_of(incoming.select("digest", "post_day")).select("digest", F.lit(True).alias("known"))
+    # Catalyst would move an anti join below the aggregation, and so shuffle every copy of a post.
+    marked = incoming.dropDuplicates(["digest"]).join(known, "digest", "left")
+    table.append(marked.where(F.col("known").isNull()).drop("known").withColumn("first_source", F.lit(source_name)))
+
+
+def with_post_day(posts: DataFrame) -> DataFrame:
+    """Add the UTC ``post_day`` under which an archive stores each post; null without an event time."""
+    return posts.withColumn("post_day", utc_day(parse_event_time(F.col("creation_time"))))
 
 
 def read_archive(spark: SparkSession, target: str) -> DataFrame:

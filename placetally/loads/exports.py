@@ -1,5 +1,7 @@
 """Writing decoded posts and rebuilt results by day. A rerun replaces the days that it covers."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from placetally.defaults import WINDOW_MINUTES
@@ -24,9 +26,14 @@ def write_posts(records: DataFrame, target: str) -> DataFrame:
     return DayTable(target, "arrival_day", arrives_by_day=True).replace_days(posts)
 
 
-def write_result_records(counts: DataFrame, target: str, time_zone: str = "UTC") -> DataFrame:
-    """Store counts as the keys and values that the main job would publish, and return the table."""
+def write_result_records(
+    counts: DataFrame, target: str, time_zone: str = "UTC", days: Collection[str] = ()
+) -> DataFrame:
+    """Store counts as the keys and values that the main job would publish, and return the table.
+
+    The records of ``days`` are replaced even where there are no counts for them now.
+    """
     records = encode_results(counts, time_zone).select(
         "country", "window_start", "record_key", "record_value", utc_day("window_start").alias("post_day")
     )
-    return DayTable(target, "post_day").replace_days(records)
+    return DayTable(target, "post_day").replace_days(records, days)

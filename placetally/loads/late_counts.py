@@ -27,8 +27,8 @@ def load_arrival_days(records: DataFrame, target: str, last_day: date | None = N
     table = DayTable(target, "post_day")
     if last_day is not None:
         records = records.where(F.col("record_time") < start_of_day(last_day + timedelta(days=1)))
-    loaded = table.merged_labels(spark)
-    due = sorted(day for day in distinct_days(records, utc_day("record_time")) if day.isoformat() not in loaded)
+    arrived = set(distinct_days(records, utc_day("record_time")))
+    due = sorted(map(date.fromisoformat, arrived - table.merged_labels(spark)))
     if due:
         staging = DayTable(fresh_folder(spark, "increments"), "first_loaded")
         increments = staging.replace_days(_increments(records, due))

@@ -4,14 +4,15 @@ Tables are written to ``work_dir``, by default a new folder below ``spark.checkp
 """
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placetally.defaults import WINDOW_MINUTES
 from placetally.inputs import archived_posts, topic_posts
-from placetally.loads import archive, exports, late_counts
+from placetally.loads import archive, exports, late_counts, replay
 from placetally.operators.counts import count_at_window_lengths, count_by_place_window
-from placetally.operators.posts import decode_payloads
+from placetally.operators.posts import POST_COLUMNS, decode_payloads
 from placetally.operators.results import decode_results, has_result_key
 from placetally.plans.lineage import fresh_folder
 from placetally.sources.tables import read_table
@@ -78,12 +79,26 @@ def merge_posts_into_archive(spark: SparkSession, data_dir: str, work_dir: str |
     return archive.read_archive(spark, target)
 
 
-def merge_late_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def merge_late_counts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, last_day: date | None = None
+) -> DataFrame:
     """Load a count table by arrival day, adding late posts to their old windows.
 
     One row per place and window, with the arrival days that first and last added to it and the posts that came
-    after the first. Days that are loaded already are skipped.
+    after the first. Days that are loaded already are skipped, so while the topic is still receiving, pass the last
+    complete day as ``last_day``.
     """
     target = work_dir or fresh_folder(spark, "counts")
-    late_counts.load_arrival_days(read_table(spark, data_dir, "post_records"), target)
+    late_counts.load_arrival_days(read_table(spark, data_dir, "post_records"), target, last_day)
     return late_counts.read_counts(spark, target)
+
+
+def replay_archive_to_topic(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, partitions: int = 8
+) -> DataFrame:
+    """Turn the archive back into a post topic in event-time order, so that stream jobs can run over history.
+
+    ``work_dir`` becomes a folder topic, and a rerun replaces it. One row per record, read back and decoded.
+    """
+    topic = replay.write_topic(archived_posts(spark, data_dir), work_dir or fresh_folder(spark, "replay"), partitions)
+    return decode_payloads(topic.read(spark)).select(*POSITION, *POST_COLUMNS)

@@ -1,8 +1,8 @@
 -- The input tables decoded, for the DuckDB statements of all packages. Times are UTC without a zone.
 WITH post_texts AS (
-    SELECT 'topic' AS source, record_partition, record_offset, record_time AT TIME ZONE 'UTC' AS record_time,
+    SELECT source, record_partition, record_offset, record_time AT TIME ZONE 'UTC' AS record_time,
            record_key, record_value, try(decode(record_value)) AS body
-    FROM post_records
+    FROM (SELECT 'topic' AS source, * FROM post_records UNION ALL SELECT 'skewed', * FROM skewed_post_records)
     UNION ALL BY NAME
     SELECT 'folder' AS source, line_text AS body FROM post_file_lines
 ), post_objects AS (

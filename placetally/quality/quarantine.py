@@ -1,7 +1,8 @@
 """Splitting a topic into a table of usable rows and a quarantine of raw records with their reasons.
 
 The two tables are the folders ``outcome=accepted`` and ``outcome=rejected`` of one target, so that a
-single pass without a shuffle fills both. Each is partitioned by ``arrival_day``.
+single pass without a shuffle fills both. Each is partitioned by ``arrival_day``, and a rerun replaces
+both outcomes of every day that it covers.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from placetally.functions.times import utc_day
 from placetally.operators.counts import COUNT_COLUMNS
 from placetally.operators.posts import decode_posts
 from placetally.operators.results import decode_results, result_fault
-from placetally.sources.day_tables import DayTable
+from placetally.sources.day_tables import DayTable, distinct_days
 from placetally.sources.topics import ARRIVAL_ORDER
 
 POST_FAULTS = ("no_value", "unreadable", "no_place", "no_time", "bad_time")
@@ -72,7 +73,8 @@ def _split(records: DataFrame, judged: DataFrame, decoded_columns: list[str], ta
         F.when(is_accepted, "accepted").otherwise("rejected").alias("outcome"),
         utc_day("record_time").alias("arrival_day"),
     )
-    stored = DayTable(target, "arrival_day", arrives_by_day=True, split_by=("outcome",)).replace_days(rows)
+    table = DayTable(target, "arrival_day", arrives_by_day=True, split_by=("outcome",))
+    stored = table.replace_days(rows, distinct_days(records, utc_day("record_time")))
     _check_balance(records, stored, target)
     return Split(
         stored.where("outcome = 'accepted'").select(*ARRIVAL_ORDER, *decoded_columns, "arrival_day"),

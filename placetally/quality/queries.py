@@ -13,10 +13,11 @@ from placetally.functions.times import utc_day
 from placetally.inputs import archived_posts, publications, published_counts, topic_posts
 from placetally.loads.exports import write_result_records
 from placetally.operators.counts import count_by_place_window
+from placetally.operators.posts import decode_posts
 from placetally.operators.results import decode_results
-from placetally.plans.lineage import fresh_folder
-from placetally.quality import corrections, directory_health, lateness, publishing, quarantine, topic_health
-from placetally.sources.day_tables import DayTable
+from placetally.plans.lineage import fresh_folder, materialize
+from placetally.quality import clocks, corrections, directory_health, lateness, publishing, quarantine, topic_health
+from placetally.sources.day_tables import DayTable, distinct_days
 from placetally.sources.tables import read_table
 from placetally.sources.topics import POSITION
 
@@ -51,8 +52,9 @@ def repair_unescaped_results(spark: SparkSession, data_dir: str, work_dir: str |
     from what was stored.
     """
     table = DayTable(work_dir or fresh_folder(spark, "repaired"), "arrival_day")
-    repaired = corrections.repair_results(read_table(spark, data_dir, "result_records"))
-    stored = table.replace_days(repaired.withColumn("arrival_day", utc_day("record_time")))
+    records, arrival_day = read_table(spark, data_dir, "result_records"), utc_day("record_time")
+    repaired = corrections.repair_results(records).withColumn("arrival_day", arrival_day)
+    stored = table.replace_days(repaired, distinct_days(records, arrival_day))
     return decode_results(stored).select(*POSITION, "country", "post_count", "window_start", "window_end")
 
 
@@ -60,14 +62,28 @@ def reconcile_published_counts(spark: SparkSession, data_dir: str, work_dir: str
     """Audit the published counts against a recount of the posts, and write corrections where they differ.
 
     One row per country in each window that both topics cover. The ``status`` of the published count is
-    ``equal``, ``too_low``, ``too_high``, ``unpublished`` or ``unexpected``.
+    ``equal``, ``too_low``, ``too_high``, ``unpublished`` or ``unexpected``. A rerun replaces the corrections
+    of every audited day.
     """
     recounts = count_by_place_window(topic_posts(spark, data_dir))
-    audit = corrections.reconcile(recounts, published_counts(spark, data_dir))
-    write_result_records(corrections.corrected_counts(audit), work_dir or fresh_folder(spark, "corrections"))
+    audit = materialize(corrections.reconcile(recounts, published_counts(spark, data_dir)))
+    target, audited_days = work_dir or fresh_folder(spark, "corrections"), distinct_days(audit, utc_day("window_start"))
+    write_result_records(corrections.corrected_counts(audit), target, days=audited_days)
     return audit
 
 
+def correct_producer_clocks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Estimate each account's clock error from arrival times, and re-date its posts to count in the right window.
+
+    One row per re-dated record of ``skewed_post_records``. ``clock_error_seconds`` is positive for a clock that runs
+    ahead. The stored table also has the time as it was sent, and a rerun replaces the arrival days that it covers.
+    """
+    table = DayTable(work_dir or fresh_folder(spark, "redated"), "arrival_day")
+    records = read_table(spark, data_dir, "skewed_post_records")
+    redated = clocks.redated_posts(decode_posts(records))
+    return table.replace_days(redated, distinct_days(records, utc_day("record_time"))).drop("sent_time", "arrival_day")
+
+
 def find_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the missing offsets of both topics, which point to lost or expired records.
 

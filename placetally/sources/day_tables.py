@@ -1,11 +1,10 @@
-"""Output tables: plain folders partitioned by day, in which a load rewrites only the days it touches."""
+"""Output tables: plain folders partitioned by day, in which a load rewrites only the partitions it touches."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,11 +18,20 @@ _MERGED = "_merged"
 _LABEL_END = "~"
 # Marks a pending merge whose rows are all saved. Spark's own marker can be switched off.
 _COMPLETE = "_complete"
+# What Spark writes for a null in the name of a partition's folder.
+_NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
-def distinct_days(rows: DataFrame, day: Column | str) -> list[date | None]:
-    """The days that occur in the rows. The calendar bounds this list, not the number of rows."""
-    return [row[0] for row in rows.select(day).distinct().collect()]
+def distinct_days(rows: DataFrame, day: Column) -> list[str]:
+    """The days that occur in the rows, as folders name them. The calendar bounds this list, not the number of rows.
+
+    They stay text because a post can fall on a UTC day in the year 0 or 10000, which no Python date holds.
+    """
+    return [row[0] for row in rows.select(_as_name(day)).distinct().collect()]
+
+
+def _as_name(value: Column) -> Column:
+    return F.coalesce(value.cast("string"), F.lit(_NULL_NAME))
 
 
 @dataclass(frozen=True)
@@ -31,7 +39,10 @@ class DayTable:
     """A table at ``path`` with one folder per value of ``day_column``. It takes one writer at a time.
 
     Set ``arrives_by_day`` if each task's rows span few days already, as those of a topic do. They are
-    then written without a shuffle. The columns in ``split_by`` become folders above those of the days.
+    then written without a shuffle. The columns in ``split_by`` become folders above those of the days,
+    and those in ``within_day`` folders below. A partition is one of the innermost folders.
+
+    Spark's writer replaces partitions one by one. Nothing else below ``path`` is ever touched.
     """
 
     path: str
@@ -39,60 +50,82 @@ class DayTable:
     file_format: str = "parquet"
     arrives_by_day: bool = False
     split_by: tuple[str, ...] = ()
+    within_day: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """All rows; none if nothing was written yet. ``schema`` includes the day column."""
         nothing = no_rows(spark, schema)
-        if not Folder(spark, self.path).names("*=*", last=1):
-            return nothing
-        return spark.read.schema(schema).format(self.file_format).load(self.path).select(nothing.columns)
+        return self._reader(nothing).load(self.path).select(nothing.columns) if self.exists(spark) else nothing
+
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether any partition was ever written."""
+        return bool(Folder(spark, self.path).names("*=*", last=1))
 
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days that occur in ``rows``, which have the table's columns."""
-        days = distinct_days(rows, self.day_column)
-        day = F.col(self.day_column)
-        stored = self.read(rows.sparkSession, rows.schema)
-        return stored.where(day.isin(days) | (day.isNull() & F.lit(None in days)))
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows``, with the table's columns, fall in. No other is listed."""
+        folder = Folder(rows.sparkSession, self.path)
+        paths = [f"{folder.path}/{partition}" for partition in self._partitions_of(rows) if folder.holds(partition)]
+        if not paths:
+            return no_rows(rows.sparkSession, rows.schema)
+        return self._reader(rows).option("basePath", self.path).load(paths).select(rows.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows to their days."""
-        self._writer(rows).mode("append").save(self.path)
+        self._writer(self._gathered(rows)).mode("append").save(self.path)
 
-    def replace_days(self, rows: DataFrame) -> DataFrame:
-        """Replace the days that occur in the rows, leave the others, and return the whole table."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+    def replace_days(self, rows: DataFrame, days: Collection[str] = ()) -> DataFrame:
+        """Replace the partitions that the rows fall in, leave the others, and return the whole table.
+
+        The ``days`` that a run covers, from ``distinct_days``, are replaced even where it has no rows for them.
+        """
+        folder = Folder(rows.sparkSession, self.path)
+        pattern = "/".join(f"{name}={{day}}" if name == self.day_column else f"{name}=*" for name in self._levels)
+        old_files = [file for day in days for file in folder.paths(f"{pattern.format(day=day)}/part-*")]
+        self._overwrite(self._gathered(rows))
+        for partition, file in {file.rpartition("/")[0]: file for file in old_files}.items():
+            if folder.holds(file):
+                self._empty(partition, rows)
         return self.read(rows.sparkSession, rows.schema)
 
+    def replace_all(self, rows: DataFrame) -> DataFrame:
+        """Make the rows the table's whole content, and return it."""
+        return self.replace_days(rows, days=["*"])
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
         """Fold ``changes`` into the table, once per label.
 
-        ``combine`` gets the changes together with the stored rows of their days, and returns the new
-        rows of those days. These are saved aside before any day is replaced, so that the next merge
+        ``combine`` gets the changes together with the stored rows of their partitions, and returns the new
+        rows of those. These are saved aside before any partition is replaced, so that the next merge
         can finish one that was interrupted.
         """
-        folder = Folder(changes.sparkSession, self.path)
-        self._finish_interrupted_merges(changes.sparkSession)
+        self.finish_interrupted_merges(changes.sparkSession)
         changes = changes.persist()
         try:
             # This also runs a replayed micro-batch to the end, which its state store needs.
-            stored = self.read_days_of(changes)
-            if (folder / _MERGED).holds(label):
+            stored = self.read_partitions_of(changes)
+            if (Folder(changes.sparkSession, self.path) / _MERGED).holds(label):
                 _log.info("%s has merged %s before", self.path, label)
-                return
-            pending = Draft(folder / _PENDING, label + _LABEL_END)
-            merged = combine(stored.unionByName(changes)).select(changes.columns)
-            merged.write.parquet(pending.path)
-            pending.mark(_COMPLETE)
+            else:
+                self._rewrite(combine(stored.unionByName(changes)).select(changes.columns), label)
         finally:
             changes.unpersist()
-        self._apply(changes.sparkSession.read.schema(merged.schema).parquet(pending.path), label)
-        pending.discard()
+
+    def delete(self, spark: SparkSession, schema: StructType | str, condition: Column, label: str) -> None:
+        """Delete the rows for which ``condition`` is true, and then note ``label`` as merged. It can be repeated."""
+        self.finish_interrupted_merges(spark)
+        affected = self.read_partitions_of(self.read(spark, schema).where(condition))
+        self._rewrite(affected.where(~condition.eqNullSafe(True)), f"{label}.kept")
+        # A partition that still has such rows had no others to be replaced by.
+        for partition in self._partitions_of(self.read(spark, schema).where(condition)):
+            self._empty(partition, affected)
+        (Folder(spark, self.path) / _MERGED).mark(label)
 
     def merged_labels(self, spark: SparkSession) -> set[str]:
         """The labels of all finished merges."""
         return set((Folder(spark, self.path) / _MERGED).names())
 
-    def _finish_interrupted_merges(self, spark: SparkSession) -> None:
+    def finish_interrupted_merges(self, spark: SparkSession) -> None:
+        """Apply the merges that had saved all their rows when they were interrupted."""
         folder = Folder(spark, self.path)
         for name in (folder / _PENDING).names():
             label, pending = name.rpartition(_LABEL_END)[0], folder / _PENDING / name
@@ -100,14 +133,39 @@ class DayTable:
                 _log.warning("%s finishes the interrupted merge of %s", self.path, label)
                 self._apply(spark.read.parquet(pending.path), label)
 
-    def _apply(self, merged: DataFrame, label: str) -> None:
-        self.replace_days(merged)
-        (Folder(merged.sparkSession, self.path) / _MERGED).mark(label)
+    @property
+    def _levels(self) -> tuple[str, ...]:
+        return *self.split_by, self.day_column, *self.within_day
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        path = F.concat_ws("/", *[F.concat(F.lit(f"{name}="), _as_name(F.col(name))) for name in self._levels])
+        return [row[0] for row in rows.select(*self._levels).distinct().select(path).collect()]
+
+    def _rewrite(self, rows: DataFrame, label: str) -> None:
+        pending = Draft(Folder(rows.sparkSession, self.path) / _PENDING, label + _LABEL_END)
+        self._gathered(rows).write.parquet(pending.path)
+        pending.mark(_COMPLETE)
+        self._apply(rows.sparkSession.read.schema(rows.schema).parquet(pending.path), label)
+        pending.discard()
+
+    def _apply(self, saved: DataFrame, label: str) -> None:
+        self._overwrite(saved)
+        (Folder(saved.sparkSession, self.path) / _MERGED).mark(label)
         _log.info("%s has merged %s", self.path, label)
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+
+    def _empty(self, partition: str, like: DataFrame) -> None:
+        nothing = no_rows(like.sparkSession, like.schema).drop(*self._levels)
+        nothing.write.format(self.file_format).mode("overwrite").save(f"{self.path}/{partition}")
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing joins small partitions into few files and splits a large one over many tasks.
+        return rows if self.arrives_by_day else rows.hint("rebalance", self.day_column, *self.within_day)
+
+    def _reader(self, like: DataFrame) -> DataFrameReader:
+        return like.sparkSession.read.schema(like.schema).format(self.file_format)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if not self.arrives_by_day:
-            # Rebalancing joins small days into few files and splits a large day over many tasks.
-            rows = rows.hint("rebalance", self.day_column)
-        writer = rows.write.format(self.file_format).option("timeZone", "UTC")
-        return writer.partitionBy(*self.split_by, self.day_column)
+        return rows.write.format(self.file_format).option("timeZone", "UTC").partitionBy(*self._levels)

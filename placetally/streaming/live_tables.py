@@ -1,4 +1,7 @@
-"""Stored tables that a stream keeps current."""
+"""Stored tables that a stream keeps current.
+
+Tables of windows are partitioned by hour, so a batch reads and rewrites only the hours that it changes.
+"""
 
 from collections.abc import Callable
 
@@ -7,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from placetally.defaults import WINDOW_MINUTES
-from placetally.functions.times import DAY_MINUTES, utc_day
+from placetally.functions.times import DAY_MINUTES, utc_day, utc_hour
 from placetally.operators.counts import count_by_place_window
 from placetally.operators.results import last_published, valid_results
 from placetally.plans.ranking import top_per_group
 from placetally.sources.day_tables import DayTable
 from placetally.sources.topics import for_each_batch
 
-_DAY = "post_day"
+_DAY, _HOUR = "post_day", "post_hour"
 COUNTS_SCHEMA = "country STRING, window_start TIMESTAMP, window_end TIMESTAMP, post_count BIGINT, post_day DATE"
 CURRENT_RESULTS_SCHEMA = f"{COUNTS_SCHEMA}, record_time TIMESTAMP, record_partition BIGINT, record_offset BIGINT"
 LEADERBOARD_SCHEMA = "post_day DATE, rank_no INT, place STRING, post_count BIGINT"
@@ -31,21 +34,22 @@ def counts_writer(posts: DataFrame, target: str, window_minutes: int = WINDOW_MI
     Windows that never close would pile up in a stream's state, so this stream has none: each batch is
     counted on its own and added to the table exactly once.
     """
-    table = DayTable(target, _DAY)
+    table = DayTable(target, _DAY, within_day=(_HOUR,))
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(_DAY, "country", "window_start", "window_end").agg(F.sum("post_count").alias("post_count"))
+        totals = rows.groupBy("country", "window_start", "window_end").agg(F.sum("post_count").alias("post_count"))
+        return _with_hour(totals)
 
     def add_batch(batch: DataFrame, label: str) -> None:
-        table.merge(_with_day(count_by_place_window(batch, window_minutes)), add_up, label)
+        table.merge(_with_hour(count_by_place_window(batch, window_minutes)), add_up, label)
 
     return for_each_batch(posts.select("place", "event_time"), add_batch)
 
 
 def current_results_writer(records: DataFrame, target: str, window_minutes: int = WINDOW_MINUTES) -> DataStreamWriter:
     """A sink that keeps the last valid result of each country and window, in whatever order they are read."""
-    results = _with_day(valid_results(records, window_minutes))
-    return _merging_writer(results, target, lambda rows: _with_day(last_published(rows)))
+    results, table = _with_hour(valid_results(records, window_minutes)), DayTable(target, _DAY, within_day=(_HOUR,))
+    return _merging_writer(results, table, lambda rows: _with_hour(last_published(rows)))
 
 
 def leaderboard_writer(
@@ -64,13 +68,16 @@ def leaderboard_writer(
     changed_totals = _with_day(count_by_place_window(posts, DAY_MINUTES, lateness_minutes)).select(
         _DAY, F.lit(None).cast("int").alias("rank_no"), F.col("country").alias("place"), "post_count"
     )
-    return _merging_writer(changed_totals, target, leaders).outputMode("update")
+    return _merging_writer(changed_totals, DayTable(target, _DAY), leaders).outputMode("update")
 
 
 def _with_day(counts: DataFrame) -> DataFrame:
     return counts.withColumn(_DAY, utc_day("window_start"))
 
 
-def _merging_writer(changes: DataFrame, target: str, combine: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
-    table = DayTable(target, _DAY)
+def _with_hour(counts: DataFrame) -> DataFrame:
+    return _with_day(counts).withColumn(_HOUR, utc_hour("window_start"))
+
+
+def _merging_writer(changes: DataFrame, table: DayTable, combine: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
     return for_each_batch(changes, lambda batch, label: table.merge(batch, combine, label))

@@ -56,6 +56,7 @@ def write_awkward_folder(folder: Path, seed: int = 0) -> str:
         result_records=_result_records(draw),
         lookup_requests=_requests(draw),
         place_directory=DIRECTORY,
+        skewed_post_records=_skewed_records(draw),
     )
 
 
@@ -94,6 +95,17 @@ def _post_records(draw: random.Random) -> list[tuple]:
     return _as_records(draw, arrivals + copies + crowd)
 
 
+def _skewed_records(draw: random.Random) -> list[tuple]:
+    clock_errors = {"ann": 3_600, "bob": -7_200, "cy_1": 61, "dee": 60, "eve": 250_000_000_000, "ü": -1_710_000_000}
+    arrivals = []
+    for _ in range(500):
+        moment, user = _moment(draw, [-1, 0, 1]), draw.choice(USERS)
+        error = clock_errors.get(user, 0) * draw.choice([0, 0.5, 1, 1, 1, 1]) + draw.choice([0, 0, 0, 60, 61])
+        value = post(draw.choice(PLACES), moment + timedelta(seconds=int(error)), user)
+        arrivals.append((moment + timedelta(seconds=draw.choice([0, 0, 0.5, 1, 180, 90000])), None, value))
+    return _as_records(draw, arrivals + [(at("12:00"), None, value) for value in BROKEN_VALUES])
+
+
 def _archive(draw: random.Random) -> list[tuple]:
     def time() -> str | None:
         moment = _moment(draw, [-29, -28, -20, -8, -7, -6, -1])

@@ -43,6 +43,13 @@ def post(place: object, time: str | datetime, user: object = "ann", msg: object
     return json.dumps({"user": user, "place": place, "msg": msg, "creationTime": creation_time(moment)}).encode()
 
 
+def extreme_posts() -> list[bytes]:
+    """Posts from the ends of the calendar, two of which fall on a UTC day in the year 0 or 10000."""
+    times = [f"Mon Jan 01 00:00:00 {offset} 0001" for offset in ("+0100", "-0100")]
+    times += [f"Fri Dec 31 23:59:59 {offset} 9999" for offset in ("+0100", "-0100")]
+    return [json.dumps({"place": "J", "creationTime": time}).encode() for time in times]
+
+
 def result(country: object, start: str | datetime, count: object, hours_east: int = 0, minutes: int = 5) -> bytes:
     """The payload of a published count."""
     first = (at(start) if isinstance(start, str) else start) + timedelta(hours=hours_east)

@@ -5,14 +5,16 @@ from pathlib import Path
 
 import pytest
 
+from placetally import FolderTopic, publish_counts
 from placetally.dashboards.queries import export_dashboard_documents
-from placetally.loads import archive, late_counts
+from placetally.loads import archive, late_counts, replay, retention
 from placetally.loads.exports import write_result_records
 from placetally.operators.counts import count_by_place_window
+from placetally.operators.results import valid_results
 from placetally.quality import quarantine
 from placetally.quality.queries import reconcile_published_counts, repair_unescaped_results
 from placetally.sources.day_tables import DayTable
-from tests.building import DAY, RESULT_KEY, at, data_folder, frame, post, posts_of, records, result
+from tests.building import DAY, RESULT_KEY, at, data_folder, extreme_posts, frame, post, posts_of, records, result
 from tests.comparing import rows_of
 
 
@@ -61,8 +63,8 @@ def test_a_quarantine_keeps_raw_bytes_and_can_be_run_again(spark, target):
 def test_a_split_that_loses_rows_is_an_error(spark, target, monkeypatch):
     replace_days = DayTable.replace_days
 
-    def lose_the_first(table, rows):
-        return replace_days(table, rows.where("record_offset > 0"))
+    def lose_the_first(table, rows, days):
+        return replace_days(table, rows.where("record_offset > 0"), days)
 
     monkeypatch.setattr(DayTable, "replace_days", lose_the_first)
     with pytest.raises(quarantine.UnbalancedSplit, match="1 of 2"):
@@ -104,3 +106,72 @@ def test_documents_are_json_lines_by_day_and_a_rerun_replaces_them(spark, tmp_pa
         "peak_start": "2024-03-10T13:40:00.000Z",
         "series": "09:05=2,13:40=11",
     }
+
+
+def test_an_export_of_changed_input_keeps_no_stale_day_and_touches_nothing_else(spark, tmp_path, target):
+    topic = records([result("J", at("12:00", -1), 1), result("J", "12:00", 2)], RESULT_KEY)
+    export_dashboard_documents(spark, data_folder(tmp_path, result_records=topic), target)
+    Path(target, "_notes").write_text("not the export's")
+    for kept in (topic[1:], []):
+        documents = export_dashboard_documents(spark, data_folder(tmp_path, result_records=kept), target)
+        assert rows_of(documents.select("post_day")) == [(DAY.date(),)] * len(kept)
+    assert Path(target, "_notes").exists()
+
+
+def test_a_second_audit_withdraws_a_correction_that_is_no_longer_needed(spark, tmp_path, target):
+    published = records([result("J", "00:00", 3)], RESULT_KEY)
+    for posts, corrections in ((2, 1), (3, 0)):
+        folder = data_folder(tmp_path, post_records=records([post("J", "00:01")] * posts), result_records=published)
+        reconcile_published_counts(spark, folder, target)
+        assert spark.read.parquet(target).count() == corrections
+
+
+@pytest.mark.parametrize(
+    ("split", "good"),
+    [(quarantine.split_posts, post("J", "00:00")), (quarantine.split_results, result("J", "00:00", 1))],
+    ids=["posts", "results"],
+)
+def test_a_rerun_replaces_both_outcomes_of_its_days_only(spark, target, split, good):
+    split(frame(spark, [(1, 0, at("00:00", -1), None, None), *records([good, None], RESULT_KEY)]), target)
+    again = split(frame(spark, records([good, good], RESULT_KEY)), target)
+    assert (again.accepted.count(), rows_of(again.rejected.select("record_partition"))) == (2, [(1,)])
+
+
+def test_loads_take_posts_from_the_ends_of_the_calendar(spark, tmp_path):
+    stored_posts, counts = str(tmp_path / "archive"), str(tmp_path / "counts")
+    for source in ("first", "second"):
+        archive.merge_posts(posts_of(spark, extreme_posts()), source, stored_posts)
+    assert rows_of(archive.read_archive(spark, stored_posts).select("first_source")) == [("first",)] * 4
+    topic = [(day, n, at("00:00", day), None, value) for day in (0, 1) for n, value in enumerate(extreme_posts())]
+    late_counts.load_arrival_days(frame(spark, topic), counts)
+    assert rows_of(late_counts.read_counts(spark, counts).select("post_count", "added_later")) == [(2, 1)] * 4
+
+
+def test_a_replay_replaces_the_last_and_loses_no_post_to_a_stream_in_small_batches(spark, tmp_path, target, checkpoint):
+    replay.write_topic(posts_of(spark, [post("stale", at("12:00", -9))]), target, partitions=3)
+    history = [post("J", at("12:00", day)) for day in (2, 0, 3, 1, 0)]
+    topic = replay.write_topic(posts_of(spark, [*history, b"{}"]), target, partitions=2)
+    arrivals = rows_of(topic.read(spark).select("record_offset", "record_partition", "record_time"))
+    assert arrivals == [(n // 2, n % 2, at("12:00", day)) for n, day in enumerate([0, 0, 0, 1, 2, 3])]
+    results = FolderTopic(str(tmp_path / "results"))
+    publish_counts(spark, topic, results, checkpoint, start="earliest", idle_seconds=0, batch_size=1)
+    assert rows_of(valid_results(results.read(spark)).select("post_count")) == [(1,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("interrupted_step", [None, "delete", "_empty", "_overwrite"])
+def test_expired_posts_are_gone_and_counted_once_wherever_a_run_stops(spark, tmp_path, monkeypatch, interrupted_step):
+    def fail(*arguments):
+        raise OSError("crashed")
+
+    posts, counts = str(tmp_path / "posts"), str(tmp_path / "counts")
+    values = [post("J", at("12:00", -1)), post("", at("12:00", -1)), b'{"place":"J"}']
+    archive.merge_posts(posts_of(spark, values + [post("J", f"00:0{n}") for n in range(4)]), "topic", posts)
+    if interrupted_step:
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(DayTable, interrupted_step, fail)
+            retention.expire_posts(spark, posts, counts, at("00:01"))
+    retention.expire_posts(spark, posts, counts, at("00:03"))
+    history = rows_of(retention.post_history(spark, posts, counts))
+    assert history == [("J", None, 0, 1), ("J", at("12:00", -1), 1, 0), ("J", DAY, 3, 1)]
+    assert rows_of(archive.read_archive(spark, posts).select("first_source")) == [("topic",)] * 2
+    assert spark.read.parquet(counts).columns == ["place", "window_start", "expired_posts", "post_day"]

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
-from placetally import FolderTopic, KafkaTopic, publish_counts
+from placetally import FolderTopic, KafkaTopic, follow_country, publish_counts
 from placetally.sources.day_tables import DayTable
 from placetally.sources.deliveries import deliver, read_deliveries, read_latest_deliveries
 from placetally.sources.topics import topic_at
-from tests.building import post, result
+from tests.building import RESULT_KEY, post, result
 from tests.comparing import rows_of
 
 SCHEMA = "day DATE, name STRING, total BIGINT"
@@ -23,7 +23,7 @@ def add_up(rows):
     return rows.groupBy("day", "name").agg(F.sum("total").alias("total"))
 
 
-def stand_in_broker(values, log_path):
+def stand_in_broker(values, log_path, key=None):
     """A data source with the Kafka connector's columns, which logs its options and what is written to it."""
 
     def log(entry):
@@ -38,7 +38,7 @@ def stand_in_broker(values, log_path):
             return self.readBetweenOffsets(start, {"next": len(values)}), {"next": len(values)}
 
         def readBetweenOffsets(self, start, end):
-            return iter([(None, values[n], "posts", 0, n, datetime.now()) for n in range(start["next"], end["next"])])
+            return iter([(key, values[n], "posts", 0, n, datetime.now()) for n in range(start["next"], end["next"])])
 
     class Writer(DataSourceStreamWriter):
         def write(self, iterator):
@@ -87,6 +87,16 @@ def test_the_job_reads_and_writes_a_broker_through_its_connector(spark, tmp_path
     assert partition in (range(spread) if spread else [None])
 
 
+def test_the_lookup_follows_a_broker_through_its_connector(spark, tmp_path):
+    log, values = tmp_path / "log", [result("Paris", "00:00", 1), None, result("JAPAN", "00:05", 2)]
+    spark.dataSource.register(stand_in_broker(values, str(log), RESULT_KEY))
+    source = KafkaTopic("in.example:9092", "counts", connector="Broker")
+    matches = follow_country(spark, source, "japan", idle_seconds=0.1)
+    assert rows_of(matches) == [(0, 2, values[2].decode())]
+    options = json.loads(log.read_text().splitlines()[0])
+    assert (options["subscribe"], options["startingoffsets"]) == ("counts", "latest")
+
+
 def test_topic_addresses():
     assert topic_at("kafka://a.example:1,b.example:2/posts?minPartitions=9") == KafkaTopic(
         "a.example:1,b.example:2", "posts", {"minPartitions": "9"}
@@ -131,14 +141,14 @@ def test_a_merge_that_stopped_between_two_days_is_finished_by_the_next(spark, ta
     table = DayTable(target, "day")
     both_days = spark.createDataFrame([(MONDAY, "a", 1), (TUESDAY, "a", 1)], SCHEMA)
     table.merge(both_days, add_up, "first")
-    replace_days = DayTable.replace_days
+    overwrite = DayTable._overwrite
 
     def crash_after_monday(self, rows):
-        replace_days(self, rows.where(F.col("day") == MONDAY))
+        overwrite(self, rows.where(F.col("day") == MONDAY))
         raise OSError("crashed")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(DayTable, "replace_days", crash_after_monday)
+        patch.setattr(DayTable, "_overwrite", crash_after_monday)
         table.merge(both_days, add_up, "second")
     for label in ("second", "third"):
         table.merge(both_days, add_up, label)
