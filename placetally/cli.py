@@ -10,18 +10,20 @@ import logging
 import re
 import shlex
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from placetally.catalog import live_jobs, named_queries
 from placetally.defaults import IDLE_MINUTES
+from placetally.loads.retention import expire_posts
 from placetally.session import job_session
 from placetally.sources.topics import Topic, topic_at
 from placetally.streaming.folder_jobs import count_folder, start_preview
 from placetally.streaming.lookup import follow_country
 from placetally.streaming.publish import publish_counts
+from placetally.streaming.recovery import recover_counts
 from placetally.streaming.runner import Run, await_idle, follow_topic
 
 # How a parameter of each type is read from the command line. Parameters of other types aren't options.
@@ -30,6 +32,7 @@ _READERS = {
     int: int,
     float: float,
     date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
     Topic: topic_at,
     Iterable[int]: lambda text: [int(number) for number in text.split(",")],
 }
@@ -66,9 +69,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    _add_command(commands, "publish", _publish, publish_counts)
+    _add_command(commands, "publish", _run_job, publish_counts)
+    _add_command(commands, "recover", _run_job, recover_counts)
     _add_command(commands, "lookup", _lookup, follow_country, shows_rows=True)
-    _add_command(commands, "count-folder", _count_folder, count_folder)
+    _add_command(commands, "count-folder", _run_job, count_folder)
+    _add_command(commands, "expire", _run_job, expire_posts)
     preview = _add_command(commands, "preview", _preview, start_preview, shows_rows=True)
     preview.add_argument("--idle-seconds", type=float, default=IDLE_MINUTES * 60)
 
@@ -128,8 +133,8 @@ def _call(function: Callable, options: argparse.Namespace, *leading: object, **f
     return function(*leading, **given | further)
 
 
-def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    _call(publish_counts, options, spark)
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    _call(options.function, options, spark)
 
 
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -137,10 +142,6 @@ def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{matches.count()} matches")
 
 
-def _count_folder(spark: SparkSession, options: argparse.Namespace) -> None:
-    _call(count_folder, options, spark)
-
-
 def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
     query = _call(start_preview, options, spark)
     try:

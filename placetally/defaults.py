@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 WINDOW_MINUTES = 5
 LATENESS_MINUTES = 1
+# How long after its arrival a post may be dated before a guarded count sets it aside.
+MAX_AHEAD_MINUTES = 1
 
 # The counting job ends after this many window lengths without input; a lookup after 30 seconds.
 IDLE_WINDOWS = 5

@@ -8,7 +8,6 @@ _MENTION = r"@([A-Za-z0-9_]+)"
 _LINK = r"https?://\S+"
 _HTML_ENTITY = r"&\w+;"
 _WORD = r"#?[\p{L}\p{N}_][\p{L}\p{M}\p{N}_]*"
-_TELLING_LENGTH = 3
 _DIGEST_BYTES = 16
 
 
@@ -50,9 +49,9 @@ def words(message: Column | str) -> Column:
     return F.regexp_extract_all(prose, F.lit(_WORD), 0)
 
 
-def telling_words(message: Column | str) -> Column:
-    """The distinct ``words`` that are long enough to say what a message is about."""
-    return F.array_distinct(F.filter(words(message), lambda word: F.length(word) >= _TELLING_LENGTH))
+def distinct_words(message: Column | str) -> Column:
+    """The ``words`` without repeats. None is too short to matter: many scripts write a word in two characters."""
+    return F.array_distinct(words(message))
 
 
 def wording(message: Column | str) -> Column:

@@ -1,23 +1,27 @@
-"""Telling a post's country from its message, with multinomial naive Bayes."""
+"""Telling a post's country from its message, with naive Bayes over every term that was ever seen.
+
+The model is a table of weights by term and country, and a join applies it, so the vocabulary has no limit.
+"""
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetally.functions.text import is_filled, mentions, words
+from placetally.functions.text import distinct_words, is_filled, mentions
 from placetally.functions.times import start_of_day
 from placetally.operators.directory import with_directory_entry
-from placetally.plans.lineage import materialize, with_computed_once
+from placetally.plans.joins import Lookup, join_lookup, with_group_totals
+from placetally.plans.lineage import materialize, store, with_computed_once
+from placetally.plans.ranking import leader
 from placetally.sources.topics import POSITION
 
-# The model holds one weight per country and term, so the vocabulary size bounds it.
-_VOCABULARY_SIZE = 2**15
-_MIN_TERM_POSTS = 2
-_SMOOTHING = 0.3
+# A country's use of a term is mixed with everyone's in this proportion (Jelinek-Mercer smoothing).
+_OWN_TO_GENERAL = 0.25
+# Every message holds this term, whose weight is the country's prior.
+_PRIOR_TERM = ""
+# Weights are whole millionths, so that equal messages get equal sums in any order.
+_WEIGHT_SCALE = 1_000_000
 
 
 def attribute_countries(
@@ -37,40 +41,51 @@ def attribute_countries(
         .withColumn("trains", is_labelled & (F.col("event_time") < start_of_day(first_test_day)))
     )
     examples = materialize(_with_terms(usable).select(*POSITION, "true_country", "terms", "trains"))
-    model = _fit(examples.where("trains"))
+    weights = store(_fit(examples.where("trains")))
     if model_dir is not None:
-        model.save(model_dir)
-    return model.transform(examples.where("NOT trains")).select(*POSITION, "true_country", "predicted_country")
+        weights.write.parquet(model_dir)
+    return _predict(examples.where("NOT trains"), Lookup(weights, ["term"]), [*POSITION, "true_country"])
+
+
+def load_model(spark: SparkSession, model_dir: str) -> Lookup:
+    """The weights that ``attribute_countries`` has saved."""
+    return Lookup(spark.read.parquet(model_dir), ["term"])
+
+
+def placeless(posts: DataFrame) -> DataFrame:
+    """The timed posts, of a table or stream, that have no place."""
+    timed = posts.where(F.col("event_time").isNotNull() & ~is_filled("place"))
+    return timed.select(*POSITION, "user_name", "msg", "event_time")
 
 
-def predict_placeless(posts: DataFrame, model_dir: str) -> DataFrame:
-    """The timed posts without a place, of a table or stream, with the ``predicted_country`` of a saved model."""
-    placeless = posts.where(F.col("event_time").isNotNull() & ~is_filled("place"))
-    predicted = PipelineModel.load(model_dir).transform(_with_terms(placeless))
-    return predicted.select(*POSITION, "user_name", "msg", "event_time", "predicted_country")
+def with_predicted_country(posts: DataFrame, model: Lookup) -> DataFrame:
+    """Add the ``predicted_country`` of each post's ``msg``. The posts are read twice."""
+    return posts.join(_predict(_with_terms(posts), model, POSITION), POSITION)
 
 
 def _with_terms(posts: DataFrame) -> DataFrame:
     message = F.coalesce("msg", F.lit(""))
     mentioned = F.transform(mentions(message), lambda name: F.concat(F.lit("@"), name))
-    return with_computed_once(posts, terms=F.concat(words(message), mentioned))
-
-
-def _fit(training: DataFrame) -> PipelineModel:
-    """A model from ``terms`` to ``predicted_country``. Without any usable term it guesses the commonest."""
-    if training.isEmpty():
-        return PipelineModel([_adding("CAST(NULL AS STRING) AS predicted_country")])
-    countries = StringIndexer(inputCol="true_country", outputCol="label").fit(training)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_country", labels=countries.labels)
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=_MIN_TERM_POSTS, binary=True
-    ).fit(training)
-    examples = countries.transform(vocabulary.transform(training))
-    if examples.select("features").first().features.size == 0:
-        return PipelineModel([_adding("0D AS prediction"), naming])
-    classifier = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="").fit(examples)
-    return PipelineModel([vocabulary, classifier, naming])
-
-
-def _adding(column: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {column} FROM __THIS__")
+    return with_computed_once(posts, terms=F.concat(F.lit([_PRIOR_TERM]), distinct_words(message), mentioned))
+
+
+def _fit(training: DataFrame) -> DataFrame:
+    """The ``weight`` by which each ``term`` raises the log odds of each ``country`` that has used it."""
+    uses = training.select(F.explode("terms").alias("term"), F.col("true_country").alias("country"))
+    uses = uses.groupBy("term", "country").agg(F.count("*").alias("uses"))
+    uses = with_group_totals(uses, ["country"], F.sum("uses").alias("country_uses"))
+    all_uses = uses.agg(F.sum("uses")).first()[0] or 1
+    uses = join_lookup(uses, uses.groupBy("term").agg(F.sum("uses").alias("term_uses")), ["term"], skewed=False)
+
+    share = F.col("uses") / F.col("term_uses")
+    lift = share * all_uses / F.col("country_uses")
+    weight = F.when(F.col("term") == _PRIOR_TERM, F.log(share)).otherwise(F.log1p(_OWN_TO_GENERAL * lift))
+    return uses.select("term", "country", F.round(weight * _WEIGHT_SCALE).cast("bigint").alias("weight"))
+
+
+def _predict(examples: DataFrame, model: Lookup, keys: list[str]) -> DataFrame:
+    """The ``keys`` of each example and the country with the highest sum of weights; null under an empty model."""
+    terms = examples.select(*keys, F.explode("terms").alias("term"))
+    scores = model.attach(terms, "left").groupBy(*keys, "country").agg(F.sum("weight").alias("score"))
+    by_score = scores.withColumn("score", F.coalesce(F.col("score").cast("double"), F.lit(float("-inf"))))
+    return by_score.groupBy(*keys).agg(leader("country", "score").alias("predicted_country"))

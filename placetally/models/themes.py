@@ -2,101 +2,123 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetally.functions.text import telling_words
+from placetally.functions.text import distinct_words
 from placetally.functions.times import utc_day
 from placetally.operators.posts import counted
 from placetally.plans.lineage import materialize, with_computed_once
-from placetally.sources.folders import Folder, no_rows
+from placetally.plans.ranking import top_per_group
+from placetally.sources.folders import Folder
 
-_MIX_SCHEMA = "place STRING, post_day DATE, theme_no INT, theme_words STRING, theme_share DOUBLE, themed_posts BIGINT"
-
-# The model holds one weight per theme and word, so the vocabulary size bounds it.
-_VOCABULARY_SIZE = 2**13
+# Every word is hashed to one of this many features. The model holds one weight per theme and feature.
+_FEATURES = 2**16
 # Words that are very rare or in a large share of the messages don't tell themes apart.
 _MIN_WORD_MESSAGES = 3
 _MAX_WORD_SHARE = 0.3
 
-_ITERATIONS = 20
-# The iterations together draw as many messages as there are, or more where that would leave each with few.
-_FEWEST_MESSAGES_PER_ITERATION = 10_000
+# Each iteration reads every message.
+_ITERATIONS = 10
 # A short message is rarely about more than one thing.
 _THEMES_PER_MESSAGE_PRIOR = 0.05
 _LABEL_WORDS = 6
 
 
 def theme_mix(posts: DataFrame, themes: int = 12, seed: int = 0, model_dir: str | None = None) -> DataFrame:
-    """One row per place, day and theme: the theme's leading words and its share of the posts there.
+    """One row per place, day and theme: the theme's leading words and its share of the ``post_count`` there.
 
-    The shares of a place and day sum to 1. ``themed_posts`` is the number of its posts with a word
-    that the model knows; the others say nothing about themes. Copies of a message each count in the
-    mix, but are learned from once per place and day, so that a flood makes no theme of its own.
+    The shares of a place and day sum to 1. Posts without any word that tells themes apart make up the share
+    of a null theme. Copies of a message each count in the mix, but are learned from once per place and day,
+    so that a flood makes no theme of its own.
 
     The first run with a ``model_dir`` saves the themes there, and later runs use those instead of
     learning anew. That keeps a theme's number and meaning the same from one day to the next.
     """
-    spark = posts.sparkSession
     messages = materialize(
         counted(posts)
-        .groupBy("place", utc_day("event_time").alias("post_day"), telling_words("msg").alias("words"))
+        .groupBy("place", utc_day("event_time").alias("post_day"), distinct_words("msg").alias("words"))
         .agg(F.count("*").alias("posts"))
     )
-    if model_dir is not None and Folder(spark, model_dir).names():
-        return _mix(messages, PipelineModel.load(model_dir))
+    if model_dir is not None and Folder(posts.sparkSession, model_dir).names():
+        return _mix(_weighed(messages, PipelineModel.load(model_dir)))
     model = _learn(messages, themes, seed)
     if model is None:
-        return no_rows(spark, _MIX_SCHEMA)
+        no_themes = {"weights": F.array().cast("array<double>"), "labels": F.array().cast("array<string>")}
+        return _mix(messages.withColumns(no_themes))
     if model_dir is not None:
         model.save(model_dir)
-    return _mix(messages, model)
+    return _mix(_weighed(messages, model))
 
 
 def _learn(messages: DataFrame, themes: int, seed: int) -> PipelineModel | None:
-    """A model from ``words`` to one of ``weights`` per theme; none if no word recurs."""
+    """A model from ``words`` to one of ``weights`` and ``labels`` per theme; none if no word recurs."""
+    hashing = HashingTF(inputCol="words", outputCol="hashed", numFeatures=_FEATURES, binary=True)
     message_count = messages.count()
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=_VOCABULARY_SIZE,
-        minDF=_MIN_WORD_MESSAGES,
-        maxDF=max(_MAX_WORD_SHARE * message_count, _MIN_WORD_MESSAGES),
-    ).fit(messages)
-    if not vectorizer.vocabulary:
+    if message_count == 0:
+        return None
+    uses = hashing.transform(messages).agg(Summarizer.numNonZeros(F.col("hashed"))).first()[0].toArray()
+    most_uses = max(_MAX_WORD_SHARE * message_count, _MIN_WORD_MESSAGES)
+    is_telling = (uses >= _MIN_WORD_MESSAGES) & (uses <= most_uses)
+    if not is_telling.any():
         return None
+    masking = VectorSlicer(inputCol="hashed", outputCol="features", indices=is_telling.nonzero()[0].tolist())
     allocation = LDA(
         k=themes,
         seed=seed,
         maxIter=_ITERATIONS,
-        subsamplingRate=min(max(1 / _ITERATIONS, _FEWEST_MESSAGES_PER_ITERATION / message_count), 1.0),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         docConcentration=[_THEMES_PER_MESSAGE_PRIOR],
         optimizeDocConcentration=False,
         topicDistributionCol="weights",
     )
-    return PipelineModel([vectorizer, allocation.fit(vectorizer.transform(messages))])
+    stages = [hashing, masking, allocation.fit(masking.transform(hashing.transform(messages)))]
+    labels = _labels(_weighed(messages, PipelineModel(stages)), themes, most_uses)
+    # Words hold neither quotes nor backslashes.
+    listed = ", ".join(f"'{label}'" for label in labels)
+    return PipelineModel([*stages, SQLTransformer(statement=f"SELECT *, array({listed}) AS labels FROM __THIS__")])
 
 
-def _mix(messages: DataFrame, model: PipelineModel) -> DataFrame:
-    labels = _labels(model)
-    shares = [F.sum(F.col("weights")[theme] * F.col("posts")) / F.sum("posts") for theme in range(len(labels))]
-    return (
-        with_computed_once(model.transform(messages), weights=vector_to_array(F.col("weights")))
-        .where(F.array_max("weights") > 0)
-        .groupBy("place", "post_day")
-        .agg(F.sum("posts").alias("themed_posts"), F.array(*shares).alias("shares"))
-        .select("place", "post_day", "themed_posts", F.posexplode("shares").alias("theme_no", "theme_share"))
-        .withColumn("theme_words", F.get(F.lit(labels), "theme_no"))
-        .select("place", "post_day", "theme_no", "theme_words", "theme_share", "themed_posts")
+def _weighed(messages: DataFrame, model: PipelineModel) -> DataFrame:
+    return with_computed_once(model.transform(messages), weights=vector_to_array(F.col("weights")))
+
+
+def _labels(weighed: DataFrame, themes: int, most_uses: float) -> list[str]:
+    """The words that carry the most weight in each theme."""
+    totals = F.array(*[F.sum(F.col("weights")[theme]) for theme in range(themes)])
+    by_theme = (
+        weighed.select(F.explode("words").alias("word"), "weights")
+        .groupBy("word")
+        .agg(F.count("*").alias("uses"), totals.alias("totals"))
+        .where(F.col("uses") <= most_uses)
+        .select("word", F.posexplode("totals").alias("theme_no", "weight"))
     )
+    leading = top_per_group(by_theme, ["theme_no"], [F.desc("weight"), "word"], _LABEL_WORDS).collect()
+    leading.sort(key=lambda row: row.rank_no)
+    return [" ".join(row.word for row in leading if row.theme_no == theme) for theme in range(themes)]
 
 
-def _labels(model: PipelineModel) -> list[str]:
-    """The leading words of each theme."""
-    vectorizer, allocation = model.stages
-    vocabulary = vectorizer.vocabulary
-    leading_words = (-allocation.topicsMatrix().toArray()).argsort(axis=0)[:_LABEL_WORDS].T
-    return [" ".join(vocabulary[index] for index in indices) for indices in leading_words]
+def _mix(weighed: DataFrame) -> DataFrame:
+    first = weighed.select("labels").first()
+    labels = first.labels if first else []
+    posts, is_themed = F.col("posts"), F.array_max("weights") > 0
+    themed = [F.sum(F.when(is_themed, F.col("weights")[theme] * posts)) for theme in range(len(labels))]
+    unthemed = F.sum(F.when(~is_themed.eqNullSafe(True), posts))
+    return (
+        weighed.groupBy("place", "post_day")
+        .agg(F.sum(posts).alias("post_count"), F.array(*themed, unthemed).alias("totals"))
+        .select("place", "post_day", "post_count", F.posexplode("totals").alias("number", "total"))
+        .where(F.col("total").isNotNull())
+        .select(
+            "place",
+            "post_day",
+            F.nullif("number", F.lit(len(labels))).alias("theme_no"),
+            F.get(F.lit(labels).cast("array<string>"), "number").alias("theme_words"),
+            (F.col("total") / F.col("post_count")).alias("theme_share"),
+            "post_count",
+        )
+    )

@@ -7,30 +7,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.defaults import LATENESS_MINUTES, WINDOW_MINUTES
-from placetally.functions.times import add_minutes, floor_time
+from placetally.functions.times import DAY_MINUTES, add_minutes, floor_time
 from placetally.operators.posts import counted, with_folded_place
 
 COUNT_COLUMNS = ["country", "window_start", "window_end", "post_count"]
 
+# Spark's watermark starts at 1970 and would make every earlier post late. Streams therefore run on a clock that is
+# 2,000 calendar years ahead of the event time, and their results are shifted back.
+STREAM_TIME = "stream_time"
+_STREAM_TIME_LEAD_MINUTES = 5 * 146_097 * DAY_MINUTES
+
+
+def with_stream_time(posts: DataFrame) -> DataFrame:
+    """Add ``STREAM_TIME``, on which windows and watermarks run."""
+    return posts.withColumn(STREAM_TIME, add_minutes("event_time", _STREAM_TIME_LEAD_MINUTES))
+
+
+def as_event_time(stream_time: Column | str) -> Column:
+    """The event time that an instant of ``STREAM_TIME`` stands for."""
+    return add_minutes(stream_time, -_STREAM_TIME_LEAD_MINUTES)
+
 
 def event_window(minutes: int = WINDOW_MINUTES, slide_minutes: int | None = None) -> Column:
-    """The epoch-aligned ``window`` of a post, start included and end excluded."""
-    slide_minutes = minutes if slide_minutes is None else slide_minutes
-    return F.window("event_time", f"{_checked(minutes)} minutes", f"{_checked(slide_minutes)} minutes")
+    """The ``window`` of a post in ``STREAM_TIME``, start included and end excluded. In event time it is epoch-aligned."""
+    slide = _checked(minutes if slide_minutes is None else slide_minutes)
+    durations = (_checked(minutes), slide, _STREAM_TIME_LEAD_MINUTES % slide)
+    return F.window(STREAM_TIME, *[f"{duration} minutes" for duration in durations])
 
 
 def window_bounds() -> list[Column]:
-    """The ``window`` struct as the flat columns ``window_start`` and ``window_end``."""
-    return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+    """The ``window`` struct as the flat event times ``window_start`` and ``window_end``."""
+    return [as_event_time("window.start").alias("window_start"), as_event_time("window.end").alias("window_end")]
 
 
 def watermarked(posts: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
-    """The counted posts, with a watermark that trails their latest event time.
+    """The counted posts, with a watermark on ``STREAM_TIME`` that trails their latest event time.
 
     A window closes when the watermark reaches its end, and later posts for it are dropped. Posts that
     aren't counted never move the watermark. On a table, nothing closes and nothing is dropped.
     """
-    return counted(posts).withWatermark("event_time", f"{lateness_minutes} minutes")
+    return with_stream_time(counted(posts)).withWatermark(STREAM_TIME, f"{lateness_minutes} minutes")
 
 
 def count_by_place_window(
@@ -44,7 +60,7 @@ def count_by_place_window(
     Tasks count before the single shuffle, so a busy place costs no more than a quiet one. Without
     ``lateness_minutes`` a stream keeps all windows open.
     """
-    posts = counted(posts) if lateness_minutes is None else watermarked(posts, lateness_minutes)
+    posts = with_stream_time(counted(posts)) if lateness_minutes is None else watermarked(posts, lateness_minutes)
     return (
         posts.groupBy(event_window(window_minutes, slide_minutes), "place")
         .agg(F.count("*").alias("post_count"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placetally.defaults import IDLE_MINUTES, LATENESS_MINUTES, WINDOW_MINUTES
 from placetally.functions.times import add_minutes
-from placetally.operators.counts import count_by_place_window, watermarked
+from placetally.operators.counts import STREAM_TIME, count_by_place_window, watermarked
 from placetally.plans.lineage import store
 from placetally.quality.quarantine import POST_FAULTS, post_fault
 
@@ -40,7 +40,7 @@ def silence_alerts(
     gap = f"{silence_minutes} minutes 1 millisecond"
     return (
         watermarked(posts, lateness_minutes)
-        .groupBy(F.session_window("event_time", gap), "place")
+        .groupBy(F.session_window(STREAM_TIME, gap), "place")
         .agg(
             add_minutes(F.max("event_time"), silence_minutes).alias("alert_at"),
             F.min("event_time").alias("active_since"),

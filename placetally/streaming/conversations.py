@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placetally.defaults import LATENESS_MINUTES
 from placetally.functions.text import mentions
-from placetally.operators.counts import watermarked
+from placetally.operators.counts import STREAM_TIME, watermarked
 from placetally.operators.posts import authored
 from placetally.plans.lineage import with_computed_once
 from placetally.sources.topics import POSITION
@@ -20,7 +20,7 @@ def user_sessions(posts: DataFrame, gap_minutes: int = 30, lateness_minutes: int
     visit = F.struct("event_time", "place")
     return (
         watermarked(authored(posts), lateness_minutes)
-        .groupBy(F.session_window("event_time", f"{gap_minutes} minutes"), "user_name")
+        .groupBy(F.session_window(STREAM_TIME, f"{gap_minutes} minutes"), "user_name")
         .agg(F.min(visit).alias("first"), F.max(visit).alias("last"), F.count("*").alias("post_count"))
         .select(
             "user_name",
@@ -47,7 +47,8 @@ def mention_replies(
     sided = with_computed_once(routed.repartition(*_JOIN_KEYS), is_up=F.col("ascending"))
     up, down = sided.where("is_up").alias("up"), sided.where("NOT is_up").alias("down")
     reach = F.expr(f"INTERVAL {within_seconds} SECONDS")
-    in_reach = F.col("down.event_time").between(F.col("up.event_time") - reach, F.col("up.event_time") + reach)
+    up_time = F.col(f"up.{STREAM_TIME}")
+    in_reach = F.col(f"down.{STREAM_TIME}").between(up_time - reach, up_time + reach)
     pairs = up.join(down, [*[F.col(f"up.{key}") == F.col(f"down.{key}") for key in _JOIN_KEYS], in_reach])
 
     post, reply = F.least("up.post", "down.post"), F.greatest("up.post", "down.post")
@@ -85,7 +86,7 @@ def _routed_mentions(posts: DataFrame, within_seconds: int, shards: int) -> Data
             F.least(user, mentioned).alias("first_name"),
             F.greatest(user, mentioned).alias("second_name"),
             (user < mentioned).alias("ascending"),
-            "event_time",
+            STREAM_TIME,
             F.struct(F.unix_seconds("event_time").alias("second"), *POSITION, "place").alias("post"),
         )
         .withColumn("stretch", F.explode(F.sequence(stretch(-margin), stretch(margin))))

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from placetally.defaults import LATENESS_MINUTES, WINDOW_MINUTES
-from placetally.models.country import predict_placeless
+from placetally.models import country
 from placetally.operators.posts import decode_posts, with_event_time
+from placetally.plans.lineage import caching
 from placetally.quality.quarantine import rejected_posts
+from placetally.sources.deliveries import deliver
 from placetally.sources.drop_folder import stream_lines
+from placetally.sources.topics import for_each_batch
 from placetally.streaming import alerts, conversations, ingest, live_tables, windows
 from placetally.streaming.local_events import EventRule, events_writer
 from placetally.streaming.runner import folder_writer
@@ -124,4 +127,10 @@ def events(
 
 def attribute_placeless(records: DataFrame, target: str, model_dir: str) -> DataStreamWriter:
     """Give each placeless post the country that a saved model predicts from its message."""
-    return folder_writer(predict_placeless(decode_posts(records), model_dir), target)
+    model = country.load_model(records.sparkSession, model_dir)
+
+    def attribute(batch: DataFrame, label: str) -> None:
+        with caching() as cache:
+            deliver(country.with_predicted_country(cache(batch), model), target, label)
+
+    return for_each_batch(country.placeless(decode_posts(records)), attribute)

@@ -5,7 +5,8 @@ The stream holds each post until its window closes. The closed windows are then
 - Place. Posts are close if they lie in one area: the enclosing city, where the directory knows one.
 - Wording. A term, which is a word or a hashtag, bursts in an area if it has grown many times as much as the
   rest of the feed since a while ago. So everyday words don't burst, however common they are there, and
-  neither does everything at once when the feed starts or picks up in the morning.
+  neither does everything at once when the feed starts or picks up in the morning. Where there is no such history,
+  after a start or an outage, a term bursts if its share of the area's messages is many times that in other areas.
 - Grouping. Each post joins the commonest of its bursting terms, so posts that share several terms form one
   group. A group needs several users, so no single account can make an event.
 - Time. An event is an unbroken run of windows in which an area has a group of the same term. Each of these
@@ -14,6 +15,7 @@ The stream holds each post until its window closes. The closed windows are then
 No two posts are ever compared, and an area's busiest window is counted like any other.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,13 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from placetally.defaults import LATENESS_MINUTES, WINDOW_MINUTES
-from placetally.functions.text import telling_words
+from placetally.functions.text import digest, distinct_words
 from placetally.functions.times import add_minutes, period_number
-from placetally.operators.counts import event_window, watermarked
+from placetally.operators.counts import STREAM_TIME, as_event_time, event_window, watermarked
 from placetally.operators.directory import with_areas, with_directory_entry
 from placetally.operators.posts import authored, with_folded_place
-from placetally.plans.joins import join_lookup, with_group_totals
-from placetally.plans.lineage import materialize
+from placetally.plans.joins import Lookup
+from placetally.plans.lineage import caching
 from placetally.sources.deliveries import deliver, read_deliveries, read_latest_deliveries
 from placetally.sources.folders import Folder
 from placetally.sources.topics import POSITION, for_each_batch
@@ -40,6 +42,10 @@ _USAGE_SCHEMA = "area STRING, country_name STRING, term STRING, window_no BIGINT
 
 _AREA = ["area", "country_name"]
 _SUBJECT = [*_AREA, "term"]
+# Without history, any term is allowed this share of an area's messages, since areas have words of their own.
+_LOCAL_SHARE = 1 / 32
+
+_Cache = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -76,18 +82,18 @@ def events_writer(
 
     def report(batch: DataFrame, label: str) -> None:
         spark = batch.sparkSession
-        messages = materialize(
-            batch.withColumns({"message_hash": F.xxhash64("msg"), "terms": telling_words("msg")}).drop("msg")
-        )
-        first_window = messages.agg(F.min("window_no")).first()[0]
-        if first_window is None:
-            return
-        deliver(_term_usage(messages), usage, label)
-        # Windows close in order and every delivery holds at least one, so the last few have all that matters.
-        history = read_latest_deliveries(spark, usage, _USAGE_SCHEMA, rule.history_windows + 1)
-        earlier_reports = read_latest_deliveries(spark, reports, REPORT_SCHEMA, other_than=label)
-        bursts = _bursts(history.where(F.col("window_no") >= first_window - rule.history_windows), rule)
-        deliver(_reports(_groups(messages, bursts), earlier_reports), reports, label)
+        with caching() as cache:
+            messages = cache(batch)
+            first_window = messages.agg(F.min("window_no")).first()[0]
+            if first_window is None:
+                return
+            deliver(_term_usage(messages), usage, label)
+            # Windows close in order and every delivery holds at least one, so the last few have all that matters.
+            history = read_latest_deliveries(spark, usage, _USAGE_SCHEMA, rule.history_windows + 1)
+            history = history.where(F.col("window_no") >= first_window - rule.history_windows)
+            groups = _groups(messages, _bursts(messages, history, rule, cache), cache)
+            earlier_reports = read_latest_deliveries(spark, reports, REPORT_SCHEMA, other_than=label)
+            deliver(_reports(groups, earlier_reports), reports, label)
 
     return for_each_batch(_closed_messages(posts, directory, lateness_minutes), report)
 
@@ -98,18 +104,18 @@ def read_reports(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _closed_messages(posts: DataFrame, directory: DataFrame, lateness_minutes: int) -> DataFrame:
-    """The distinct messages of each user, area and closed window, with the number of ``posts`` behind each."""
+    """The distinct messages of each user, area and closed window, as a digest with its ``terms`` and ``posts``."""
     placed = with_folded_place(watermarked(authored(posts), lateness_minutes)).select(
-        *POSITION, "user_name", "place", "folded_place", "event_time", "msg"
+        *POSITION, "user_name", "place", "folded_place", STREAM_TIME, "msg"
     )
     return (
         with_directory_entry(placed, with_areas(directory), _AREA, "left")
         .withColumn("area", F.coalesce("area", "folded_place"))
         # The country is part of the join keys further on, where a null would match nothing.
         .fillna("", ["country_name"])
-        .groupBy(event_window(), *_AREA, "user_name", "msg")
-        .agg(F.count("*").alias("posts"))
-        .withColumn("window_no", period_number("window.start", WINDOW_MINUTES))
+        .groupBy(event_window(), *_AREA, "user_name", digest("msg").alias("message"))
+        .agg(F.count("*").alias("posts"), F.first(distinct_words("msg")).alias("terms"))
+        .withColumn("window_no", period_number(as_event_time("window.start"), WINDOW_MINUTES))
         .drop("window")
     )
 
@@ -122,36 +128,64 @@ def _term_usage(messages: DataFrame) -> DataFrame:
     return by_term.where(F.col("messages") > 1).unionByName(whole_feed, allowMissingColumns=True)
 
 
-def _bursts(usage: DataFrame, rule: EventRule) -> DataFrame:
+def _bursts(closed: DataFrame, usage: DataFrame, rule: EventRule, cache: _Cache) -> DataFrame:
     """The rows of ``_term_usage`` that have at least as many messages as their group has ``users_needed``."""
     messages = F.col("messages")
     # However busy a term is, it has one row per window here. A window without a row may have held one message.
     usual_span = Window.partitionBy(*_SUBJECT).orderBy("window_no")
     usual_span = usual_span.rangeBetween(-rule.history_windows, -rule.grace_windows - 1)
     usual = F.coalesce(F.sum(messages - 1).over(usual_span), F.lit(0)) + rule.usual_windows
-    compared = usage.withColumn("usual", usual)
+    compared = usage.withColumns({"usual": usual, "has_history": F.count("*").over(usual_span) > 0})
 
-    feed = compared.where(F.col("term").isNull()).select("window_no", F.struct(messages, "usual").alias("feed"))
+    feed = compared.where(F.col("term").isNull())
+    feed = cache(feed.select("window_no", F.struct(messages, "usual", "has_history").alias("feed")))
     frequent = compared.where(F.col("term").isNotNull() & (messages >= rule.min_users))
-    expected = F.col("usual") * (F.col("feed.messages") - messages + 1) / F.col("feed.usual")
+    with_feed = Lookup(feed, ["window_no"]).attach
+    unprecedented = with_feed(closed).where(~F.col("feed.has_history"))
+
+    by_history = F.col("usual") * (F.col("feed.messages") - messages + 1) / F.col("feed.usual")
+    expected = F.when(F.col("feed.has_history"), by_history).otherwise(F.col("by_other_areas"))
     return (
-        join_lookup(frequent, feed, ["window_no"])
+        with_feed(frequent)
+        .join(_expected_by_other_areas(unprecedented, rule, cache), [*_SUBJECT, "window_no"], "left")
+        .where(expected.isNotNull())
         .select(*usage.columns, F.greatest(rule.min_lift * expected, F.lit(rule.min_users)).alias("users_needed"))
         .where(messages >= F.col("users_needed"))
     )
 
 
-def _groups(messages: DataFrame, bursts: DataFrame) -> DataFrame:
+def _expected_by_other_areas(closed: DataFrame, rule: EventRule, cache: _Cache) -> DataFrame:
+    """How many messages each frequent term would have ``by_other_areas``: at its mean share of their messages.
+
+    An area that is alone in its window has nothing to be compared with, and gives no row.
+    """
+    area_window, term_window = [*_AREA, "window_no"], ["term", "window_no"]
+    sizes = cache(closed.groupBy(area_window).agg(F.count("*").alias("area_messages")))
+    others = sizes.groupBy("window_no").agg((F.count("*") - 1).alias("others")).where("others > 0")
+    uses = closed.withColumn("term", F.explode("terms")).groupBy(*_SUBJECT, "window_no").count()
+    share = F.col("count") / F.col("area_messages")
+    uses = cache(Lookup(sizes, area_window).attach(uses))
+    shares = uses.groupBy(term_window).agg(F.sum(share).alias("shares"), F.max("count").alias("most"))
+
+    frequent = Lookup(others, ["window_no"]).attach(uses.where(F.col("count") >= rule.min_users))
+    frequent = frequent.join(shares.where(F.col("most") >= rule.min_users), term_window)
+    elsewhere = F.greatest(F.round((F.col("shares") - share) / F.col("others"), 6), F.lit(_LOCAL_SHARE))
+    return frequent.select(*_SUBJECT, "window_no", (elsewhere * F.col("area_messages")).alias("by_other_areas"))
+
+
+def _groups(messages: DataFrame, bursts: DataFrame, cache: _Cache) -> DataFrame:
     """The posts and users that each bursting term gathers, and the ``other_areas`` where it does so too."""
-    groups = (
-        join_lookup(messages.withColumn("term", F.explode("terms")).drop("terms"), bursts, [*_SUBJECT, "window_no"])
-        .groupBy(*_AREA, "window_no", "user_name", "message_hash", "posts")
+    groups = cache(
+        Lookup(cache(bursts), [*_SUBJECT, "window_no"])
+        .attach(messages.withColumn("term", F.explode("terms")).drop("terms"))
+        .groupBy(*_AREA, "window_no", "user_name", "message", "posts")
         .agg(F.min(F.struct(-F.col("messages"), "term", "users_needed")).alias("commonest"))
         .groupBy(*_AREA, "window_no", "commonest.term", "commonest.users_needed")
         .agg(F.sum("posts").alias("new_posts"), F.count_distinct("user_name").alias("new_users"))
         .where(F.col("new_users") >= F.col("users_needed"))
     )
-    return with_group_totals(groups, ["term", "window_no"], (F.count("*") - 1).alias("other_areas"))
+    # A term has at most one group for each area in a window.
+    return groups.withColumn("other_areas", F.count("*").over(Window.partitionBy("term", "window_no")) - 1)
 
 
 def _reports(groups: DataFrame, earlier_reports: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """The main job: count the posts of one topic and publish the counts to another."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from placetally.defaults import IDLE_WINDOWS, LATENESS_MINUTES, WINDOW_MINUTES
+from placetally.defaults import IDLE_WINDOWS, LATENESS_MINUTES, MAX_AHEAD_MINUTES, WINDOW_MINUTES
 from placetally.functions.times import add_minutes
 from placetally.operators.counts import count_by_place_window
-from placetally.operators.posts import decode_posts
+from placetally.operators.posts import counted, decode_posts
 from placetally.operators.results import encode_results
-from placetally.sources.topics import Topic
-from placetally.streaming.runner import Run, follow_topic
+from placetally.sources.topics import RECORD_COLUMNS, Topic
+from placetally.streaming.runner import Run, finish, folder_writer, follow_topic, start_following
 
 OUTPUT_MODES = ("append", "update", "complete")
 
+_CATCH_UP_SECONDS = 0.1
+
 
 def publish_counts(
     spark: SparkSession,
@@ -25,11 +27,14 @@ def publish_counts(
     window_minutes: int = WINDOW_MINUTES,
     lateness_minutes: int = LATENESS_MINUTES,
     max_ahead_minutes: int | None = None,
+    set_aside: str | None = None,
     output_mode: str = "append",
     time_zone: str = "UTC",
     idle_seconds: float | None = None,
     batch_size: int | None = None,
     trigger_seconds: float = 0,
+    report_seconds: float | None = None,
+    reports: str | None = None,
 ) -> StreamingQuery:
     """Count posts per place and window, publish the counts as JSON, and return once input goes quiet.
 
@@ -42,6 +47,8 @@ def publish_counts(
         lateness_minutes: How far the watermark trails the latest event time.
         max_ahead_minutes: Ignore posts that are dated more than this after their arrival. Without it,
             one producer with a wrong clock can move the watermark and close every open window.
+        set_aside: A folder that gets the raw record of each post that is ignored for being ahead, once.
+            With it, ``max_ahead_minutes`` is 1 by default.
         output_mode: ``append`` publishes each window once, when it closes. ``update`` publishes the
             running totals that a batch changed. ``complete`` publishes all counts after every batch
             and never closes a window, so its state grows without limit.
@@ -50,18 +57,43 @@ def publish_counts(
             works off what is there and ends.
         batch_size: The most records (from a broker) or files (from a folder) per batch.
         trigger_seconds: The interval between batches; with 0 they run back to back.
+        report_seconds: The interval between progress reports; one window length by default.
+        reports: A folder in which to store the progress reports. They are logged either way.
     """
     if output_mode not in OUTPUT_MODES:
         raise ValueError(f"output_mode must be one of {OUTPUT_MODES}, got {output_mode!r}")
     if idle_seconds is None:
         idle_seconds = IDLE_WINDOWS * window_minutes * 60
+    if report_seconds is None:
+        report_seconds = window_minutes * 60
+    if max_ahead_minutes is None and set_aside is not None:
+        max_ahead_minutes = MAX_AHEAD_MINUTES
 
-    def job(records: DataFrame) -> DataStreamWriter:
+    def count(records: DataFrame) -> DataStreamWriter:
         posts = decode_posts(records)
         if max_ahead_minutes is not None:
-            posts = posts.where(F.col("event_time") <= add_minutes("record_time", max_ahead_minutes))
+            posts = posts.where(~_is_ahead(max_ahead_minutes))
         counts = count_by_place_window(posts, window_minutes, lateness_minutes)
         return target.writer(encode_results(counts, time_zone)).outputMode(output_mode)
 
-    run = Run(checkpoint, idle_seconds, trigger_seconds)
-    return follow_topic(spark, source, job, "publish_counts", run, start, batch_size)
+    def keep_ahead(records: DataFrame) -> DataStreamWriter:
+        ahead = counted(decode_posts(records)).where(_is_ahead(max_ahead_minutes))
+        return folder_writer(ahead.select(*RECORD_COLUMNS), set_aside)
+
+    run = Run(checkpoint, idle_seconds, trigger_seconds, report_seconds, reports)
+    if set_aside is None:
+        return follow_topic(spark, source, count, "publish_counts", run, start, batch_size)
+
+    # A stream has one sink, so a second one keeps the posts that are ahead. It ends when the count does.
+    side_run = Run(f"{checkpoint}/set-aside", min(idle_seconds, _CATCH_UP_SECONDS), trigger_seconds, report_seconds)
+    keeping = start_following(spark, source, keep_ahead, "set_aside", side_run, start, batch_size)
+    try:
+        counting = follow_topic(spark, source, count, "publish_counts", run, start, batch_size)
+        finish(spark, keeping, side_run)
+    finally:
+        keeping.stop()
+    return counting
+
+
+def _is_ahead(max_ahead_minutes: int) -> Column:
+    return F.col("event_time") > add_minutes("record_time", max_ahead_minutes)

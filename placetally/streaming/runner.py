@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from placetally.defaults import IDLE_MINUTES
+from placetally.defaults import IDLE_MINUTES, WINDOW_MINUTES
 from placetally.sources.folders import Folder
 from placetally.sources.topics import START_POSITIONS, KafkaTopic, Topic
+from placetally.streaming.progress import reporting
 from placetally.streaming.state import state_settings
 
 _log = logging.getLogger(__name__)
@@ -29,15 +30,19 @@ class Run:
         checkpoint: Holds read positions and state between runs.
         idle_seconds: How long to wait for more input. With 0 the stream works off what is there and ends.
         trigger_seconds: The interval between batches; with 0 they run back to back.
+        report_seconds: The interval between progress reports.
+        reports: A folder in which to store the progress reports. They are logged either way.
     """
 
     checkpoint: str
     idle_seconds: float = IDLE_MINUTES * 60
     trigger_seconds: float = 0
+    report_seconds: float = WINDOW_MINUTES * 60
+    reports: str | None = None
 
     def __post_init__(self) -> None:
-        if self.idle_seconds < 0 or self.trigger_seconds < 0:
-            raise ValueError(f"durations must not be negative: {self}")
+        if self.idle_seconds < 0 or self.trigger_seconds < 0 or self.report_seconds <= 0:
+            raise ValueError(f"durations must not be negative, and reports need an interval: {self}")
 
     @classmethod
     def backlog(cls, checkpoint: str) -> "Run":
@@ -50,7 +55,7 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, name: str, run: Ru
 
     Stopping flushes nothing: open windows stay in the checkpoint for the next run.
     """
-    return finish(start_stream(spark, writer, name, run), run)
+    return finish(spark, start_stream(spark, writer, name, run), run)
 
 
 def start_stream(spark: SparkSession, writer: DataStreamWriter, name: str, run: Run) -> StreamingQuery:
@@ -59,9 +64,13 @@ def start_stream(spark: SparkSession, writer: DataStreamWriter, name: str, run:
         writer = writer.trigger(availableNow=True)
     else:
         writer = every(run.trigger_seconds, writer)
-    unique_name = f"{name}_{zlib.crc32(run.checkpoint.encode()):08x}"
-    with state_settings(spark, run.checkpoint):
-        return writer.queryName(unique_name).option("checkpointLocation", run.checkpoint).start()
+    return _start(spark, writer, name, run.checkpoint)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint: str) -> StreamingQuery:
+    unique_name = f"{name}_{zlib.crc32(checkpoint.encode()):08x}"
+    with state_settings(spark):
+        return writer.queryName(unique_name).option("checkpointLocation", checkpoint).start()
 
 
 def every(seconds: float, writer: DataStreamWriter) -> DataStreamWriter:
@@ -69,18 +78,17 @@ def every(seconds: float, writer: DataStreamWriter) -> DataStreamWriter:
     return writer.trigger(processingTime=f"{round(seconds * 1000)} milliseconds")
 
 
-def finish(query: StreamingQuery, run: Run) -> StreamingQuery:
+def finish(spark: SparkSession, query: StreamingQuery, run: Run) -> StreamingQuery:
     """Wait for a started query as long as ``run`` says, and leave it stopped whatever happens."""
     _log.info("%s started on checkpoint %s", query.name, run.checkpoint)
-    try:
-        if run.idle_seconds == 0:
-            query.awaitTermination()
-            _log_progress(query)
-        else:
-            await_idle(query, run.idle_seconds)
-    finally:
-        query.stop()
-    _log.info("%s stopped", query.name)
+    with reporting(query, run.report_seconds, None if run.reports is None else Folder(spark, run.reports)):
+        try:
+            if run.idle_seconds == 0:
+                query.awaitTermination()
+            else:
+                await_idle(query, run.idle_seconds)
+        finally:
+            query.stop()
     return query
 
 
@@ -98,7 +106,6 @@ def await_idle(query: StreamingQuery, idle_seconds: float) -> None:
         latest = _read_positions(query)
         if latest != positions:
             positions, quiet_since = latest, time.monotonic()
-            _log_progress(query)
         if not query.isActive or time.monotonic() - quiet_since >= idle_seconds:
             break
         time.sleep(poll_seconds)
@@ -111,16 +118,9 @@ def _read_positions(query: StreamingQuery) -> list[str]:
     return [source.endOffset for source in progress.sources] if progress else []
 
 
-def _log_progress(query: StreamingQuery) -> None:
-    if _log.isEnabledFor(logging.INFO) and (batches := query.recentProgress):
-        _log.info(
-            "%s has caught up: watermark %s, %d rows in state; recent batches read %d rows and dropped %d late groups",
-            query.name,
-            batches[-1].eventTime.get("watermark", "none"),
-            sum(operator.numRowsTotal for operator in batches[-1].stateOperators),
-            sum(batch.numInputRows for batch in batches),
-            sum(operator.numRowsDroppedByWatermark for batch in batches for operator in batch.stateOperators),
-        )
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The number of the last batch that a stream has finished under this checkpoint, if any."""
+    return max(map(int, (Folder(spark, checkpoint) / "commits").names("[0-9]*")), default=None)
 
 
 def follow_topic(
@@ -139,20 +139,35 @@ def follow_topic(
         start: ``latest`` skips the backlog, ``earliest`` reads it.
         batch_size: The most records (from a broker) or files (from a folder) per batch.
     """
+    return finish(spark, start_following(spark, source, job, name, run, start, batch_size), run)
+
+
+def start_following(
+    spark: SparkSession,
+    source: Topic,
+    job: Callable[[DataFrame], DataStreamWriter],
+    name: str,
+    run: Run,
+    start: str,
+    batch_size: int | None,
+) -> StreamingQuery:
+    """Start the stream of ``follow_topic`` without waiting for it."""
     if start not in START_POSITIONS:
         raise ValueError(f"start must be one of {START_POSITIONS}, got {start!r}")
     if isinstance(source, KafkaTopic):
-        return run_stream(spark, job(source.stream(spark, start, batch_size)), name, run)
+        return start_stream(spark, job(source.stream(spark, start, batch_size)), name, run)
 
+    # A start on an empty folder commits no batch, so only the marker remembers it.
     checkpoint = Folder(spark, run.checkpoint)
-    if not checkpoint.holds(_STARTED_MARKER):
-        if start == "latest":
-            # File streams have no start position. One pass whose filter rules out every file records
-            # the backlog as read, without opening any of it.
-            no_files = source.stream(spark).where(F.col("_metadata.file_size") < 0)
-            run_stream(spark, job(no_files), name, Run.backlog(run.checkpoint))
-        checkpoint.mark(_STARTED_MARKER)
-    return run_stream(spark, job(source.stream(spark, batch_size)), name, run)
+    has_position = checkpoint.holds(_STARTED_MARKER) or last_committed_batch(spark, run.checkpoint) is not None
+    if start == "latest" and not has_position:
+        # File streams have no start position. A first batch whose filter rules out every file records the backlog
+        # as read, without opening any of it. If that batch was interrupted, it alone is run again.
+        no_files = source.stream(spark).where(F.col("_metadata.file_size") < 0)
+        skipping = _start(spark, job(no_files).trigger(once=True), name, run.checkpoint)
+        finish(spark, skipping, Run.backlog(run.checkpoint))
+    checkpoint.mark(_STARTED_MARKER)
+    return start_stream(spark, job(source.stream(spark, batch_size)), name, run)
 
 
 def folder_writer(stream: DataFrame, target: str) -> DataStreamWriter:

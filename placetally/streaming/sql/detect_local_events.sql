@@ -9,7 +9,7 @@ WITH RECURSIVE walks AS (
 ), messages AS (
     SELECT {area: coalesce(city, place_name, folded_place), country_name: country_name} AS spot,
            epoch(window_start)::BIGINT // 300 AS window_no, user_name, msg,
-           any_value(list_distinct([word FOR word IN words IF length(word) >= 3])) AS terms, count(*) AS posts
+           any_value(list_distinct(words)) AS terms, count(*) AS posts
     FROM counted_posts LEFT JOIN directory_entries USING (folded_place) LEFT JOIN cities USING (place_id)
     WHERE user_name <> '' AND folded_place <> ''
       AND window_end <= (SELECT max(event_time) - INTERVAL 1 MINUTE FROM counted_posts WHERE user_name <> '')
@@ -17,7 +17,8 @@ WITH RECURSIVE walks AS (
 ), uses AS (
     SELECT *, unnest(terms) AS term FROM messages
 ), feed AS (
-    SELECT window_no, count(*) AS feed_now, 12 + coalesce(sum(count(*) - 1) OVER earlier, 0) AS feed_usual
+    SELECT window_no, count(*) AS feed_now, 12 + coalesce(sum(count(*) - 1) OVER earlier, 0) AS feed_usual,
+           count(*) OVER earlier > 0 AS has_history, count(DISTINCT spot) - 1 AS others
     FROM messages
     GROUP BY window_no
     WINDOW earlier AS (ORDER BY window_no RANGE BETWEEN 24 PRECEDING AND 13 PRECEDING)
@@ -27,10 +28,17 @@ WITH RECURSIVE walks AS (
     GROUP BY spot, term, window_no
     HAVING count(*) > 1
     WINDOW earlier AS (PARTITION BY spot, term ORDER BY window_no RANGE BETWEEN 24 PRECEDING AND 13 PRECEDING)
+), shares AS (
+    SELECT spot, term, window_no, area_messages,
+           sum(count(*) / area_messages) OVER (PARTITION BY term, window_no) - count(*) / area_messages AS elsewhere
+    FROM uses JOIN (SELECT spot, window_no, count(*) AS area_messages FROM messages GROUP BY ALL) USING (spot, window_no)
+    GROUP BY spot, term, window_no, area_messages
 ), assigned AS (
-    SELECT *, greatest(8 * usual * (feed_now - used + 1) / feed_usual, 5) AS users_needed
-    FROM uses JOIN usage USING (spot, term, window_no) JOIN feed USING (window_no)
-    WHERE used >= users_needed
+    SELECT *, greatest(5, 8 * if(has_history, usual * (feed_now - used + 1) / feed_usual,
+                                 greatest(round(elsewhere / others, 6), 1 / 32) * area_messages)) AS users_needed
+    FROM uses JOIN usage USING (spot, term, window_no) JOIN shares USING (spot, term, window_no)
+    JOIN feed USING (window_no)
+    WHERE used >= users_needed AND (has_history OR others > 0)
     QUALIFY row_number() OVER (PARTITION BY spot, window_no, user_name, msg ORDER BY used DESC, term) = 1
 ), runs AS (
     SELECT spot, term, make_timestamp(window_no * 300000000) AS window_start,

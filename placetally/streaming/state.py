@@ -11,7 +11,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from placetally.plans.lineage import is_local
-from placetally.sources.folders import Folder
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -26,32 +25,19 @@ _ON_A_CLUSTER = {
 # A cluster that allocates executors on demand has hardly any cores when a stream starts.
 _FEWEST_CLUSTER_PARTITIONS = 200
 
-# On a local disk renames are atomic and Hadoop keeps checksums already. Spark's own safeguards for
-# both would start several processes per checkpoint file there.
-_ON_A_LOCAL_DISK = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 _starting = threading.Lock()
 
 
-def state_defaults(master: str, cores: int, on_local_disk: bool) -> dict[str, str]:
+def state_defaults(master: str, cores: int) -> dict[str, str]:
     """The settings for a stream under that master. State can't be repartitioned later, so it is split by cores."""
-    if is_local(master):
-        partitions, storage = cores, _ON_A_LOCAL_DISK if on_local_disk else {}
-    else:
-        partitions, storage = max(cores, _FEWEST_CLUSTER_PARTITIONS), _ON_A_CLUSTER
+    partitions, storage = (cores, {}) if is_local(master) else (max(cores, _FEWEST_CLUSTER_PARTITIONS), _ON_A_CLUSTER)
     return {**_EVERYWHERE, **storage, "spark.sql.shuffle.partitions": str(partitions)}
 
 
 @contextmanager
-def state_settings(spark: SparkSession, checkpoint: str) -> Iterator[None]:
+def state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session leaves open, for as long as a starting stream needs to copy them."""
-    context = spark.sparkContext
-    defaults = state_defaults(context.master, context.defaultParallelism, Folder(spark, checkpoint).is_on_local_disk)
+    defaults = state_defaults(spark.sparkContext.master, spark.sparkContext.defaultParallelism)
     with _starting:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:

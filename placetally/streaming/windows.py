@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.defaults import LATENESS_MINUTES, WINDOW_MINUTES
-from placetally.operators.counts import count_by_place_window, event_window, watermarked, window_bounds
+from placetally.operators.counts import (
+    STREAM_TIME,
+    as_event_time,
+    count_by_place_window,
+    event_window,
+    watermarked,
+    window_bounds,
+)
 from placetally.operators.directory import with_directory_entry
 from placetally.operators.posts import author, post_digest
 
@@ -24,7 +31,7 @@ def sliding_counts(
 
 def counts_by_country(posts: DataFrame, directory: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
     """Posts per window and the country that their place lies in. Unknown places share a null country."""
-    placed = watermarked(posts, lateness_minutes).select("place", "event_time", "record_partition", "record_offset")
+    placed = watermarked(posts, lateness_minutes).select("place", STREAM_TIME, "record_partition", "record_offset")
     return (
         with_directory_entry(placed, directory, ["country_name"], "left")
         .groupBy(event_window(), "country_name")
@@ -65,7 +72,7 @@ def hourly_peaks(posts: DataFrame, lateness_minutes: int = LATENESS_MINUTES) ->
     """Each place's hourly total and busiest window, from a second aggregation over the closed windows."""
     counts = watermarked(posts, lateness_minutes).groupBy(event_window(), "place").agg(F.count("*").alias("posts"))
     return (
-        counts.withColumn("start", F.col("window.start"))
+        counts.withColumn("start", as_event_time("window.start"))
         .groupBy(F.window("window", "1 hour"), "place")
         .agg(
             F.sum("posts").alias("post_count"),
@@ -73,6 +80,6 @@ def hourly_peaks(posts: DataFrame, lateness_minutes: int = LATENESS_MINUTES) ->
             F.max("posts").alias("peak_count"),
             F.min(F.struct(-F.col("posts"), "start"))["start"].alias("peak_start"),
         )
-        .withColumn("hour_start", F.col("window.start"))
+        .withColumn("hour_start", as_event_time("window.start"))
         .select("place", "hour_start", "post_count", "active_windows", "peak_count", "peak_start")
     )

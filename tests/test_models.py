@@ -56,6 +56,14 @@ def test_nothing_is_learned_from_held_out_posts(spark, directory, training, pred
     assert [row[2:] for row in rows_of(predicted)] == [("Globe", prediction)] * 9 + [(None, prediction)]
 
 
+def test_the_rarest_word_of_a_large_vocabulary_can_decide_a_country(spark, directory):
+    common = [" ".join(f"w{n}" for n in range(start, start + 20_000)) for start in (0, 20_000)]
+    values = [post("Loop", at("12:00", -1), msg=message) for message in common * 3]
+    values += [post("Dock", at("12:00", -1), msg="quay"), post("", "00:00", msg="quay"), post("", "00:00", msg="new")]
+    predicted = attribute_countries(posts_of(spark, values), directory, DAY.date())
+    assert [row[3] for row in rows_of(predicted)] == ["Velmora", "Ring"]
+
+
 def test_forecasts_keep_each_places_volume_and_match_its_hourly_means(spark, data_dir):
     exact = """SELECT place, date_diff('hour', TIMESTAMP '2024-02-11', event_time) AS hour, count(*)
                FROM counted_archive WHERE hour BETWEEN 0 AND 671 GROUP BY ALL"""
@@ -120,6 +128,7 @@ def test_planted_themes_are_recovered(spark):
         for place in [name, "mixed"] * 60
     ]
     rows = rows_of(theme_mix(posts_of(spark, [*values, post("silent", "12:00", msg=None)]), themes=3))
+    rows.remove(("silent", DAY.date(), None, None, 1.0, 1))
     shares = {(place, words.split()[0][:-1]): share for place, _, _, words, share, _ in rows}
     assert shares == pytest.approx(
         {(place, name): 1 / 3 if place == "mixed" else float(place == name) for place, name in shares}, abs=0.06
@@ -140,10 +149,18 @@ def test_theme_shares_sum_to_one_for_each_place_and_day(spark, data_dir):
     exact = "SELECT place, event_time::DATE, count(*) FROM counted_archive GROUP BY ALL"
     posts = {(place, day): count for place, day, count in exact_rows(data_dir, exact)}
     totals = Counter()
-    for place, day, _, _, share, themed_posts in rows_of(queries.message_themes_by_place(spark, data_dir)):
+    for place, day, _, _, share, post_count in rows_of(queries.message_themes_by_place(spark, data_dir)):
         totals[place, day] += share
-        assert share >= 0 and 0 < themed_posts <= posts[place, day]
-    assert list(totals.values()) == pytest.approx([1] * len(totals)) and len(totals) > len(posts) / 2
+        assert share >= 0 and post_count == posts[place, day]
+    assert totals == pytest.approx(dict.fromkeys(posts, 1))
+
+
+def test_every_post_of_a_large_vocabulary_gets_a_theme(spark):
+    posts = spark.range(60_000).selectExpr(
+        "string(id DIV 20000) AS place", "'w' || id % 20000 AS msg", "timestamp_seconds(0) AS event_time"
+    )
+    themed = theme_mix(posts, themes=2).where("theme_no IS NOT NULL")
+    assert sum(row.theme_share * row.post_count for row in themed.collect()) == pytest.approx(60_000)
 
 
 def test_each_kind_of_automation_outscores_people_by_its_own_signal(spark):

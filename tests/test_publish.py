@@ -1,7 +1,10 @@
 """The main job and the lookup, over scripted deliveries."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,9 +12,12 @@ from pyspark.errors import StreamingQueryException
 from placetally import FolderTopic, follow_country, publish_counts
 from placetally.defaults import DEFAULT_COUNTRY_SETTING
 from placetally.operators.results import decode_results
+from placetally.sources.folders import Folder
+from placetally.streaming.progress import batch_history, read_reports
+from placetally.streaming.recovery import recover_counts
 from placetally.streaming.runner import Run, run_stream
 from placetally.streaming.state import state_defaults
-from tests.building import RESULT_KEY, Feed, forget_last_commit, post, result, settings
+from tests.building import RESULT_KEY, Feed, arriving, at, forget_last_commit, post, result, settings
 from tests.comparing import rows_of
 
 # Each delivery, and what it makes each output mode publish. "J05=2" is 2 posts of J in the window from 00:05.
@@ -89,6 +95,91 @@ def test_latest_on_an_empty_topic_loses_nothing_after_a_restart(feed, publish):
     assert publish(start="latest") == "J00=1"
 
 
+@pytest.mark.parametrize("has_committed", [True, False])
+def test_a_failure_while_skipping_the_backlog_loses_nothing(feed, publish, checkpoint, monkeypatch, has_committed):
+    def fail(folder, name):
+        raise OSError("crashed")
+
+    feed.add(post("J", "00:01"), post("J", "09:00"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "mark", fail)
+        publish(start="latest")
+    if not has_committed:
+        forget_last_commit(checkpoint)
+    feed.add(post("J", "00:02"), post("P", "00:06"))
+    assert publish(start="latest") == "J00=1"
+
+
+def test_a_file_with_an_old_date_counts_after_a_restart(feed, publish):
+    feed.add(post("J", "00:01"))
+    assert publish() == ""
+    known = set(Path(feed.topic.path).iterdir())
+    feed.add(post("J", "00:02"), post("J", "00:06"))
+    [restored] = set(Path(feed.topic.path).iterdir()) - known
+    os.utime(restored, (time.time() - 400 * 86_400,) * 2)
+    assert publish() == "J00=2"
+
+
+def test_nothing_is_late_in_the_first_batch_and_odd_windows_stay_aligned(feed, publish):
+    feed.add(post("J", datetime(1969, 12, 31, 23, 47)), post("P", datetime(1970, 1, 1, 0, 7)), post("J", "00:00"))
+    assert publish(window_minutes=7) == "J46=1 P07=1"
+
+
+def test_posts_dated_ahead_are_set_aside_once(spark, feed, publish, checkpoint, tmp_path):
+    ahead, far_ahead = post("J", "00:02:01"), post("P", datetime(9999, 1, 1))
+    feed.add_records(arriving([("00:01", post("J", "00:02")), ("00:01:00.9", ahead), ("00:01", post("", "09:00"))]))
+    assert publish(set_aside=str(tmp_path / "ahead")) == ""
+    forget_last_commit(f"{checkpoint}/set-aside")
+    feed.add_records([(1, 0, at("00:06"), None, post("J", "00:06")), (1, 1, at("00:06"), None, far_ahead)])
+    assert publish(set_aside=str(tmp_path / "ahead"), idle_seconds=0.2) == "J00=1"
+    kept = spark.read.parquet(str(tmp_path / "ahead")).select("record_partition", "record_offset", "record_value")
+    assert rows_of(kept) == [(0, 1, ahead), (1, 1, far_ahead)] and spark.streams.active == []
+
+
+def test_open_counts_are_recovered_once_and_still_published_when_they_close(spark, feed, publish, checkpoint, tmp_path):
+    def checkpoint_files():
+        return {path: path.read_bytes() for path in Path(checkpoint).rglob("*") if path.is_file()}
+
+    feed.add(post("J", "00:01"), post("J", "00:06"), post("J", "00:07"), post("P", "00:05"))
+    assert publish() == "J00=1"
+    recovered, before = FolderTopic(str(tmp_path / "recovered")), checkpoint_files()
+    for _ in range(2):
+        recover_counts(spark, checkpoint, recovered.path)
+    counts = decode_results(recovered.read(spark)).select("country", "window_start", "post_count")
+    assert rows_of(counts) == [("J", at("00:05"), 2), ("P", at("00:05"), 1)] and checkpoint_files() == before
+    feed.add(post("J", "00:08"), post("J", "00:11"))
+    assert publish() == "J05=3 P05=1"
+
+
+def test_progress_is_reported_on_a_feed_that_never_pauses(spark, feed, checkpoint, target):
+    stored_meanwhile = []
+
+    def keep_busy(batch, batch_id):
+        batch.count()
+        time.sleep(0.5)
+        stored_meanwhile.append(read_reports(spark, target).count())
+        if batch_id < 2:
+            feed.add(*[b"more"] * (batch_id + 2))
+
+    feed.add(b"first")
+    writer = feed.topic.stream(spark).writeStream.foreachBatch(keep_busy)
+    run_stream(spark, writer, "busy", Run(checkpoint, 0.1, report_seconds=0.1, reports=target))
+    reports = read_reports(spark, target)
+    first, *_, last = reports.orderBy("reported_at").collect()
+    assert 0 < stored_meanwhile[0] < stored_meanwhile[1] < stored_meanwhile[2]
+    assert (first.is_active, first.last_input_rows, last.is_active) == (True, None, False)
+    assert rows_of(batch_history(reports)) == [(1, 1, 1, None), (2, 2, 3, None), (3, 3, 6, None)]
+
+
+def test_a_long_report_interval_misses_no_batch(spark, feed, publish, tmp_path):
+    for values in ([post("", "09:00")], [post("J", "00:30"), None], [post("J", "00:10")]):
+        feed.add(*values)
+        time.sleep(0.02)
+    publish(batch_size=1, reports=str(tmp_path / "reports"))
+    history = batch_history(read_reports(spark, str(tmp_path / "reports")))
+    assert rows_of(history) == [(1, 1, 1, None), (2, 2, 3, at("00:30")), (3, 1, 4, at("00:30"))]
+
+
 def test_small_batches_publish_as_they_go_and_forget_closed_windows(feed, publish):
     for minute in (0, 10, 20, 30):
         feed.add(post("J", f"00:{minute:02d}"))
@@ -119,13 +210,17 @@ def test_bad_settings_are_refused(publish, options):
 
 
 def test_a_cluster_keeps_state_on_disk_and_in_many_partitions():
-    defaults = state_defaults("yarn", cores=2, on_local_disk=False)
+    defaults = state_defaults("yarn", cores=2)
     assert defaults["spark.sql.shuffle.partitions"] == "200"
     assert "RocksDB" in defaults["spark.sql.streaming.stateStore.providerClass"]
 
 
+def test_checkpoint_safeguards_are_left_alone():
+    assert not any(".checkpoint" in name for name in state_defaults("local[2]", cores=2))
+
+
 def test_the_sessions_own_state_settings_win_and_the_defaults_do_not_linger(spark, feed, publish):
-    own = state_defaults("yarn", cores=2, on_local_disk=False)
+    own = state_defaults("yarn", cores=2)
     del own["spark.sql.shuffle.partitions"]
     before = spark.conf.getAll
     with settings(spark, own):

@@ -1,7 +1,9 @@
 """The further stream jobs across batches, restarts and replays."""
 
+import json
 import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -20,9 +22,11 @@ from tests.building import (
     at,
     creation_time,
     data_folder,
+    extreme_posts,
     forget_last_commit,
     post,
     posts_of,
+    records,
     result,
 )
 from tests.comparing import rows_of
@@ -100,6 +104,33 @@ def test_the_last_result_to_arrive_wins_even_if_read_first(feed, run, stored, ch
     assert stored("country", "post_count", "record_offset") == [("J", 3, 9), ("P", 2, 3)]
 
 
+def test_a_small_batch_leaves_the_rest_of_its_day_untouched(feed, run, stored, target):
+    feed.add_records(arriving([("23:00", result("J", f"{hour}:00", 1)) for hour in (10, 11, 12)], RESULT_KEY))
+    run(jobs.current_counts)
+    before = set(Path(target).rglob("*.parquet"))
+    feed.add_records([(1, 0, at("23:30"), RESULT_KEY, result("J", "11:00", 2))])
+    run(jobs.current_counts)
+    assert [path.parent.name for path in before - set(Path(target).rglob("*.parquet"))] == ["post_hour=11"]
+    assert stored("post_count") == [(1,), (1,), (2,)]
+
+
+def test_live_tables_take_days_from_the_ends_of_the_calendar(spark, feed, tmp_path):
+    period = {"start": "0001-01-01T00:00:00.000+01:00", "end": "0001-01-01T00:05:00.000+01:00"}
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    for number in (1, 2):
+        restated = json.dumps({"country": "J", "count": number, "time_period": period}).encode()
+        feed.add_records(records([*extreme_posts(), restated], RESULT_KEY, first_offset=10 * number))
+        (drop / f"{number}.json").write_bytes(b"\n".join(extreme_posts()))
+        counts = count_folder(spark, str(drop), f"{tmp_path}/counts", f"{tmp_path}/counting", idle_seconds=0)
+        for job in (jobs.current_counts, jobs.leaderboard):
+            folder = f"{tmp_path}/{job.__name__}"
+            run_stream(spark, job(feed.topic.stream(spark), folder), job.__name__, Run.backlog(f"{folder}-checkpoint"))
+    assert rows_of(counts.select("post_count")) == [(2,)] * 4
+    assert rows_of(spark.read.parquet(f"{tmp_path}/leaderboard").select("post_count")) == [(2,)] * 4
+    assert rows_of(spark.read.parquet(f"{tmp_path}/current_counts").select("post_count")) == [(2,)]
+
+
 def test_a_place_that_enters_the_leaderboard_late_keeps_its_earlier_posts(run, stored):
     run(jobs.leaderboard, *[post(place, "12:00") for place in "AAABBC"], post("Z", at("12:00", -9)), size=2)
     assert stored("rank_no", "place", "post_count") == [(1, "A", 3), (1, "Z", 1), (2, "B", 2)]
@@ -215,13 +246,26 @@ def test_an_event_grows_across_restarts_and_a_pause_starts_a_new_one(spark, run,
     ]
 
 
-def test_a_saved_model_attributes_placeless_posts_as_they_arrive(spark, run, stored, directory, tmp_path):
+def test_events_are_seen_after_a_start_and_an_outage_and_no_message_is_kept(spark, run, target, checkpoint, directory):
+    after_start, after_outage = crowd("00:06", 200, "#earthquake"), crowd("03:21", 200, "地震")
+    still_open = post("Dock", "03:31", msg="Kept, Verbatim?!")
+    run(jobs.events, *chatter(0, 2), *after_start, *chatter(39, 41), *after_outage, still_open, directory=directory)
+    assert rows_of(read_reports(spark, target).select("term", "started_at", "new_users")) == [
+        ("#earthquake", at("00:05"), 200),
+        ("地震", at("03:20"), 200),
+    ]
+    [state] = spark.read.format("statestore").load(checkpoint).collect()
+    assert "verbatim" in str(state) and "Kept, Verbatim?!" not in str(state)
+
+
+def test_a_saved_model_attributes_placeless_posts_as_they_arrive(spark, run, target, directory, tmp_path):
     training = [post("Loop", "00:00", msg="ring")] * 3 + [post("Dock", "00:00", msg="harbour")] * 2
     model_dir = str(tmp_path / "model")
     attribute_countries(posts_of(spark, training), spark.read.parquet(directory), at("00:00", 1).date(), model_dir)
     arrivals = [post("", "09:00", msg="Harbour!"), post(None, "09:00", msg=None), post("Dock", "09:00")]
     run(jobs.attribute_placeless, *arrivals, model_dir=model_dir)
-    assert stored("record_offset", "predicted_country") == [(0, "Velmora"), (1, "Ring")]
+    attributed = spark.read.parquet(f"{target}/*").select("record_offset", "predicted_country")
+    assert rows_of(attributed) == [(0, "Velmora"), (1, "Ring")]
 
 
 def test_dropped_files_count_once_however_old_they_are(spark, tmp_path, target, checkpoint):
