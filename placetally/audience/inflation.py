@@ -7,7 +7,7 @@ from placetally.defaults import WINDOW_MINUTES
 from placetally.functions.text import digest, fold, is_filled
 from placetally.functions.times import HOUR_MINUTES, floor_time
 from placetally.operators.posts import authored, counted, decode_payloads, decode_posts
-from placetally.plans.joins import join_lookup
+from placetally.plans.joins import join_lookup, possibly_in
 from placetally.plans.lineage import materialize, store, with_computed_once
 from placetally.sources.topics import POSITION
 
@@ -60,7 +60,7 @@ def copied_messages(records: DataFrame, min_users: int = 3) -> DataFrame:
         .where(F.col("user_count") >= min_users)
         .select("*", "example.*")
     )
-    return decode_payloads(records.join(bursts, POSITION)).select(
+    return decode_payloads(possibly_in(records, bursts, POSITION).join(bursts, POSITION)).select(
         "hour_start",
         fold("msg").alias("folded_msg"),
         "post_count",

@@ -2,10 +2,13 @@
 
 A typing error inserts, deletes or replaces one code point. Each character of a name is left out in
 turn. Two names that leave the same remainder at the same position differ by a replacement, and a
-remainder that is a name itself differs by a deletion. Remainders are shuffled as digests.
+remainder that is a name itself differs by a deletion.
+
+Remainders are never written out. A text's fingerprint is the XOR of a hash of each character at its position,
+so those of all remainders follow from two running totals, and a name costs no more than its length.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.functions.text import digest
@@ -23,12 +26,13 @@ def typo_links(names: DataFrame) -> DataFrame:
 
     Names that differ at the same position each link to just one of them, not to all.
     """
-    remainders = materialize(_remainders(names).select(digest("name").alias("node"), "position", "digest"))
+    remainders = materialize(_remainders(names))
+    shortened = remainders.where(F.col("position") != _EQUAL)
+    whole = remainders.where(F.col("position") == _EQUAL).select("fingerprint", F.col("node").alias("neighbour"))
     # The names of one such group differ in a single character, so the alphabet bounds its size.
-    alike = Window.partitionBy("digest", "position")
-    replacements = remainders.select("node", F.min("node").over(alike).alias("neighbour"))
-    deletions = remainders.join(names.select(digest("name").alias("digest")), "digest", "semi")
-    return replacements.union(deletions.select("node", "digest"))
+    alike = Window.partitionBy("fingerprint", "position")
+    replacements = shortened.select("node", F.min("node").over(alike).alias("neighbour"))
+    return replacements.union(shortened.join(whole, "fingerprint").select("node", "neighbour"))
 
 
 def closest_names(typed: DataFrame, known: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
@@ -40,32 +44,52 @@ def closest_names(typed: DataFrame, known: DataFrame, min_length: int = MIN_TYPO
     # A name costs a row per character, and one that is far longer than all on the other side matches none.
     longest = min(names.agg(F.max(F.length("name"))).first()[0] or 0 for names in (typed, known)) + 1
     typed, known = (names.where(F.length("name") <= longest) for names in (typed, known))
+    meeting = ["fingerprint", "position"]
+    wanted = materialize(_signatures(typed, shortened=_TYPED_LONGER, whole=_TYPED_SHORTER).distinct())
     offers = (
         _signatures(known, shortened=_TYPED_SHORTER, whole=_TYPED_LONGER)
-        .groupBy("digest", "position")
+        .join(wanted, meeting, "semi")
+        .distinct()
+        .join(known.groupBy(digest("name").alias("node")).agg(F.min("choice").alias("choice")), "node")
+        .groupBy(meeting)
         .agg(F.min("choice").alias("choice"))
     )
     return (
-        _signatures(typed.select("name").distinct(), shortened=_TYPED_LONGER, whole=_TYPED_SHORTER)
-        .withColumn("edits", (F.col("position") != _EQUAL).cast("int"))
-        .where((F.col("edits") == 0) | (F.length("name") >= min_length))
-        .join(offers, ["digest", "position"])
-        .groupBy("name")
-        .agg(F.min(F.struct("edits", "choice")).alias("best"))
+        wanted.join(offers, meeting)
+        .groupBy("node")
+        .agg(F.min(F.struct((F.col("position") != _EQUAL).cast("int").alias("edits"), "choice")).alias("best"))
+        .join(typed.select("name", digest("name").alias("node")).distinct(), "node")
         .select("name", "best.*")
+        .where((F.col("edits") == 0) | (F.length("name") >= min_length))
     )
 
 
 def _remainders(names: DataFrame) -> DataFrame:
-    """One row per ``position`` of each ``name``, with the ``digest`` of the name without that character."""
-    name, position = F.col("name"), F.col("position")
-    remainder = F.concat(F.substr(name, F.lit(1), position - 1), F.substr(name, position + 1))
-    positions = names.where(name != "").withColumn("position", F.explode(F.sequence(F.lit(1), F.length(name))))
-    return positions.withColumn("digest", digest(remainder))
+    """Each distinct name's digest as ``node``, with its ``fingerprint`` without the character at each ``position``.
+
+    At the position ``_EQUAL`` nothing is left out.
+    """
+    characters = F.array_append(F.array_remove(F.split("name", ""), ""), F.lit(None))
+    spelled = names.select("name").distinct().select(digest("name").alias("node"), characters.alias("characters"))
+    spelled = spelled.select("node", F.posexplode("characters").alias("index", "character"))
+    in_order = Window.partitionBy("node").orderBy("index")
+    up_to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def half(seed: int) -> Column:
+        in_place, moved_up = (
+            F.when(F.col("character").isNull(), 0).otherwise(F.xxhash64(F.lit(seed), "character", index))
+            for index in (F.col("index"), F.col("index") - 1)
+        )
+        before = F.bit_xor(in_place).over(up_to_here).bitwiseXOR(in_place)
+        after = F.bit_xor(moved_up).over(throughout).bitwiseXOR(F.bit_xor(moved_up).over(up_to_here))
+        return before.bitwiseXOR(after)
+
+    position = F.when(F.col("character").isNull(), _EQUAL).otherwise(F.col("index") + 1)
+    return spelled.select("node", position.alias("position"), F.struct(half(0), half(1)).alias("fingerprint"))
 
 
 def _signatures(names: DataFrame, shortened: int, whole: int) -> DataFrame:
-    """Every (``digest``, ``position``) under which a name can meet one of the other side."""
-    remainders = _remainders(names).withColumn("position", F.explode(F.array("position", F.lit(shortened))))
-    unchanged = names.withColumn("position", F.explode(F.lit([_EQUAL, whole])))
-    return remainders.unionByName(unchanged.withColumn("digest", digest("name")))
+    """Every (``fingerprint``, ``position``) under which a name can meet one of the other side."""
+    by_length = F.when(F.col("position") == _EQUAL, whole).otherwise(shortened)
+    return _remainders(names).withColumn("position", F.explode(F.array("position", by_length)))

@@ -3,59 +3,50 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placetally.functions.text import digest
 from placetally.operators.posts import authored, counted, with_folded_place
 from placetally.plans.joins import Lookup, join_lookup, join_salted, with_group_totals
 from placetally.plans.lineage import materialize
 
-# A theta sketch holds up to 2^12 users exactly, and a uniform sample of that size beyond.
-_SKETCH_PRECISION = 12
-# Where sketches are samples, pairs are reported from this fraction of the threshold on, so that
-# sampling error loses hardly any pair above it.
-_SAMPLED_LENIENCY = 0.85
 # Every row of the candidate join can meet many partners, so its shards are kept small.
 _PROBES_PER_SHARD = 256
-# The candidate join may miss up to this part of the shared users that a pair needs, and must find the rest.
-_MISSABLE = 0.8
 _TOLERANCE = 1e-9
 
 
 def audience_overlaps(posts: DataFrame, min_overlap: float = 0.1, min_users: int = 5) -> DataFrame:
-    """The pairs of folded places, each with ``min_users``, whose estimated overlap reaches ``min_overlap``."""
-    members = materialize(
-        with_folded_place(authored(counted(posts))).select(F.col("folded_place").alias("place"), "user_name").distinct()
-    )
-    audiences = materialize(
-        members.groupBy("place")
-        .agg(F.count("*").alias("users"), F.theta_sketch_agg("user_name", _SKETCH_PRECISION).alias("sketch"))
-        .where(F.col("users") >= min_users)
-    )
-    sized_members = Lookup(audiences.drop("sketch"), ["place"]).attach(members)
-
-    pairs = candidate_pairs(sized_members, min_overlap)
-    for side in ("a", "b"):
-        one_side = audiences.toDF(*[f"{name}_{side}" for name in audiences.columns])
-        pairs = Lookup(one_side, [f"place_{side}"]).attach(pairs)
-
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    either = F.theta_sketch_estimate("sketch_a") + F.theta_sketch_estimate("sketch_b") - F.col("shared")
-    is_sampled = F.greatest("users_a", "users_b") > 2**_SKETCH_PRECISION
-    threshold = F.when(is_sampled, min_overlap * _SAMPLED_LENIENCY).otherwise(min_overlap - _TOLERANCE)
-    return (
-        pairs.withColumn("shared", shared)
-        .withColumn("overlap_estimate", F.least(F.col("shared") / either, F.lit(1.0)))
-        .where(F.col("overlap_estimate") >= threshold)
-        .select("place_a", "place_b", "users_a", "users_b", "overlap_estimate")
-    )
+    """The pairs of folded places, each with ``min_users``, whose overlap reaches ``min_overlap``.
+
+    The candidates' shared users are counted, so ``overlap_estimate`` is exact at every size. Places and users
+    take part in the joins as digests.
+    """
+    names = with_folded_place(authored(counted(posts))).select("folded_place", digest("user_name").alias("user_name"))
+    members = materialize(names.distinct().withColumn("place", digest("folded_place")))
+    audiences = members.groupBy("place", "folded_place").agg(F.count("*").alias("users"))
+    audiences = materialize(audiences.where(F.col("users") >= min_users))
+    sized_members = Lookup(audiences.drop("folded_place"), ["place"]).attach(members.drop("folded_place"))
+
+    pairs = _with_shared_users(candidate_pairs(sized_members, min_overlap), sized_members.drop("users"))
+    for side in ("smaller", "larger"):
+        described = audiences.select(F.col("place").alias(side), F.struct("folded_place", "users").alias(f"{side}_one"))
+        pairs = Lookup(described, [side]).attach(pairs)
+    first, second = F.least("smaller_one", "larger_one"), F.greatest("smaller_one", "larger_one")
+    return pairs.select(
+        first["folded_place"].alias("place_a"),
+        second["folded_place"].alias("place_b"),
+        first["users"].alias("users_a"),
+        second["users"].alias("users_b"),
+        (F.col("shared") / (first["users"] + second["users"] - F.col("shared"))).alias("overlap_estimate"),
+    ).where(F.col("overlap_estimate") >= min_overlap - _TOLERANCE)
 
 
 def candidate_pairs(members: DataFrame, min_overlap: float) -> DataFrame:
-    """The (``place_a``, ``place_b``) that can reach the overlap, from rows of ``place``, ``user_name``, ``users``.
+    """The (``smaller``, ``larger``) that can reach the overlap, from rows of ``place``, ``user_name``, ``users``.
 
-    This is a set-similarity join with position and size filters (Xiao, Wang, Lin and Yu, 2008) over
-    extended prefixes (Wang, Li and Feng, 2012), and it misses no pair. Users are ranked by the number of
-    their places, rarest first. From any user on, a place has only so many users left to share, which
-    limits how large a partner that user needs to find. So a user who posts everywhere comes last and
-    pairs up only the smallest places, and two large places that merely share a few users are no candidates.
+    This is a set-similarity join with position and size filters (Xiao, Wang, Lin and Yu, 2008), and it
+    misses no pair. Users are ranked by the number of their places, rarest first. From any user on, a place
+    has only so many users left to share, which limits how large a partner that user needs to find. So a user
+    who posts everywhere comes last, and pairs up only places so small that this user makes them overlap.
+    A pair is kept if the users found so far, and those that may still follow, are enough.
     """
     ranked = materialize(
         with_group_totals(members, ["user_name"], _magnitude(F.count("*")).alias("commonness")).where(
@@ -64,16 +55,16 @@ def candidate_pairs(members: DataFrame, min_overlap: float) -> DataFrame:
     )
     # A place has one row per order of magnitude here.
     from_here_on = Window.partitionBy("place").orderBy(F.desc("commonness"))
-    remaining = ranked.groupBy("place", "commonness").agg(F.sum(F.count("*")).over(from_here_on).alias("remaining"))
+    remaining = ranked.groupBy("place", "commonness").count().withColumn("remaining", F.sum("count").over(from_here_on))
 
     users = F.col("users")
     smallest_partner = F.ceil(users * min_overlap - _TOLERANCE)
     # Two places reach the overlap if they share this part of the sum of their sizes.
     needed_share = min_overlap / (1 + min_overlap)
-    largest_partner = F.floor(F.col("remaining") / (_MISSABLE * needed_share) - users + _TOLERANCE)
+    largest_partner = F.floor(F.col("remaining") / needed_share - users + _TOLERANCE)
     bounded = join_lookup(ranked, remaining, ["place", "commonness"]).withColumn("largest_partner", largest_partner)
 
-    partner = F.struct(users, "place", "largest_partner")
+    partner = F.struct(users, "place", "largest_partner", (F.col("remaining") - F.col("count")).alias("later"))
     as_smaller = bounded.where(F.col("largest_partner") >= users).select(
         "user_name", _magnitude(users).alias("size_class"), partner.alias("smaller")
     )
@@ -81,19 +72,28 @@ def candidate_pairs(members: DataFrame, min_overlap: float) -> DataFrame:
     as_larger = bounded.where(F.col("largest_partner") >= smallest_partner).select(
         "user_name", F.explode(partner_classes).alias("size_class"), partner.alias("larger")
     )
-    places = ("smaller.place", "larger.place")
+    most_shared = F.count("*") + F.min(F.least("smaller.later", "larger.later"))
     needed_users = needed_share * (F.col("smaller.users") + F.col("larger.users"))
     return materialize(
         join_salted(as_larger, as_smaller, ["user_name", "size_class"], rows_per_shard=_PROBES_PER_SHARD)
         .where(F.col("smaller") < F.col("larger"))
         .where(F.col("smaller.users") <= F.col("larger.largest_partner"))
         .where(F.col("larger.users") <= F.col("smaller.largest_partner"))
-        .groupBy(F.least(*places).alias("place_a"), F.greatest(*places).alias("place_b"))
-        .agg((F.count("*") >= (1 - _MISSABLE) * F.max(needed_users)).alias("shares_enough"))
+        .groupBy(F.col("smaller.place").alias("smaller_place"), F.col("larger.place").alias("larger_place"))
+        .agg((most_shared >= F.max(needed_users) - _TOLERANCE).alias("shares_enough"))
         .where("shares_enough")
         .drop("shares_enough")
+        .toDF("smaller", "larger")
     )
 
 
+def _with_shared_users(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Count each pair's ``shared`` users by looking up those of the smaller place in the larger."""
+    of_smaller, of_larger = (members.withColumnRenamed("place", side) for side in ("smaller", "larger"))
+    probes = Lookup(pairs, ["smaller"]).attach(of_smaller)
+    found = probes.join(of_larger, ["larger", "user_name"], "semi")
+    return found.groupBy("smaller", "larger").agg(F.count("*").alias("shared"))
+
+
 def _magnitude(number: Column) -> Column:
     return F.floor(F.log2(number))

@@ -108,19 +108,23 @@ def test_small_audiences_overlap_exactly(spark, data_dir):
     assert rows_of(approx_audience_overlap(spark, data_dir)) == [pair for pair in pairs if pair[-1] >= 0.1] != []
 
 
-def test_large_audiences_overlap_closely(spark):
-    users = "string(array(0, 1000, 40000, 89000)[id DIV 50000] + id % 50000)"
+def test_large_audiences_overlap_exactly(spark):
+    users = "string(array(0, 1000, 40000, 81500)[id DIV 50000] + id % 50000)"
     posts = generated_posts(spark, 200_000, place="string(id DIV 50000)", user_name=users)
     estimates = {(a, b): estimate for a, b, _, _, estimate in rows_of(audience_overlaps(posts))}
-    assert estimates == pytest.approx({("0", "1"): 49 / 51, ("0", "2"): 10 / 90, ("1", "2"): 11 / 89}, abs=0.02)
+    assert estimates == pytest.approx({("0", "1"): 49 / 51, ("0", "2"): 10 / 90, ("1", "2"): 11 / 89})
 
 
-def test_a_user_who_posts_everywhere_does_not_pair_all_places(spark):
-    members = [(f"p{place}", user, 8) for place in range(300) for user in ["bot", *(f"u{place}_{n}" for n in range(7))]]
-    members += [("twin", user, 8) for place, user, _ in members if place == "p0"]
-    assert rows_of(candidate_pairs(frame(spark, members, "place STRING, user_name STRING, users BIGINT"), 0.1)) == [
-        ("p0", "twin")
-    ]
+@pytest.mark.parametrize(("bots", "sizes"), [(["bot"], range(6, 21)), (["bot", "other bot"], range(12, 21))])
+def test_users_who_post_everywhere_do_not_pair_all_places(spark, bots, sizes):
+    audiences = {
+        f"p{place}": [*bots, *(f"u{place}_{n}" for n in range(size - len(bots)))]
+        for place, size in enumerate([*sizes] * 20)
+    }
+    audiences["twin"] = audiences["p0"]
+    members = [(place, user, len(users)) for place, users in audiences.items() for user in users]
+    pairs = candidate_pairs(frame(spark, members, "place STRING, user_name STRING, users BIGINT"), 0.1)
+    assert rows_of(pairs) == [("p0", "twin")]
 
 
 def test_large_places_that_share_a_few_users_are_no_candidates(spark):

@@ -1,6 +1,7 @@
 """The graph and typo queries against brute-force versions."""
 
 import random
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -56,3 +57,12 @@ def test_closest_names_equal_comparing_all_pairs(spark):
         expected += [(name, *min(near))] if near else []
     found = closest_names(frame(spark, zip(typed), "name STRING"), frame(spark, known, "choice INT, name STRING"), 3)
     assert_same_rows(rows_of(found), expected)
+
+
+def test_very_long_names_cost_no_more_than_their_length(spark):
+    long = "".join(random.Random(0).choices("abcdefgh", k=100_000))
+    names = [long, long[:60_000] + long[60_001:], long[::-1]]
+    started = time.monotonic()
+    clusters = typo_clusters(posts_of(spark, [post(name, "00:00") for name in names]))
+    assert rows_of(clusters.select("cluster_size")) == [(1,), (2,), (2,)]
+    assert time.monotonic() - started < 90

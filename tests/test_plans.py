@@ -1,6 +1,7 @@
 """The skew-safe plan shapes give what their plain versions give, and have the shape they promise."""
 
 import random
+import re
 from datetime import timedelta
 from types import SimpleNamespace
 
@@ -8,16 +9,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from placetally.audience.queries import copied_message_bursts
 from placetally.dashboards.queries import rollup_published_counts
+from placetally.loads.archive import merge_posts
 from placetally.loads.queries import count_posts_by_place_window
 from placetally.plans.graphs import ancestors, connected_components, page_rank
-from placetally.plans.joins import BROADCAST_BYTES_SETTING, join_lookup, join_salted
+from placetally.plans.joins import BROADCAST_BYTES_SETTING, join_lookup, join_salted, possibly_in
 from placetally.plans.lineage import fresh_folder, shared_folder
-from placetally.plans.ranking import top_per_group
+from placetally.plans.ranking import top_per_group, with_row_numbers
 from placetally.plans.sequences import join_as_of, with_previous, with_recent, with_running
-from placetally.plans.skew import SHARD_ROWS_SETTING
+from placetally.plans.skew import SHARD_ROWS_SETTING, SHARDS, HotKeys
+from placetally.sources.day_tables import DayTable
 from tests import brute_force
-from tests.building import DAY, frame
+from tests.building import DAY, frame, post, posts_of, settings
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -59,6 +63,42 @@ def test_reading_results_parses_once_and_filters_the_key_in_the_scan(spark, samp
     assert "PushedFilters: [EqualNullSafe(record_key" in plan
 
 
+def shuffled_columns(plan):
+    """For each shuffle of a formatted plan, the text that lists its columns."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+
+
+def test_bursts_filter_the_raw_topic_before_shuffling_it(spark, awkward_dir, without_broadcasts, plan_of):
+    plan = plan_of(copied_message_bursts(spark, awkward_dir))
+    before_filter, _, after_filter = plan.partition(") BroadcastHashJoin")
+    assert ["record_value" in str(shuffled_columns(part)) for part in (before_filter, after_filter)] == [False, True]
+
+
+def test_a_bloom_filter_keeps_every_wanted_row_and_hardly_another(spark):
+    kept = {number for number, in possibly_in(spark.range(1_000_000), spark.range(0, 10**6, 100), ["id"]).collect()}
+    assert kept >= set(range(0, 10**6, 100)) and len(kept) < 10_100
+
+
+def test_an_archive_merge_shuffles_its_texts_once(spark, target, without_broadcasts, plan_of, monkeypatch):
+    posts, appended = posts_of(spark, [post("J", "00:00")] * 9), []
+    merge_posts(posts, "first", target)
+    monkeypatch.setattr(DayTable, "append", lambda table, rows: appended.append(rows))
+    merge_posts(posts, "second", target)
+    plan = plan_of(*appended)
+    assert len(shuffled_columns(plan)) == 2 and "partial_first(msg" in plan
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    rows = spark.range(60_000).select((F.col("id") % 20_000).alias("key"))
+    assert rows_of(HotKeys(rows, ["key"], rows_per_shard=2).with_shards(rows).select(SHARDS).distinct()) == [(2,)]
+
+
+def test_row_numbers_are_gapless_and_follow_the_order_through_ties(skewed):
+    with settings(skewed.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = rows_of(with_row_numbers(skewed, ["key"]).select("row_no", "key"))
+    assert numbered == [(number, *key) for number, key in enumerate(rows_of(skewed.select("key")))]
+
+
 def test_leaders_are_cut_before_the_shuffle(skewed, plan_of):
     plan = plan_of(top_per_group(skewed, ["key"], ["position"], 3))
     assert plan.index("row_number(), 3, Partial") < plan.index("hashpartitioning(")
