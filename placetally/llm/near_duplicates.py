@@ -25,6 +25,7 @@ from placetally.llm.shingles import PARITY_COLUMNS, least_overlap, similar_pairs
 from placetally.plans.graphs import connected_components
 from placetally.plans.joins import Lookup, join_lookup, join_salted, with_group_totals
 from placetally.plans.lineage import materialize, store
+from placetally.plans.skew import HotKeys
 
 # Shuffling one posting costs about as much as scanning this many list entries.
 _POSTING_COST = 50
@@ -33,7 +34,6 @@ _SIZES_PER_OCTAVE = 8
 # A task gets this many members of a long list, or this many comparisons with one text.
 _ROWS_PER_SHARD = 1_000
 _BYTES_PER_POSTING = 4
-_PROFILE = ["size", *PARITY_COLUMNS]
 
 
 def group_near_duplicates(
@@ -61,13 +61,15 @@ def group_near_duplicates(
     boundary = size_boundary(originals) if light_up_to is None else light_up_to
     lists = store(shared_postings(_postings(originals, threshold, boundary)).select("key", "doc_id", "place"))
     listed = Lookup(materialize(lists.select("doc_id").distinct()), ["doc_id"], skewed=False)
-    profiles = materialize(listed.attach(originals, "semi").select("doc_id", *_PROFILE).distinct())
+    profiles = store(listed.attach(originals, "semi").select("doc_id", "size", "parities", *PARITY_COLUMNS).distinct())
     listed_texts = store(listed.attach(texts, "semi"))
 
     def links_among(candidates: DataFrame) -> DataFrame:
-        return similar_pairs(_with_texts(candidates, listed_texts), shingle_words, threshold)
+        profiled = _with_both(candidates, profiles.drop(*PARITY_COLUMNS))
+        plausible = profiled.where(_reaches(_most_overlap(_differing_parities()), threshold))
+        return similar_pairs(_with_both(plausible, listed_texts), shingle_words, threshold)
 
-    hub_links = links_among(_hub_candidates(lists, profiles, threshold))
+    hub_links = links_among(_hub_candidates(lists))
     groups = materialize(connected_components(copies.drop("digest").union(hub_links).toDF("node", "neighbour")))
     bridges = store(links_among(_bridge_candidates(lists, profiles, groups, threshold)))
     labels = with_group_totals(_merged(groups, bridges), ["component"], F.min("node").alias("component_id"))
@@ -146,13 +148,10 @@ def _postings(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
     return map_chunks(sets.select("doc_id", "size", "prefix"), post, POSTING_COLUMNS, row_bytes=posting_bytes)
 
 
-def _hub_candidates(lists: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
+def _hub_candidates(lists: DataFrame) -> DataFrame:
     """Pair each member of a list with its hub: the member with the fewest rarer shingles, most like an original."""
     hubs = lists.groupBy("key").agg(F.min(F.struct("place", "doc_id"))["doc_id"].alias("other_id"))
-    pairs = join_lookup(lists, hubs, ["key"]).where(F.col("doc_id") != F.col("other_id"))
-    pairs = materialize(pairs.select("doc_id", "other_id").distinct())
-    pairs = Lookup(_as_other(profiles), ["other_id"]).attach(pairs).join(profiles, "doc_id")
-    return pairs.where(_reaches(_overlap_by_parity(), threshold))
+    return join_salted(lists, hubs, ["key"]).where(F.col("doc_id") != F.col("other_id"))
 
 
 def _bridge_candidates(lists: DataFrame, profiles: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -171,15 +170,16 @@ def _bridge_candidates(lists: DataFrame, profiles: DataFrame, groups: DataFrame,
     )
     members = join_lookup(members, mixed.drop("groups"), ["key"])
     members = members.withColumn("outside", F.col("group") != F.col("largest")).drop("largest")
-    members = store(members.join(profiles, "doc_id"))
+    members = store(members.join(profiles.drop("parities"), "doc_id"))
 
     scanners = _as_other(members.where("outside")).withColumnRenamed("other_key", "key")
     overlap_by_place = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in PARITY_COLUMNS)
     return join_salted(members, scanners, ["key"], rows_per_shard=_ROWS_PER_SHARD).where(
         (F.col("group") != F.col("other_group"))
         & (~F.col("outside") | (F.col("doc_id") < F.col("other_id")))
         & _reaches(overlap_by_place, threshold)
-        & _reaches(_overlap_by_parity(), threshold)
+        & _reaches(_most_overlap(differing), threshold)
     )
 
 
@@ -187,9 +187,23 @@ def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*["other_id" if name == "doc_id" else f"other_{name}" for name in rows.columns])
 
 
-def _overlap_by_parity() -> Column:
-    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in PARITY_COLUMNS)
-    return F.shiftright(F.col("size") + F.col("other_size") - differing, 1)
+def _differing_parities() -> Column:
+    """In how many bits two sets' ``parities`` differ, once the longer are folded to the length of the shorter."""
+    width = F.least(F.array_size("parities"), F.array_size("other_parities"))
+
+    def folded(name: str, word: Column) -> Column:
+        same_word = F.sequence(word, F.array_size(name) - 1, width)
+        return F.aggregate(same_word, F.lit(0).cast("bigint"), lambda bits, at: bits.bitwiseXOR(F.get(name, at)))
+
+    def add_word(total: Column, word: Column) -> Column:
+        return total + F.bit_count(folded("parities", word).bitwiseXOR(folded("other_parities", word)))
+
+    return F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), add_word)
+
+
+def _most_overlap(differing: Column) -> Column:
+    """The most that two sets can share if they differ in at least so many shingles."""
+    return F.least("size", "other_size", F.shiftright(F.col("size") + F.col("other_size") - differing, 1))
 
 
 def _reaches(overlap: Column, threshold: Fraction) -> Column:
@@ -197,11 +211,14 @@ def _reaches(overlap: Column, threshold: Fraction) -> Column:
     return overlap * threshold.denominator >= union * threshold.numerator
 
 
-def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """The distinct pairs with both texts. A text that is in very many pairs is sent to several tasks."""
-    pairs = materialize(candidates.select("doc_id", "other_id").distinct())
-    halves = join_salted(pairs, texts, ["doc_id"], rows_per_shard=_ROWS_PER_SHARD)
-    return join_salted(halves, _as_other(texts), ["other_id"], rows_per_shard=_ROWS_PER_SHARD)
+def _with_both(candidates: DataFrame, details: DataFrame) -> DataFrame:
+    """The distinct pairs with the details of both documents. Those of one in very many pairs go to several tasks."""
+    pairs = store(candidates.select("doc_id", "other_id").distinct())
+    ends = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
+    busy = HotKeys(ends, ["doc_id"], _ROWS_PER_SHARD)
+    turned = join_salted(pairs.toDF("partner", "doc_id"), details, ["doc_id"], hot_keys=busy)
+    halves = _as_other(turned).withColumnRenamed("other_partner", "doc_id")
+    return join_salted(halves, details, ["doc_id"], hot_keys=busy)
 
 
 def _merged(groups: DataFrame, bridges: DataFrame) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.llm.arrays import as_lists, bounds_of, changes, combined, enumerated, shifted
-from placetally.llm.chunks import map_chunks, text_bytes
+from placetally.llm.chunks import map_chunks
 from placetally.llm.words import Words
 
 PARITY_COLUMNS = [f"parity_{number}" for number in range(8)]
 
-_PARITY_BITS = 64 * len(PARITY_COLUMNS)
+# With this many parity bits for each shingle of the prefix, unrelated sets differ in twice as many as similar ones can.
+_PARITY_BITS_PER_PREFIX = 4
 # Repeats are counted in 2 ** 22 cells, whatever the size of the corpus. Sharing a cell only costs speed.
 _CELL_BITS = 22
 _FEW_REPEATS = 4
@@ -38,7 +39,8 @@ def summarise_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFra
 
     That is its ``size``, a ``digest`` that equal sets share, the ``prefix`` of lowest ranks in which any two similar
     sets have two in common (or their only one), about how many ``list_entries`` the prefix's inverted lists have,
-    and ``PARITY_COLUMNS``: bits of which each shingle flips one, so two sets differ in at least as many shingles.
+    and its ``parities``: bits of which each shingle flips one, so two sets differ in at least as many shingles as bits.
+    Their number is a power of two that grows with the set. ``PARITY_COLUMNS`` hold them folded to 512.
     """
     levels = _repeat_levels(texts, width)
 
@@ -57,25 +59,24 @@ def summarise_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFra
         prefix_sizes = np.minimum(sizes - least_overlap(sizes, threshold) + 2, sizes)
         prefix_owner, place = enumerated(prefix_sizes)
         prefixes = ranks[bounds_of(sizes)[prefix_owner] + place]
-        bit = owner * _PARITY_BITS + ranks.view(np.int64) % _PARITY_BITS
-        flips = np.zeros(len(chunk) * _PARITY_BITS, np.uint8)
-        np.add.at(flips, bit, np.uint8(1))
-        parities = np.packbits(flips & 1).view(np.int64).reshape(len(chunk), -1)
+        parity_bounds, parities = _parities(owner, ranks, prefix_sizes)
+        folds = parities.reshape(-1, len(PARITY_COLUMNS))
         return {
             "size": sizes,
             "digest": [xxhash.xxh3_128_digest(one_set) for one_set in np.split(ranks, np.cumsum(sizes)[:-1])],
             "prefix": as_lists(bounds_of(prefix_sizes), prefixes.view(np.int64)),
             "list_entries": np.bincount(prefix_owner, 2.0 ** (prefixes >> _LEVEL_SHIFT), len(chunk)),
-            **dict(zip(PARITY_COLUMNS, parities.T)),
+            "parities": as_lists(parity_bounds, parities),
+            **dict(zip(PARITY_COLUMNS, np.bitwise_xor.reduceat(folds, parity_bounds[:-1] // len(PARITY_COLUMNS)).T)),
         }
 
-    parity_columns = ", ".join(f"{name} BIGINT" for name in PARITY_COLUMNS)
+    parity_columns = ", ".join(["parities ARRAY<BIGINT>", *[f"{name} BIGINT" for name in PARITY_COLUMNS]])
     columns = f"size BIGINT, digest BINARY, prefix ARRAY<BIGINT>, list_entries DOUBLE, {parity_columns}"
     return map_chunks(texts, summarise, columns, carry=["doc_id"])
 
 
 def similar_pairs(pairs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The (``doc_id``, ``other_id``) whose ``text`` and ``other_text`` are similar, by their words and not by hashes."""
+    """The (``doc_id``, ``other_id``) whose ``text`` and ``other_text`` are similar, by words and not hashes."""
 
     def shingle_set(text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
@@ -90,7 +91,7 @@ def similar_pairs(pairs: DataFrame, width: int, threshold: Fraction) -> DataFram
         sides = [chunk[name].cast(pa.binary()).fill_null(b"").to_pylist() for name in ("text", "other_text")]
         return {"similar": list(map(is_similar, *sides))}
 
-    compared = map_chunks(pairs, compare, "similar BOOLEAN", carry=["doc_id", "other_id"], row_bytes=text_bytes)
+    compared = map_chunks(pairs, compare, "similar BOOLEAN", carry=["doc_id", "other_id"])
     return compared.where("similar").drop("similar")
 
 
@@ -115,6 +116,15 @@ def _repeat_levels(texts: DataFrame, width: int) -> np.ndarray:
     return levels
 
 
+def _parities(owner: np.ndarray, ranks: np.ndarray, prefix_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and values of each set's parity bits, in words of 64."""
+    wanted = np.maximum(_PARITY_BITS_PER_PREFIX * prefix_sizes, 64 * len(PARITY_COLUMNS))
+    bits = 2 ** np.ceil(np.log2(wanted)).astype(np.int64)
+    flips = np.zeros(bits.sum(), np.uint8)
+    np.add.at(flips, bounds_of(bits)[owner] + (ranks.view(np.int64) & (bits - 1)[owner]), np.uint8(1))
+    return bounds_of(bits // 64), np.packbits(flips & 1).view(np.int64)
+
+
 def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _CELL_BITS)).view(np.int64)
 
