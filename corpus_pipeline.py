@@ -14,7 +14,8 @@ from placetally.llm.decontamination import drop_contaminated
 from placetally.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from placetally.llm.near_duplicates import drop_near_duplicates
 from placetally.llm.queries import standard_vocabulary
-from placetally.plans.lineage import store
+from placetally.plans.lineage import fresh_folder, with_computed_once
+from placetally.sources.folders import Draft, Folder
 
 MIN_LANGUAGE_SHARE = 0.65
 
@@ -33,10 +34,12 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more sources share, and recount ``n_chars``.
 
-    Documents whose text is then null or blank go. Other nulls and repeated rows stay.
+    Reprints of whole articles are left to the next stage, which keeps one of them. Documents whose text is then null
+    or blank go. Other nulls and repeated rows stay.
     """
-    cleaned = remove_boilerplate(docs, carry=["doc_id", "lang", "source"]).where(F.col("text").rlike(r"\S"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
+    cleaned = remove_boilerplate(docs, spare_reprints=True, carry=["doc_id", "lang", "source"])
+    filled = with_computed_once(cleaned, text=F.col("text")).where(F.col("text").rlike(r"\S"))
+    return filled.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,9 +70,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each one's result is written as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return the result of the last.
+
+    Each stage's result is written as Parquet to ``work_dir``, by default a new folder below ``spark.checkpoint.dir``,
+    and read from there by the next. Given the same ``work_dir`` again, a run resumes after the last finished stage.
+    """
+    results = Folder(spark, work_dir or fresh_folder(spark, "corpus"))
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not results.holds(name):
+            draft = Draft(results, "_unfinished-")
+            stage(spark, docs, sf_dir).write.parquet(draft.path)
+            draft.move_to(results / name)
+        docs = spark.read.parquet((results / name).path)
     return docs

@@ -20,6 +20,8 @@ _PADDING = " \t\x0b\x0c\r"
 # An estimate is trusted only this many standard errors, and at least this many sites, from the threshold.
 _TRUSTED_ERRORS = 6
 _TRUSTED_SITES = 2
+# Shared lines that are at least this long together, and most of a document, are its content rather than its frame.
+_REPRINT_CHARS = 300
 
 
 def remove_boilerplate(
@@ -27,10 +29,14 @@ def remove_boilerplate(
     min_sites: int = MIN_SITES,
     site: str = "source",
     sketch_bits: int = 12,
+    spare_reprints: bool = False,
     carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Remove every line that occurs on at least ``min_sites`` distinct sites.
 
+    That erases every copy of an article which so many sites reprint. With ``spare_reprints``, a document that would
+    lose over half of its characters, and at least 300, stays whole, so that removing duplicates can keep one.
+
     Returns, for each input row, the ``carry`` columns, the remaining ``text``, ``n_lines`` and ``n_removed``.
     Lines end at a line feed, and are compared without their outer ASCII white space. Blank lines stay.
     A null text stays null and has no lines; a text of nothing but boilerplate becomes empty. A null site
@@ -48,11 +54,15 @@ def remove_boilerplate(
 
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
     kept = F.array_join(F.transform(kept_numbers, lambda line_no: F.get("lines", line_no)), "\n")
+    marked = marked.withColumn("kept", F.when(F.col("removed").isNotNull(), kept))
+    lost = F.length("text") - F.length("kept")
+    is_reprint = (lost >= _REPRINT_CHARS) & (lost > F.length("kept"))
+    is_cleaned = F.col("kept").isNotNull() & ~(is_reprint & F.lit(spare_reprints))
     return marked.select(
         "carried.*",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias("text"),
+        F.when(is_cleaned, F.col("kept")).otherwise(F.col("text")).alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint").alias("n_removed"),
+        F.when(is_cleaned, F.array_size("removed")).otherwise(0).cast("bigint").alias("n_removed"),
     )
 
 
