@@ -32,11 +32,12 @@ _WORD = regex.compile(r"[^\x20\x09-\x0D]+")
 _RESULT = "spans ARRAY<STRUCT<kind STRING, start INT, end INT>>, text STRING"
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 3, context_words: int = 8) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 1, context_words: int = 8) -> DataFrame:
     """Mask every direct identifier and, in the documents that hold any, the terms that would give one away.
 
-    A term and an entity co-occur in a document if at most ``context_words`` words apart, and only pairs that do so in
-    ``min_support`` documents count as evidence. A term that discloses more than ``max_disclosure`` of some entity is
+    A term and an entity co-occur in a document if at most ``context_words`` words apart, and pairs that do so in
+    ``min_support`` documents count as evidence. One is enough by default: a name that the corpus holds once, beside
+    an address, is the surest way back to it. A term that discloses more than ``max_disclosure`` of some entity is
     generalised, or removed if its generalisation discloses too much as well. Counts cover the whole corpus.
 
     Returns, for each input row, ``doc_id``, the sanitised ``text`` and its ``spans`` in the original: identifiers by
