@@ -48,11 +48,12 @@ def merged_spans(spans: Column) -> Column:
         closed = F.struct(F.array_append(state["closed"], current).alias("closed"), span.alias("current"))
         return F.when(span["start"] <= current["end"], longer).otherwise(closed)
 
+    def close(state: Column) -> Column:
+        return F.array_compact(F.array_append(state["closed"], state["current"]))
+
     nothing = F.lit(None).cast("struct<start: int, end: int>")
     begun = F.struct(F.array(nothing).alias("closed"), nothing.alias("current"))
-    return F.aggregate(
-        F.sort_array(spans), begun, absorb, lambda last: F.array_compact(F.array_append(last["closed"], last["current"]))
-    )
+    return F.aggregate(F.sort_array(spans), begun, absorb, close)
 
 
 def covered(spans: Column) -> Column:

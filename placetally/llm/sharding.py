@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.plans.lineage import materialize
+from placetally.plans.ranking import totals_before
 
 _ADDED = ("curve_index", "shard", "slot")
 
@@ -110,21 +111,11 @@ def _with_running_totals(rows: DataFrame, order: list[str]) -> tuple[DataFrame,
     """
     numbered = rows.withColumn("row_no", F.monotonically_increasing_id())
     ranges = materialize(numbered.repartitionByRange(*order, "row_no").withColumn("range", F.spark_partition_id()))
-    sums = sorted(ranges.groupBy("range").agg(F.count("*"), F.sum("weight")).collect())
-    starts, rows_so_far, weight_so_far = [], 0, 0
-    for number, count, weight in sums:
-        starts += [(rows_so_far, weight_so_far)] * (number + 1 - len(starts))
-        rows_so_far, weight_so_far = rows_so_far + count, weight_so_far + weight
-    first_row, first_weight = (F.get(_numbers([start[part] for start in starts]), "range") for part in range(2))
-
+    sums = ranges.groupBy("range").agg(F.count("*"), F.sum("weight")).collect()
+    counts, weights = ({row["range"]: row[column] for row in sums} for column in (1, 2))
     so_far = Window.partitionBy("range").orderBy(*order, "row_no").rowsBetween(Window.unboundedPreceding, 0)
     totals = {
-        "rows_before": first_row + F.count("*").over(so_far) - 1,
-        "weight_before": first_weight + F.sum("weight").over(so_far) - F.col("weight"),
+        "rows_before": totals_before(counts, F.col("range")) + F.count("*").over(so_far) - 1,
+        "weight_before": totals_before(weights, F.col("range")) + F.sum("weight").over(so_far) - F.col("weight"),
     }
-    return ranges.withColumns(totals).drop("range", "row_no"), weight_so_far
-
-
-def _numbers(values: list[int]) -> Column:
-    """A constant array that reaches the JVM in one call, however long it is."""
-    return F.split(F.lit(",".join(map(str, values)) or None), ",").cast("array<bigint>")
+    return ranges.withColumns(totals).drop("range", "row_no"), sum(weights.values())
