@@ -17,16 +17,17 @@ FLOOD_LIMIT = 10
 def counts_with_flooding(posts: DataFrame, limit: int = FLOOD_LIMIT) -> DataFrame:
     """Posts per place and window, with and without the users who have over ``limit`` posts in that window."""
     window_start = floor_time("event_time", WINDOW_MINUTES).alias("window_start")
-    placed = materialize(counted(posts).select(*POSITION, "place", window_start, "user_name"))
+    posts_there = F.col("posts")
+    placed = materialize(counted(posts).groupBy("place", window_start, "user_name").agg(F.count("*").alias("posts")))
     user_window = ["user_name", "window_start"]
-    flooders = authored(placed).groupBy(user_window).agg((F.count("*") > limit).alias("floods")).where("floods")
+    flooders = authored(placed).groupBy(user_window).agg((F.sum(posts_there) > limit).alias("floods")).where("floods")
     return (
         join_lookup(placed, flooders, user_window, "left")
         .groupBy("place", "window_start")
         .agg(
-            F.count("*").alias("post_count"),
-            F.count("floods").alias("flood_posts"),
-            F.count_distinct(F.when(F.col("floods"), F.col("user_name"))).alias("flooders"),
+            F.sum(posts_there).alias("post_count"),
+            F.sum(F.when(F.col("floods"), posts_there).otherwise(0)).alias("flood_posts"),
+            F.count("floods").alias("flooders"),
         )
         .withColumn("clean_count", F.col("post_count") - F.col("flood_posts"))
     )

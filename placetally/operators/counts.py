@@ -29,7 +29,7 @@ def as_event_time(stream_time: Column | str) -> Column:
 
 
 def event_window(minutes: int = WINDOW_MINUTES, slide_minutes: int | None = None) -> Column:
-    """The ``window`` of a post in ``STREAM_TIME``, start included and end excluded. In event time it is epoch-aligned."""
+    """The ``window`` of a post in ``STREAM_TIME``, start included, end excluded, and epoch-aligned in event time."""
     slide = _checked(minutes if slide_minutes is None else slide_minutes)
     durations = (_checked(minutes), slide, _STREAM_TIME_LEAD_MINUTES % slide)
     return F.window(STREAM_TIME, *[f"{duration} minutes" for duration in durations])
