@@ -22,7 +22,7 @@ from placetally.llm.chunks import map_chunks
 from placetally.llm.corpus import row_key, valid_text, with_findings
 from placetally.llm.identifiers import Span, canonical_identifier, find_identifiers
 from placetally.llm.words import Words, hash_strings
-from placetally.plans.joins import Lookup, join_lookup
+from placetally.plans.joins import Lookup, join_lookup, join_salted
 from placetally.plans.lineage import materialize, store
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -67,7 +67,7 @@ def _disclosures(texts: DataFrame, exposed: DataFrame, min_support: int, context
     entities = counts.where(F.col("term").isNull()).select("entity", F.col("with_both").alias("with_entity"))
     terms = map_chunks(texts.select("text"), _count_terms, "term BIGINT, documents BIGINT")
     terms = terms.groupBy("term").agg(F.sum("documents").alias("with_term"))
-    evidence = Lookup(entities, ["entity"]).attach(counts.dropna()).join(terms, "term")
+    evidence = join_salted(Lookup(entities, ["entity"]).attach(counts.dropna()), terms, ["term"])
     return evidence.select("entity", "term", disclosure(texts.count()).alias("disclosure"))
 
 
