@@ -29,6 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         renamings.append(materialize(_lowest_neighbours(edges, seed=len(renamings) // 2)))
         renaming = Lookup(renamings[-1], ["node"])
+        # The old name keeps the rows distinct, so that those of a hub can be spread over shards.
         half_renamed = renaming.attach(edges).select("neighbour", "component", "node").toDF("node", "renamed", "old")
         edges = store(_simple_graph(renaming.attach(half_renamed).select("renamed", "component").toDF(*_ENDS)))
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetally.plans.lineage import materialize, store
+from placetally.plans.lineage import materialize
 
 SHARD_ROWS_SETTING = "spark.placetally.shardRows"
 SHARDS = "_shards"
@@ -32,12 +32,13 @@ class HotKeys:
         rows_per_shard = rows_per_shard or shard_rows(rows.sparkSession)
         key_hash = F.xxhash64(F.lit(0), *keys)
         self._slot = F.pmod(key_hash, _SLOTS).alias("_slot")
-        self._table = store(
+        self._table = materialize(
             rows.groupBy(key_hash.alias("key_hash"))
             .agg(F.ceil(F.count("*") / rows_per_shard).alias(SHARDS))
             .where(F.col(SHARDS) > 1)
             .groupBy(F.pmod("key_hash", _SLOTS).alias("_slot"))
             .agg(F.max(SHARDS).alias(SHARDS))
+            .coalesce(1)
         )
         self.found = not self._table.isEmpty()
 

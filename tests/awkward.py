@@ -96,7 +96,7 @@ def _post_records(draw: random.Random) -> list[tuple]:
 
 
 def _skewed_records(draw: random.Random) -> list[tuple]:
-    clock_errors = {"ann": 3_600, "bob": -7_200, "cy_1": 61, "dee": 60, "eve": 250_000_000_000, "ü": -1_710_000_000}
+    clock_errors = {"ann": 3_600, "bob": -7_200, "cy_1": 61, "dee": 60, "eve": 60_000_000_000, "ü": -1_710_000_000}
     arrivals = []
     for _ in range(500):
         moment, user = _moment(draw, [-1, 0, 1]), draw.choice(USERS)

@@ -14,6 +14,8 @@ from tests.building import Feed, data_folder, settings
 
 pytest.register_assert_rewrite("tests.comparing")
 
+_PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -27,6 +29,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # On a local disk, Spark's default handling of checkpoint files starts several processes for each.
+        .config("spark.sql.streaming.checkpointFileManagerClass", _PLAIN_CHECKPOINT_FILES)
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
