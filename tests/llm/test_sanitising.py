@@ -53,7 +53,7 @@ def test_disclosure_is_mutual_information_over_information(spark):
 @pytest.mark.parametrize(("min_support", "seen_once"), [(1, "[REMOVED]"), (3, "Quorra")])
 def test_revealing_terms_are_generalised_or_removed(spark, without_broadcasts, min_support, seen_once):
     texts = {n: f"write to Zyxel, the harbourmaster: ZY@port.example note{n}" for n in range(3)}
-    texts |= {n: f"write to the harbour about note{n}" for n in range(10, 200)}
+    texts |= {n: f"write to the far harbour about note{n % 5}" for n in range(10, 200)}
     texts |= {3: "write to Quorra q@port.example", 4: "zy@port.example, " + "far " * 20 + "ZYXEL"}
     cleaned = {row[0]: row[1:] for row in rows_of(sanitise(documents(spark, texts), min_support=min_support))}
     assert cleaned[0] == (
@@ -67,10 +67,11 @@ def test_revealing_terms_are_generalised_or_removed(spark, without_broadcasts, m
 
 def test_odd_rows_and_overlapping_identifiers(spark):
     long = "word " * 300_000
-    rows = [*enumerate(ODD_TEXTS), (None, "x@10.0.0.1."), *[(20, "at 10.0.0.2")] * 2, (21, long + "a@b.c")]
+    harmless = [*ODD_TEXTS, *["at word"] * 5]
+    rows = [*enumerate(harmless), (None, "x@10.0.0.1."), *[(20, "at 10.0.0.2")] * 2, (21, long + "a@b.c")]
     assert rows_of(sanitise(documents(spark, rows))) == in_order(
         [
-            *[(n, [], text or "") for n, text in enumerate(ODD_TEXTS)],
+            *[(n, [], text or "") for n, text in enumerate(harmless)],
             (None, [("email", 0, 10), ("ip", 2, 10)], "[EMAIL]."),
             *[(20, [("ip", 3, 11)], "at [IP]")] * 2,
             (21, [("email", len(long), len(long) + 5)], long + "[EMAIL]"),
