@@ -40,7 +40,8 @@ def remove_boilerplate(
     Returns, for each input row, the ``carry`` columns, the remaining ``text``, ``n_lines`` and ``n_removed``.
     Lines end at a line feed, and are compared without their outer ASCII white space. Blank lines stay.
     A null text stays null and has no lines; a text of nothing but boilerplate becomes empty. A null site
-    adds to no line's spread, but its documents are cleaned. Null ids and repeated rows are treated like any other.
+    adds to no line's spread, but its documents are cleaned. Null ids and repeated rows are treated like any other,
+    a text of any length is cleaned whole, and an empty table gives an empty one.
     """
     hashed = store(docs.select(row_key(), F.col(site).cast("string").alias("site"), _line_hashes().alias("hashes")))
     lines = hashed.select("row_key", "site", F.posexplode("hashes").alias("line_no", "line_hash"))

@@ -123,7 +123,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] =
     """The ``carry`` columns and the token ``ids`` of each row's whole ``text``, without a shuffle.
 
     No token is added, but the spelling of an added token in a text becomes that token. A null or empty text has
-    no ids. Null ids of documents and repeated rows are treated like any other.
+    no ids. Null ids of documents and repeated rows are treated like any other, and an empty table gives an empty one.
     """
     texts = docs.select(*[name for name in carry if name != "text"], valid_text())
     return map_chunks(texts, lambda chunk: {"ids": vocabulary.encode(chunk["text"])}, "ids ARRAY<INT>", carry)

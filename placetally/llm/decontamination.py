@@ -67,7 +67,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Toleran
     ``item_ids`` that it overlaps, and the ``spans`` of the overlaps, counted in words with the end excluded.
     Words are compared in lower case and by their letters and digits alone. Null and empty texts overlap nothing,
     and an empty benchmark leaves all clean. An item with a null id contaminates but isn't listed. Null ids of
-    documents and repeated rows are treated like any other.
+    documents, repeated rows and texts of any length are treated like any other, and an empty table gives an empty one.
     """
     checked = with_findings(docs.select("doc_id", row_key()), _overlaps(docs, benchmark, tolerance))
     spans = F.coalesce("spans", F.array())

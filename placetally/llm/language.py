@@ -75,7 +75,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[st
     Returns, for each input row, the ``carry`` columns, the language ``lang_pred`` with the largest expected share
     of the words (the first by name in a tie), that share as ``score``, and ``segments``: the runs of words with one
     most likely language. Only words with a letter count. A null text or one without any is ``und`` with score 0.
-    Null ids and repeated rows are treated like any other.
+    Null ids, repeated rows and texts of any length are treated like any other, and an empty table gives an empty one.
     """
     names = pa.array([*model.languages, UNDETERMINED])
     is_informed = model.languages != [UNDETERMINED]

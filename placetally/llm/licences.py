@@ -85,7 +85,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     Returns ``doc_id``, the ``canonical_sha256`` of the entire text, the ``licence`` that the entire text is
     (the first by name if several have that wording, null if none), and the sorted ``licences`` found anywhere.
     Null and wordless texts have the digest of nothing and no licence. Repeated rows give one row, and a null
-    id is kept. Only digests leave the task that reads a text.
+    id is kept. An empty table gives an empty one, and an empty catalogue finds nothing. However long a text is, only
+    digests leave the task that reads it.
     """
     texts = with_computed_once(
         docs.select(row_key(), "text"), lines=canonical_lines(F.coalesce(F.col("text").cast("string"), F.lit("")))

@@ -42,7 +42,8 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 1,
 
     Returns, for each input row, ``doc_id``, the sanitised ``text`` and its ``spans`` in the original: identifiers by
     kind, then ``generalised`` and ``removed`` terms, each by start. Documents without an identifier stay as they
-    are, and a null text counts as empty. Null ids are kept, and repeated rows each count.
+    are, and a null text counts as empty. Null ids are kept, and repeated rows each count. Texts of any length are
+    searched whole, and an empty table gives an empty one.
     """
     texts = docs.select("doc_id", valid_text()).fillna("", ["text"])
     flagged = map_chunks(texts, _flag_exposed, "exposed BOOLEAN", carry=texts.columns)

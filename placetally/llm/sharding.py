@@ -30,7 +30,7 @@ def assign_shards(
     ``tie_break``, and cut into runs whose counts are at most one apart. With a ``weight`` column, such as a
     size, the runs' weights are even to within one row's; a null weight or one below 1 counts as 1.
     Nulls sort first, repeated rows get a slot each, and input columns named like the added ones are replaced.
-    With fewer rows than shards, some shards are empty.
+    With fewer rows than shards, some shards are empty, and an empty table gives an empty one.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError(f"need a shard and 1 to 63 bits of index, got {shards} and {bits * len(dimensions)}")

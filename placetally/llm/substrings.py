@@ -39,7 +39,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, block_words:
 
     Returns, for each input row, ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` (in words, end
     excluded) and the kept words joined by single spaces as ``text``. A null text counts as empty. Repeats within
-    one document stay, as do those between rows with the same id. Rows without an id are left out.
+    one document stay, as do those between rows with the same id. Rows without an id are left out. Texts of any
+    length are worked on whole, and an empty table gives an empty one.
     """
     if min_words < 1 or block_words < 1:
         raise ValueError(f"min_words and block_words must be positive, got {min_words} and {block_words}")
