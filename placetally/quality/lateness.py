@@ -40,7 +40,7 @@ def loss_by_allowance(posts: DataFrame, allowances: Iterable[int], window_minute
     post is late if it arrives strictly after that. So no post is ever sorted: only minutes are.
     """
     allowances = sorted(set(allowances))
-    arrivals = _arrivals(posts, window_minutes)
+    arrivals = materialize(_arrivals(posts, window_minutes))
 
     late_posts = [F.count_if(F.col("record_time") > F.col("closed_at")[index]) for index in range(len(allowances))]
     groups = (
@@ -66,7 +66,8 @@ def open_groups_by_hour(posts: DataFrame, lateness_minutes: int, window_minutes:
     A group opens with its first post, unless that is late, and closes with its window. The number held is
     taken at every full minute. An hour in which nothing opens or closes has no row.
     """
-    arrivals = _arrivals(posts, window_minutes)
+    by_minute = _arrivals(posts, window_minutes).groupBy("place", "window_end", "minute")
+    arrivals = materialize(by_minute.agg(F.min("record_time").alias("record_time")))
     groups = arrivals.groupBy("place", "window_end").agg(F.min("record_time").alias("opened_at"))
     closed_at, opens = F.col("closed_at")[0], F.col("end_no") == 0
     minutes = (
@@ -94,7 +95,7 @@ def _arrivals(posts: DataFrame, window_minutes: int) -> DataFrame:
     """The counted posts, narrowed to their place, ``window_end``, ``minute`` of event time and arrival."""
     window_end = add_minutes(floor_time("event_time", window_minutes), window_minutes).alias("window_end")
     minute = floor_time("event_time", 1).alias("minute")
-    return materialize(counted(posts).select("place", window_end, minute, *ARRIVAL_ORDER))
+    return counted(posts).select("place", window_end, minute, *ARRIVAL_ORDER)
 
 
 def _closing_times(arrivals: DataFrame, allowances: list[int]) -> DataFrame:

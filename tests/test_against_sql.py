@@ -1,9 +1,12 @@
 """Every query with an exact result is compared with its DuckDB statement, and every query takes empty tables."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
 from placetally.catalog import named_queries
 from placetally.cross_checks import duckdb_statements
+from tests.building import data_folder, post, records
 from tests.comparing import assert_matches_statement
 
 QUERIES = named_queries()
@@ -22,3 +25,21 @@ def test_query_takes_empty_tables(spark, empty_dir, name):
         assert_matches_statement(result, STATEMENTS[name], empty_dir)
     else:
         assert result.collect() == []
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_sliding_counts",
+        "stream_counts_without_repeats",
+        "stream_hourly_peaks",
+        "stream_place_silence_alerts",
+        "stream_user_sessions",
+        "stream_mention_replies",
+    ],
+)
+def test_stream_counts_posts_from_before_1970(spark, tmp_path, name):
+    start = datetime(1969, 7, 20, 20, 17)
+    talk = [post("Moon", start + timedelta(minutes=n), user, "@ann @bob") for n, user in enumerate(["ann", "bob"] * 3)]
+    folder = data_folder(tmp_path, post_records=records([*talk, post("J", "00:00")]))
+    assert assert_matches_statement(QUERIES[name](spark, folder), STATEMENTS[name], folder) > 0

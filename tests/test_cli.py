@@ -2,8 +2,11 @@
 
 import pytest
 
+from placetally import FolderTopic
 from placetally.cli import main
-from tests.building import data_folder, post, records
+from placetally.loads.archive import merge_posts
+from placetally.loads.retention import post_history
+from tests.building import DAY, data_folder, post, posts_of, records
 from tests.comparing import rows_of
 
 WHOLE_BACKLOG = ["--start", "earliest", "--idle-seconds", "0"]
@@ -19,6 +22,20 @@ def test_publishing_from_a_settings_file_and_looking_up(spark, feed, target, che
     assert '"end":"2024-03-10T08:10:00.000+08:00"' in printed and "1 matches" in printed and "Paris" not in printed
 
 
+def test_recovering_the_open_counts_of_a_stopped_job(spark, feed, target, checkpoint, tmp_path):
+    feed.add(post("Japan", "00:01"))
+    main(["publish", "--source", feed.topic.path, "--target", target, "--checkpoint", checkpoint, *WHOLE_BACKLOG])
+    main(["recover", "--checkpoint", checkpoint, "--target", f"{tmp_path}/open"])
+    assert [FolderTopic(path).read(spark).count() for path in (target, f"{tmp_path}/open")] == [0, 1]
+
+
+def test_expiring_a_whole_archive_twice(spark, tmp_path, target):
+    merge_posts(posts_of(spark, [post("Japan", "00:01")]), "topic", target)
+    for _ in range(2):
+        main(["expire", "--archive", target, "--counts", f"{tmp_path}/counts", "--cutoff", "2024-03-10T08:02+08:00"])
+    assert rows_of(post_history(spark, target, f"{tmp_path}/counts")) == [("Japan", DAY, 1, 0)]
+
+
 def test_following_a_topic_with_another_job(spark, feed, target, checkpoint):
     feed.add(post("A", "00:01"), post("B", "00:01"), post("B", "00:01"))
     where = ["--source", feed.topic.path, "--target", target, "--checkpoint", checkpoint]
