@@ -85,7 +85,8 @@ def _fit(training: DataFrame) -> DataFrame:
 
 def _predict(examples: DataFrame, model: Lookup, keys: list[str]) -> DataFrame:
     """The ``keys`` of each example and the country with the highest sum of weights; null under an empty model."""
-    terms = examples.select(*keys, F.explode("terms").alias("term"))
+    # Shuffling the posts first spares a shuffle of every post's score for every country, if the model is broadcast.
+    terms = examples.select(*keys, "terms").repartition(*keys).select(*keys, F.explode("terms").alias("term"))
     scores = model.attach(terms, "left").groupBy(*keys, "country").agg(F.sum("weight").alias("score"))
     by_score = scores.withColumn("score", F.coalesce(F.col("score").cast("double"), F.lit(float("-inf"))))
     return by_score.groupBy(*keys).agg(leader("country", "score").alias("predicted_country"))

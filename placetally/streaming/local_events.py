@@ -157,6 +157,7 @@ def _bursts(closed: DataFrame, usage: DataFrame, rule: EventRule, cache: _Cache)
 def _expected_by_other_areas(closed: DataFrame, rule: EventRule, cache: _Cache) -> DataFrame:
     """How many messages each frequent term would have ``by_other_areas``: at its mean share of their messages.
 
+    One more is allowed for chance, which is what most of a quiet area's few messages sharing a word would be.
     An area that is alone in its window has nothing to be compared with, and gives no row.
     """
     area_window, term_window = [*_AREA, "window_no"], ["term", "window_no"]
@@ -170,7 +171,7 @@ def _expected_by_other_areas(closed: DataFrame, rule: EventRule, cache: _Cache)
     frequent = Lookup(others, ["window_no"]).attach(uses.where(F.col("count") >= rule.min_users))
     frequent = frequent.join(shares.where(F.col("most") >= rule.min_users), term_window)
     elsewhere = F.greatest(F.round((F.col("shares") - share) / F.col("others"), 6), F.lit(_LOCAL_SHARE))
-    return frequent.select(*_SUBJECT, "window_no", (elsewhere * F.col("area_messages")).alias("by_other_areas"))
+    return frequent.select(*_SUBJECT, "window_no", (elsewhere * F.col("area_messages") + 1).alias("by_other_areas"))
 
 
 def _groups(messages: DataFrame, bursts: DataFrame, cache: _Cache) -> DataFrame:

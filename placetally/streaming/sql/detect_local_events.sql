@@ -35,7 +35,7 @@ WITH RECURSIVE walks AS (
     GROUP BY spot, term, window_no, area_messages
 ), assigned AS (
     SELECT *, greatest(5, 8 * if(has_history, usual * (feed_now - used + 1) / feed_usual,
-                                 greatest(round(elsewhere / others, 6), 1 / 32) * area_messages)) AS users_needed
+                                 greatest(round(elsewhere / others, 6), 1 / 32) * area_messages + 1)) AS users_needed
     FROM uses JOIN usage USING (spot, term, window_no) JOIN shares USING (spot, term, window_no)
     JOIN feed USING (window_no)
     WHERE used >= users_needed AND (has_history OR others > 0)

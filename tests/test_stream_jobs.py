@@ -249,7 +249,8 @@ def test_an_event_grows_across_restarts_and_a_pause_starts_a_new_one(spark, run,
 def test_events_are_seen_after_a_start_and_an_outage_and_no_message_is_kept(spark, run, target, checkpoint, directory):
     after_start, after_outage = crowd("00:06", 200, "#earthquake"), crowd("03:21", 200, "地震")
     still_open = post("Dock", "03:31", msg="Kept, Verbatim?!")
-    run(jobs.events, *chatter(0, 2), *after_start, *chatter(39, 41), *after_outage, still_open, directory=directory)
+    everyday = [*chatter(0, 2), *crowd("00:01", 6, "ahoy", ["Loop"]), *chatter(39, 41)]
+    run(jobs.events, *everyday, *after_start, *after_outage, still_open, directory=directory)
     assert rows_of(read_reports(spark, target).select("term", "started_at", "new_users")) == [
         ("#earthquake", at("00:05"), 200),
         ("地震", at("03:20"), 200),
