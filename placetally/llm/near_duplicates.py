@@ -1,81 +1,33 @@
-"""Grouping documents by an exact Jaccard join of their shingle sets, made size-aware (Deng, Tao and Li, 2018).
+"""Groups of near duplicates: the documents that chains of similar pairs connect.
 
-Two similar sets have two shingles of their prefixes in common. *Light* sets, those up to some size, enumerate
-the pairs in their prefix, which few other sets share. *Heavy* sets would have too many pairs, so they scan the
-inverted lists of single shingles instead. The boundary is the size at which the estimated total cost is least.
-
-Groups need only enough links to hold together, so no list is expanded into all its pairs. Each member is first
-compared with its list's hub alone, which joins a group of near copies in linear time. The lists are then scanned
-in full, but only for pairs that still lie in different groups, so that no link between two groups is lost.
+A group needs only enough links to hold together, so none is expanded into all its pairs. Links to hubs form the
+groups, and the full join then runs only between documents that are still apart, so that no connection is lost.
 """
 
-from fractions import Fraction
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetally.llm.arrays import combined, enumerated, from_lists
-from placetally.llm.chunks import map_chunks
-from placetally.llm.corpus import identified_texts
-from placetally.llm.postings import POSTING_COLUMNS, chunk_postings, shared_postings
-from placetally.llm.shingles import PARITY_COLUMNS, least_overlap, similar_pairs, summarise_sets
+from placetally.llm.similarity_join import SimilarityJoin
 from placetally.plans.graphs import connected_components
-from placetally.plans.joins import Lookup, join_lookup, join_salted, with_group_totals
+from placetally.plans.joins import Lookup, with_group_totals
 from placetally.plans.lineage import materialize, store
-from placetally.plans.skew import HotKeys
-
-# Shuffling one posting costs about as much as scanning this many list entries.
-_POSTING_COST = 50
-# The boundary is chosen among this many sizes for each doubling.
-_SIZES_PER_OCTAVE = 8
-# A task gets this many members of a long list, or this many comparisons with one text.
-_ROWS_PER_SHARD = 1_000
-_BYTES_PER_POSTING = 4
 
 
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8, light_up_to: int | None = None
 ) -> DataFrame:
-    """Group the documents that chains of similar pairs connect.
-
-    A document's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case; fewer words make
-    one shingle. Two sets are similar if their Jaccard index is at least ``min_similarity``. ``light_up_to``
-    overrides the size boundary, which changes the speed but never the result.
+    """Group the documents by the links of a ``SimilarityJoin`` with these settings.
 
     Returns, for each input row, ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its group.
-    A null or wordless text has no shingles and stays alone. Rows without an id are left out, and rows that
-    repeat an id all belong to that id's group.
+    A null or wordless text has no shingles and stays alone. Rows without an id are left out, rows that
+    repeat an id all belong to that id's group, and an empty table gives an empty one.
     """
-    if shingle_words < 1 or not 0 < min_similarity <= 1:
-        raise ValueError(f"need a word a shingle and a similarity in (0, 1], got {shingle_words} and {min_similarity}")
-    threshold = Fraction(min_similarity).limit_denominator(1_000_000)
-    texts = identified_texts(docs)
-    sets = store(summarise_sets(texts, shingle_words, threshold))
-    filled = sets.where(F.col("size") > 0)
-    copies = materialize(_later_copies(filled))
-    originals = Lookup(copies.drop("other_id"), ["doc_id", "digest"], skewed=False).attach(filled, "anti")
-
-    boundary = size_boundary(originals) if light_up_to is None else light_up_to
-    lists = store(shared_postings(_postings(originals, threshold, boundary)).select("key", "doc_id", "place"))
-    listed = Lookup(materialize(lists.select("doc_id").distinct()), ["doc_id"], skewed=False)
-    profiles = store(listed.attach(originals, "semi").select("doc_id", "size", "parities", *PARITY_COLUMNS).distinct())
-    listed_texts = store(listed.attach(texts, "semi"))
-
-    def links_among(candidates: DataFrame) -> DataFrame:
-        profiled = _with_both(candidates, profiles.drop(*PARITY_COLUMNS))
-        plausible = profiled.where(_reaches(_most_overlap(_differing_parities()), threshold))
-        return similar_pairs(_with_both(plausible, listed_texts), shingle_words, threshold)
-
-    hub_links = links_among(_hub_candidates(lists))
-    groups = materialize(connected_components(copies.drop("digest").union(hub_links).toDF("node", "neighbour")))
-    bridges = store(links_among(_bridge_candidates(lists, profiles, groups, threshold)))
-    labels = with_group_totals(_merged(groups, bridges), ["component"], F.min("node").alias("component_id"))
-
-    labels = labels.select(F.col("node").alias("doc_id"), "component_id")
-    return join_lookup(sets.select("doc_id", "size"), labels, ["doc_id"], "left", skewed=False).select(
+    join = SimilarityJoin(docs, shingle_words, min_similarity, light_up_to)
+    first_links = join.copies.union(join.links_to_hubs()).drop("similarity")
+    groups = store(connected_components(first_links.toDF("node", "neighbour")))
+    groups = _merged(groups, bridges=store(join.links_between(groups)))
+    labels = with_group_totals(groups, ["component"], F.min("node").alias("component_id"))
+    return join.sizes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
@@ -100,127 +52,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_similarity
     return kept.select("row.*")
 
 
-def size_boundary(sets: DataFrame) -> int:
-    """The size up to which the summarised sets are cheaper to join as light ones; 0 if none are."""
-    prefix_size = F.array_size("prefix").cast("double")
-    light_cost = _POSTING_COST * prefix_size * (prefix_size - 1) / 2
-    heavy_cost = _POSTING_COST * (prefix_size - 1) + F.col("list_entries")
-    by_size = sets.groupBy(F.ceil(_SIZES_PER_OCTAVE * F.log2("size")))
-    classes = by_size.agg(F.max("size").alias("size"), F.sum(heavy_cost - light_cost).alias("saving"))
-    sizes, savings = zip((0, 0.0), *sorted(classes.select("size", "saving").collect()))
-    return sizes[np.cumsum(savings).argmax()]
-
-
-def _later_copies(sets: DataFrame) -> DataFrame:
-    """Each ``doc_id`` and ``digest`` that a smaller id has too, with the smallest such as ``other_id``."""
-    repeated = sets.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"))
-    repeated = repeated.where(F.col("other_id") < F.col("last_id")).drop("last_id")
-    members = join_lookup(sets.select("doc_id", "digest"), repeated, ["digest"])
-    return members.where(F.col("doc_id") > F.col("other_id")).select("doc_id", "other_id", "digest")
-
-
-def _postings(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
-    """Post light sets under each pair in their prefix, and those that may meet a heavy one under each shingle.
-
-    A posting's ``place`` is the number of shingles before it that are no part of its key.
-    """
-
-    def post(chunk: pa.RecordBatch) -> dict[str, object]:
-        sizes = chunk["size"].to_numpy()
-        bounds, ranks = from_lists(chunk["prefix"])
-        ranks = ranks.to_numpy().view(np.uint64)
-        owner, place = enumerated(np.diff(bounds))
-        overlap = least_overlap(sizes, threshold)
-
-        is_scanned = (sizes >= least_overlap(np.int64(boundary + 1), threshold)) | (overlap < 2)
-        single = np.flatnonzero(is_scanned[owner] & (place <= (sizes - overlap)[owner]))
-        second, distance = enumerated(np.where(sizes[owner] <= boundary, place, 0))
-        return chunk_postings(
-            np.concatenate([ranks[single], combined([ranks[second - distance - 1], ranks[second]])]),
-            chunk["doc_id"].to_numpy()[owner[np.concatenate([single, second])]],
-            np.concatenate([place[single], place[second] - 1]),
-        )
-
-    def posting_bytes(batch: pa.RecordBatch) -> np.ndarray:
-        lengths = pc.list_value_length(batch["prefix"]).to_numpy().astype(np.int64)
-        return _BYTES_PER_POSTING * lengths * np.where(batch["size"].to_numpy() <= boundary, lengths, 1)
-
-    return map_chunks(sets.select("doc_id", "size", "prefix"), post, POSTING_COLUMNS, row_bytes=posting_bytes)
-
-
-def _hub_candidates(lists: DataFrame) -> DataFrame:
-    """Pair each member of a list with its hub: the member with the fewest rarer shingles, most like an original."""
-    hubs = lists.groupBy("key").agg(F.min(F.struct("place", "doc_id"))["doc_id"].alias("other_id"))
-    return join_salted(lists, hubs, ["key"]).where(F.col("doc_id") != F.col("other_id"))
-
-
-def _bridge_candidates(lists: DataFrame, profiles: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Scan the lists that span several groups for pairs from different ones that no bound rules out.
-
-    Only the members outside a list's largest group do the scanning, and a long list is split over many tasks.
-    """
-    members = Lookup(groups.toDF("doc_id", "group"), ["doc_id"], skewed=False).attach(lists, "left")
-    members = members.withColumn("group", F.coalesce("group", "doc_id"))
-    mixed = (
-        members.groupBy("key", "group")
-        .count()
-        .groupBy("key")
-        .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
-        .where(F.col("groups") > 1)
-    )
-    members = join_lookup(members, mixed.drop("groups"), ["key"])
-    members = members.withColumn("outside", F.col("group") != F.col("largest")).drop("largest")
-    members = store(members.join(profiles.drop("parities"), "doc_id"))
-
-    scanners = _as_other(members.where("outside")).withColumnRenamed("other_key", "key")
-    overlap_by_place = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in PARITY_COLUMNS)
-    return join_salted(members, scanners, ["key"], rows_per_shard=_ROWS_PER_SHARD).where(
-        (F.col("group") != F.col("other_group"))
-        & (~F.col("outside") | (F.col("doc_id") < F.col("other_id")))
-        & _reaches(overlap_by_place, threshold)
-        & _reaches(_most_overlap(differing), threshold)
-    )
-
-
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*["other_id" if name == "doc_id" else f"other_{name}" for name in rows.columns])
-
-
-def _differing_parities() -> Column:
-    """In how many bits two sets' ``parities`` differ, once the longer are folded to the length of the shorter."""
-    width = F.least(F.array_size("parities"), F.array_size("other_parities"))
-
-    def folded(name: str, word: Column) -> Column:
-        same_word = F.sequence(word, F.array_size(name) - 1, width)
-        return F.aggregate(same_word, F.lit(0).cast("bigint"), lambda bits, at: bits.bitwiseXOR(F.get(name, at)))
-
-    def add_word(total: Column, word: Column) -> Column:
-        return total + F.bit_count(folded("parities", word).bitwiseXOR(folded("other_parities", word)))
-
-    return F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), add_word)
-
-
-def _most_overlap(differing: Column) -> Column:
-    """The most that two sets can share if they differ in at least so many shingles."""
-    return F.least("size", "other_size", F.shiftright(F.col("size") + F.col("other_size") - differing, 1))
-
-
-def _reaches(overlap: Column, threshold: Fraction) -> Column:
-    union = F.col("size") + F.col("other_size") - overlap
-    return overlap * threshold.denominator >= union * threshold.numerator
-
-
-def _with_both(candidates: DataFrame, details: DataFrame) -> DataFrame:
-    """The distinct pairs with the details of both documents. Those of one in very many pairs go to several tasks."""
-    pairs = store(candidates.select("doc_id", "other_id").distinct())
-    ends = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
-    busy = HotKeys(ends, ["doc_id"], _ROWS_PER_SHARD)
-    turned = join_salted(pairs.toDF("partner", "doc_id"), details, ["doc_id"], hot_keys=busy)
-    halves = _as_other(turned).withColumnRenamed("other_partner", "doc_id")
-    return join_salted(halves, details, ["doc_id"], hot_keys=busy)
-
-
 def _merged(groups: DataFrame, bridges: DataFrame) -> DataFrame:
     """The (``node``, ``component``) of the groups once the links in ``bridges`` have joined some of them."""
     if bridges.isEmpty():

@@ -76,23 +76,26 @@ def summarise_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFra
 
 
 def similar_pairs(pairs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The (``doc_id``, ``other_id``) whose ``text`` and ``other_text`` are similar, by words and not hashes."""
+    """The (``doc_id``, ``other_id``, ``similarity``) whose ``text`` and ``other_text`` reach the threshold.
+
+    The words themselves are compared, not their hashes.
+    """
 
     def shingle_set(text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         return set(zip(*[words[offset:] for offset in range(min(width, len(words)))]))
 
-    def is_similar(ours: bytes, theirs: bytes) -> bool:
+    def similarity(ours: bytes, theirs: bytes) -> float | None:
         one, other = shingle_set(ours), shingle_set(theirs)
         common = len(one & other)
-        return common > 0 and common >= threshold * (len(one) + len(other) - common)
+        jaccard = Fraction(common, len(one) + len(other) - common or 1)
+        return float(jaccard) if jaccard >= threshold else None
 
     def compare(chunk: pa.RecordBatch) -> dict[str, object]:
         sides = [chunk[name].cast(pa.binary()).fill_null(b"").to_pylist() for name in ("text", "other_text")]
-        return {"similar": list(map(is_similar, *sides))}
+        return {"similarity": list(map(similarity, *sides))}
 
-    compared = map_chunks(pairs, compare, "similar BOOLEAN", carry=["doc_id", "other_id"])
-    return compared.where("similar").drop("similar")
+    return map_chunks(pairs, compare, "similarity DOUBLE", carry=["doc_id", "other_id"]).dropna()
 
 
 def _repeat_levels(texts: DataFrame, width: int) -> np.ndarray:

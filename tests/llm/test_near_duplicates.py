@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from placetally.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, size_boundary
+from placetally.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from placetally.llm.similarity_join import SimilarityJoin, size_boundary
+from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.building import ODD_TEXTS, documents, edited, prose
@@ -43,6 +45,14 @@ def test_a_pair_just_at_the_threshold_links_behind_a_hub_that_is_like_neither(sp
     assert [(doc_id, group) for doc_id, _, group in groups if doc_id != group] == [(21, 20)]
 
 
+def test_the_join_lists_every_link_between_different_sets_and_groups(spark):
+    texts = {1: "a b c d", 2: "a b c", 3: "D C B A", 4: "a b c d e", 5: "b c d", 6: "x y"}
+    join = SimilarityJoin(documents(spark, texts), shingle_words=1, min_similarity=0.6)
+    links = join.links_between(frame(spark, [(4, 4), (5, 4)], "doc_id BIGINT, group BIGINT"))
+    assert rows_of(join.copies) == [(3, 1, 1.0)]
+    assert rows_of(links) == [(2, 1, 0.75), (4, 1, 0.8), (4, 2, 0.6), (5, 1, 0.75)]
+
+
 def test_large_groups_long_texts_and_repeated_rows_leave_one_row_each(spark):
     original, long = prose("original", 200), prose("long", 200_000)
     rows = [(n, " ".join(edited(original, [n % 200], n))) for n in range(1_000, 4_000)]
