@@ -27,6 +27,8 @@ _NO_MERGE = np.iinfo(np.int32).max
 # Vocabulary files write these bytes as the character with the same code, and the others as 256 and up.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTES_PER_ID = 4
+# Encoding keeps several numbers for each character, so its chunks are smaller than usual.
+_CHUNK_BYTES = 1024 * 1024
 
 
 class Vocabulary(NamedTuple):
@@ -125,8 +127,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] =
     No token is added, but the spelling of an added token in a text becomes that token. A null or empty text has
     no ids. Null ids of documents and repeated rows are treated like any other, and an empty table gives an empty one.
     """
+
+    def encode(chunk: pa.RecordBatch) -> dict[str, object]:
+        return {"ids": vocabulary.encode(chunk["text"])}
+
     texts = docs.select(*[name for name in carry if name != "text"], valid_text())
-    return map_chunks(texts, lambda chunk: {"ids": vocabulary.encode(chunk["text"])}, "ids ARRAY<INT>", carry)
+    return map_chunks(texts, encode, "ids ARRAY<INT>", carry, chunk_bytes=_CHUNK_BYTES)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -21,9 +21,9 @@ def text_bytes(batch: pa.RecordBatch) -> np.ndarray:
     return pc.binary_length(batch["text"]).fill_null(0).to_numpy()
 
 
-def chunk_slices(row_bytes: np.ndarray) -> Iterator[slice]:
-    """Cut rows of these sizes into chunks of about two megabytes. A row is never split."""
-    starts = np.flatnonzero(changes(bounds_of(row_bytes)[:-1] // _CHUNK_BYTES))
+def chunk_slices(row_bytes: np.ndarray, chunk_bytes: int) -> Iterator[slice]:
+    """Cut rows of these sizes into chunks of about ``chunk_bytes``. A row is never split."""
+    starts = np.flatnonzero(changes(bounds_of(row_bytes)[:-1] // chunk_bytes))
     return itertools.starmap(slice, itertools.pairwise([*starts.tolist(), len(row_bytes)]))
 
 
@@ -33,6 +33,7 @@ def map_chunks(
     columns: str,
     carry: Sequence[str] = (),
     row_bytes: Callable[[pa.RecordBatch], np.ndarray] = text_bytes,
+    chunk_bytes: int = _CHUNK_BYTES,
 ) -> DataFrame:
     """Apply ``work`` to chunks of the rows. It returns the declared ``columns`` by name.
 
@@ -42,11 +43,16 @@ def map_chunks(
     arrow_schema = to_arrow_schema(made)
     carried = [name for name in carry if name not in made.names]
 
+    def results(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in chunk_slices(row_bytes(batch), chunk_bytes):
+            chunk = batch[part]
+            result = pa.RecordBatch.from_pydict(work(chunk), arrow_schema)
+            yield pa.record_batch([*chunk.select(carried).columns, *result.columns], [*carried, *made.names])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunk_slices(row_bytes(batch)):
-                chunk = batch[part]
-                result = pa.RecordBatch.from_pydict(work(chunk), arrow_schema)
-                yield pa.record_batch([*chunk.select(carried).columns, *result.columns], [*carried, *made.names])
+        yield from itertools.chain.from_iterable(map(results, batches))
+        # Workers outlive their tasks, and would sit on their freed memory while the JVM's stages need it.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, StructType([*[rows.schema[name] for name in carried], *made]))

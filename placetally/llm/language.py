@@ -29,6 +29,8 @@ _AFFIX_LENGTHS = (1, 2, 3, 4, 5)
 _LEXICON_MIN_COUNT = 3
 # A long text is labelled as consecutive chains of this many words, which bounds the steps that a chunk takes.
 _CHAIN_WORDS = 512
+# A word has dozens of features, so chunks are smaller than usual.
+_CHUNK_BYTES = 768 * 1024
 # Up to 160 characters from a letter on, and the rest of the last word if that is short.
 _PASSAGE = r"(?s)\p{L}.{0,159}\S{0,40}"
 _SEGMENT = pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())])
@@ -100,7 +102,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[st
         }
 
     columns = "lang_pred STRING, score DOUBLE, segments ARRAY<STRUCT<lang STRING, first_word BIGINT, n_words BIGINT>>"
-    return map_chunks(docs.select(*[name for name in carry if name != "text"], valid_text()), label, columns, carry)
+    texts = docs.select(*[name for name in carry if name != "text"], valid_text())
+    return map_chunks(texts, label, columns, carry, chunk_bytes=_CHUNK_BYTES)
 
 
 def _sample_passages(labelled: DataFrame, sample_rows: int, sample_passages: int) -> pa.Table:

@@ -31,7 +31,7 @@ _SIZES_PER_OCTAVE = 8
 # A task gets this many members of a long list, or this many comparisons with one text.
 _ROWS_PER_SHARD = 1_000
 # A chunk takes a posting for every so many bytes of text that it could take.
-_BYTES_PER_POSTING = 4
+_BYTES_PER_POSTING = 8
 _PAIR = ("doc_id", "other_id")
 
 
