@@ -6,14 +6,18 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from placetally.llm.arrays import bounds_of, changes
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Working arrays take some tens of bytes for each byte of text.
 _CHUNK_BYTES = 2 * 1024 * 1024
+# On its way to a worker a batch is held several times outside the heap, where Spark's memory manager can't see it.
+_BATCH_BYTES = 2 * _CHUNK_BYTES
 
 
 def text_bytes(batch: pa.RecordBatch) -> np.ndarray:
@@ -38,7 +42,9 @@ def map_chunks(
     """Apply ``work`` to chunks of the rows. It returns the declared ``columns`` by name.
 
     If it gives one row for each of the chunk's, the input columns in ``carry`` can be put before them.
+    Unless the session has its own ``spark.sql.execution.arrow.maxBytesPerBatch``, this sets it to 4 MB.
     """
+    _bound_batches(rows.sparkSession)
     made = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(made)
     carried = [name for name in carry if name not in made.names]
@@ -56,3 +62,9 @@ def map_chunks(
             pool.release_unused()
 
     return rows.mapInArrow(run, StructType([*[rows.schema[name] for name in carried], *made]))
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """The setting is read when a plan runs, not when it is built, so it has to stay."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
