@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from placetally.functions.text import is_filled
 from placetally.functions.times import DAY_MINUTES, add_minutes, period_number
 from placetally.operators.posts import authored, counted, with_folded_place
-from placetally.plans.lineage import materialize
-from placetally.plans.sequences import join_as_of, with_previous
+from placetally.plans.sequences import answer_as_of, with_previous
 from placetally.sources.topics import POSITION
 
 
@@ -16,14 +15,12 @@ def fill_places(posts: DataFrame, within_minutes: int = DAY_MINUTES) -> DataFram
 
     A post of the same second counts, and the smallest place wins a tie.
     """
-    timed = materialize(
-        authored(posts).where(F.col("event_time").isNotNull()).select(*POSITION, "user_name", "event_time", "place")
-    )
+    timed, has_place = authored(posts).where(F.col("event_time").isNotNull()), is_filled("place")
     # With the time negated, the least sighting is the latest one and has the smallest place.
-    sighting = F.struct(-F.unix_seconds("event_time"), "place", "event_time").alias("sighting")
-    filled = join_as_of(
-        timed.where(~is_filled("place")).drop("place"),
-        counted(timed).select("user_name", "event_time", sighting),
+    sighting = F.when(has_place, F.struct(-F.unix_seconds("event_time"), "place", "event_time"))
+    filled = answer_as_of(
+        timed.select(*POSITION, "user_name", "event_time", sighting.alias("sighting"), (~has_place).alias("placeless")),
+        "placeless",
         ["user_name"],
         "event_time",
         ties_are_earlier=True,

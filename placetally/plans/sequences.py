@@ -21,6 +21,7 @@ _Scan = Callable[[DataFrame, list[str], list[str]], DataFrame]
 
 _SLICE = "_slice"
 _IS_CARRY = "_is_carry"
+_IS_PROBE = "_is_probe"
 _TIE_RANK = "_tie_rank"
 
 
@@ -85,6 +86,37 @@ def join_as_of(
     side and time, and its answers are joined back to the probes. Keys and times must not be null.
     """
     earlier, later = earlier or {}, later or {}
+    rows = probes.withColumn(_IS_PROBE, F.lit(True)).unionByName(
+        facts.select(*keys, time, *earlier, *later), allowMissingColumns=True
+    )
+    return answer_as_of(
+        rows,
+        _IS_PROBE,
+        keys,
+        time,
+        ties_are_earlier=ties_are_earlier,
+        earlier=earlier,
+        later=later,
+        slice_minutes=slice_minutes,
+    )
+
+
+def answer_as_of(
+    rows: DataFrame,
+    probe_flag: str,
+    keys: list[str],
+    time: str,
+    *,
+    ties_are_earlier: bool,
+    earlier: Mapping[str, Aggregate] | None = None,
+    later: Mapping[str, Aggregate] | None = None,
+    slice_minutes: int = 1,
+) -> DataFrame:
+    """Like ``join_as_of``, for probes and facts that are rows of one table, which is read once.
+
+    Probes are the rows whose column ``probe_flag`` is true. They must be null in the aggregated columns.
+    """
+    earlier, later = earlier or {}, later or {}
     scan, totals = _running(earlier, later), _totals({**earlier, **later})
     order = [time, _TIE_RANK]
     fact_rank, probe_rank = (0, 1) if ties_are_earlier else (1, 0)
@@ -96,11 +128,9 @@ def join_as_of(
     def hot(timeline: DataFrame) -> DataFrame:
         moments = timeline.groupBy(*keys, *order).agg(*totals)
         answers = _scan_slices(moments, keys, order, period_number(time, slice_minutes), scan, totals).where(is_probe)
-        return join_lookup(timeline.where(is_probe).select(probes.columns), answers, [*keys, time])
+        return join_lookup(timeline.where(is_probe).drop(_TIE_RANK, *earlier, *later), answers, [*keys, time])
 
-    timeline = probes.withColumn(_TIE_RANK, F.lit(probe_rank)).unionByName(
-        facts.select(*keys, time, *earlier, *later, F.lit(fact_rank).alias(_TIE_RANK)), allowMissingColumns=True
-    )
+    timeline = rows.withColumn(_TIE_RANK, F.when(F.col(probe_flag), probe_rank).otherwise(fact_rank)).drop(probe_flag)
     return by_key_size(timeline, keys, ordinary, hot).drop(_TIE_RANK)
 
 
