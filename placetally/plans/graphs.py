@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.plans.joins import Lookup, join_lookup
-from placetally.plans.lineage import materialize, store
+from placetally.plans.lineage import materialize, releasing_tables, store
 from placetally.plans.skew import SHARDS, HotKeys, for_every_shard, shard_rows
 
 _ENDS = ("node", "neighbour")
@@ -24,6 +24,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Brand and Todor, 2020): the graph shrinks geometrically, so even a chain takes few iterations.
     A hash function serves two iterations in a row, which is all that a star of any size needs.
     """
+    with releasing_tables():
+        renamings = _contractions(edges)
+    labels = renamings.pop() if renamings else _simple_graph(edges).limit(0).toDF("node", "component")
+    for earlier in reversed(renamings):
+        labels = join_lookup(earlier, labels.toDF("component", "final"), ["component"], "left").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
+    return labels
+
+
+def _contractions(edges: DataFrame) -> list[DataFrame]:
+    """For each iteration, the materialized new name (``component``) of every ``node`` that still had an edge."""
     edges = store(_simple_graph(edges))
     renamings = []
     while not edges.isEmpty():
@@ -32,13 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # The old name keeps the rows distinct, so that those of a hub can be spread over shards.
         half_renamed = renaming.attach(edges).select("neighbour", "component", "node").toDF("node", "renamed", "old")
         edges = store(_simple_graph(renaming.attach(half_renamed).select("renamed", "component").toDF(*_ENDS)))
-
-    labels = renamings.pop() if renamings else edges.toDF("node", "component")
-    for earlier in reversed(renamings):
-        labels = join_lookup(earlier, labels.toDF("component", "final"), ["component"], "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels
+    return renamings
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Equi-joins in which one key may hold a large share of the left side's rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -17,6 +17,8 @@ _VALUE_BYTES = 8
 _STREAM_SHARDS = 32
 # Blocks of 64 bits: enough to rule out nine in ten other rows for ten million keys.
 _FILTER_BLOCKS = 1 << 20
+# With more keys than this, the filter rules out too few rows to pay for itself.
+_FILTER_KEYS = 32 * _FILTER_BLOCKS
 
 
 class Lookup:
@@ -31,17 +33,31 @@ class Lookup:
         self._keys = keys
         self._skewed = skewed
         row_bytes = _bytes_of(F.struct(*table.columns), table.schema) + _ROW_OVERHEAD_BYTES
-        self._size_bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
+        self._size_bytes, self._row_count = table.agg(F.zeroifnull(F.sum(row_bytes)), F.count("*")).first()
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` (a table or a stream) to the table. ``how`` is inner, left, semi or anti."""
-        limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-        if self._size_bytes <= limit:
+        if self._fits_broadcast(rows.sparkSession):
             return rows.join(F.broadcast(self._table), self._keys, how)
         if self._skewed:
             return join_salted(rows, self._table, self._keys, how)
         return rows.join(self._table, self._keys, how)
 
+    def attach_sparse(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Like ``attach``, for wide rows of which only some have a match.
+
+        If the table is too large to broadcast, a Bloom filter of its keys keeps the other rows out of the shuffle,
+        unless there are more keys than the filter can hold. A left or anti join then reads ``rows`` twice.
+        """
+        if self._fits_broadcast(rows.sparkSession) or self._row_count > _FILTER_KEYS:
+            return self.attach(rows, how)
+        possible, ruled_out = _sieved(rows, self._table, self._keys)
+        joined = self.attach(possible, how)
+        return joined.unionByName(ruled_out, allowMissingColumns=True) if how in ("left", "anti") else joined
+
+    def _fits_broadcast(self, spark: SparkSession) -> bool:
+        return self._size_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """About the memory that a value takes in a row."""
@@ -67,18 +83,31 @@ def join_lookup(
     return Lookup(materialize(table), keys, skewed).attach(rows, how)
 
 
+def join_sparse(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Materialize ``table`` and join wide rows to it by keys that aren't skewed, moving few that have no match."""
+    return Lookup(materialize(table), keys, skewed=False).attach_sparse(rows, how)
+
+
 def possibly_in(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """All the rows whose keys are in ``table`` and few others, without shuffling any, ahead of an exact join.
+    """All the rows whose keys are in ``table`` and few others, without shuffling any, ahead of an exact join."""
+    return _sieved(rows, table, keys)[0]
+
+
+def _sieved(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in ``table``, and those whose keys certainly aren't.
 
     The table's keys are put in a Bloom filter, whose fixed number of blocks bounds the broadcast.
     """
-    key_hash = F.xxhash64(*keys)
+    # Equal numbers of different widths hash differently, so both sides are hashed in their common type.
+    common = table.select(keys).union(rows.select(keys)).schema
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
     block = F.pmod(F.shiftright(key_hash, 12), _FILTER_BLOCKS).alias("_block")
     one, other = (F.pmod(F.shiftright(key_hash, shift), 64).cast("int") for shift in (0, 6))
     bits = _bit(one).bitwiseOR(_bit(other))
     blocks = table.groupBy(block).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.select("*", block).join(F.broadcast(blocks), "_block")
-    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_block", "_bits")
+    probed = rows.select("*", block).join(F.broadcast(blocks), "_block", "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return probed.where(passes).drop("_block", "_bits"), probed.where(~passes).drop("_block", "_bits")
 
 
 def _bit(number: Column) -> Column:

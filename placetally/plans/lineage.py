@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from placetally.sources.folders import Draft, Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that are evaluated once per row.
@@ -69,15 +72,26 @@ def store(rows: DataFrame) -> DataFrame:
 
     Use it where Spark should choose a join by that size, and in loops that join a result to itself.
     A checkpoint inherits the size estimate of its plan, which every iteration would raise to a power.
-    The table is removed when the application ends.
+    The table is removed when the innermost ``releasing_tables`` block ends, or else the application.
     """
     spark = rows.sparkSession
     table = Draft(Folder(spark, shared_folder(spark)), "step-")
     rows.write.parquet(table.path)
-    table.discard_at_exit()
+    if (releases := _releases.get()) is None:
+        table.discard_at_exit()
+    else:
+        releases.callback(table.discard)
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
+@contextmanager
+def releasing_tables() -> Iterator[None]:
+    """Remove the tables that ``store`` writes in the block when it ends. Materialize or write what must outlast it."""
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
+
+
 @contextmanager
 def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function that caches frames until the block ends. Unlike a checkpoint, that leaves nothing behind."""

@@ -14,12 +14,13 @@ from placetally.dashboards.queries import rollup_published_counts
 from placetally.loads.archive import merge_posts
 from placetally.loads.queries import count_posts_by_place_window
 from placetally.plans.graphs import ancestors, connected_components, page_rank
-from placetally.plans.joins import BROADCAST_BYTES_SETTING, join_lookup, join_salted, possibly_in
-from placetally.plans.lineage import fresh_folder, shared_folder
+from placetally.plans.joins import BROADCAST_BYTES_SETTING, join_lookup, join_salted, join_sparse, possibly_in
+from placetally.plans.lineage import fresh_folder, materialize, releasing_tables, shared_folder, store
 from placetally.plans.ranking import top_per_group, with_row_numbers
 from placetally.plans.sequences import join_as_of, with_previous, with_recent, with_running
 from placetally.plans.skew import SHARD_ROWS_SETTING, SHARDS, HotKeys
 from placetally.sources.day_tables import DayTable
+from placetally.sources.folders import Folder
 from tests import brute_force
 from tests.building import DAY, frame, post, posts_of, settings
 from tests.comparing import assert_same_rows, rows_of
@@ -79,6 +80,35 @@ def test_a_bloom_filter_keeps_every_wanted_row_and_hardly_another(spark):
     assert kept >= set(range(0, 10**6, 100)) and len(kept) < 10_100
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_sparse_join_equals_a_plain_one_with_null_keys_of_another_width(spark, skewed, without_broadcasts, how):
+    table = frame(spark, [(0, "a"), (2, "b"), (2, "c"), (None, "d"), (2**40, "e")], "key BIGINT, name STRING")
+    sparse, plain = join_sparse(skewed, table, ["key"], how), skewed.join(table, "key", how)
+    assert sparse.dtypes == plain.dtypes and rows_of(sparse) == rows_of(plain)
+
+
+def test_a_sparse_join_shuffles_only_the_rows_that_pass_its_filter(spark, without_broadcasts, plan_of):
+    rows = spark.range(1_000).withColumn("wide", F.repeat(F.col("id").cast("string"), 50))
+    plan = plan_of(join_sparse(rows, spark.range(10), ["id"], "anti"))
+    before_filter, _, after_filter = plan.partition(") BroadcastHashJoin")
+    assert [str(shuffled_columns(part)).count("wide") for part in (before_filter, after_filter)] == [0, 1]
+
+
+def test_a_block_releases_its_own_tables_and_no_others(spark):
+    def stored_tables():
+        return set(Folder(spark, shared_folder(spark)).names("step-*"))
+
+    before = stored_tables()
+    with releasing_tables():
+        outer = store(spark.range(3))
+        with pytest.raises(ZeroDivisionError), releasing_tables():
+            doubled = materialize(store(outer.select(F.col("id") * 2)))
+            raise ZeroDivisionError
+        assert len(stored_tables() - before) == 1 and outer.count() == 3
+    assert stored_tables() == before
+    assert rows_of(store(doubled)) == [(0,), (2,), (4,)]
+
+
 def test_an_archive_merge_shuffles_its_texts_once(spark, target, without_broadcasts, plan_of, monkeypatch):
     posts, appended = posts_of(spark, [post("J", "00:00")] * 9), []
     merge_posts(posts, "first", target)
