@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetally.plans.joins import join_lookup
+from placetally.plans.joins import join_sparse
 from placetally.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -35,8 +35,11 @@ def row_key() -> Column:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join at most one row of ``findings`` to each document, by ``row_key``. Few findings move no text."""
-    return join_lookup(docs, findings, ["row_key"], how, skewed=False)
+    """Join at most one row of ``findings`` to each document, by ``row_key``.
+
+    Few findings move no text. More of them move the documents that they are about, and few others.
+    """
+    return join_sparse(docs, findings, ["row_key"], how)
 
 
 def merged_spans(spans: Column) -> Column:

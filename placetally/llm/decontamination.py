@@ -18,7 +18,7 @@ from placetally.llm.arrays import as_lists, combined, shifted
 from placetally.llm.chunks import map_chunks
 from placetally.llm.corpus import covered, merged_spans, row_key, valid_text, with_findings
 from placetally.llm.words import Words
-from placetally.plans.joins import Lookup
+from placetally.plans.joins import Lookup, join_lookup
 from placetally.plans.lineage import materialize, with_computed_once
 
 # The size of the Bloom filter that keeps hopeless seeds out of the join: 2 ** 20 blocks of 64 bits.
@@ -69,7 +69,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Toleran
     and an empty benchmark leaves all clean. An item with a null id contaminates but isn't listed. Null ids of
     documents, repeated rows and texts of any length are treated like any other, and an empty table gives an empty one.
     """
-    checked = with_findings(docs.select("doc_id", row_key()), _overlaps(docs, benchmark, tolerance))
+    overlaps = _overlaps(docs, benchmark, tolerance)
+    checked = join_lookup(docs.select("doc_id", row_key()), overlaps, ["row_key"], "left", skewed=False)
     spans = F.coalesce("spans", F.array())
     return checked.select(
         "doc_id",

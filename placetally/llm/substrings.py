@@ -24,7 +24,7 @@ from placetally.llm.corpus import covered, identified_texts, merged_spans, row_k
 from placetally.llm.lempel_ziv import ReferenceBlock
 from placetally.llm.postings import POSTING_COLUMNS, chunk_postings, shared_postings
 from placetally.llm.words import Words
-from placetally.plans.joins import join_lookup, join_salted
+from placetally.plans.joins import join_salted, join_sparse
 from placetally.plans.lineage import materialize, store, with_computed_once
 
 # A task parses this many blocks against one reference block before the next task takes over.
@@ -77,7 +77,7 @@ def _blocks_with_shared_minimizers(texts: DataFrame, min_words: int, block_words
 
     shared = shared_postings(map_chunks(texts, post_minimizers, POSTING_COLUMNS))
     wanted = shared.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    chosen = with_computed_once(join_lookup(texts, wanted, ["doc_id"], skewed=False), words=words_of(F.col("text")))
+    chosen = with_computed_once(join_sparse(texts, wanted, ["doc_id"]), words=words_of(F.col("text")))
 
     def cut(place: Column) -> Column:
         block = F.slice("words", place * block_words + 1, block_words + min_words - 1)
