@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from placetally.llm.similarity_join import SimilarityJoin
 from placetally.plans.graphs import connected_components
 from placetally.plans.joins import Lookup, with_group_totals
-from placetally.plans.lineage import materialize, store
+from placetally.plans.lineage import materialize, releasing_tables, store
 
 
 def group_near_duplicates(
@@ -37,17 +37,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_similarity
 
     Of several rows with that id, the one whose columns hash lowest stays. Rows without an id go.
     """
-    groups = group_near_duplicates(docs, shingle_words, min_similarity)
-    contested = (
-        groups.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays"))
-        .count()
-        .where(~F.col("stays") | (F.col("count") > 1))
-    )
-    contested = materialize(contested.drop("count"))
+    with releasing_tables():
+        groups = group_near_duplicates(docs, shingle_words, min_similarity)
+        ids = groups.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays")).count()
+        contested = materialize(ids.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    kept = Lookup(contested, ["doc_id"], skewed=False).attach(rows, "anti")
+    kept = Lookup(contested, ["doc_id"], skewed=False).attach_sparse(rows, "anti")
     if not contested.where("stays").isEmpty():
-        repeated = Lookup(contested.where("stays"), ["doc_id"], skewed=False).attach(rows, "semi")
+        repeated = Lookup(contested.where("stays"), ["doc_id"], skewed=False).attach_sparse(rows, "semi")
         kept = kept.union(repeated.groupBy("doc_id").agg(F.min_by("row", F.xxhash64(F.to_json("row")))))
     return kept.select("row.*")
 

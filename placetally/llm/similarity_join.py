@@ -20,7 +20,7 @@ from placetally.llm.chunks import map_chunks
 from placetally.llm.corpus import identified_texts
 from placetally.llm.postings import POSTING_COLUMNS, chunk_postings, shared_postings
 from placetally.llm.shingles import PARITY_COLUMNS, least_overlap, similar_pairs, summarise_sets
-from placetally.plans.joins import Lookup, join_lookup, join_salted
+from placetally.plans.joins import Lookup, join_lookup, join_salted, join_sparse
 from placetally.plans.lineage import materialize, store
 from placetally.plans.skew import HotKeys
 
@@ -58,7 +58,7 @@ class SimilarityJoin:
         sets = store(summarise_sets(self._texts, self._width, self._threshold))
         filled = sets.where(F.col("size") > 0)
         copies = materialize(_later_copies(filled))
-        originals = Lookup(copies.drop("other_id"), ["doc_id", "digest"], skewed=False).attach(filled, "anti")
+        originals = Lookup(copies.drop("other_id"), ["doc_id", "digest"], skewed=False).attach_sparse(filled, "anti")
 
         boundary = size_boundary(originals) if light_up_to is None else light_up_to
         shared = shared_postings(_postings(originals, self._threshold, boundary))
@@ -112,7 +112,7 @@ class SimilarityJoin:
         plausible = store(profiled.where(self._reaches(_most_overlap(_differing_parities()))).select(*_PAIR))
         if plausible.isEmpty():
             return self.copies.limit(0)
-        texts = store(join_lookup(self._texts, _ends(plausible).distinct(), ["doc_id"], "semi", skewed=False))
+        texts = store(join_sparse(self._texts, _ends(plausible).distinct(), ["doc_id"], "semi"))
         return similar_pairs(_with_both(plausible, texts), self._width, self._threshold)
 
     def _reaches(self, overlap: Column) -> Column:

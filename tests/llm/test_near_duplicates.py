@@ -65,6 +65,12 @@ def test_large_groups_long_texts_and_repeated_rows_leave_one_row_each(spark):
     assert rows_of(kept.select("doc_id")) == [(1,), (3,), (4,), (5,), (1_000,), (5_000,)]
 
 
+def test_dropping_copies_with_narrow_ids_under_the_plans_of_large_inputs(spark, without_broadcasts):
+    rows = [(1, "same words"), (2, "Same words"), (3, "other"), (3, "other"), (4, None), (None, "no id")]
+    kept = drop_near_duplicates(frame(spark, rows, "doc_id INT, text STRING"))
+    assert rows_of(kept) == [(1, "same words"), (3, "other"), (4, None)]
+
+
 def test_the_boundary_rises_with_the_length_of_the_inverted_lists(spark):
     def boundary(entries_per_shingle):
         rows = [(10 * n, list(range(n + 2)), float(entries_per_shingle * (n + 2))) for n in range(1, 200)]
