@@ -14,7 +14,7 @@ from placetally.llm.decontamination import drop_contaminated
 from placetally.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from placetally.llm.near_duplicates import drop_near_duplicates
 from placetally.llm.queries import standard_vocabulary
-from placetally.plans.lineage import fresh_folder, with_computed_once
+from placetally.plans.lineage import fresh_folder, releasing_tables, with_computed_once
 from placetally.sources.folders import Draft, Folder
 
 MIN_LANGUAGE_SHARE = 0.65
@@ -56,8 +56,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``lang``, ``source``, token ``ids`` and ``n_tokens``. A null text has no tokens."""
-    encoded = encode_texts(docs, standard_vocabulary(), carry=["doc_id", "lang", "source"])
+    """Each row's ``doc_id``, ``lang``, ``source``, token ``ids``, ``lossless`` and ``n_tokens``.
+
+    ``lossless`` says whether the ids decode to the text. A null text counts as empty, and has no tokens.
+    Other nulls and repeated rows stay.
+    """
+    encoded = encode_texts(docs, standard_vocabulary(), carry=["doc_id", "lang", "source"], verify=True)
     return encoded.withColumn("n_tokens", F.array_size("ids").cast("bigint"))
 
 
@@ -75,13 +79,15 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
 
     Each stage's result is written as Parquet to ``work_dir``, by default a new folder below ``spark.checkpoint.dir``,
     and read from there by the next. Given the same ``work_dir`` again, a run resumes after the last finished stage.
+    The tables that a stage stores on its way are removed as soon as its result is written.
     """
     results = Folder(spark, work_dir or fresh_folder(spark, "corpus"))
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not results.holds(name):
             draft = Draft(results, "_unfinished-")
-            stage(spark, docs, sf_dir).write.parquet(draft.path)
+            with releasing_tables():
+                stage(spark, docs, sf_dir).write.parquet(draft.path)
             draft.move_to(results / name)
         docs = spark.read.parquet((results / name).path)
     return docs

@@ -74,11 +74,14 @@ class Vocabulary(NamedTuple):
 
     def decode(self, id_lists: pa.Array) -> list[str]:
         """The text of each list of ids."""
+        return [text.decode(errors="replace") for text in self.decode_bytes(id_lists).to_pylist()]
+
+    def decode_bytes(self, id_lists: pa.Array) -> pa.BinaryArray:
+        """The bytes that each list of ids spells."""
         bounds, ids = from_lists(id_lists)
         ids = ids.fill_null(-1).to_numpy()
         tokens = self.token_bytes.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.token_bytes))))
-        encoded = pc.binary_join(as_lists(bounds, tokens.fill_null(b"")), b"")
-        return [text.decode(errors="replace") for text in encoded.to_pylist()]
+        return pc.binary_join(as_lists(bounds, tokens.fill_null(b"")), b"")
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         spelled = pieces.to_numpy(zero_copy_only=False)
@@ -121,18 +124,26 @@ class Vocabulary(NamedTuple):
         return np.where(merges, self.pair_ranks[found], _NO_MERGE)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ("doc_id",), verify: bool = False
+) -> DataFrame:
     """The ``carry`` columns and the token ``ids`` of each row's whole ``text``, without a shuffle.
 
     No token is added, but the spelling of an added token in a text becomes that token. A null or empty text has
     no ids. Null ids of documents and repeated rows are treated like any other, and an empty table gives an empty one.
+    With ``verify``, the ids are decoded in the same pass, and ``lossless`` says whether they give the text back.
     """
 
     def encode(chunk: pa.RecordBatch) -> dict[str, object]:
-        return {"ids": vocabulary.encode(chunk["text"])}
+        ids = vocabulary.encode(chunk["text"])
+        if not verify:
+            return {"ids": ids}
+        original = chunk["text"].cast(pa.binary()).fill_null(b"")
+        return {"ids": ids, "lossless": pc.equal(vocabulary.decode_bytes(ids), original)}
 
     texts = docs.select(*[name for name in carry if name != "text"], valid_text())
-    return map_chunks(texts, encode, "ids ARRAY<INT>", carry, chunk_bytes=_CHUNK_BYTES)
+    columns = "ids ARRAY<INT>, lossless BOOLEAN" if verify else "ids ARRAY<INT>"
+    return map_chunks(texts, encode, columns, carry, chunk_bytes=_CHUNK_BYTES)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ("doc_id",)) -> DataFrame:

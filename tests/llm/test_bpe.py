@@ -63,3 +63,12 @@ def test_null_ids_and_empty_tables(spark, vocabulary):
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_verifying_marks_just_the_texts_that_a_damaged_vocabulary_garbles(spark, vocabulary):
+    # Damaged on purpose: a tilde is encoded as a question mark.
+    byte_ids = vocabulary.byte_ids.copy()
+    byte_ids[ord("~")] = byte_ids[ord("?")]
+    docs = documents(spark, dict(enumerate(["about ~3", "a<|endoftext|>b", *ODD_TEXTS])))
+    encoded = encode_texts(docs, vocabulary._replace(byte_ids=byte_ids), verify=True)
+    assert rows_of(encoded.select("doc_id", "lossless")) == [(n, n > 0) for n in range(len(ODD_TEXTS) + 2)]

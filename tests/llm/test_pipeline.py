@@ -32,7 +32,7 @@ def test_every_planted_case_goes_and_every_clean_document_stays(spark, tmp_path)
     assert [row[:3] for row in tokenized] == kept
     decoded = standard_vocabulary().decode(pa.array([row[3] for row in tokenized]))
     assert decoded == [*clean.values(), f"{reprinted}\nla0"]
-    assert all(len(ids) == n_tokens for *_, ids, n_tokens in tokenized)
+    assert all(lossless and len(ids) == n_tokens for *_, ids, lossless, n_tokens in tokenized)
 
 
 def test_each_stage_takes_nulls_and_further_columns_on_its_own(spark, tmp_path):
