@@ -34,8 +34,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more sources share, and recount ``n_chars``.
 
-    Reprints of whole articles are left to the next stage, which keeps one of them. Documents whose text is then null
-    or blank go. Other nulls and repeated rows stay.
+    The copies of a text count as one source, so a reprinted article loses only its boilerplate, and the next stage
+    keeps one copy. Documents whose text is then null or blank go. Other nulls and repeated rows stay.
     """
     cleaned = remove_boilerplate(docs, spare_reprints=True, carry=["doc_id", "lang", "source"])
     filled = with_computed_once(cleaned, text=F.col("text")).where(F.col("text").rlike(r"\S"))

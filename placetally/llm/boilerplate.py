@@ -20,8 +20,8 @@ _PADDING = " \t\x0b\x0c\r"
 # An estimate is trusted only this many standard errors, and at least this many sites, from the threshold.
 _TRUSTED_ERRORS = 6
 _TRUSTED_SITES = 2
-# Shared lines that are at least this long together, and most of a document, are its content rather than its frame.
-_REPRINT_CHARS = 300
+# A line of a single ASCII word with a digit in it, such as a date or a serial number.
+_STAMP = r"\A(?=\S*\d)[!-~]++\z"
 
 
 def remove_boilerplate(
@@ -34,8 +34,9 @@ def remove_boilerplate(
 ) -> DataFrame:
     """Remove every line that occurs on at least ``min_sites`` distinct sites.
 
-    That erases every copy of an article which so many sites reprint. With ``spare_reprints``, a document that would
-    lose over half of its characters, and at least 300, stays whole, so that removing duplicates can keep one.
+    That erases every copy of an article which so many sites reprint. With ``spare_reprints``, a line goes only if it
+    still reaches ``min_sites`` when the copies of a text count as one site together. It then goes from the copies too.
+    Copies have the same lines in the same order, apart from blank ones and a lone date or serial number.
 
     Returns, for each input row, the ``carry`` columns, the remaining ``text``, ``n_lines`` and ``n_removed``.
     Lines end at a line feed, and are compared without their outer ASCII white space. Blank lines stay.
@@ -43,25 +44,25 @@ def remove_boilerplate(
     adds to no line's spread, but its documents are cleaned. Null ids and repeated rows are treated like any other,
     a text of any length is cleaned whole, and an empty table gives an empty one.
     """
-    hashed = store(docs.select(row_key(), F.col(site).cast("string").alias("site"), _line_hashes().alias("hashes")))
-    lines = hashed.select("row_key", "site", F.posexplode("hashes").alias("line_no", "line_hash"))
+    origin = [F.col(site).cast("string").alias("site"), *([_wording().alias("wording")] if spare_reprints else [])]
+    hashed = store(docs.select(row_key(), *origin, _line_hashes().alias("hashes")))
+    lines = hashed.select("*", F.posexplode("hashes").alias("line_no", "line_hash")).drop("hashes")
     lines = lines.where(F.col("line_hash").isNotNull())
     widespread = widespread_lines(lines.select("line_hash", "site", "row_key"), min_sites, sketch_bits)
-    removals = join_lookup(lines, widespread, ["line_hash"]).groupBy("row_key")
+    removals = join_lookup(lines, widespread, ["line_hash"])
+    if spare_reprints:
+        removals = _widespread_beyond_copies(store(removals), min_sites, sketch_bits)
     marked = with_findings(
         docs.select(row_key(), F.struct(*carry).alias("carried"), "text"),
-        removals.agg(F.collect_set("line_no").alias("removed")),
+        removals.groupBy("row_key").agg(F.collect_set("line_no").alias("removed")),
     ).withColumn("lines", F.split("text", "\n"))
 
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
     kept = F.array_join(F.transform(kept_numbers, lambda line_no: F.get("lines", line_no)), "\n")
-    marked = marked.withColumn("kept", F.when(F.col("removed").isNotNull(), kept))
-    lost = F.length("text") - F.length("kept")
-    is_reprint = (lost >= _REPRINT_CHARS) & (lost > F.length("kept"))
-    is_cleaned = F.col("kept").isNotNull() & ~(is_reprint & F.lit(spare_reprints))
+    is_cleaned = F.col("removed").isNotNull()
     return marked.select(
         "carried.*",
-        F.when(is_cleaned, F.col("kept")).otherwise(F.col("text")).alias("text"),
+        F.when(is_cleaned, kept).otherwise(F.col("text")).alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint").alias("n_lines"),
         F.when(is_cleaned, F.array_size("removed")).otherwise(0).cast("bigint").alias("n_removed"),
     )
@@ -89,7 +90,27 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     return spread.where(is_certain).unionByName(recounted.where(F.col("sites") >= min_sites)).select("line_hash")
 
 
+def _widespread_beyond_copies(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+    """The rows of ``lines`` that stay widespread when each ``wording`` that several sites show is one site itself."""
+    sited = lines.where(F.col("site").isNotNull()).withColumn("site", F.xxhash64("site"))
+    reprints = sited.groupBy("wording").agg((F.min("site") != F.max("site")).alias("is_reprint")).where("is_reprint")
+    merged = join_lookup(sited, reprints, ["wording"], "left").select(
+        "line_hash", F.when(F.col("is_reprint"), F.col("wording")).otherwise(F.col("site")).alias("site"), "row_key"
+    )
+    return join_lookup(lines, widespread_lines(merged, min_sites, sketch_bits), ["line_hash"])
+
+
+def _wording() -> Column:
+    """A hash that the copies of ``text`` share. One stamp is left out of it, whereas several are content."""
+    lines = F.array_remove(_trimmed_lines(), "")
+    unstamped = F.filter(lines, lambda line: ~line.rlike(_STAMP))
+    return F.xxhash64(F.when(F.array_size(lines) - F.array_size(unstamped) == 1, unstamped).otherwise(lines))
+
+
 def _line_hashes() -> Column:
     """The hash of each line of ``text``, or null for a blank one."""
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.trim(line, F.lit(_PADDING)))
-    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+    return F.transform(_trimmed_lines(), lambda line: F.when(line != "", F.xxhash64(line)))
+
+
+def _trimmed_lines() -> Column:
+    return F.transform(F.split("text", "\n"), lambda line: F.trim(line, F.lit(_PADDING)))

@@ -36,10 +36,24 @@ def test_an_article_that_many_sites_reprint_can_be_spared(spark, spare_reprints)
     article = "menu\n" + "news " * 70
     rows = [(1, article, None, "a"), (2, article, None, "b"), (3, "menu\nhi", None, "a")]
     cleaned = rows_of(remove_boilerplate(documents(spark, rows), min_sites=2, spare_reprints=spare_reprints))
-    reprint = (article, 2, 0) if spare_reprints else ("", 2, 2)
+    reprint = ("news " * 70, 2, 1) if spare_reprints else ("", 2, 2)
     assert cleaned == [(1, *reprint), (2, *reprint), (3, "hi", 2, 1)]
 
 
+@pytest.mark.parametrize("page", ["page {} " + "text " * 48, "page {}", "地震{}", "{0}.50\n{0}.75"])
+def test_distinct_short_pages_under_a_long_footer_are_no_reprints(spark, page):
+    rows = [(n, f"{page.format(n)}\n{'legal ' * 70}", None, f"site{n}") for n in range(10)]
+    cleaned = rows_of(remove_boilerplate(documents(spark, rows), spare_reprints=True))
+    assert cleaned == [(n, page.format(n), page.count("\n") + 2, 1) for n in range(10)]
+
+
+def test_mirrors_neither_hide_boilerplate_nor_make_it(spark, without_broadcasts):
+    pages = [(f"page {n}", "menu", f"site{n}") for n in range(3)] + [(f"post {n}", "rule", "home") for n in range(3)]
+    rows = [(n, f"{own}\n{frame}", None, at) for n, (own, frame, site) in enumerate(pages) for at in (site, "a", None)]
+    cleaned = remove_boilerplate(documents(spark, rows), min_sites=3, spare_reprints=True)
+    assert rows_of(cleaned.select("doc_id", "text")) == [(n, text.removesuffix("\nmenu")) for n, text, _, _ in rows]
+
+
 def test_odd_rows_under_the_plans_of_large_inputs(spark, without_broadcasts):
     rows = [(n, text, None, site) for n, text in enumerate(ODD_TEXTS) for site in ("a", "b")]
     rows += [(20, "x\nonly here", None, None), (21, "only here", None, "a"), (None, "one\nno id", None, "a")]

@@ -35,6 +35,14 @@ def test_every_planted_case_goes_and_every_clean_document_stays(spark, tmp_path)
     assert all(lossless and len(ids) == n_tokens for *_, ids, lossless, n_tokens in tokenized)
 
 
+def test_pages_that_are_nine_tenths_footer_each_keep_their_own_text(spark, tmp_path):
+    footer, own = speech("north", 300, "footer"), {n: speech("north", 20, n) for n in range(12)}
+    docs = documents(spark, [(n, f"{text}\n{footer}", "north", f"site{n}") for n, text in own.items()])
+    for stage in (corpus_pipeline.strip_shared_lines, corpus_pipeline.keep_one_of_each_group):
+        docs = stage(spark, docs, str(tmp_path))
+    assert rows_of(docs.select("doc_id", "text")) == list(own.items())
+
+
 def test_each_stage_takes_nulls_and_further_columns_on_its_own(spark, tmp_path):
     rows = [(1, None), (2, "", "north"), (3, "kra tor", "north"), (3, "kra tor", "north"), (None, "vek")]
     docs, folder = documents(spark, rows), corpus_folder(tmp_path, [], [(None, None)])
