@@ -8,7 +8,7 @@ that the term never occurs without the entity.
 Terms are words in lower case without punctuation. Each has a generalisation, its first three characters.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,8 @@ from placetally.llm.chunks import map_chunks
 from placetally.llm.corpus import row_key, valid_text, with_findings
 from placetally.llm.identifiers import Span, canonical_identifier, find_identifiers
 from placetally.llm.words import Words, hash_strings
-from placetally.plans.joins import Lookup, join_lookup, join_salted
-from placetally.plans.lineage import materialize, store
+from placetally.plans.joins import join_lookup
+from placetally.plans.lineage import store
 
 GENERALISED, REMOVED = "generalised", "removed"
 
@@ -32,10 +32,10 @@ _WORD = regex.compile(r"[^\x20\x09-\x0D]+")
 _RESULT = "spans ARRAY<STRUCT<kind STRING, start INT, end INT>>, text STRING"
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 1, context_words: int = 8) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 1) -> DataFrame:
     """Mask every direct identifier and, in the documents that hold any, the terms that would give one away.
 
-    A term and an entity co-occur in a document if at most ``context_words`` words apart, and pairs that do so in
+    A term and an entity co-occur in a document that holds both, however far apart, and pairs that do so in
     ``min_support`` documents count as evidence. One is enough by default: a name that the corpus holds once, beside
     an address, is the surest way back to it. A term that discloses more than ``max_disclosure`` of some entity is
     generalised, or removed if its generalisation discloses too much as well. Counts cover the whole corpus.
@@ -49,10 +49,9 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 1,
     flagged = map_chunks(texts, _flag_exposed, "exposed BOOLEAN", carry=texts.columns)
     exposed = store(flagged.where("exposed").select("doc_id", "text", row_key()))
 
-    disclosures = _disclosures(texts, exposed, min_support, context_words)
-    risky = disclosures.where(F.col("disclosure") > max_disclosure).select("term").distinct()
-    held = map_chunks(exposed.drop("doc_id"), _list_terms, "terms ARRAY<BIGINT>", carry=["row_key"])
-    risky_held = join_lookup(held.select("row_key", F.explode("terms").alias("term")), risky, ["term"])
+    listing = "entities ARRAY<BIGINT>, terms ARRAY<BIGINT>"
+    held = store(map_chunks(exposed.drop("doc_id"), _list_contents, listing, carry=["row_key"]))
+    risky_held = _risky_terms(texts, held, max_disclosure, min_support)
     marked = with_findings(exposed, risky_held.groupBy("row_key").agg(F.collect_set("term").alias("risky")))
 
     rewritten = map_chunks(marked.drop("row_key"), _rewrite, _RESULT, carry=["doc_id"])
@@ -60,16 +59,41 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 1,
     return rewritten.unionByName(untouched)
 
 
-def _disclosures(texts: DataFrame, exposed: DataFrame, min_support: int, context_words: int) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` that co-occurs with it often enough."""
-    pairs = map_chunks(exposed.select("text"), _pair_counter(context_words), "entity BIGINT, term BIGINT")
-    counts = pairs.groupBy("entity", "term").agg(F.count("*").alias("with_both"))
-    counts = materialize(counts.where(F.col("with_both") >= min_support))
-    entities = counts.where(F.col("term").isNull()).select("entity", F.col("with_both").alias("with_entity"))
+def _risky_terms(texts: DataFrame, held: DataFrame, max_disclosure: float, min_support: int) -> DataFrame:
+    """Each ``row_key`` of ``held`` with each ``term`` of it that discloses too much of some entity.
+
+    A term discloses the most if the entity is in one document and ``with_both`` is all of the term's exposed
+    documents. One that is harmless even by those counts needs no pairs.
+    """
+    share = disclosure(texts.count())
     terms = map_chunks(texts.select("text"), _count_terms, "term BIGINT, documents BIGINT")
     terms = terms.groupBy("term").agg(F.sum("documents").alias("with_term"))
-    evidence = join_salted(Lookup(entities, ["entity"]).attach(counts.dropna()), terms, ["term"])
-    return evidence.select("entity", "term", disclosure(texts.count()).alias("disclosure"))
+    uses = held.select("row_key", F.explode("terms").alias("term"))
+    at_worst = uses.groupBy("term").agg(F.count("*").alias("with_both")).withColumn("with_entity", F.lit(1))
+    suspects = at_worst.join(terms, "term").where(share >= max_disclosure).select("term", "with_term")
+    suspect_uses = store(join_lookup(uses, suspects, ["term"]))
+
+    by_document = suspect_uses.groupBy("row_key").agg(F.collect_set(F.struct("term", "with_term")).alias("suspects"))
+    pairs = by_document.join(_entity_groups(held), "row_key").select("copies", "suspects", F.inline("groups"))
+    pairs = pairs.select("copies", "group", "with_entity", F.inline("suspects"))
+    counts = pairs.groupBy("group", "with_entity", "term", "with_term").agg(F.sum("copies").alias("with_both"))
+    risky = counts.where((F.col("with_both") >= min_support) & (share > max_disclosure))
+    return join_lookup(suspect_uses, risky.select("term").distinct(), ["term"])
+
+
+def _entity_groups(held: DataFrame) -> DataFrame:
+    """Each ``row_key``, its number of ``copies``, and its ``groups`` of entities as (``group``, ``with_entity``).
+
+    Entities that are in just the same documents have the same counts. They form one group, so that the terms of a
+    directory aren't paired with each of its addresses.
+    """
+    mentions = held.select("row_key", F.explode("entities").alias("entity"))
+    mentions = store(mentions.groupBy("row_key", "entity").agg(F.count("*").alias("copies")))
+    entities = mentions.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("row_key")).alias("group"), F.sum("copies").alias("with_entity")
+    )
+    grouped = join_lookup(mentions, entities, ["entity"]).groupBy("row_key")
+    return grouped.agg(F.max("copies").alias("copies"), F.collect_set(F.struct("group", "with_entity")).alias("groups"))
 
 
 def disclosure(documents: int) -> Column:
@@ -110,32 +134,19 @@ def _count_terms(chunk: pa.RecordBatch) -> dict[str, object]:
     return {"term": terms.hashes, "documents": np.bincount(terms.held()[1], minlength=len(terms.hashes))}
 
 
-def _list_terms(chunk: pa.RecordBatch) -> dict[str, object]:
+def _list_contents(chunk: pa.RecordBatch) -> dict[str, object]:
+    """The hashes of each text's distinct entities and terms."""
+    entities = [
+        sorted({canonical_identifier(content, span) for span in spans})
+        for content, spans in zip(chunk["text"].to_pylist(), find_identifiers(chunk["text"]))
+    ]
+    bounds, names = from_lists(pa.array(entities, pa.list_(pa.string())))
     terms = _Terms(chunk["text"])
     text, term = terms.held()
-    return {"terms": as_lists(np.searchsorted(text, np.arange(len(chunk) + 1)), terms.hashes[term])}
-
-
-def _pair_counter(context_words: int) -> Callable[[pa.RecordBatch], dict[str, object]]:
-    """Lists each text's distinct pairs of an entity and a term near it, and each entity once with a null term."""
-
-    def list_pairs(chunk: pa.RecordBatch) -> dict[str, object]:
-        terms = _Terms(chunk["text"])
-        entities, neighbours = [], []
-        for text in _exposed_texts(chunk["text"], terms):
-            contexts: dict[str, set[int | None]] = {}
-            for span in text.spans:
-                first, end = text.words_under(span)
-                near = text.free_words(max(first - context_words, 0), end + context_words)
-                context = contexts.setdefault(canonical_identifier(text.content, span), {None})
-                context.update(terms.hashes[np.concatenate([terms.own[near], terms.general[near]])].tolist())
-            entities += contexts
-            neighbours += map(list, contexts.values())
-        bounds, term = from_lists(pa.array(neighbours, pa.list_(pa.int64())))
-        entity = hash_strings(pa.array(entities, pa.string())).view(np.int64)
-        return {"entity": np.repeat(entity, np.diff(bounds)), "term": term}
-
-    return list_pairs
+    return {
+        "entities": as_lists(bounds, hash_strings(names).view(np.int64)),
+        "terms": as_lists(np.searchsorted(text, np.arange(len(chunk) + 1)), terms.hashes[term]),
+    }
 
 
 class _ExposedText:
@@ -152,9 +163,9 @@ class _ExposedText:
         """The first word that the span touches, and the one after its last."""
         return self.ends.searchsorted(span.start, side="right"), self.starts.searchsorted(span.end)
 
-    def free_words(self, first: int = 0, end: int | None = None) -> np.ndarray:
-        """The chunk's numbers of those words in a range that are terms and no part of an identifier."""
-        return self.first_word + first + np.flatnonzero(self._is_free[first:end])
+    def free_words(self) -> np.ndarray:
+        """The chunk's numbers of the words that are terms and no part of an identifier."""
+        return self.first_word + np.flatnonzero(self._is_free)
 
 
 def _exposed_texts(texts: pa.Array, terms: _Terms) -> Iterator[_ExposedText]:

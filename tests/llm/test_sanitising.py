@@ -65,6 +65,20 @@ def test_revealing_terms_are_generalised_or_removed(spark, without_broadcasts, m
     assert all(cleaned[n] == ([], texts[n]) for n in range(10, 200))
 
 
+def test_a_name_discloses_an_address_at_any_distance(spark):
+    gap = "far " * 30
+    rows = [(0, "Zyxel a@port.example"), *[(n, f"Zyxel {gap}a@port.example") for n in range(1, 10)]]
+    rows += [(10, f"Quorra {gap}b@port.example c@port.example")] * 2
+    rows += [(n, f"Regards {gap}d{n}@port.example") for n in range(11, 20)]
+    cleaned = sanitise(documents(spark, rows + [(n, gap) for n in range(20, 200)])).where("doc_id < 20")
+    assert [text for _, text in rows_of(cleaned.select("doc_id", "text"))] == [
+        "[REMOVED] [EMAIL]",
+        *[f"[REMOVED] {gap}[EMAIL]"] * 9,
+        *[f"[REMOVED] {gap}[EMAIL] [EMAIL]"] * 2,
+        *[f"Regards {gap}[EMAIL]"] * 9,
+    ]
+
+
 def test_odd_rows_and_overlapping_identifiers(spark):
     long = "word " * 300_000
     harmless = [*ODD_TEXTS, *["at word"] * 5]
