@@ -7,7 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Files are named <licence>.txt or <licence>_<wording>.txt.
 _TEXTS = Path(__file__).parent / "licence_texts"
+# What follows this line only explains how to apply the licence, and copies often leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 # The parts of the one-line notices that authors commonly write.
 _SUBJECTS = ("", *(f"This {thing} is" for thing in ("work", "project", "software", "file", "code", "content")))
@@ -26,15 +29,18 @@ _COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 
 
 def standard_catalogue(spark: SparkSession) -> DataFrame:
-    """The texts of the short open-source licences, the headers of the long ones, and common one-line notices.
+    """The entire texts of open-source licences, the headers of some long ones, and common one-line notices.
 
     Licences go by their SPDX identifiers. A bare reservation of rights is ``LicenseRef-All-Rights-Reserved``.
     """
     entries = [("LicenseRef-All-Rights-Reserved", "All rights reserved.")]
     for path in sorted(_TEXTS.glob("*.txt")):
         text = path.read_text(encoding="utf-8")
-        untitled = text.partition("\n\n")[2]
-        entries += [(path.stem, text), (path.stem, untitled)]
+        licence = path.stem.partition("_")[0]
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        for wording in dict.fromkeys([text, terms + end, terms]):
+            untitled = wording.partition("\n\n")[2]
+            entries += [(licence, wording), (licence, untitled)]
     for licence, names in _names().items():
         entries.append((licence, f"SPDX-License-Identifier: {licence}"))
         entries += [(licence, " ".join(parts)) for parts in itertools.product(_SUBJECTS, _VERBS, _LINKS, names)]

@@ -2,6 +2,7 @@
 
 import hashlib
 import textwrap
+from importlib.resources import files
 
 import pytest
 
@@ -45,6 +46,17 @@ def test_changed_terms_match_nothing(spark, catalogue, full_texts):
     assert found(spark, catalogue, changed) == [(None, [])] * 5
 
 
+def test_long_licences_match_entire_or_without_their_appendix(spark, catalogue):
+    names = ["Apache-2.0", "GPL-3.0-only", "GPL-2.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"]
+    texts = [(files("placetally.llm") / "licence_texts" / f"{name}_entire.txt").read_text("utf-8") for name in names]
+    assert min(map(len, texts)) > 7000
+    apache, gpl = texts[:2]
+    texts += [apache.replace("[yyyy] [name of copyright owner]", "2024 Made-up Ltd"), apache.partition("APPENDIX")[0]]
+    texts += [gpl.partition("How to Apply These Terms")[0], apache.replace("irrevocable", "revocable")]
+    names += ["Apache-2.0", "Apache-2.0", "GPL-3.0-only", None]
+    assert [licence for licence, _ in found(spark, catalogue, texts)] == names
+
+
 def test_notices_are_found_as_lines_and_paragraphs_of_a_long_text(spark, catalogue):
     text = "filler words\n" * 100_000
     text += "Licenced under CC-BY-NC 4.0\nend\n\nThis work is licensed\nunder the MIT License."
