@@ -5,15 +5,14 @@ The model is a table of weights by term and country, and a join applies it, so t
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.functions.text import distinct_words, is_filled, mentions
 from placetally.functions.times import start_of_day
 from placetally.operators.directory import with_directory_entry
-from placetally.plans.joins import Lookup, join_lookup, with_group_totals
+from placetally.plans.joins import Lookup, broadcast_bytes, join_lookup, with_group_totals
 from placetally.plans.lineage import materialize, store, with_computed_once
-from placetally.plans.ranking import leader
 from placetally.sources.topics import POSITION
 
 # A country's use of a term is mixed with everyone's in this proportion (Jelinek-Mercer smoothing).
@@ -23,6 +22,66 @@ _PRIOR_TERM = ""
 # Weights are whole millionths, so that equal messages get equal sums in any order.
 _WEIGHT_SCALE = 1_000_000
 
+# Longer terms are joined like rare ones, so that the size of a broadcast row is known in advance.
+_COMMON_TERM_BYTES = 64
+_ROW_OVERHEAD_BYTES = 64
+_WEIGHT_BYTES = 8
+
+
+class CountryModel:
+    """The weights by ``term`` and ``country``, laid out for scoring.
+
+    A common term has a weight for most countries and occurs in many posts, so a shuffled join would multiply the two.
+    As many such terms as fit are broadcast, each with a vector of all its weights. Only the rest are joined by term.
+    """
+
+    def __init__(self, weights: DataFrame):
+        priors = weights.where(F.col("term") == _PRIOR_TERM).select("country")
+        self._countries = sorted(row.country for row in priors.collect())
+        row_bytes = _COMMON_TERM_BYTES + _ROW_OVERHEAD_BYTES + _WEIGHT_BYTES * len(self._countries)
+        common_terms = materialize(
+            weights.where(F.octet_length("term") <= _COMMON_TERM_BYTES)
+            .groupBy("term")
+            .agg((F.count("*") * F.sum("uses")).alias("joined_rows"))
+            .orderBy(F.desc("joined_rows"), "term")
+            .limit(broadcast_bytes(weights.sparkSession) // row_bytes)
+            .select("term")
+        )
+        self._common_terms = F.broadcast(common_terms)
+        by_country = F.map_from_entries(F.collect_list(F.struct("country", "weight"))).alias("by_country")
+        vector = F.transform(self._names(), lambda name: F.zeroifnull(F.col("by_country")[name])).alias("vector")
+        common = weights.join(self._common_terms, "term", "semi").groupBy("term").agg(by_country)
+        self._common = F.broadcast(materialize(common.select("term", vector)))
+        rare = weights.join(self._common_terms, "term", "anti").select("term", "country", "weight")
+        self._rare = None if rare.isEmpty() else Lookup(store(rare), ["term"])
+
+    def predict(self, examples: DataFrame, keys: list[str]) -> DataFrame:
+        """The ``keys`` of each example and the country with the highest sum of weights; null under an empty model.
+
+        The smallest name wins a tie.
+        """
+        if not self._countries:
+            return examples.select(*keys, F.lit(None).cast("string").alias("predicted_country")).distinct()
+        evidence = examples.select(*keys, "terms")
+        weights = [F.col("vector")[number] for number in range(len(self._countries))]
+        if self._rare is not None:
+            all_terms = examples.select(*keys, F.explode("terms").alias("term"))
+            rare = self._rare.attach(all_terms.join(self._common_terms, "term", "anti"))
+            evidence = evidence.unionByName(rare.drop("term"), allowMissingColumns=True)
+            weights = [
+                F.when(F.col("country") == name, F.col("weight")).otherwise(common)
+                for name, common in zip(self._countries, weights)
+            ]
+        # Vectors are attached after the last shuffle, so neither they nor the scores are ever shuffled.
+        terms = evidence.repartition(*keys).withColumn("term", F.explode_outer("terms"))
+        scores = F.array(*[F.zeroifnull(F.sum(weight)) for weight in weights]).alias("scores")
+        scored = terms.join(self._common, "term", "left").groupBy(*keys).agg(scores)
+        best = F.array_position("scores", F.array_max("scores")).cast("int")
+        return scored.select(*keys, F.element_at(self._names(), best).alias("predicted_country"))
+
+    def _names(self) -> Column:
+        return F.lit(self._countries).cast("array<string>")
+
 
 def attribute_countries(
     posts: DataFrame, directory: DataFrame, first_test_day: date, model_dir: str | None = None
@@ -40,16 +99,18 @@ def attribute_countries(
         .where(is_labelled | ~is_filled("place"))
         .withColumn("trains", is_labelled & (F.col("event_time") < start_of_day(first_test_day)))
     )
-    examples = materialize(_with_terms(usable).select(*POSITION, "true_country", "terms", "trains"))
+    # Unlike a checkpoint, a stored table is compressed.
+    examples = store(_with_terms(usable).select(*POSITION, "true_country", "terms", "trains"))
     weights = store(_fit(examples.where("trains")))
     if model_dir is not None:
         weights.write.parquet(model_dir)
-    return _predict(examples.where("NOT trains"), Lookup(weights, ["term"]), [*POSITION, "true_country"])
+    return CountryModel(weights).predict(examples.where("NOT trains"), [*POSITION, "true_country"])
 
 
-def load_model(spark: SparkSession, model_dir: str) -> Lookup:
-    """The weights that ``attribute_countries`` has saved."""
-    return Lookup(spark.read.parquet(model_dir), ["term"])
+def load_model(spark: SparkSession, model_dir: str) -> CountryModel:
+    """The weights that ``attribute_countries`` has saved. Their ``uses`` may be missing; no prediction needs them."""
+    weights = spark.read.parquet(model_dir)
+    return CountryModel(weights if "uses" in weights.columns else weights.withColumn("uses", F.lit(1)))
 
 
 def placeless(posts: DataFrame) -> DataFrame:
@@ -58,9 +119,9 @@ def placeless(posts: DataFrame) -> DataFrame:
     return timed.select(*POSITION, "user_name", "msg", "event_time")
 
 
-def with_predicted_country(posts: DataFrame, model: Lookup) -> DataFrame:
-    """Add the ``predicted_country`` of each post's ``msg``. The posts are read twice."""
-    return posts.join(_predict(_with_terms(posts), model, POSITION), POSITION)
+def with_predicted_country(posts: DataFrame, model: CountryModel) -> DataFrame:
+    """Add the ``predicted_country`` of each post's ``msg``. The posts are read more than once."""
+    return posts.join(model.predict(_with_terms(posts), POSITION), POSITION)
 
 
 def _with_terms(posts: DataFrame) -> DataFrame:
@@ -70,7 +131,7 @@ def _with_terms(posts: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> DataFrame:
-    """The ``weight`` by which each ``term`` raises the log odds of each ``country`` that has used it."""
+    """The ``weight`` by which each ``term`` raises the log odds of each ``country`` that has ``uses`` of it."""
     uses = training.select(F.explode("terms").alias("term"), F.col("true_country").alias("country"))
     uses = uses.groupBy("term", "country").agg(F.count("*").alias("uses"))
     uses = with_group_totals(uses, ["country"], F.sum("uses").alias("country_uses"))
@@ -80,13 +141,4 @@ def _fit(training: DataFrame) -> DataFrame:
     share = F.col("uses") / F.col("term_uses")
     lift = share * all_uses / F.col("country_uses")
     weight = F.when(F.col("term") == _PRIOR_TERM, F.log(share)).otherwise(F.log1p(_OWN_TO_GENERAL * lift))
-    return uses.select("term", "country", F.round(weight * _WEIGHT_SCALE).cast("bigint").alias("weight"))
-
-
-def _predict(examples: DataFrame, model: Lookup, keys: list[str]) -> DataFrame:
-    """The ``keys`` of each example and the country with the highest sum of weights; null under an empty model."""
-    # Shuffling the posts first spares a shuffle of every post's score for every country, if the model is broadcast.
-    terms = examples.select(*keys, "terms").repartition(*keys).select(*keys, F.explode("terms").alias("term"))
-    scores = model.attach(terms, "left").groupBy(*keys, "country").agg(F.sum("weight").alias("score"))
-    by_score = scores.withColumn("score", F.coalesce(F.col("score").cast("double"), F.lit(float("-inf"))))
-    return by_score.groupBy(*keys).agg(leader("country", "score").alias("predicted_country"))
+    return uses.select("term", "country", F.round(weight * _WEIGHT_SCALE).cast("bigint").alias("weight"), "uses")

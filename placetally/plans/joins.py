@@ -21,6 +21,11 @@ _FILTER_BLOCKS = 1 << 20
 _FILTER_KEYS = 32 * _FILTER_BLOCKS
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """How large a table may be and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+
+
 class Lookup:
     """A materialized table that rows with skewed keys are joined to.
 
@@ -56,7 +61,7 @@ class Lookup:
         return joined.unionByName(ruled_out, allowMissingColumns=True) if how in ("left", "anti") else joined
 
     def _fits_broadcast(self, spark: SparkSession) -> bool:
-        return self._size_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+        return self._size_bytes <= broadcast_bytes(spark)
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

@@ -1,22 +1,26 @@
 """The models on held-out sample data, and on made-up posts with planted patterns."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from placetally.models import queries
 from placetally.models.automation import SIGNAL_WEIGHTS, automation_scores
-from placetally.models.country import attribute_countries
+from placetally.models.country import attribute_countries, load_model, placeless, with_predicted_country
 from placetally.models.forecast import forecast_week
 from placetally.models.rhythm import cluster_profiles, hourly_profiles
 from placetally.models.themes import theme_mix
+from placetally.plans.joins import BROADCAST_BYTES_SETTING
+from placetally.plans.lineage import shared_folder
 from placetally.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.awkward import DIRECTORY
-from tests.building import DAY, at, frame, post, posts_of
+from tests.building import DAY, at, frame, post, posts_of, settings
 from tests.comparing import assert_same_rows, exact_rows, rows_of
 
 
@@ -64,6 +68,45 @@ def test_the_rarest_word_of_a_large_vocabulary_can_decide_a_country(spark, direc
     assert [row[3] for row in rows_of(predicted)] == ["Velmora", "Ring"]
 
 
+@pytest.mark.parametrize("limit", [0, 1000, 10**6], ids=["no term fits", "some terms fit", "all terms fit"])
+def test_country_scores_are_exact_and_never_shuffled_whatever_fits_a_broadcast(spark, directory, target, capsys, limit):
+    draw = random.Random(0)
+    messages = [[*draw.sample("abcdef", 3), f"rare{draw.randrange(150)}", f"long{n % 7}" * 20] for n in range(300)]
+    places = draw.choices(["Loop", "Dock", "🌍"], k=200) + [""] * 100
+    values = [post(place, at("12:00", -1), msg=" ".join(words)) for place, words in zip(places, messages)]
+    with settings(spark, {BROADCAST_BYTES_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        predicted = attribute_countries(posts_of(spark, values), directory, DAY.date(), target)
+        predicted.explain("formatted")
+        predictions = [row[3] for row in rows_of(predicted)]
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not re.search("sum|score|vector", str(shuffled))
+
+    weights = Counter({(row.term, row.country): row.weight for row in spark.read.parquet(target).collect()})
+    assert predictions == [
+        max(["Globe", "Ring", "Velmora"], key=lambda country: sum(weights[term, country] for term in ["", *words]))
+        for words in messages[200:]
+    ]
+
+
+def test_a_saved_model_needs_only_its_weights_and_the_smallest_country_wins_a_tie(spark, target):
+    weights = [("", "B", -7), ("", "A", -7), ("", "C", -9), ("quay", "C", 3)]
+    frame(spark, weights, "term STRING, country STRING, weight BIGINT").write.parquet(target)
+    posts = placeless(posts_of(spark, [post("", "00:00", msg="new"), post("", "00:00", msg="quay")]))
+    predicted = with_predicted_country(posts, load_model(spark, target))
+    assert rows_of(predicted.select("msg", "predicted_country")) == [("new", "A"), ("quay", "C")]
+
+
+def test_learning_countries_takes_less_shared_disk_than_the_messages(spark, directory):
+    def shared_files():
+        folder = Path(shared_folder(spark).removeprefix("file:"))
+        return {path for path in folder.rglob("*") if path.is_file()}
+
+    message = " ".join(f"w{n}" for n in range(100))
+    posts, before = posts_of(spark, [post("Dock", at("12:00", -1), msg=message)] * 2000), shared_files()
+    attribute_countries(posts, directory, DAY.date())
+    assert 0 < sum(path.stat().st_size for path in shared_files() - before) < 2000 * len(message)
+
+
 def test_forecasts_keep_each_places_volume_and_match_its_hourly_means(spark, data_dir):
     exact = """SELECT place, date_diff('hour', TIMESTAMP '2024-02-11', event_time) AS hour, count(*)
                FROM counted_archive WHERE hour BETWEEN 0 AND 671 GROUP BY ALL"""
