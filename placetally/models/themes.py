@@ -1,17 +1,17 @@
 """The recurring themes of messages, learned with latent Dirichlet allocation."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF, SQLTransformer, VectorSlicer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.functions.text import distinct_words
 from placetally.functions.times import utc_day
+from placetally.models.allocation import Allocation, fit, weighed
 from placetally.operators.posts import counted
-from placetally.plans.lineage import materialize, with_computed_once
+from placetally.plans.lineage import materialize
 from placetally.plans.ranking import top_per_group
 from placetally.sources.folders import Folder
 
@@ -21,7 +21,7 @@ _FEATURES = 2**16
 _MIN_WORD_MESSAGES = 3
 _MAX_WORD_SHARE = 0.3
 
-# Each iteration reads every message.
+# Each iteration draws as many messages as there are, from all of them.
 _ITERATIONS = 10
 # A short message is rarely about more than one thing.
 _THEMES_PER_MESSAGE_PRIOR = 0.05
@@ -38,60 +38,63 @@ def theme_mix(posts: DataFrame, themes: int = 12, seed: int = 0, model_dir: str
     The first run with a ``model_dir`` saves the themes there, and later runs use those instead of
     learning anew. That keeps a theme's number and meaning the same from one day to the next.
     """
-    messages = materialize(
+    spark = posts.sparkSession
+    messages = materialize(_messages(posts))
+    if model_dir is not None and Folder(spark, model_dir).names():
+        model, labels = _load(spark, model_dir)
+    elif (learned := _learn(messages, themes, seed)) is not None:
+        model, labels = learned
+        if model_dir is not None:
+            _save(spark, model, labels, model_dir)
+    else:
+        return _mix(messages.withColumn("weights", F.array().cast("array<double>")), [])
+    return _mix(weighed(messages, model, ["place", "post_day", "posts"]), labels)
+
+
+def _messages(posts: DataFrame) -> DataFrame:
+    """The ``posts`` of each place and day with the same ``words``, which are joined by spaces and also ``hashed``."""
+    grouped = (
         counted(posts)
         .groupBy("place", utc_day("event_time").alias("post_day"), distinct_words("msg").alias("words"))
         .agg(F.count("*").alias("posts"))
     )
-    if model_dir is not None and Folder(posts.sparkSession, model_dir).names():
-        return _mix(_weighed(messages, PipelineModel.load(model_dir)))
-    model = _learn(messages, themes, seed)
-    if model is None:
-        no_themes = {"weights": F.array().cast("array<double>"), "labels": F.array().cast("array<string>")}
-        return _mix(messages.withColumns(no_themes))
-    if model_dir is not None:
-        model.save(model_dir)
-    return _mix(_weighed(messages, model))
-
-
-def _learn(messages: DataFrame, themes: int, seed: int) -> PipelineModel | None:
-    """A model from ``words`` to one of ``weights`` and ``labels`` per theme; none if no word recurs."""
-    hashing = HashingTF(inputCol="words", outputCol="hashed", numFeatures=_FEATURES, binary=True)
-    message_count = messages.count()
-    if message_count == 0:
-        return None
-    uses = hashing.transform(messages).agg(Summarizer.numNonZeros(F.col("hashed"))).first()[0].toArray()
-    most_uses = max(_MAX_WORD_SHARE * message_count, _MIN_WORD_MESSAGES)
-    is_telling = (uses >= _MIN_WORD_MESSAGES) & (uses <= most_uses)
-    if not is_telling.any():
+    hashing = HashingTF(inputCol="words", outputCol="vector", numFeatures=_FEATURES, binary=True)
+    compact = {"words": F.array_join("words", " "), "hashed": F.unwrap_udt("vector")["indices"]}
+    return hashing.transform(grouped).withColumns(compact).drop("vector")
+
+
+def _learn(messages: DataFrame, themes: int, seed: int) -> tuple[Allocation, list[str]] | None:
+    """The themes and a label for each; none if no word recurs."""
+    most_uses = max(_MAX_WORD_SHARE * messages.count(), _MIN_WORD_MESSAGES)
+    uses = messages.select(F.explode("hashed").alias("feature")).groupBy("feature").count()
+    telling = uses.where(F.col("count").between(_MIN_WORD_MESSAGES, most_uses)).toArrow()["feature"].to_numpy()
+    if len(telling) == 0:
         return None
-    masking = VectorSlicer(inputCol="hashed", outputCol="features", indices=is_telling.nonzero()[0].tolist())
-    allocation = LDA(
-        k=themes,
-        seed=seed,
-        maxIter=_ITERATIONS,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        docConcentration=[_THEMES_PER_MESSAGE_PRIOR],
-        optimizeDocConcentration=False,
-        topicDistributionCol="weights",
-    )
-    stages = [hashing, masking, allocation.fit(masking.transform(hashing.transform(messages)))]
-    labels = _labels(_weighed(messages, PipelineModel(stages)), themes, most_uses)
-    # Words hold neither quotes nor backslashes.
-    listed = ", ".join(f"'{label}'" for label in labels)
-    return PipelineModel([*stages, SQLTransformer(statement=f"SELECT *, array({listed}) AS labels FROM __THIS__")])
+    model = fit(messages, np.sort(telling), themes, _THEMES_PER_MESSAGE_PRIOR, _ITERATIONS, seed)
+    return model, _labels(weighed(messages, model, ["words"]), themes, most_uses)
+
+
+def _save(spark: SparkSession, model: Allocation, labels: list[str], model_dir: str) -> None:
+    saved = {"features": [model.features], "strengths": [list(model.strengths)], "labels": [labels]}
+    spark.createDataFrame(pa.table(saved | {"message_prior": [model.message_prior]})).write.parquet(model_dir)
 
 
-def _weighed(messages: DataFrame, model: PipelineModel) -> DataFrame:
-    return with_computed_once(model.transform(messages), weights=vector_to_array(F.col("weights")))
+def _load(spark: SparkSession, model_dir: str) -> tuple[Allocation, list[str]]:
+    """Saved themes and their labels. Earlier versions saved them as an MLlib pipeline."""
+    if Folder(spark, model_dir).holds("stages"):
+        _, masking, lda, labelling = PipelineModel.load(model_dir).stages
+        model = Allocation(np.array(masking.getIndices()), lda.topicsMatrix().toArray().T, lda.getDocConcentration()[0])
+        return model, labelling.transform(spark.range(1)).first().labels
+    saved = spark.read.parquet(model_dir).first()
+    return Allocation(np.array(saved.features), np.array(saved.strengths), saved.message_prior), saved.labels
 
 
-def _labels(weighed: DataFrame, themes: int, most_uses: float) -> list[str]:
+def _labels(messages: DataFrame, themes: int, most_uses: float) -> list[str]:
     """The words that carry the most weight in each theme."""
     totals = F.array(*[F.sum(F.col("weights")[theme]) for theme in range(themes)])
     by_theme = (
-        weighed.select(F.explode("words").alias("word"), "weights")
+        messages.where(F.col("words") != "")
+        .select(F.explode(F.split("words", " ")).alias("word"), "weights")
         .groupBy("word")
         .agg(F.count("*").alias("uses"), totals.alias("totals"))
         .where(F.col("uses") <= most_uses)
@@ -102,14 +105,12 @@ def _labels(weighed: DataFrame, themes: int, most_uses: float) -> list[str]:
     return [" ".join(row.word for row in leading if row.theme_no == theme) for theme in range(themes)]
 
 
-def _mix(weighed: DataFrame) -> DataFrame:
-    first = weighed.select("labels").first()
-    labels = first.labels if first else []
+def _mix(messages: DataFrame, labels: list[str]) -> DataFrame:
     posts, is_themed = F.col("posts"), F.array_max("weights") > 0
     themed = [F.sum(F.when(is_themed, F.col("weights")[theme] * posts)) for theme in range(len(labels))]
     unthemed = F.sum(F.when(~is_themed.eqNullSafe(True), posts))
     return (
-        weighed.groupBy("place", "post_day")
+        messages.groupBy("place", "post_day")
         .agg(F.sum(posts).alias("post_count"), F.array(*themed, unthemed).alias("totals"))
         .select("place", "post_day", "post_count", F.posexplode("totals").alias("number", "total"))
         .where(F.col("total").isNotNull())
