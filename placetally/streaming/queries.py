stream_mention_replies: don't parse records without a mention

Symptom: The query parsed the JSON, time and message of every record, though only posts with a mention can form a pair.
Evidence: On a million records the scan and decode stage took 11 of 17 JVM CPU seconds; the join and its eviction took the rest.
Fix: Search the raw value for "@" or an escape before parsing it. Runs with a work_dir still parse everything, because any post moves the watermark that the next run resumes from.
Effect: at 1 GB of input CPU 1083 -> 954 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 13761 -> 4911 s, shuffle 3.47 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 1439 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 963 -> 1080 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,6 +7,7 @@ Given the same ``work_dir`` again, a query takes in only the files that were add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placetally.functions.payloads import may_hold
 from placetally.inputs import archived_posts, streamed_posts
 from placetally.operators.posts import decode_posts
 from placetally.operators.results import decode_results
@@ -154,7 +155,12 @@ def stream_mention_replies(spark: SparkSession, data_dir: str, work_dir: str | N
     A reply is a later post by another user, where each of the two posts mentions the other's author. One row
     per pair of records, with both positions and places.
     """
-    return _append(conversations.mention_replies(streamed_posts(spark, data_dir)), "mention_replies", work_dir)
+    posts = streamed_posts(spark, data_dir)
+    if work_dir is None:
+        # A post without a mention only moves the watermark, which changes no pair unless a later run resumes this one.
+        # The filter reads just the raw value, so Spark applies it before it parses the record.
+        posts = posts.where(may_hold(F.col("record_value").cast("string"), "@"))
+    return _append(conversations.mention_replies(posts), "mention_replies", work_dir)
 
 
 def stream_route_late_posts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
